@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The only spellings that a field of each type may have. A bare cast would also take " 17" or "yes".
 _INTEGER = r"-?[0-9]+"
-_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {
     "int": _INTEGER,
     "bigint": _INTEGER,

@@ -40,8 +40,8 @@ def _move_nodes(edges: DataFrame, total_weight: int, passes: int, seed: int) ->
     """The (``node``, ``label``) pairs after some passes of moves, starting from one community per node."""
     state = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")).withColumn("label", F.col("node"))
     for step in range(passes):
-        # Two halves of the nodes take turns, since neighbours that move at once often just trade places.
-        has_turn = F.pmod(F.xxhash64(F.lit(seed), F.lit(step // 2), "src"), F.lit(2)) == step % 2
+        # A different quarter of the nodes sits out each pass, or neighbours would keep trading places.
+        has_turn = F.pmod(F.xxhash64(F.lit(seed), F.lit(step), "src"), F.lit(4)) > 0
         neighbours = lookup(edges.where(has_turn & (F.col("src") != F.col("dst"))), state.select(F.col("node").alias("dst"), "label"), "dst")
         ties = (
             neighbours.select(F.col("src").alias("node"), "label", "weight")

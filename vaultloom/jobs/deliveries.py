@@ -6,7 +6,7 @@ job here can be rerun after a stop at any point, and then gives the tables of an
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,26 +18,22 @@ from vaultloom.network.facts import Network, one_row_per_user
 from vaultloom.network.model import L_USER_GROUP_ACTIVITY, NETWORK_VAULT, S_AUTH_HISTORY, S_USER_SOCDEM_HISTORY
 from vaultloom.network.tables import DELIVERY, GROUP_LOG, USERS
 from vaultloom.session import run_together
-from vaultloom.sources.delimited import load_files, reject_table
+from vaultloom.sources.delimited import load_files
 from vaultloom.sources.schema import TableSpec
-from vaultloom.sources.tables import Warehouse
+from vaultloom.sources.tables import RowsWritten, Warehouse
 from vaultloom.vault.history import append_changes
 from vaultloom.vault.model import VaultModel
 from vaultloom.vault.stored import StoredVault
 
 CONVERSION_MART = "mart_group_conversion"
 
-RowsWritten = dict[str, int]
-
 
 def stage_delivery(warehouse: Warehouse, source: str, specs: Iterable[TableSpec] = tuple(DELIVERY)) -> RowsWritten:
     """Replace the staging tables and their reject tables with the delivery at ``source``."""
-    tables = {spec.name: warehouse.table(spec) for spec in specs}
-    loads = {name: partial(load_files, table, f"{source}/{name}", DELIVERY[table.spec]) for name, table in tables.items()}
-    written = {}
-    for name, counts in run_together(warehouse.spark, loads).items():
-        written |= {name: counts.loaded, reject_table(tables[name]).spec.name: counts.rejected}
-    return written
+    loads = {
+        spec.name: partial(load_files, warehouse.table(spec), f"{source}/{spec.name}", DELIVERY[spec]) for spec in specs
+    }
+    return _all_together(warehouse, loads)
 
 
 def load_vault(warehouse: Warehouse, *, strict: bool = False) -> RowsWritten:
@@ -93,9 +89,12 @@ def run_warehouse(warehouse: Warehouse, source: str) -> RowsWritten:
     """The whole way from files to the published mart. The checks report, but do not hold up the load."""
     written = stage_delivery(warehouse, source)
     steps = {"checks": partial(check_staging, warehouse), "vault": partial(load_vault, warehouse)}
-    for counts in run_together(warehouse.spark, steps).values():
-        written |= counts
-    return written | publish_conversion_mart(warehouse)
+    return written | _all_together(warehouse, steps) | publish_conversion_mart(warehouse)
+
+
+def _all_together(warehouse: Warehouse, jobs: Mapping[str, Callable[[], RowsWritten]]) -> RowsWritten:
+    reports = run_together(warehouse.spark, jobs).values()
+    return {table: rows for report in reports for table, rows in report.items()}
 
 
 def _publish(warehouse: Warehouse, name: str, rows: DataFrame) -> int:

@@ -14,10 +14,10 @@ from vaultloom.network.tables import MEMBER_DIALOGS, MEMBER_INCREMENTS, MEMBERS,
 from vaultloom.operators.merge import apply_changes, find_changes, find_changes_in_order, split_conflicts
 from vaultloom.operators.partitions import backfill_nulls
 from vaultloom.session import run_together
-from vaultloom.sources.delimited import LoadCounts, load_files
+from vaultloom.sources.delimited import load_files
 from vaultloom.sources.records import Dialect
 from vaultloom.sources.schema import Field
-from vaultloom.sources.tables import Table, Warehouse
+from vaultloom.sources.tables import RowsWritten, Table, Warehouse
 
 # The day on which the message archive ends, and the first year that its load moves forward.
 ARCHIVE_END = datetime(2021, 6, 21)
@@ -34,27 +34,32 @@ BACKLOG_CONFLICTS = MEMBER_INCREMENTS.named("members_backlog_conflicts")
 BACKLOG_CHANGES = MEMBER_INCREMENTS.named("members_backlog_changes", _ACTION)
 
 
-def load_message_archive(warehouse: Warehouse, path: str) -> LoadCounts:
+def load_members(warehouse: Warehouse, source: str) -> RowsWritten:
+    """Replace the members with plain files, rejecting any whose email is too long."""
+    return load_files(warehouse.table(MEMBERS), source, Dialect())
+
+
+def load_message_archive(warehouse: Warehouse, source: str) -> RowsWritten:
     """Replace the members' messages with an archive, whose recent years are moved up to the run time."""
     fields = [replace(field, name="archived_ts") if field.name == "message_ts" else field for field in MEMBER_DIALOGS.fields]
     moved = rebase(F.col("archived_ts"), anchor=ARCHIVE_END, from_year=FIRST_REBASED_YEAR, as_of=warehouse.as_of)
     table = warehouse.table(MEMBER_DIALOGS)
-    return load_files(table, path, Dialect(quoted=True), fields=fields, derived={"message_ts": moved})
+    return load_files(table, source, Dialect(quoted=True), fields=fields, derived={"message_ts": moved})
 
 
-def append_messages(warehouse: Warehouse, path: str) -> LoadCounts:
-    """Append plain message files. A rerun with the same path and run time does not append them again."""
-    marks = {"appended": [path, warehouse.as_of.isoformat()]}
-    return load_files(warehouse.table(MEMBER_DIALOGS), path, Dialect(), append=True, marks=marks)
+def append_messages(warehouse: Warehouse, source: str) -> RowsWritten:
+    """Append plain message files. A rerun with the same source and run time does not append them again."""
+    marks = {"appended": [source, warehouse.as_of.isoformat()]}
+    return load_files(warehouse.table(MEMBER_DIALOGS), source, Dialect(), append=True, marks=marks)
 
 
-def backfill_message_types(warehouse: Warehouse) -> dict[str, int]:
+def backfill_message_types(warehouse: Warehouse) -> RowsWritten:
     """Give the recent messages without a type the type ``UNKNOWN_TYPE``."""
     table = warehouse.table(MEMBER_DIALOGS)
     return {table.spec.name: backfill_nulls(table, "message_type", UNKNOWN_TYPE, months=REPAIR_MONTHS)}
 
 
-def merge_members(warehouse: Warehouse, increment: DataFrame, *, null_safe: bool = False) -> dict[str, int]:
+def merge_members(warehouse: Warehouse, increment: DataFrame, *, null_safe: bool = False) -> RowsWritten:
     """Upsert an increment into the members, and return the rows written per table.
 
     Ids with differing rows go to ``MERGE_CONFLICTS``, and what was inserted or updated to
@@ -75,7 +80,7 @@ def merge_members(warehouse: Warehouse, increment: DataFrame, *, null_safe: bool
     return written
 
 
-def merge_member_backlog(warehouse: Warehouse, increments: DataFrame) -> dict[str, int]:
+def merge_member_backlog(warehouse: Warehouse, increments: DataFrame) -> RowsWritten:
     """Apply numbered increments in order, rewriting the members once however many there are.
 
     Every table notes the last ``batch_no`` that it holds, so no batch is applied or logged twice.

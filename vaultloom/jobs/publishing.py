@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.quality import Check, Constraint, assert_empty, with_reasons
-from vaultloom.sources.delimited import LoadCounts
 from vaultloom.sources.schema import Field, TableSpec
-from vaultloom.sources.tables import Table
+from vaultloom.sources.tables import RowsWritten, Table
 
 
 def publish_if_valid(table: Table, rows: DataFrame, checks: Sequence[Check]) -> int:
@@ -29,12 +28,12 @@ def quarantine_table(table: Table) -> Table:
 
 def publish_clean_rows(
     table: Table, rows: DataFrame, constraints: Sequence[Constraint], parents: Mapping[str, DataFrame]
-) -> LoadCounts:
+) -> RowsWritten:
     """Replace the table with the rows that keep all constraints, and its quarantine with the others."""
     checked = with_reasons(rows, constraints, parents).persist(StorageLevel.DISK_ONLY)
     is_clean = F.col("reasons") == ""
     try:
-        quarantined = quarantine_table(table).replace(checked.where(~is_clean))
-        return LoadCounts(table.replace(checked.where(is_clean).drop("reasons")), quarantined)
+        outcomes = {quarantine_table(table): checked.where(~is_clean), table: checked.where(is_clean).drop("reasons")}
+        return {target.spec.name: target.replace(part) for target, part in outcomes.items()}
     finally:
         checked.unpersist()

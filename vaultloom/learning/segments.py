@@ -20,8 +20,9 @@ def audience_segments(network: Network, segments: int = 5, seed: int = 1) -> Dat
     Most users have the same few small counts, so training runs on the distinct points, weighted by the
     number of users at each.
     """
-    activity, measured = materialize_and_measure(user_activity(network), users=F.count("*"))
-    if not measured["users"]:
+    counts = F.struct(*_COUNTS)
+    activity, measured = materialize_and_measure(user_activity(network), users_differ=F.min(counts) != F.max(counts))
+    if not measured["users_differ"]:
         return activity.withColumn("segment", F.lit(0))
 
     point = array_to_vector(F.array([F.log1p(count) for count in _COUNTS]))

@@ -14,6 +14,9 @@ from vaultloom.operators.joins import keep_known, lookup
 from vaultloom.operators.quality import value_counts
 from vaultloom.sources.scratch import materialize
 
+# A direct message is a stronger tie than one that the two users' being in a group may explain.
+DIRECT_MESSAGE_WEIGHT = 2
+
 
 def invitation_chains(network: Network) -> DataFrame:
     """Each joiner's ``depth`` below the uninvited user who started their chain, and that cascade's size."""
@@ -61,7 +64,8 @@ def _users(network: Network) -> DataFrame:
 
 
 def _correspondents(network: Network, messages: DataFrame) -> DataFrame:
-    """Each (``src``, ``dst``) pair of different known users, with its number of messages as ``weight``."""
-    pairs = value_counts(messages.where("message_from <> message_to"), "message_from", "message_to")
-    pairs = pairs.toDF("src", "dst", "weight")
+    """Each (``src``, ``dst``) pair of different known users, with the ``weight`` of its messages."""
+    weight = F.when(F.col("message_group").isNull(), DIRECT_MESSAGE_WEIGHT).otherwise(1)
+    pairs = messages.where("message_from <> message_to").groupBy("message_from", "message_to")
+    pairs = pairs.agg(F.sum(weight)).toDF("src", "dst", "weight")
     return keep_known(keep_known(pairs, "src", network.users, "id"), "dst", network.users, "id")

@@ -8,8 +8,8 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultloom.jobs import members as member_jobs
 from vaultloom.jobs.deliveries import stage_delivery
-from vaultloom.jobs.members import append_messages, load_message_archive
 from vaultloom.network.tables import DELIVERY, DIALOGS, GROUP_LOG, MEMBER_DIALOGS, MEMBERS, NARROW_MEMBERS
 from vaultloom.operators.frames import labelled, literal_rows, union_all
 from vaultloom.plans.extract import Extract
@@ -111,9 +111,9 @@ def member_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_members(extract: Extract) -> Table:
-    table = extract.new_warehouse().table(MEMBERS)
-    load_files(table, extract.sandbox_files("members_comma"), Dialect())
-    return table
+    warehouse = extract.new_warehouse()
+    member_jobs.load_members(warehouse, extract.sandbox_files("members_comma"))
+    return warehouse.table(MEMBERS)
 
 
 def load_narrow_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def load_rebased_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load archived messages, moving the times of their recent years towards the present."""
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
-    load_message_archive(warehouse, extract.sandbox_files("dialogs_archive"))
+    member_jobs.load_message_archive(warehouse, extract.sandbox_files("dialogs_archive"))
     return warehouse.read(MEMBER_DIALOGS.name)
 
 
@@ -137,5 +137,5 @@ def append_member_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
     warehouse.table(MEMBER_DIALOGS).replace(extract["member_dialogs"])
-    append_messages(warehouse, extract.sandbox_files("dialogs_extra"))
+    member_jobs.append_messages(warehouse, extract.sandbox_files("dialogs_extra"))
     return warehouse.read(MEMBER_DIALOGS.name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -14,16 +14,11 @@ from pyspark.sql import functions as F
 from vaultloom.functions.parsing import parse_strictly
 from vaultloom.sources.records import Dialect, read_records
 from vaultloom.sources.schema import Field, TableSpec
-from vaultloom.sources.tables import Table
+from vaultloom.sources.tables import RowsWritten, Table
 
 _REJECT_FIELDS = (Field("source_file", "string"), Field("raw_record", "string"), Field("reason", "string"))
 
 
-class LoadCounts(NamedTuple):
-    loaded: int
-    rejected: int
-
-
 def reject_table(table: Table) -> Table:
     """Where loads of ``table`` put the records that they refuse."""
     return table.warehouse.table(TableSpec(f"{table.spec.name}_rejects", _REJECT_FIELDS))
@@ -76,7 +71,7 @@ def load_records(
     derived: Mapping[str, Column] | None = None,
     append: bool = False,
     marks: Mapping[str, Any] | None = None,
-) -> LoadCounts:
+) -> RowsWritten:
     """Replace ``table`` and its reject table with the outcome of parsing ``records``, or append to both.
 
     ``fields`` lists the file's fields, by default the table's columns. ``derived`` computes further
@@ -90,11 +85,12 @@ def load_records(
         good = parsed.where(~rejected).select("source_file", "row.*").withColumns(dict(derived or {}))
         good = good.drop(*[name for name in good.columns if name not in table.spec.columns])
         store = Table.append if append else Table.replace
-        return LoadCounts(store(table, good, marks), store(reject_table(table), parsed.where(rejected).drop("row"), marks))
+        outcomes = {table: good, reject_table(table): parsed.where(rejected).drop("row")}
+        return {target.spec.name: store(target, rows, marks) for target, rows in outcomes.items()}
     finally:
         parsed.unpersist()
 
 
-def load_files(table: Table, path: str, dialect: Dialect, **options: Any) -> LoadCounts:
+def load_files(table: Table, path: str, dialect: Dialect, **options: Any) -> RowsWritten:
     """Load the file, folder or glob ``path``, with the options of ``load_records``."""
     return load_records(table, read_records(table.warehouse.spark, path, dialect), dialect, **options)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.parsing import parse_strictly
-from vaultloom.sources.delimited import LoadCounts, load_records, split_records
+from vaultloom.sources.delimited import load_records, split_records
 from vaultloom.sources.records import Dialect, read_records
 from vaultloom.sources.schema import Field, TableSpec
-from vaultloom.sources.tables import Warehouse
+from vaultloom.sources.tables import RowsWritten, Warehouse
 
 _NARROWEST_FIRST = ("bigint", "timestamp_ntz", "boolean", "string")
 
@@ -61,7 +61,7 @@ def profile_columns(records: DataFrame, dialect: Dialect, forced: Mapping[str, s
 
 def load_inferred(
     warehouse: Warehouse, name: str, path: str, dialect: Dialect, forced: Mapping[str, str] | None = None
-) -> tuple[list[ColumnProfile], LoadCounts]:
+) -> tuple[list[ColumnProfile], RowsWritten]:
     """Infer the schema of the files at ``path`` and replace the table ``name`` with them."""
     records = read_records(warehouse.spark, path, dialect)
     profiles = profile_columns(records, dialect, forced or {})

@@ -18,8 +18,11 @@ from vaultloom.operators.frames import union_all
 
 WHOLE_FILE_BYTES = 32 * 2**20
 
+_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})"
 # An opening quote and the text after it, in which a quote is doubled.
 _ENCLOSURE = r'"(?:[^"]++|"")*+'
+# A quote that is never closed runs to the end of its file.
+_UNCLOSED = r'"(?s:.*?)(?=\n?\z)'
 
 
 @dataclass(frozen=True)
@@ -70,9 +73,9 @@ def read_records(
         return records_from_lines(read_lines(spark.read, path), dialect)
 
     delimiter = re.escape(dialect.delimiter)
-    field = rf'(?:{_ENCLOSURE}"?)?+[^{delimiter}\n]*+'
+    field = rf'(?:{_ENCLOSURE}"|{_UNCLOSED})?+[^{delimiter}\n]*+'
     record = rf"{field}(?:{delimiter}{field})*+" if dialect.quoted else r"[^\n]*+"
-    records = F.regexp_extract_all("value", F.lit(rf"(?:\A﻿)?+(?!\z)({record})\n?"))
+    records = F.regexp_extract_all("value", F.lit(rf"{_BYTE_ORDER_MARK}?+(?!\z)({record})\n?"))
     pieces = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.posexplode(records).alias("place", "text")
     )

@@ -31,6 +31,9 @@ from vaultloom.sources.schema import TableSpec
 
 _log = logging.getLogger(__name__)
 
+# What a job reports: the number of rows that it wrote to each table.
+RowsWritten = dict[str, int]
+
 # Below this size even the largest partition of a write fits one task.
 _SMALL_WRITE_BYTES = 256 * 2**20
 

@@ -6,6 +6,8 @@ sides are kept in a date-partitioned table, and a batch reads only the days next
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,7 @@ from vaultloom.sources.schema import Field, TableSpec
 from vaultloom.sources.tables import Warehouse
 from vaultloom.streaming.batches import Batch, start_stream
 
+_DAY = timedelta(days=1)
 _PAIR_FIELDS = tuple(Field(name, "bigint") for name in PAIR)
 
 ATTRIBUTED_MESSAGES = TableSpec(
@@ -61,9 +64,8 @@ def attribute_messages(warehouse: Warehouse, network: Network, *, every: str | N
 
 def _days_around(rows: DataFrame) -> list[Days]:
     """Each day of ``rows`` with its two neighbours. The calendar bounds their number."""
-    day = F.col("happened_at").cast("date")
-    (spans,) = rows.agg(F.collect_set(F.struct(F.date_sub(day, 1), F.date_add(day, 1)))).first()
-    return [Days(*span) for span in spans]
+    (days,) = rows.agg(F.collect_set(F.col("happened_at").cast("date"))).first()
+    return [Days(max(day, date.min + _DAY) - _DAY, min(day, date.max - _DAY) + _DAY) for day in days]
 
 
 def _match(adds_from: DataFrame, posts_from: DataFrame) -> DataFrame:

@@ -25,14 +25,19 @@ LANDED_LOG = replace(GROUP_LOG, name="group_log_landed", fields=(Field("source_f
 
 
 def stage_log_files(
-    warehouse: Warehouse, landing: str, *, files_per_batch: int = 1000, every: str | None = None
+    warehouse: Warehouse, landing: str, *, link: bool = False, files_per_batch: int = 1000, every: str | None = None
 ) -> StreamingQuery:
-    """Append each membership log file to ``LANDED_LOG`` once, as it lands under a new name."""
+    """Append each membership log file to ``LANDED_LOG`` once, as it lands under a new name.
+
+    With ``link``, the unseen user-group links of its good rows are appended to the vault as well.
+    """
     dialect = DELIVERY[GROUP_LOG]
 
     def handle(batch: Batch) -> None:
         records, table = records_from_lines(batch.rows, dialect), batch.warehouse.table(LANDED_LOG)
         load_records(table, records, dialect, fields=GROUP_LOG.fields, append=True, marks=batch.marks)
+        if link:
+            _append_links(replace(batch, rows=table.read(table.newest_folders()).drop("source_file")))
 
     reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default, a file that is a week older than the newest one would be ignored.
@@ -41,13 +46,16 @@ def stage_log_files(
 
 
 def load_links(warehouse: Warehouse, group_log: DataFrame, *, every: str | None = None) -> StreamingQuery:
-    """Append unseen user-group links, and quarantine the rows whose user or group the hubs lack."""
-    link_only = VaultModel(links=(model.L_USER_GROUP_ACTIVITY,))
+    """Append unseen user-group links, and quarantine the rows whose user or group the hubs lack.
 
-    def handle(batch: Batch) -> None:
-        StoredVault(batch.warehouse).load(link_only, {"group_log": batch.rows}, batch.marks)
+    Pass ``every=HALF_HOURLY`` to keep running; by default the stream ends when its input is drained.
+    """
+    return start_stream(warehouse, "links", group_log, _append_links, every=every)
 
-    return start_stream(warehouse, "links", group_log, handle, every=every)
+
+def _append_links(batch: Batch) -> None:
+    link_only = VaultModel(links=(model.L_USER_GROUP_ACTIVITY,))
+    StoredVault(batch.warehouse).load(link_only, {"group_log": batch.rows}, batch.marks)
 
 
 def load_events(warehouse: Warehouse, group_log: DataFrame, *, every: str | None = None) -> StreamingQuery:
