@@ -12,10 +12,10 @@ from tests.support import final_plan, frame, rows_of, settings, ts
 from vaultloom.operators import overlap
 from vaultloom.operators.asof import asof_join
 from vaultloom.operators.joins import flag_known, keep_known, keep_unknown, not_in, unseen
+from vaultloom.operators.narrowing import narrowed
 from vaultloom.operators.quality import Check, ForeignKey, Unique, with_reasons
 from vaultloom.operators.ranking import rank_descending
 from vaultloom.operators.reach import count_reachable
-from vaultloom.sources.scratch import materialize
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -52,18 +52,23 @@ def test_membership_tests_split_a_hot_key_and_force_no_broadcast(spark, test):
 def test_unseen_treats_nulls_as_equal(spark):
     schema = "a bigint, b string"
     rows, stored = frame(spark, [(1, None), (None, "x"), (1, "x")], schema), frame(spark, [(1, None)] * 2, schema)
-    assert rows_of(unseen(rows, stored, ["a", "b"])) == Counter([(None, "x"), (1, "x")])
+    assert rows_of(unseen(rows, stored, [], nullable=["a", "b"])) == Counter([(None, "x"), (1, "x")])
 
 
-def test_a_small_increment_does_not_shuffle_the_stored_table(spark):
-    stored, increment = materialize(spark.range(200_000)), materialize(column(spark, [5, -5]))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
-        plan = final_plan(unseen(increment, stored, ["id"]))
-    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in plan.splitlines())
+def test_an_increment_too_large_to_broadcast_keeps_most_stored_rows_out_of_the_shuffle(spark):
+    stored = spark.range(5_000_000)
+    increment = spark.range(-1000, 100_000).select((F.col("id") * 7).cast("int").alias("id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 100_000 <= narrowed(stored, increment, ["id"]).count() < 101_000
+        assert narrowed(stored, stored, ["id"]) is stored
+        new = unseen(increment, stored, ["id"])
+        assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in final_plan(new).splitlines())
+        assert rows_of(new) == Counter((7 * number,) for number in range(-1000, 0))
 
 
+@pytest.mark.parametrize("rows_per_window", [0, 85, 1000], ids=["all_keys_cut", "one_key_cut", "no_key_cut"])
 @pytest.mark.parametrize("forward", [False, True])
-def test_asof_join_finds_the_nearest_event_across_hours(spark, forward):
+def test_asof_join_finds_the_nearest_event_across_hours(spark, forward, rows_per_window):
     draw = random.Random(3)
 
     def instant():
@@ -83,6 +88,7 @@ def test_asof_join_finds_the_nearest_event_across_hours(spark, forward):
         time="at",
         value="value",
         forward=forward,
+        rows_per_window=rows_per_window,
     )
     assert rows_of(found) == Counter((*row, nearest(*row)) for row in rows)
 

@@ -57,7 +57,11 @@ def test_a_first_load_stores_what_the_virtual_vault_shows(spark, vault):
         assert rows_of(vault.read(entity), *columns) == rows_of(VirtualVault(sources(spark)).read(entity), *columns)
 
 
-def test_a_later_load_adds_unseen_keys_and_keeps_those_that_are_gone(spark, warehouse, vault):
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_a_later_load_adds_unseen_keys_and_keeps_those_that_are_gone(spark, warehouse, vault, monkeypatch, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr("vaultloom.operators.narrowing._MIN_STORED_BYTES", 0)
+        monkeypatch.setattr("vaultloom.operators.narrowing._MIN_SIZE_RATIO", 0)
     StoredVault(warehouse.at(EARLIER)).load(MODEL, sources(spark))
     vault.load(MODEL, sources(spark, [("A", 1, "new"), ("C", 9, "c")], [("A", "B", 7), ("B", "C", 8)]))
 

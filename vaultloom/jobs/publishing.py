@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.quality import Check, Constraint, assert_empty, with_reasons
+from vaultloom.session import run_together
 from vaultloom.sources.schema import Field, TableSpec
 from vaultloom.sources.tables import RowsWritten, Table
 
@@ -30,10 +31,10 @@ def publish_clean_rows(
     table: Table, rows: DataFrame, constraints: Sequence[Constraint], parents: Mapping[str, DataFrame]
 ) -> RowsWritten:
     """Replace the table with the rows that keep all constraints, and its quarantine with the others."""
-    checked = with_reasons(rows, constraints, parents).persist(StorageLevel.DISK_ONLY)
+    checked, quarantine = with_reasons(rows, constraints, parents), quarantine_table(table)
     is_clean = F.col("reasons") == ""
-    try:
-        outcomes = {quarantine_table(table): checked.where(~is_clean), table: checked.where(is_clean).drop("reasons")}
-        return {target.spec.name: target.replace(part) for target, part in outcomes.items()}
-    finally:
-        checked.unpersist()
+    writes = {
+        table.spec.name: partial(table.replace, checked.where(is_clean).drop("reasons")),
+        quarantine.spec.name: partial(quarantine.replace, checked.where(~is_clean)),
+    }
+    return run_together(rows.sparkSession, writes)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.network.facts import PAIR
@@ -16,6 +16,8 @@ from vaultloom.sources.scratch import materialize_and_measure
 _MIN_SHARED = 3
 # Imagined joiners who joined nothing else, which keep a small group's few joiners from counting too much.
 _SMOOTHING = 10
+# Scores are added up as whole points, which gives the same sums and ties in any order.
+_POINTS_PER_SCORE = 10**10
 
 
 def recommend_groups(joins: DataFrame, per_user: int = 5, neighbours: int = 20) -> DataFrame:
@@ -26,41 +28,49 @@ def recommend_groups(joins: DataFrame, per_user: int = 5, neighbours: int = 20)
     groups. The most popular groups add a little, so that every user gets a full list.
     """
     joins, measured = materialize_and_measure(joins.select(*PAIR), joins=F.count("*"))
-    related = lookup(joins.withColumnRenamed("group_id", "joined"), _nearest_groups(joins, neighbours), "joined")
-    scores = (
-        related.select(*PAIR, "score")
+    related = lookup(joins, _nearest_groups(joins, neighbours), "group_id", "left")
+    points = (
+        related.select("user_id", F.inline("pointers"))
         .unionByName(_popular_groups(joins, per_user, max(measured["joins"], 1)))
         .groupBy(*PAIR)
-        # Decimals add up alike in any order, so ties fall the same way in every run.
-        .agg(F.sum(F.col("score").cast("decimal(20,18)")).cast("double").alias("score"))
+        .agg(F.sum("points").alias("points"))
         .join(joins, PAIR, "anti")
     )
-    return _best(scores, "user_id", per_user).select("user_id", "rec_rank", "group_id", "score")
+    best = _best(points, "user_id", per_user)
+    return best.select("user_id", "rec_rank", "group_id", (F.col("points") / _POINTS_PER_SCORE).alias("score"))
 
 
 def _nearest_groups(joins: DataFrame, neighbours: int) -> DataFrame:
+    """Each group with its ``pointers``, an array of at most ``neighbours`` other groups and their points."""
     pairs = sets_sharing(joins.toDF("set_id", "element"), _MIN_SHARED)
-    pointers = [
+    both_ways = [
         F.struct(
             F.col(f"set_{start}").alias("joined"),
             F.col(f"set_{end}").alias("group_id"),
-            (F.col("shared") / (F.col(f"size_{start}") + _SMOOTHING)).alias("score"),
+            _points(F.col("shared") / (F.col(f"size_{start}") + _SMOOTHING)),
         )
         for start, end in ("ab", "ba")
     ]
-    return _best(pairs.select(F.inline(F.array(pointers))), "joined", neighbours).drop("rec_rank")
+    nearest = _best(pairs.select(F.inline(F.array(both_ways))), "joined", neighbours)
+    return nearest.groupBy("joined").agg(F.collect_list(F.struct("group_id", "points"))).toDF("group_id", "pointers")
 
 
 def _popular_groups(joins: DataFrame, per_user: int, all_joins: int) -> DataFrame:
     """For each user, enough of the most joined groups that ``per_user`` remain once their own are left out."""
-    tie_break = F.pmod(F.xxhash64("group_id"), F.lit(2**20)) / 2**20
-    popularity = value_counts(joins, "group_id").select("group_id", ((F.col("row_count") + tie_break) / all_joins).alias("score"))
+    tie_break = F.pmod(F.xxhash64("group_id"), F.lit(2**30)) / 2**30
+    popularity = value_counts(joins, "group_id").select(
+        "group_id", (F.col("row_count") + tie_break).alias("popularity"), _points(F.col("row_count") / all_joins)
+    )
     places = F.explode(F.sequence(F.lit(1), F.col("row_count") + per_user))
     wanted = value_counts(joins, "user_id").select("user_id", places.alias("place"))
-    return lookup(wanted, rank_descending(popularity, "score", "place"), "place").select(*PAIR, "score")
+    return lookup(wanted, rank_descending(popularity, "popularity", "place"), "place").select(*PAIR, "points")
+
+
+def _points(score: Column) -> Column:
+    return (score * _POINTS_PER_SCORE).cast("bigint").alias("points")
 
 
 def _best(scores: DataFrame, owner: str, count: int) -> DataFrame:
     """Each owner's top rows. Spark applies the limit before the shuffle, so a busy owner stays small."""
-    place = F.row_number().over(Window.partitionBy(owner).orderBy(F.desc("score"), "group_id"))
+    place = F.row_number().over(Window.partitionBy(owner).orderBy(F.desc("points"), "group_id"))
     return scores.withColumn("rec_rank", place).where(F.col("rec_rank") <= count)

@@ -21,7 +21,7 @@ def membership_periods(network: Network) -> DataFrame:
     leaves = events.where(F.col("left")).withColumn("left_at", F.col("event_at"))
     closed = asof_join(adds, leaves, PAIR, time="event_at", value="left_at", forward=True)
     stays = closed.groupBy(*PAIR, "left_at").agg(F.min("event_at").alias("joined_at"))
-    return stays.select(*PAIR, "joined_at", "left_at")
+    return network.known(stays).select(*PAIR, "joined_at", "left_at")
 
 
 def group_size_daily(network: Network) -> DataFrame:
@@ -40,7 +40,7 @@ def group_size_daily(network: Network) -> DataFrame:
     )
     was_member = F.lag("is_member", default=0).over(Window.partitionBy(*PAIR).orderBy("event_day"))
     return (
-        days.withColumn("change", F.col("is_member") - was_member)
+        network.known(days.withColumn("change", F.col("is_member") - was_member))
         .groupBy("group_id", "event_day")
         .agg(
             F.count_if("added").alias("users_added"),
@@ -62,15 +62,14 @@ def silent_members(network: Network) -> DataFrame:
         .drop("left")
     )
     silent = members.join(network.posts().select(*PAIR).distinct(), PAIR, "anti")
-    return flag_known(silent, "user_id", network.dialogs, "message_from", "writes_elsewhere")
+    return flag_known(network.known(silent), "user_id", network.dialogs, "message_from", "writes_elsewhere")
 
 
 def messages_by_membership_state(network: Network) -> DataFrame:
     """Per group, the messages and writers by whether the sender was a member, had left, or had not joined."""
     dated = network.posts().where(F.col("message_ts").isNotNull()).withColumnRenamed("message_ts", "event_at")
-    posts = network.known(value_counts(dated, *PAIR, "event_at"))
-    events = asof_join(posts, network.membership_events(), PAIR, time="event_at", value="left")
+    posts = asof_join(value_counts(dated, *PAIR, "event_at"), network.membership_events(), PAIR, time="event_at", value="left")
     state = F.when(F.col("left"), "left").when(~F.col("left"), "member").otherwise("not_joined")
-    return events.groupBy("group_id", state.alias("sender_state")).agg(
-        F.sum("row_count").alias("messages"), F.count_distinct("user_id").alias("writers")
-    )
+    per_writer = posts.groupBy(*PAIR, state.alias("sender_state")).agg(F.sum("row_count").alias("messages"))
+    per_group = network.known(per_writer).groupBy("group_id", "sender_state")
+    return per_group.agg(F.sum("messages").alias("messages"), F.count("*").alias("writers"))

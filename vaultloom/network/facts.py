@@ -78,14 +78,14 @@ class Network:
         return joins.join(self.first_posts(joins), [*PAIR, "joined_at"], "left")
 
     def membership_events(self) -> DataFrame:
-        """One row per known pair and instant ``event_at`` at which it was ``added``, ``left`` or both.
+        """One row per pair, known or not, and instant ``event_at`` at which it was ``added``, ``left`` or both.
 
         A user who was added and left at one instant is not a member after it.
         """
         event = F.col("event")
-        dated = self.group_log.where(event.isin("add", "leave") & F.col("event_datetime").isNotNull())
+        dated = self.group_log.where(event.isin("add", "leave")).dropna(subset=[*PAIR, "event_datetime"])
         instants = dated.groupBy(*PAIR, F.col("event_datetime").alias("event_at"))
-        return self.known(instants.agg(F.bool_or(event == "add").alias("added"), F.bool_or(event == "leave").alias("left")))
+        return instants.agg(F.bool_or(event == "add").alias("added"), F.bool_or(event == "leave").alias("left"))
 
 
 def one_row_per_user(users: DataFrame) -> DataFrame:

@@ -7,37 +7,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultloom.operators.joins import lookup
+from vaultloom.operators.quality import value_counts
+from vaultloom.sources.scratch import materialize_and_measure
+
+ROWS_PER_WINDOW = 100_000
+
 
 def asof_join(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], *, time: str, value: str, forward: bool = False
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    *,
+    time: str,
+    value: str,
+    forward: bool = False,
+    rows_per_window: int = ROWS_PER_WINDOW,
 ) -> DataFrame:
     """Give each row the ``value`` of its key's latest event at or before its ``time``; null if none.
 
     With ``forward``, take the earliest event at or after it. ``events`` has one non-null value per key
     and time, and keys and times are never null.
 
-    A key's timeline is cut into hours so that a busy key is spread over many tasks. Only one summary
-    row per hour passes through the window over the whole key.
+    Rows and events are sorted into one timeline per key, along which values are carried. A timeline of more
+    than ``rows_per_window`` rows is cut into hours, each of which starts with the value carried into it.
     """
-    direction = F.desc if forward else F.asc
-    nearest_to_the_end = F.min_by if forward else F.max_by
+    direction = F.desc_nulls_first if forward else F.asc_nulls_first
     is_event = F.col(value).isNotNull()
-    hour = [*keys, "_hour"]
-
     timeline = rows.unionByName(events.select(*keys, time, value), allowMissingColumns=True)
-    timeline = timeline.withColumn("_hour", F.unix_date(F.col(time).cast("date")) * 24 + F.hour(time))
-
-    earlier_hours = Window.partitionBy(*keys).orderBy(direction("_hour")).rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        timeline.groupBy(*hour)
-        .agg(nearest_to_the_end(value, F.when(is_event, F.col(time))).alias(value))
-        .select(*hour, F.last(value, ignorenulls=True).over(earlier_hours).alias("_carried_in"))
-    )
-    this_hour = Window.partitionBy(*hour).orderBy(direction(time), is_event.desc())
-    so_far = this_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        timeline.withColumn("_this_hour", F.last(value, ignorenulls=True).over(so_far))
-        .where(~is_event)
-        .join(carried_in, hour)
-        .select(*rows.columns, F.coalesce("_this_hour", "_carried_in").alias(value))
-    )
+
+    busy = value_counts(timeline, *keys).where(F.col("row_count") > rows_per_window)
+    busy, measured = materialize_and_measure(busy.select(*keys, F.lit(True).alias("_is_busy")), keys=F.count("*"))
+    partition = [*keys, "_hour"] if measured["keys"] else keys
+    if measured["keys"]:
+        hour = F.when(F.col("_is_busy"), F.unix_date(F.col(time).cast("date")) * 24 + F.hour(time))
+        timeline = lookup(timeline, busy, keys, "left").withColumn("_hour", hour)
+        closing_value = (F.min_by if forward else F.max_by)(value, F.when(is_event, F.col(time)))
+        hours = timeline.where("_is_busy").groupBy(*partition).agg(closing_value.alias(value))
+        earlier = Window.partitionBy(*keys).orderBy(direction("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+        carried_in = hours.withColumn(value, F.last(value, ignorenulls=True).over(earlier)).where(is_event)
+        timeline = timeline.unionByName(carried_in, allowMissingColumns=True)
+
+    events_first = Window.partitionBy(*partition).orderBy(direction(time), is_event.desc())
+    carried = F.last(value, ignorenulls=True).over(events_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return timeline.withColumn("_carried", carried).where(~is_event).select(*rows.columns, F.col("_carried").alias(value))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,15 +21,16 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A relation that the optimizer knows to be empty, so that joins with it fall away."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few constant rows, such as a job's report, without starting a Python worker."""
-    fields = StructType.fromDDL(schema).fields
-    structs = [
-        F.struct([F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, fields)])
-        for row in rows or [[None] * len(fields)]
-    ]
-    frame = spark.range(1, numPartitions=1).select(F.inline(F.array(structs)))
-    return frame if rows else frame.where(F.lit(False))
+    struct = StructType.fromDDL(schema)
+    records = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(struct))))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -9,24 +9,24 @@ broadcast; Spark chooses one when the right side proves small.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.operators.narrowing import narrowed
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key. ``how`` is inner, left, semi or anti."""
-    keys = [on] if isinstance(on, str) else list(on)
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = [_reshuffled(key) == _reshuffled(other) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    renamed = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    condition = " AND ".join(f"{_reshuffled(key)} = {_reshuffled(other)}" for key, other in renamed.items())
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined if how in ("semi", "anti") else joined.drop(*renamed.values())
 
 
-def _reshuffled(key: str) -> Column:
+def _reshuffled(key: str) -> str:
     """The key's value as an expression that no earlier partitioning matches."""
-    return F.greatest(key, key)
+    return f"greatest(`{key}`, `{key}`)"
 
 
 def distinct_ids(rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -50,18 +50,13 @@ def flag_known(rows: DataFrame, column: str, parent: DataFrame, key: str, flag:
     return lookup(rows, known, column, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows, distinct on ``keys``, that ``stored`` lacks. Nulls equal each other.
-
-    An anti join cannot broadcast its left side, so it would shuffle all of ``stored`` for the smallest
-    increment. Narrowing ``stored`` to the increment's keys first lets Spark broadcast those instead.
-    """
-
-    def match(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        others = right.select([F.col(key).alias(f"_other_{key}") for key in keys])
-        return left.join(others, reduce(and_, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]), how)
-
-    return match(rows, match(stored, rows, "semi"), "anti")
+def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str], nullable: Sequence[str] = ()) -> DataFrame:
+    """The distinct ``rows`` that ``stored`` lacks, compared on ``keys`` and on ``nullable``, whose nulls are equal."""
+    others = narrowed(stored, rows, [*keys, *nullable]).selectExpr(
+        *[f"`{column}` AS `_stored_{column}`" for column in (*keys, *nullable)]
+    )
+    same = [f"`{key}` = `_stored_{key}`" for key in keys] + [f"`{column}` <=> `_stored_{column}`" for column in nullable]
+    return rows.join(others, F.expr(" AND ".join(same)), "anti")
 
 
 def not_in(rows: DataFrame, column: str, values: DataFrame, value_column: str) -> DataFrame:

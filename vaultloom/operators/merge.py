@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.operators.joins import lookup
+from vaultloom.operators.narrowing import narrowed
 
 
 def split_conflicts(increment: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -57,7 +58,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
 
 
 def _with_stored_values(rows: DataFrame, target: DataFrame, keys: Sequence[str], values: list[str]) -> DataFrame:
-    named = target.join(rows, list(keys), "semi")
+    named = narrowed(target, rows, keys)
     return rows.join(named.select(*keys, F.struct(*values).alias("_before")), list(keys), "left")
 
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import timestamp_literal
-from vaultloom.operators.joins import flag_known, keep_unknown, lookup
+from vaultloom.operators.joins import keep_unknown, lookup
+from vaultloom.session import run_together
+from vaultloom.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -110,20 +112,23 @@ def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, key
 
 
 def with_reasons(rows: DataFrame, constraints: Sequence[Constraint], parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``reasons``: the names of the constraints that a row breaks, in order and joined by commas."""
-    flagged = rows
-    for place, constraint in enumerate(constraints):
-        flag = f"_broken_{place}"
-        match constraint:
-            case Check():
-                flagged = flagged.withColumn(flag, constraint.broken())
-            case Unique(enabled=False):
-                flagged = flagged.withColumn(flag, F.lit(False))
-            case Unique(columns=columns):
-                repeated = value_counts(rows, *columns).where(F.col("row_count") > 1)
-                flagged = lookup(flagged, repeated.select(*columns, F.lit(True).alias(flag)), columns, "left")
-            case ForeignKey(column=column):
-                flagged = flag_known(flagged, column, parents[constraint.parent], constraint.key, flag)
-                flagged = flagged.withColumn(flag, F.col(column).isNotNull() & ~F.col(flag))
-    names = [F.when(F.col(f"_broken_{place}"), constraint.name) for place, constraint in enumerate(constraints)]
+    """Add ``reasons``: the names of the constraints that a row breaks, in order and joined by commas.
+
+    The values that break a key are first worked out from the key columns alone, and stored. They are
+    usually few, and once Spark sees that, it broadcasts them and leaves the wide rows unshuffled.
+    """
+
+    def store_offenders(constraint: Unique | ForeignKey) -> DataFrame:
+        if isinstance(constraint, Unique):
+            return materialize(value_counts(rows, *constraint.columns).where("row_count > 1").drop("row_count"))
+        missing = foreign_key_violations(rows, constraint.column, parents[constraint.parent], constraint.key)
+        return materialize(missing.select(F.col("missing_id").alias(constraint.column)))
+
+    enabled = [constraint for constraint in constraints if not isinstance(constraint, Unique) or constraint.enabled]
+    searches = {key.name: partial(store_offenders, key) for key in enabled if not isinstance(key, Check)}
+    flagged, broken = rows, {check.name: check.broken() for check in enabled if isinstance(check, Check)}
+    for name, offenders in run_together(rows.sparkSession, searches).items():
+        flagged = lookup(flagged, offenders.withColumn(f"_breaks_{name}", F.lit(True)), offenders.columns, "left")
+        broken[name] = F.col(f"_breaks_{name}")
+    names = [F.when(broken[constraint.name], constraint.name) for constraint in enabled]
     return flagged.select(*rows.columns, F.concat_ws(",", *names).alias("reasons"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,13 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._hadoop.listStatus(path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def partitions(self, folder: str, columns: Sequence[str]) -> list[str]:
+        """The partition folders below ``folder``, as sorted relative paths such as ``a=1/b=2``."""
+        found = [""] if columns else []
+        for _ in columns:
+            found = [f"{above}{name}/" for above in found for name in self.names(f"{folder}/{above}")]
+        return [path.rstrip("/") for path in found]
+
     def exists(self, location: str) -> bool:
         return self._hadoop.exists(self._path(location))
 

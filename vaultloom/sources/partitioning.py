@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import month_diff, timestamp_literal
 
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# What Spark writes in place of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class ByDay:
     def days(self, folder: str) -> Days | None:
         """The days that a partition folder covers; None for the rows without a date."""
         day = _folder_values(folder)["partition_day"]
-        return None if day == NULL_FOLDER else Days(date.fromisoformat(day), date.fromisoformat(day))
+        return None if day == _NULL_FOLDER else Days(date.fromisoformat(day), date.fromisoformat(day))
 
 
 class ByLoadDay(ByDay):

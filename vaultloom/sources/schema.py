@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vaultloom.sources.partitioning import Partitioning
 
@@ -58,5 +57,5 @@ class TableSpec:
         missing = [field.name for field in self.fields if field.required and field.name not in given]
         if unknown or missing:
             raise ValueError(f"rows do not fit {self.name}: unknown columns {unknown}, missing required {missing}")
-        values = {name: F.col(f"`{name}`") if name in given else F.lit(None) for name in self.columns}
-        return rows.select([values[field.name].cast(field.type).alias(field.name) for field in self.fields])
+        values = {name: f"`{name}`" if name in given else "NULL" for name in self.columns}
+        return rows.selectExpr(*[f"CAST({values[field.name]} AS {field.type}) AS `{field.name}`" for field in self.fields])

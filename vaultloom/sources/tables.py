@@ -3,7 +3,7 @@
 Overwriting a Parquet folder in place leaves nothing readable if the job stops halfway. So every write
 goes to a new folder, and is then published by a small file that lists the table's current folders::
 
-    <root>/data/load=<table>-<id>/[<partition>/]part-*.parquet
+    <root>/data/load_folder=<table>-<id>/[<partition>/]part-*.parquet
     <root>/tables/<table>/<version>.json
 
 A job that stops before publishing has changed nothing. No data is ever deleted here: folders that no
@@ -22,11 +22,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaultloom.functions.dates import utc_now
-from vaultloom.operators.frames import estimated_bytes, literal_rows
+from vaultloom.operators.frames import estimated_bytes, no_rows
 from vaultloom.sources.files import FileSystem
-from vaultloom.sources.partitioning import NULL_FOLDER, ByLoadDay, Days
+from vaultloom.sources.partitioning import ByLoadDay, Days
 from vaultloom.sources.schema import TableSpec
 
 _log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ _log = logging.getLogger(__name__)
 RowsWritten = dict[str, int]
 
 # Below this size even the largest partition of a write fits one task.
-_SMALL_WRITE_BYTES = 256 * 2**20
+_SMALL_WRITE_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -91,12 +92,12 @@ class Warehouse:
 
     def scan(self, folders: Iterable[str], schema: str) -> DataFrame:
         """Read data folders as one Parquet relation."""
-        empty = literal_rows(self.spark, [], schema)
+        struct = StructType.fromDDL(schema)
         paths = [f"{self.root}/data/{folder}" for folder in folders]
         if not paths:
-            return empty
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
-        return reader.parquet(*paths).select([f"`{name}`" for name in empty.columns])
+            return no_rows(self.spark, struct)
+        reader = self.spark.read.schema(struct).option("basePath", f"{self.root}/data")
+        return reader.parquet(*paths).selectExpr(*[f"`{name}`" for name in struct.names])
 
     def version(self, name: str, number: int | None = None) -> Version:
         """A version of a table, by default the current one. Version 0 is the table before any write."""
@@ -184,23 +185,20 @@ class Table:
 
     def write(self, rows: DataFrame) -> Load:
         """Write rows to a new folder in the declared layout, counting them on the way."""
-        folder = f"load={self.spec.name}-{uuid.uuid4().hex}"
         partition = self.spec.partitioning.values(self.warehouse.as_of) if self.spec.partitioning else {}
         rows = self.spec.conform(rows).withColumns(partition)
         if partition and not isinstance(self.spec.partitioning, ByLoadDay):
             rows = _gather_partitions(rows, list(partition))
-
-        parts = [F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(NULL_FOLDER))) for name in partition]
         written = Observation()
-        rows = rows.observe(
-            written,
-            F.count("*").alias("rows"),
-            F.collect_set(F.concat_ws("/", F.lit(folder), *parts)).alias("folders"),
-        )
+        rows = rows.observe(written, F.count("*").alias("rows"))
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*partition, *self.spec.sort_by)
-        rows.write.partitionBy(*partition).parquet(f"{self.warehouse.root}/data/{folder}")
-        load = Load(sorted(written.get["folders"]), written.get["rows"])
+
+        name = f"load_folder={self.spec.name}-{uuid.uuid4().hex}"
+        location = f"{self.warehouse.root}/data/{name}"
+        rows.write.partitionBy(*partition).parquet(location)
+        folders = [f"{name}/{below}" for below in self.warehouse.files.partitions(location, list(partition))]
+        load = Load((folders or [name]) if written.get["rows"] else [], written.get["rows"])
         _log.info("%s: %d rows written", self.spec.name, load.rows)
         return load
 

@@ -49,9 +49,9 @@ def attribute_messages(warehouse: Warehouse, network: Network, *, every: str | N
 
     def handle(batch: Batch) -> None:
         activity = batch.warehouse.table(_ACTIVITY)
-        rows = batch.rows.distinct()
         days = _days_around(batch.rows)
-        activity.append(unseen(rows, activity.read(activity.folders_within(*days)), _ACTIVITY.columns), batch.marks)
+        seen = activity.read(activity.folders_within(*days))
+        activity.append(unseen(batch.rows.distinct(), seen, [*PAIR, "happened_at"], ["message_id"]), batch.marks)
 
         newest = activity.newest_folders()
         nearby = activity.folders_within(*days)

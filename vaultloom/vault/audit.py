@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_, or_
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from vaultloom.operators.frames import labelled, union_all
 from vaultloom.operators.joins import lookup
 from vaultloom.operators.quality import key_counts, value_counts
 from vaultloom.vault.model import Entity, Link, key_names
+from vaultloom.vault.rows import keep_resolved
 from vaultloom.vault.stored import StoredVault
 
 
@@ -42,35 +43,32 @@ def reconcile_link(vault: StoredVault, link: Link, source: DataFrame) -> DataFra
     ``dangling_links``, whose hub row is missing, and no ``key_collisions`` between different pairs.
     """
     keys = key_names(link)
-    rows, in_hubs = F.col("row_count"), F.col("in_hubs")
-    has_null = reduce(or_, [F.col(key).isNull() for key in keys])
-    stored = vault.read(link)
-
-    pairs = value_counts(source.select([F.expr(key.expression).alias(key.name) for key in link.keys]), *keys)
-    by_business_key = {side.key.name: vault.read(side.hub).select(side.hub.key.name) for side in link.sides}
-    from_source = _flag_in_hubs(pairs, by_business_key).select(
-        rows.alias("source_rows"),
-        F.when(has_null, rows).alias("null_key_rows"),
-        F.when(~has_null & ~in_hubs, rows).alias("unknown_key_rows"),
-        F.when(in_hubs, rows - 1).alias("repeated_rows"),
-    )
-    by_hash_key = {side.hash_key: vault.read(side.hub).select(side.hub.hash_key) for side in link.sides}
-    from_link = _flag_in_hubs(stored, by_hash_key).select(
-        F.lit(1).alias("link_rows"), F.when(~in_hubs, 1).alias("dangling_links")
+    rows, has_null = F.col("row_count"), reduce(or_, [F.col(key).isNull() for key in keys])
+    stored, hubs = vault.read(link), {side: vault.read(side.hub) for side in link.sides}
+    pairs = value_counts(source.selectExpr(*[key.selection for key in link.keys]), *keys)
+
+    anchored = stored
+    for side, hub in hubs.items():
+        anchored = lookup(anchored, hub.select(F.col(side.hub.hash_key).alias(side.hash_key)), side.hash_key, "semi")
+    pairs_differ = reduce(or_, [F.min(key) != F.max(key) for key in keys])
+
+    parts = [
+        pairs.select(rows.alias("all"), F.when(has_null, rows).alias("with_null")),
+        keep_resolved(pairs, hubs).select(rows.alias("resolved"), (rows - 1).alias("repeated")),
+        stored.groupBy(link.hash_key).agg(F.count("*").alias("stored"), pairs_differ.cast("int").alias("collided")),
+        anchored.select(F.lit(1).alias("anchored")),
+    ]
+    report = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).agg(
+        _total("all").alias("source_rows"),
+        _total("with_null").alias("null_key_rows"),
+        (_total("all") - _total("with_null") - _total("resolved")).alias("unknown_key_rows"),
+        _total("repeated").alias("repeated_rows"),
+        _total("stored").alias("link_rows"),
+        (_total("stored") - _total("anchored")).alias("dangling_links"),
+        _total("collided").alias("key_collisions"),
     )
-    differ = reduce(or_, [F.min(key) != F.max(key) for key in keys])
-    collisions = stored.groupBy(link.hash_key).agg(F.when(differ, 1).alias("key_collisions")).drop(link.hash_key)
-
-    terms = from_source.unionByName(from_link, allowMissingColumns=True).unionByName(collisions, allowMissingColumns=True)
-    return labelled(terms.agg(*[_total(name) for name in terms.columns]), link_name=link.name)
-
-
-def _flag_in_hubs(rows: DataFrame, hub_keys: dict[str, DataFrame]) -> DataFrame:
-    """Add ``in_hubs``: whether each named column's value is in the single column of its hub."""
-    for column, hub in hub_keys.items():
-        rows = lookup(rows, hub.toDF(column).distinct().withColumn(f"has_{column}", F.lit(True)), column, "left")
-    return rows.withColumn("in_hubs", reduce(and_, [F.col(f"has_{column}").isNotNull() for column in hub_keys]))
+    return labelled(report, link_name=link.name)
 
 
 def _total(name: str) -> Column:
-    return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    return F.coalesce(F.sum(name), F.lit(0))

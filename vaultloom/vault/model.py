@@ -36,6 +36,11 @@ class Attribute:
     def expression(self) -> str:
         return self.source or self.name
 
+    @property
+    def selection(self) -> str:
+        """The SQL that selects the column under its name and type."""
+        return f"CAST({self.expression} AS {self.type}) AS `{self.name}`"
+
 
 @dataclass(frozen=True)
 class Hub:

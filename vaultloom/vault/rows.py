@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.keys import hash_key
 from vaultloom.operators.joins import lookup
+from vaultloom.operators.narrowing import narrowed
 from vaultloom.vault.model import Attribute, Hub, Link, Satellite, Side, key_names
 
 
@@ -27,7 +28,7 @@ def link_rows(link: Link, source: DataFrame, hubs: Mapping[Side, DataFrame]) ->
 def keep_resolved(rows: DataFrame, hubs: Mapping[Side, DataFrame]) -> DataFrame:
     """The rows whose business keys are in the hubs."""
     for side, hub in hubs.items():
-        rows = lookup(rows, hub.select(F.col(side.hub.key.name).alias(side.key.name)), side.key.name, "semi")
+        rows = _consult(rows, hub.select(F.col(side.hub.key.name).alias(side.key.name)), [side.key.name], "semi")
     return rows
 
 
@@ -36,7 +37,7 @@ def orphan_rows(link: Link, source: DataFrame, linked: DataFrame) -> DataFrame:
     names = {key.name: f"_link_{key.name}" for key in link.keys}
     keyed = source.withColumns({names[key.name]: F.expr(key.expression).cast(key.type) for key in link.keys})
     known = linked.select(*names).withColumnsRenamed(names)
-    return lookup(keyed, known, list(names.values()), "anti").drop(*names.values())
+    return _consult(keyed, known, list(names.values()), "anti").drop(*names.values())
 
 
 def described_rows(satellite: Satellite, source: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ def described_rows(satellite: Satellite, source: DataFrame) -> DataFrame:
 def attach(satellite: Satellite, described: DataFrame, parent: DataFrame) -> DataFrame:
     """Keep the described rows that have a row in ``parent``, and take its hash key."""
     keys = key_names(satellite)
-    return lookup(described, parent.select(F.col(satellite.parent.hash_key).alias(satellite.hash_key), *keys), keys)
+    parent_keys = parent.select(F.col(satellite.parent.hash_key).alias(satellite.hash_key), *keys)
+    return _consult(described, parent_keys, keys, "inner")
 
 
 def undescribed_rows(satellite: Satellite, source: DataFrame, hub: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def rows_from_hub(satellite: Satellite, link: DataFrame, hub: DataFrame) -> Data
     return lookup(link, details, side.key.name, "left").select(
         F.col(satellite.parent.hash_key).alias(satellite.hash_key),
         *key_names(satellite),
-        *[F.expr(item.expression).cast(item.type).alias(item.name) for item in satellite.attributes],
+        *[F.expr(item.selection) for item in satellite.attributes],
     )
 
 
@@ -79,10 +81,15 @@ def with_hash_keys(entity: Hub | Link | Satellite, rows: DataFrame) -> DataFrame
     return rows.withColumns({entity.hash_key: hash_key(*hub_keys), **sides})
 
 
+def _consult(rows: DataFrame, stored: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join new rows to a vault table, which may be far larger than they are."""
+    return lookup(rows, narrowed(stored, rows, keys), keys, how)
+
+
 def _hashed_as(key: Attribute) -> str:
     return "bigint" if key.type in ("tinyint", "smallint", "int", "bigint") else "string"
 
 
 def _keyed(source: DataFrame, keys: tuple[Attribute, ...], attributes: Iterable[Attribute] = ()) -> DataFrame:
-    rows = source.select([F.expr(item.expression).cast(item.type).alias(item.name) for item in (*keys, *attributes)])
+    rows = source.selectExpr(*[item.selection for item in (*keys, *attributes)])
     return rows.where(" AND ".join(f"`{key.name}` IS NOT NULL" for key in keys))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -18,7 +18,7 @@ from vaultloom.sources.partitioning import ByLoadDay
 from vaultloom.sources.schema import TableSpec
 from vaultloom.sources.tables import Table, Warehouse
 from vaultloom.vault import rows
-from vaultloom.vault.model import AUDIT_FIELDS, Entity, Hub, Link, Orphans, Satellite, VaultModel, key_names
+from vaultloom.vault.model import Entity, Hub, Link, Orphans, Satellite, VaultModel, key_names
 
 
 @dataclass(frozen=True)
@@ -53,15 +53,16 @@ class StoredVault:
         """
         return _Load(self, model, sources, marks or {"load_dt": self.warehouse.as_of.isoformat()}).run()
 
-    def append_unseen(self, entity: Entity, candidates: DataFrame, identity: list[str] | None = None) -> int:
-        """Append the candidates whose ``identity``, by default their business keys, the table lacks."""
+    def append_unseen(self, entity: Hub | Link, candidates: DataFrame) -> int:
+        """Append the distinct candidates whose business keys the table lacks."""
         table = self.table(entity)
-        return table.append(self.stamp(unseen(candidates, table.read(), identity or key_names(entity))))
+        return table.append(self.stamp(unseen(candidates, table.read(), key_names(entity))))
 
     def append_events(self, satellite: Satellite, source: DataFrame) -> int:
         """Extend a satellite with the distinct rows of ``source`` that have a parent and are not yet stored."""
-        events = rows.described_rows(satellite, source).distinct()
-        return self.append_unseen(satellite, rows.attach(satellite, events, self.read(satellite.parent)), events.columns)
+        table, attributes = self.table(satellite), [attribute.name for attribute in satellite.attributes]
+        events = unseen(rows.described_rows(satellite, source).distinct(), table.read(), key_names(satellite), attributes)
+        return table.append(self.stamp(rows.attach(satellite, events, self.read(satellite.parent))))
 
     def rebuild_hub(self, hub: Hub, source: DataFrame) -> int:
         """Replace a hub, whatever its earlier rows or schema, with the keys of ``source``."""
@@ -92,10 +93,10 @@ class _Load:
             satellite.name: partial(self._rebuild_satellite, satellite, earlier[satellite.name])
             for satellite in self.model.satellites
         }
-        written = {}
-        for layer in (hubs, links, satellites | quarantines):
-            written |= run_together(self.vault.warehouse.spark, layer)
-        return written
+        spark = self.vault.warehouse.spark
+        written = run_together(spark, hubs)
+        self._refuse_orphans()
+        return written | run_together(spark, links) | run_together(spark, satellites | quarantines)
 
     def _quarantining_links(self) -> list[Link]:
         parents = [satellite.parent for satellite in self.model.satellites if not satellite.from_hub]
@@ -105,13 +106,18 @@ class _Load:
     def _load_hub(self, hub: Hub) -> int:
         return self.vault.append_unseen(hub, rows.hub_rows(hub, self.sources[hub.source]))
 
+    def _refuse_orphans(self) -> None:
+        for link in self.model.links:
+            if link.orphans is Orphans.FAIL:
+                orphans = rows.orphan_rows(link, self.sources[link.source], self._resolved(link))
+                assert_empty(orphans, f"{link.name}_has_no_orphans")
+
     def _load_link(self, link: Link) -> int:
-        source = self.sources[link.source]
+        return self.vault.append_unseen(link, self._resolved(link))
+
+    def _resolved(self, link: Link) -> DataFrame:
         to_check = [side for side in link.sides if not (link.feeds_hub(side) and side.hub in self.model.hubs)]
-        resolved = rows.link_rows(link, source, {side: self.vault.read(side.hub) for side in to_check})
-        if link.orphans is Orphans.FAIL:
-            assert_empty(rows.orphan_rows(link, source, resolved), f"{link.name}_has_no_orphans")
-        return self.vault.append_unseen(link, resolved)
+        return rows.link_rows(link, self.sources[link.source], {side: self.vault.read(side.hub) for side in to_check})
 
     def _quarantine(self, link: Link) -> int:
         orphans = self.vault.stamp(rows.orphan_rows(link, self.sources[link.source], self.vault.read(link)))
