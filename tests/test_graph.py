@@ -104,11 +104,15 @@ def test_invitation_chains(spark, extract_dir):
     assert rows_of(insights.invitation_chains(spark, extract_dir)) == Counter(expected)
 
 
-def test_pagerank_is_unchanged_by_dividing_a_busy_node_into_lanes(spark):
-    edges = [(0, n) for n in range(1, 30)] + [(n, n // 2) for n in range(1, 20)]
+@pytest.mark.parametrize(
+    "edges",
+    [[(0, n) for n in range(1, 30)] + [(n, n // 2) for n in range(1, 20)], [(0, 1), (1, 2)], []],
+    ids=["busy_node", "dead_end", "no_edges"],
+)
+def test_pagerank_equals_plain_iteration(spark, edges):
     nodes = frame(spark, [(n,) for n in range(35)], "node bigint")
-    found = pagerank(nodes, frame(spark, edges, "src bigint, dst bigint"), iterations=3, edges_per_lane=4)
-    assert dict(rows_of(found, "node", "score").keys()) == pytest.approx(pagerank_by_loop(range(35), edges, 3), rel=1e-12)
+    found = pagerank(nodes, frame(spark, edges, "src bigint, dst bigint"), iterations=7)
+    assert dict(rows_of(found, "node", "score").keys()) == pytest.approx(pagerank_by_loop(range(35), edges, 7), rel=1e-12)
 
 
 def test_influence_rank(spark, extract_dir):

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, frame, rows_of, settings, ts
+from tests.support import final_plan, frame, rows_of, ts
 from vaultloom.operators import overlap
 from vaultloom.operators.asof import asof_join
 from vaultloom.operators.joins import flag_known, keep_known, keep_unknown, not_in, unseen
@@ -16,6 +16,7 @@ from vaultloom.operators.narrowing import narrowed
 from vaultloom.operators.quality import Check, ForeignKey, Unique, with_reasons
 from vaultloom.operators.ranking import rank_descending
 from vaultloom.operators.reach import count_reachable
+from vaultloom.session import settings
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, settings
+from tests.support import rows_of
+from vaultloom.session import settings
 from vaultloom.sources.records import Dialect, read_records
 
 WHOLE_OR_IN_BLOCKS = pytest.mark.parametrize("whole_file_bytes", [2**20, 0], ids=["whole", "in_blocks"])

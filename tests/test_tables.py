@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, frame, rows_of, settings, ts
+from tests.support import final_plan, frame, rows_of, ts
 from vaultloom.operators.partitions import backfill_nulls, roll_over_tiers, swap_partitions
 from vaultloom.operators.quality import BrokenAssertion
+from vaultloom.session import settings
 from vaultloom.sources.clustered import open_clustered, stored_bucket, write_clustered
 from vaultloom.sources.partitioning import ByDay, CalendarTiers, Days
 from vaultloom.sources.schema import Field, TableSpec

@@ -1,57 +1,69 @@
-"""PageRank with a fixed number of iterations."""
+"""PageRank with a fixed number of iterations.
+
+An iteration sends scores along the edges, and then gives every node the same top-up, which brings the
+total back to 1. Waiting for that total would cost a job and a write per iteration. But the update is
+linear, so this follows one unit from every node along the edges, several steps per job. A final score
+is then the sum over k of what arrives after k steps, times the top-up given k iterations before the end.
+"""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.joins import lookup
+from vaultloom.operators.quality import value_counts
 from vaultloom.sources.scratch import materialize, materialize_and_measure
 
-EDGES_PER_LANE = 1_000_000
+_STEPS_PER_JOB = 5
 
 
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, *, iterations: int = 20, damping: float = 0.85, edges_per_lane: int = EDGES_PER_LANE
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its ``in_degree``, ``out_degree`` and ``score``. Scores add up to 1.
 
     ``edges`` has distinct (``src``, ``dst``) rows between the distinct ``nodes``. A node without outgoing
-    edges spreads its score over all nodes. The edges of a node that has very many are divided into lanes,
-    which different tasks serve.
+    edges spreads its score over all nodes.
     """
-    edges = materialize(edges)
-    ends = union_all(
-        [
-            nodes.select("node", F.lit(0).alias("in_degree"), F.lit(0).alias("out_degree")),
-            edges.select(F.col("dst").alias("node"), F.lit(1).alias("in_degree"), F.lit(0).alias("out_degree")),
-            edges.select(F.col("src").alias("node"), F.lit(0).alias("in_degree"), F.lit(1).alias("out_degree")),
-        ]
-    )
-    degrees = ends.groupBy("node").agg(*[F.sum(name).alias(name) for name in ("in_degree", "out_degree")])
-    degrees, measured = materialize_and_measure(degrees, nodes=F.count("*"))
-    node_count = max(measured["nodes"], 1)
-
-    lanes = F.ceil(F.col("out_degree") / edges_per_lane)
-    routes = lookup(edges, degrees.select(F.col("node").alias("src"), "out_degree"), "src")
-    routes = routes.select("src", F.pmod(F.xxhash64("dst"), lanes).alias("lane"), F.col("dst").alias("node"))
-    routes = routes.repartition("src", "lane").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # A score is ``received`` over edges plus ``base``, which is the same for all and makes the total 1.
-        state, base = degrees.withColumn("received", F.lit(0.0)), 1 / node_count
-        for _ in range(iterations):
-            shares = state.where("out_degree > 0").select(
-                F.col("node").alias("src"),
-                F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),
-                (damping * (F.col("received") + base) / F.col("out_degree")).alias("received"),
-            )
-            arrivals = routes.join(shares, ["src", "lane"]).select("node", "received")
-            totals = degrees.unionByName(arrivals, allowMissingColumns=True).groupBy("node")
-            totals = totals.agg(*[F.sum(name).alias(name) for name in ("in_degree", "out_degree", "received")])
-            state, measured = materialize_and_measure(totals.fillna({"received": 0.0}), passed_on=F.sum("received"))
-            base = (1 - (measured["passed_on"] or 0)) / node_count
-    finally:
-        routes.unpersist()
-    return state.select("node", "in_degree", "out_degree", (F.col("received") + base).alias("score"))
+    shares = lookup(edges, value_counts(edges, "src"), "src")
+    edges = materialize(shares.select("src", "dst", (damping / F.col("row_count")).alias("share")))
+    start, measured = materialize_and_measure(nodes.withColumn("mass", F.lit(1.0)), nodes=F.count("*"))
+
+    arrivals, totals = [start.withColumn("step", F.lit(0))], [max(measured["nodes"], 1)]
+    for done in range(0, iterations, _STEPS_PER_JOB):
+        steps = range(done + 1, min(done + _STEPS_PER_JOB, iterations) + 1)
+        walked = _walk(edges, arrivals[-1].where(F.col("step") == done), steps)
+        mass_per_step = F.array([F.sum(F.when(F.col("step") == step, F.col("mass"))) for step in steps])
+        stored, measured = materialize_and_measure(walked, totals=mass_per_step)
+        arrivals.append(stored)
+        totals += [total or 0.0 for total in measured["totals"]]
+
+    weights = F.lit(_top_ups(totals)[::-1])
+    terms = [
+        edges.selectExpr("dst AS node", "1 AS in_degree", "0 AS out_degree", "0D AS score"),
+        edges.selectExpr("src AS node", "0 AS in_degree", "1 AS out_degree", "0D AS score"),
+        union_all(arrivals)
+        .withColumn("score", F.col("mass") * weights[F.col("step")])
+        .selectExpr("node", "0 AS in_degree", "0 AS out_degree", "score"),
+    ]
+    sums = [F.sum(name).alias(name) for name in ("in_degree", "out_degree", "score")]
+    return union_all(terms).groupBy("node").agg(*sums)
+
+
+def _walk(edges: DataFrame, masses: DataFrame, steps: range) -> DataFrame:
+    """The mass that arrives at each node in each of the next steps."""
+    arrivals = []
+    for step in steps:
+        sent = lookup(edges, masses.selectExpr("node AS src", "mass"), "src")
+        masses = sent.groupBy(F.col("dst").alias("node")).agg(F.expr("sum(mass * share) AS mass"), F.lit(step).alias("step"))
+        arrivals.append(masses)
+    return union_all(arrivals)
+
+
+def _top_ups(totals: list[float]) -> list[float]:
+    """What each node gets at the start and in each iteration, given the total mass left after each step."""
+    top_ups: list[float] = []
+    for _ in totals:
+        still_travelling = sum(top_up * total for top_up, total in zip(reversed(top_ups), totals[1:]))
+        top_ups.append((1 - still_travelling) / totals[0])
+    return top_ups

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(cores: int | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Open the session that ``spark-submit`` describes or, given ``cores``, one on this machine."""
     options = {
         "spark.ui.enabled": "false",
@@ -22,7 +23,7 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     }
     if cores is not None:
         options |= _single_machine_options(cores)
-    options |= settings or {}
+    options |= overrides or {}
     return configure(SparkSession.builder.appName("vaultloom").config(map=options).getOrCreate())
 
 
@@ -49,6 +50,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change runtime settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Run independent jobs at once, so that small tables use the cores that large ones leave idle.
 

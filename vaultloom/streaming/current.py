@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vaultloom.network.facts import PAIR, Network
 from vaultloom.network.tables import MEMBER_INCREMENTS
 from vaultloom.operators.joins import unseen
+from vaultloom.session import settings
 from vaultloom.sources.schema import Field, TableSpec
 from vaultloom.sources.tables import Warehouse
 from vaultloom.streaming.batches import Batch, start_stream
@@ -16,6 +17,7 @@ from vaultloom.streaming.rollup import Rollup
 
 _GROUP_ID, _USER_ID = Field("group_id", "bigint"), Field("user_id", "bigint")
 _WINDOW_COUNTS = ("log_rows", "adds", "leaves")
+_WINDOW_STATE_STORES = 4
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
@@ -112,7 +114,9 @@ def count_half_hours(warehouse: Warehouse, group_log: DataFrame, *, every: str |
         # Without marks a repeated batch is still read in full, which Spark needs to save its totals.
         HALF_HOURS.upsert(batch.warehouse, batch.rows, marks={})
 
-    return start_stream(warehouse, "half_hours", totals, handle, every=every, output_mode="update")
+    # A stream keeps one state store per shuffle partition that it starts with, and this state is small.
+    with settings(group_log.sparkSession, {"spark.sql.shuffle.partitions": str(_WINDOW_STATE_STORES)}):
+        return start_stream(warehouse, "half_hours", totals, handle, every=every, output_mode="update")
 
 
 def track_conversion(warehouse: Warehouse, network: Network, *, every: str | None = None) -> StreamingQuery:
