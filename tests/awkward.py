@@ -19,7 +19,7 @@ from vaultloom.sources.archive import ARCHIVE_SCHEMA
 _IDS = [1] * 8 + list(range(-2, 18)) + [2**63 - 1, -(2**63)]
 _DAYS = ["1970-01-01", "2020-05-31", "2021-04-30", "2022-12-31", "2023-09-30", "2024-01-01", "2024-03-10", "2024-04-30"]
 _OFFSETS = [timedelta(hours=hours) for hours in (0, 0, 0, 2.5, 12, 24, 168)] + [timedelta(microseconds=-1)]
-_TEXTS = ["", " ", "a", "A", "a ", "ж", "\N{REPLACEMENT CHARACTER}", "😀", 'say "hi"', "a,b", "a;b", "a\nb", "\\", "😀" * 1100]
+_TEXTS = ["", " ", "a", "A", "a ", "ж", "Ａ", "😀", 'say "hi"', "a,b", "a;b", "a\nb", "\\", "😀" * 1100]
 _EVENTS = ["add"] * 8 + ["leave"] * 3 + ["message", "message", "create", "ADD", "add ", "add" * 9]
 _GARBAGE = ["", "17.0", "1" * 20, "2024-02-30 00:00:00", " 1", "maybe"]
 
@@ -98,7 +98,8 @@ def _value(draw: random.Random, name: str, kind: str):
         return draw.choice([0, draw.randrange(-5, 400), draw.randrange(400)])
     if kind == "timestamp_ntz":
         return ts(draw.choice(_DAYS)) + draw.choice(_OFFSETS)
-    return draw.choice({"bigint": _IDS, "int": [1, 2, 3, 4], "double": [0.5], "boolean": [True, False], "string": _TEXTS}[kind])
+    choices = {"bigint": _IDS, "int": [1, 2, 3, 4], "double": [0.5], "boolean": [True, False], "string": _TEXTS}
+    return draw.choice(choices[kind])
 
 
 def _record(draw: random.Random, row: tuple, delimiter: str, quoted: bool) -> str:
@@ -111,4 +112,5 @@ def _record(draw: random.Random, row: tuple, delimiter: str, quoted: bool) -> st
     if not quoted:
         return delimiter.join(fields).replace("\n", " ")
     enclose = [set(field) & set('",\n') or draw.random() < 0.1 for field in fields]
-    return delimiter.join('"' + field.replace('"', '""') + '"' if flag else field for field, flag in zip(fields, enclose))
+    enclosed = ['"' + field.replace('"', '""') + '"' if flag else field for field, flag in zip(fields, enclose)]
+    return delimiter.join(enclosed)

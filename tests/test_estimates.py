@@ -54,7 +54,7 @@ def test_time_to_first_message(spark, extract_dir):
     """)
     delays = dict(cohorts.fetchall())
     found = insights.time_to_first_message(spark, extract_dir).collect()
-    assert {row.cohort_month: row.converted for row in found} == {month: len(values) for month, values in delays.items()}
+    assert sorted(row[:2] for row in found) == sorted((month, len(values)) for month, values in delays.items())
     for month, n, *percentiles in found:
         for share, estimate in zip((0.5, 0.9, 0.99), percentiles, strict=True):
             low, high = max(math.floor((share - 0.01) * n), 1), min(math.ceil((share + 0.01) * n), n)

@@ -24,7 +24,8 @@ def moment(text):
 
 
 def test_hash_keys_tell_order_nulls_and_length_apart(spark):
-    lists = [(1,), (2,), (None,), (0,), (-1,), (1, 2), (2, 1), (1, 23), (12, 3), (1, None), (None, 1), (None, None), (1, 0)]
+    singles = [(1,), (2,), (None,), (0,), (-1,)]
+    lists = [*singles, (1, 2), (2, 1), (1, 23), (12, 3), (1, None), (None, 1), (None, None), (1, 0)]
     keys = values(spark, *[hash_key(*map(F.lit, ids)) for ids in lists])
     assert len(set(keys)) == len(lists)
     assert min(keys) >= 0
@@ -43,7 +44,8 @@ def test_hash_key_can_be_recomputed_outside_spark(spark):
 
 def test_text_keys_do_not_run_together(spark):
     lists = [("a", "bc"), ("ab", "c"), ("abc", ""), ("abc", None), ("abc",)]
-    assert len(set(values(spark, *[hash_key(*map(F.lit, texts), value_type="string") for texts in lists]))) == len(lists)
+    keys = values(spark, *[hash_key(*map(F.lit, texts), value_type="string") for texts in lists])
+    assert len(set(keys)) == len(lists)
 
 
 @pytest.mark.parametrize(
@@ -94,7 +96,11 @@ def test_exact_ratio_is_right_in_the_last_digit(spark):
 @pytest.mark.parametrize(
     ("data_type", "good", "bad"),
     [
-        ("bigint", {"007": 7, "-0": 0, str(-(2**63)): -(2**63)}, ["17.0", "+1", " 1", "1\n", "1e3", str(2**63), "-", "١"]),
+        (
+            "bigint",
+            {"007": 7, "-0": 0, str(-(2**63)): -(2**63)},
+            ["17.0", "+1", " 1", "1\n", "1e3", str(2**63), "-", "١"],
+        ),
         ("boolean", {"TRUE": True, "fAlse": False}, ["t", "1", "yes", "true "]),
         (
             "timestamp_ntz",

@@ -14,12 +14,17 @@ from vaultloom.graph.pagerank import pagerank
 from vaultloom.plans import insights
 from vaultloom.plans.shared_sql import JOINERS, USER_IDS
 
+EDGE = "src bigint, dst bigint"
 MESSAGES = f"""
 SELECT message_from, message_to FROM dialogs
 WHERE message_from IN {USER_IDS} AND message_to IN {USER_IDS} AND message_from <> message_to
 """
 
 
+def node_frame(spark, nodes):
+    return frame(spark, [(node,) for node in nodes], "node bigint")
+
+
 def users_of(database):
     return {user for (user,) in database.sql(USER_IDS).fetchall()}
 
@@ -64,7 +69,7 @@ def test_components_of_a_long_path_a_star_and_scattered_pairs(spark):
     edges = [(n, n + 1) for n in range(200)] + [(300, n) for n in range(301, 400)] + [(450, 450)]
     edges += [(draw.randrange(-150, 0), draw.randrange(-150, 0)) for _ in range(80)]
     nodes = range(-150, 460)
-    found = connected_components(frame(spark, [(n,) for n in nodes], "node bigint"), frame(spark, edges, "src bigint, dst bigint"))
+    found = connected_components(node_frame(spark, nodes), frame(spark, edges, EDGE))
     assert rows_of(found) == components_by_merging(nodes, edges)
 
 
@@ -88,7 +93,9 @@ def test_nearest_roots_of_deep_chains_ladders_and_cycles_take_few_passes(spark,
     passes, extend = [], roots._extend
     monkeypatch.setattr(roots, "_extend", lambda paths: passes.append(paths) or extend(paths))
 
-    found = roots.nearest_roots(frame(spark, nodes, "graph int, node bigint"), frame(spark, edges, "graph int, src bigint, dst bigint"))
+    found = roots.nearest_roots(
+        frame(spark, nodes, "graph int, node bigint"), frame(spark, edges, f"graph int, {EDGE}")
+    )
     expected = roots_by_search(nodes, edges)
     assert rows_of(found) == Counter((*node, *expected.get(node, (None, None))) for node in nodes)
     assert len(passes) < 20
@@ -100,7 +107,8 @@ def test_invitation_chains(spark, extract_dir):
     adds = database.sql("SELECT group_id, user_id_from, user_id FROM group_log WHERE event = 'add'").fetchall()
     paths = roots_by_search(joiners, [(g, a, b) for g, a, b in adds if a != b and {(g, a), (g, b)} <= joiners])
     sizes = Counter((group, root) for (group, _), (_, root) in paths.items())
-    expected = [(*key, *paths[key], sizes[key[0], paths[key][1]]) if key in paths else (*key, None, None, None) for key in joiners]
+    expected = [(group, user, depth, root, sizes[group, root]) for (group, user), (depth, root) in paths.items()]
+    expected += [(*joiner, None, None, None) for joiner in joiners - paths.keys()]
     assert rows_of(insights.invitation_chains(spark, extract_dir)) == Counter(expected)
 
 
@@ -110,9 +118,10 @@ def test_invitation_chains(spark, extract_dir):
     ids=["busy_node", "dead_end", "no_edges"],
 )
 def test_pagerank_equals_plain_iteration(spark, edges):
-    nodes = frame(spark, [(n,) for n in range(35)], "node bigint")
-    found = pagerank(nodes, frame(spark, edges, "src bigint, dst bigint"), iterations=7)
-    assert dict(rows_of(found, "node", "score").keys()) == pytest.approx(pagerank_by_loop(range(35), edges, 7), rel=1e-12)
+    nodes = node_frame(spark, range(35))
+    found = pagerank(nodes, frame(spark, edges, EDGE), iterations=7)
+    scores = {row.node: row.score for row in found.collect()}
+    assert scores == pytest.approx(pagerank_by_loop(range(35), edges, 7), rel=1e-12)
 
 
 def test_influence_rank(spark, extract_dir):
@@ -127,8 +136,9 @@ def test_influence_rank(spark, extract_dir):
 def test_communities_recover_cliques_although_one_node_talks_to_all(spark):
     cliques = [range(start, start + 8) for start in range(0, 48, 8)]
     edges = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)] + [(100, n, 1) for n in range(48)]
-    nodes = frame(spark, [(n,) for n in [*range(48), 100, 200]], "node bigint")
-    found = dict(rows_of(modularity_communities(nodes, frame(spark, edges, "src bigint, dst bigint, weight bigint")), "node", "community").keys())
+    nodes = node_frame(spark, [*range(48), 100, 200])
+    communities = modularity_communities(nodes, frame(spark, edges, f"{EDGE}, weight bigint"))
+    found = {row.node: row.community for row in communities.collect()}
     assert [found[n] for n in range(48)] == [n // 8 * 8 for n in range(48)]
     assert found[200] == 200
 

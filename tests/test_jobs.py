@@ -18,7 +18,7 @@ FILES = {
     "users": ["id,chat_name,registration_dt,country,age", f"1,a,{DAY},X,20", f"2,b,{DAY},Y,", "broken"],
     "groups": ["id,admin_id,group_name,registration_dt,is_private", f"10,1,g,{DAY},true", f"20,9,h,{DAY},"],
     "dialogs": ["message_id,message_ts,message_from,message_to,message,message_group", f'5,{DAY},1,2,"a\nb",10'],
-    "group_log": ["group_id,user_id,user_id_from,event,datetime", f"10,1,,add,{DAY}", f"10,2,1,add,{DAY}", "10,9,,add,"],
+    "group_log": ["group_id,user_id,user_id_from,event,time", f"10,1,,add,{DAY}", f"10,2,1,add,{DAY}", "10,9,,add,"],
 }
 
 
@@ -90,7 +90,8 @@ def test_the_command_line_runs_jobs_and_reports_rows(spark, warehouse, delivery,
         run("load-vault", "--strict")
     assert run("watch-log", f"{delivery}/group_log", "--link") == {"batches": 1}
     assert rows_of(warehouse.read("l_user_group_activity"), "user_id", "group_id") == Counter([(1, 10), (2, 10)])
-    assert run("roll-over", as_of="2025-01-01") == {"groups": 2, "dialogs": 1, "group_log": 2, "member_dialogs": 0}
+    rewritten = {"groups": 2, "dialogs": 1, "group_log": 2, "h_users": 2, "h_groups": 2, "h_dialogs": 1}
+    assert run("roll-over", as_of="2024-08-01") == rewritten
 
     sandbox = deliver(tmp_path / "sandbox", {"members": ["1,20,F,a@example.org"], "messages": [f"1,{DAY},1,1,hi,"]})
     frame(spark, [(1, None, "F", "a@example.org", 1)], MEMBER_INCREMENTS.ddl).write.parquet(f"{sandbox}/increment")
@@ -113,7 +114,9 @@ def stored_members(spark, warehouse):
 
 
 @pytest.mark.parametrize(("null_safe", "second"), [(False, STORED[1]), (True, (2, 25, "M", "b"))])
-def test_a_merge_updates_inserts_and_sets_conflicts_aside(spark, warehouse, stored_members, stopped_before, null_safe, second):
+def test_a_merge_updates_inserts_and_sets_conflicts_aside(
+    spark, warehouse, stored_members, stopped_before, null_safe, second
+):
     conflicts = [(4, 41, "M", "d"), (4, 41, "M", "d"), (4, None, "M", "d"), (7, 1, None, None), (7, 2, None, None)]
     changes = [(1, 20, "f", None), (6, None, None, None)]
     increment = frame(spark, [*changes, changes[1], (2, 25, "M", "b"), STORED[2], *conflicts], MEMBERS.ddl)
@@ -131,7 +134,7 @@ def test_a_merge_updates_inserts_and_sets_conflicts_aside(spark, warehouse, stor
     assert stored_members.version() == merged
 
 
-def test_a_backlog_applies_no_batch_twice_even_if_it_grew_after_a_stop(spark, warehouse, stored_members, stopped_before):
+def test_a_backlog_that_grew_after_a_stop_applies_no_batch_twice(spark, warehouse, stored_members, stopped_before):
     early = [(1, None, "F", "a", 1), (1, 20, "F", "a", 2), (2, 1, "M", "b", 2), (2, 2, "M", "b", 2)]
     late = [(1, 20, "F", "a", 3), (2, 3, "M", "b", 3), (6, None, None, None, 3)]
     with stopped_before("members"):
@@ -139,7 +142,8 @@ def test_a_backlog_applies_no_batch_twice_even_if_it_grew_after_a_stop(spark, wa
     members.merge_member_backlog(warehouse, frame(spark, early + late, MEMBER_INCREMENTS.ddl))
 
     assert rows_of(stored_members.read()) == Counter([STORED[0], (2, 3, "M", "b"), *STORED[2:], (6, None, None, None)])
-    assert rows_of(warehouse.read(members.BACKLOG_CHANGES.name), "id", "batch_no") == Counter([(1, 1), (1, 2), (2, 3), (6, 3)])
+    changes = warehouse.read(members.BACKLOG_CHANGES.name)
+    assert rows_of(changes, "id", "batch_no") == Counter([(1, 1), (1, 2), (2, 3), (6, 3)])
     assert rows_of(warehouse.read(members.BACKLOG_CONFLICTS.name)) == Counter(early[2:])
     assert members.merge_member_backlog(warehouse, frame(spark, early + late, MEMBER_INCREMENTS.ddl)) == {}
 

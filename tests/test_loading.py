@@ -77,20 +77,23 @@ def test_a_marked_append_happens_once_even_after_a_stop(warehouse, write, stoppe
 
 def test_a_field_can_feed_a_column_without_being_stored(warehouse, write):
     table = warehouse.table(TableSpec("doubled", (Field("twice", "bigint"), Field("source_file", "string"))))
-    written = load_files(table, write("4", "x"), Dialect(), fields=[Field("n", "bigint")], derived={"twice": F.col("n") * 2})
+    derived = {"twice": F.col("n") * 2}
+    written = load_files(table, write("4", "x"), Dialect(), fields=[Field("n", "bigint")], derived=derived)
     assert written == {"doubled": 1, "doubled_rejects": 1}
     assert rows_of(table.read()) == Counter([(8, "people.csv")])
 
 
 def test_an_empty_folder_loads_no_rows(warehouse, tmp_path):
     (tmp_path / "nothing").mkdir()
-    assert load_files(warehouse.table(PEOPLE), str(tmp_path / "nothing"), Dialect()) == {"people": 0, "people_rejects": 0}
+    written = load_files(warehouse.table(PEOPLE), str(tmp_path / "nothing"), Dialect())
+    assert written == {"people": 0, "people_rejects": 0}
 
 
 def test_inference_picks_the_narrowest_type_unless_one_is_forced(warehouse, write):
     header = "id,seen at,ok,age,note,n.a"
     records = ["1,2024-01-01 00:00:00,TRUE,17,5,", ",,false,17.0,x,", header, "ragged"]
-    profiles, written = load_inferred(warehouse, "guessed", write(header, *records), Dialect(header=True), {"age": "bigint"})
+    path = write(header, *records)
+    profiles, written = load_inferred(warehouse, "guessed", path, Dialect(header=True), {"age": "bigint"})
 
     assert profiles == [
         ("id", "bigint", "bigint", 1, 1, 0),
@@ -114,5 +117,6 @@ def test_archived_records_are_restored_byte_for_byte(spark):
     records = [(1, "d", "x y=1%.csv", 3, '"a\nb"'), (2, "d", "x y=1%.csv", 1, " ж "), (3, "d", "x y=1%.csv", 2, "")]
     archive = frame(spark, [*records, (4, "d", "z.csv", 1, "z"), (5, "other", "o.csv", 1, "o")], ARCHIVE_SCHEMA)
     folder = Path(restore_files(archive, ["d", "absent"]))
-    assert {path.name: path.read_text() for path in folder.glob("*/*.csv")} == {"x y=1%.csv": ' ж \n\n"a\nb"\n', "z.csv": "z\n"}
+    restored = {path.name: path.read_text() for path in folder.glob("*/*.csv")}
+    assert restored == {"x y=1%.csv": ' ж \n\n"a\nb"\n', "z.csv": "z\n"}
     assert (folder / "absent").is_dir()

@@ -55,14 +55,16 @@ def test_the_oldest_groups_break_ties_by_id_and_put_undated_ones_last(spark):
 
 
 def test_rows_that_share_a_message_id_pool_their_senders_and_groups(spark):
-    tables = network(spark, [1, 2, 3], [10, 20], [post(0, 1, 10), post(0, 2, 20), post(0, 3, None), post(None, 3, 10)]).tables
-    assert rows_of(conversion.group_writers(VirtualVault(tables)), "group_id", conversion.WRITERS) == Counter([(10, 3), (20, 3)])
+    posts = [post(0, 1, 10), post(0, 2, 20), post(0, 3, None), post(None, 3, 10)]
+    writers = conversion.group_writers(VirtualVault(network(spark, [1, 2, 3], [10, 20], posts).tables))
+    assert rows_of(writers, "group_id", conversion.WRITERS) == Counter([(10, 3), (20, 3)])
 
 
 def test_funnel_windows_include_the_join_and_exclude_their_end(spark):
     times = {1: day(2), 2: day(2, "23:59:59.999999"), 3: day(3), 4: day(9), 5: day(1, "23:59:59.999999")}
     joined = [event(10, user, "add", day(2)) for user in times]
-    found = funnels.conversion_after_join(network(spark, times, [10], [post(None, user, 10, at) for user, at in times.items()], joined))
+    posts = [post(None, user, 10, at) for user, at in times.items()]
+    found = funnels.conversion_after_join(network(spark, times, [10], posts, joined))
     assert rows_of(found) == Counter([(10, 5, 2, 3, 4, 0.6)])
 
 
@@ -81,11 +83,13 @@ def test_membership_follows_events_and_a_leave_wins_a_tie(spark):
 
 
 def test_the_conversion_mart_filters_at_the_scan_and_never_reads_message_text(spark):
-    scans = [line for line in final_plan(marts.group_conversion(spark, data_dir("sf0.001"))).splitlines() if "FileScan" in line]
+    plan = final_plan(marts.group_conversion(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert any("EqualTo(event,add)" in scan for scan in scans)
     assert not any("message#" in scan for scan in scans)
 
 
 def test_sorted_listings_come_in_order(spark, awkward_dir):
-    keys = [(row.registration_dt or ts("9999-01-01"), row.id) for row in reports.groups_by_age(spark, awkward_dir).collect()]
+    groups = reports.groups_by_age(spark, awkward_dir).collect()
+    keys = [(row.registration_dt or ts("9999-01-01"), row.id) for row in groups]
     assert keys == sorted(keys)

@@ -39,7 +39,9 @@ def test_not_in_follows_three_valued_logic(spark, listed, survivors):
 
 
 @pytest.mark.parametrize(
-    "test", [keep_known, keep_unknown, not_in, lambda *sides: flag_known(*sides, "known")], ids=["semi", "anti", "not_in", "left"]
+    "test",
+    [keep_known, keep_unknown, not_in, lambda *sides: flag_known(*sides, "known")],
+    ids=["semi", "anti", "not_in", "left"],
 )
 def test_membership_tests_split_a_hot_key_and_force_no_broadcast(spark, test):
     key = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))
@@ -109,11 +111,11 @@ def test_reachable_counts_are_exact_with_crowded_middles(spark, max_fanout):
     first = {(draw.randrange(40), draw.choice(middles)) for _ in range(120)} | {(99, 777)}
     second = {(draw.choice(middles), draw.randrange(80)) for _ in range(150)}
     second = {pair for pair in second if pair[0] != 2}
-    expected = {
-        source: len({target for via, target in second if (source, via) in first}) for source, _ in first
-    }
+    expected = {source: len({target for via, target in second if (source, via) in first}) for source, _ in first}
     found = count_reachable(
-        frame(spark, first, "source bigint, via bigint"), frame(spark, second, "via bigint, target bigint"), max_fanout=max_fanout
+        frame(spark, first, "source bigint, via bigint"),
+        frame(spark, second, "via bigint, target bigint"),
+        max_fanout=max_fanout,
     )
     assert rows_of(found) == Counter(expected.items())
 
@@ -156,7 +158,8 @@ def test_elements_in_every_set_do_not_make_the_join_quadratic(spark):
 
 
 def test_reasons_name_every_broken_constraint_in_order(spark):
-    rows = frame(spark, [(1, 5, 1), (1, -5, 9), (None, None, None), (None, 1, 1), (2, 1, 9)], "id int, n int, owner bigint")
+    given = [(1, 5, 1), (1, -5, 9), (None, None, None), (None, 1, 1), (2, 1, 9)]
+    rows = frame(spark, given, "id int, n int, owner bigint")
     constraints = [
         Unique("repeated", "t", ("id",)),
         Unique("ignored", "t", ("n",), enabled=False),

@@ -16,7 +16,8 @@ WHOLE_OR_IN_BLOCKS = pytest.mark.parametrize("whole_file_bytes", [2**20, 0], ids
 
 
 def random_field(draw):
-    text = "".join(draw.choices(['"', ",", "\n", "\n\n", "\\", " ", "a", "ж", "😀", "x" * 40, "\r"], k=draw.randrange(9)))
+    pieces = ['"', ",", "\n", "\n\n", "\\", " ", "a", "ж", "😀", "x" * 40, "\r"]
+    text = "".join(draw.choices(pieces, k=draw.randrange(9)))
     if draw.random() < 0.6:
         return '"' + text.replace('"', '""') + '"'
     # A quote that does not start a field is an ordinary character.
@@ -36,8 +37,8 @@ def test_quoted_records_come_back_as_written(spark, tmp_path, whole_file_bytes,
     dialect = Dialect(quoted=True, header=True)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         found = read_records(spark, str(tmp_path), dialect, whole_file_bytes)
-        found = found.withColumn("texts", F.transform(dialect.split(F.col("raw_record")), lambda part: dialect.text(part)))
-        found = found.collect()
+    # By now Spark would split the files differently, as it does after losing an executor.
+    found = found.withColumn("texts", F.transform(dialect.split(F.col("raw_record")), dialect.text)).collect()
 
     assert Counter(row[:3] for row in found) == expected
     for row in found:

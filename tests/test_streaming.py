@@ -6,6 +6,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import assert_matches_sql, duckdb_over, frame, rows_of
 from vaultloom.network import model
@@ -38,21 +39,22 @@ def vault(warehouse, extract):
 
 @pytest.fixture
 def run_with_stops(stopped_before, monkeypatch):
-    """Stop a stream before ``table`` gets its second batch, then just after that batch, then let it finish."""
+    """Stop a stream before ``table`` gets its second batch, then once that batch is stored and compacted."""
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
+    foreach_batch = DataStreamWriter.foreachBatch
 
-    def stop_after_batch(warehouse, name, rows, handle, **options):
-        def handle_and_stop(batch):
-            handle(batch)
+    def stop_after_each_batch(writer, handle):
+        def handle_and_stop(rows, batch_id):
+            handle(rows, batch_id)
             raise RuntimeError("simulated stop")
 
-        return batches.start_stream(warehouse, name, rows, handle_and_stop, **options)
+        return foreach_batch(writer, handle_and_stop)
 
     def run(start, table):
         with stopped_before(table, 2):
             start().awaitTermination()
         with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-            for module in (attribution, current, loads):
-                patch.setattr(module, "start_stream", stop_after_batch)
+            patch.setattr(DataStreamWriter, "foreachBatch", stop_after_each_batch)
             start().awaitTermination()
         start().awaitTermination()
 
@@ -77,7 +79,8 @@ def test_log_files_are_staged_once(warehouse, extract, run_with_stops):
 def test_links_and_their_quarantine(vault, extract, streamed, run_with_stops):
     link = model.L_USER_GROUP_ACTIVITY
     run_with_stops(lambda: loads.load_links(vault.warehouse, streamed.group_log), f"{link.name}_quarantine")
-    assert_matches_sql(vault.read(link).select("user_id", "group_id"), vault_sql.linked_pairs(link.name), extract.folder)
+    pairs = vault.read(link).select("user_id", "group_id")
+    assert_matches_sql(pairs, vault_sql.linked_pairs(link.name), extract.folder)
     orphans = vault.quarantined(link).drop("load_dt", "load_src")
     assert_matches_sql(orphans, f"FROM group_log EXCEPT ALL {KNOWN_LOG}", extract.folder)
 
@@ -137,7 +140,8 @@ def test_conversion(warehouse, extract, streamed, run_with_stops):
 
 def test_attribution(warehouse, extract, streamed, run_with_stops):
     run_with_stops(lambda: attribution.attribute_messages(warehouse, streamed), "attributed_messages")
-    assert_matches_sql(warehouse.read("attributed_messages"), streams_sql.ATTRIBUTED_MESSAGES, extract.folder)
+    matches = warehouse.read("attributed_messages").drop("load_dt")
+    assert_matches_sql(matches, streams_sql.ATTRIBUTED_MESSAGES, extract.folder)
 
 
 def test_a_rollup_compacts_itself_and_still_knows_its_last_batch(spark, warehouse):

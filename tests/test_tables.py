@@ -19,7 +19,10 @@ from vaultloom.sources.schema import Field, TableSpec
 from vaultloom.sources.scratch import materialize_and_measure
 
 NOTES = TableSpec(
-    "notes", (Field("id", "bigint", required=True), Field("at", "timestamp_ntz"), Field("text", "string")), ByDay("at"), ("id",)
+    "notes",
+    (Field("id", "bigint", required=True), Field("at", "timestamp_ntz"), Field("text", "string")),
+    ByDay("at"),
+    sort_by=("id",),
 )
 TIERED = replace(NOTES, partitioning=CalendarTiers("at"))
 FEBRUARY = Days(date(2024, 2, 1), date(2024, 2, 29))
@@ -109,7 +112,8 @@ def test_folders_retire_only_when_no_table_uses_them(warehouse):
 def test_files_are_sorted_and_a_range_of_days_reads_only_its_partitions(spark, warehouse):
     numbers = random.Random(1).sample(range(300), 300)
     table = warehouse.table(NOTES)
-    table.replace(frame(spark, [(n, ts("2024-01-31 23:00:00") + timedelta(days=n % 3), "") for n in numbers], NOTES.ddl))
+    rows = [(n, ts("2024-01-31 23:00:00") + timedelta(days=n % 3), "") for n in numbers]
+    table.replace(frame(spark, rows, NOTES.ddl))
     february = table.read_days(FEBRUARY)
     assert ids(february) == [n for n in range(300) if n % 3]
     assert len(february.inputFiles()) == 2
@@ -151,6 +155,14 @@ def test_rollover_rewrites_only_aged_partitions_and_survives_a_stop(warehouse, s
     assert roll_over_tiers(table) == 0
 
 
+def test_rollover_also_merges_a_partition_that_many_appends_have_spread(spark, warehouse):
+    table = filled(warehouse, TIERED, ["2024-04-01", "2024-04-02"])
+    for number in (2, 3):
+        table.append(frame(spark, [(number, ts("2024-04-02"), None)], TIERED.ddl))
+    assert [roll_over_tiers(table, max_folders) for max_folders in (3, 2)] == [0, 3]
+    assert (ids(table.read()), len(table.version().folders)) == ([0, 1, 2, 3], 2)
+
+
 @pytest.fixture
 def pair(warehouse):
     one = filled(warehouse, NOTES, ["2024-01-31 23:59:59", "2024-02-01", "2024-02-29 23:59:59", None])

@@ -18,7 +18,7 @@ PORT = Hub("h_port", "hk_port", "ports", Attribute("port", "string", source="cod
 ROUTE = Link("l_route", "hk_route", "flights", (Side(PORT, "a", "from"), Side(PORT, "b", "to")), Orphans.QUARANTINE)
 CITY = Satellite("s_city", PORT, (Attribute("city", "string"),))
 FLIGHT = Satellite("s_flight", ROUTE, (Attribute("seats", "int"),))
-SINCE = Satellite("s_since", ROUTE, (Attribute("since", "int", source="opened + 1"),), from_hub=PORT, key_name="hk_since")
+SINCE = Satellite("s_since", ROUTE, (Attribute("since", "int", "opened + 1"),), from_hub=PORT, key_name="hk_since")
 MODEL = VaultModel.of(CITY, FLIGHT, SINCE, replace(FLIGHT, name="s_flight_distinct", distinct=True))
 
 EARLIER, NOW = ts("2024-01-01"), ts("2024-04-30 12:00:00")
@@ -65,7 +65,9 @@ def test_a_later_load_adds_unseen_keys_and_keeps_those_that_are_gone(spark, ware
     StoredVault(warehouse.at(EARLIER)).load(MODEL, sources(spark))
     vault.load(MODEL, sources(spark, [("A", 1, "new"), ("C", 9, "c")], [("A", "B", 7), ("B", "C", 8)]))
 
-    assert rows_of(vault.read(PORT), "port", "opened", "load_dt") == Counter([("A", 3, EARLIER), ("B", None, EARLIER), ("C", 9, NOW)])
+    assert rows_of(vault.read(PORT), "port", "opened", "load_dt") == Counter(
+        [("A", 3, EARLIER), ("B", None, EARLIER), ("C", 9, NOW)]
+    )
     assert rows_of(vault.read(ROUTE), "from_port", "to_port", "load_dt") == Counter(
         [("A", "B", EARLIER), ("B", "A", EARLIER), ("B", "C", NOW)]
     )
@@ -107,8 +109,9 @@ def test_history_gains_a_version_only_where_something_changed(spark, warehouse,
     def snapshot(**cities):
         return sources(spark, [(code, None, city) for code, city in cities.items()])["ports"]
 
+    first = snapshot(A="same", B=None, C="unset", D=None, E="gone")
     second = snapshot(A="same", B="set", C=None, D=None, F=None)
-    history.append_changes(StoredVault(warehouse.at(EARLIER)), CITY, snapshot(A="same", B=None, C="unset", D=None, E="gone"))
+    history.append_changes(StoredVault(warehouse.at(EARLIER)), CITY, first)
     assert history.append_changes(vault, CITY, second) == 3
     assert history.append_changes(StoredVault(warehouse.at(ts("2024-05-01"))), CITY, second) == 0
     closed = history.versions(vault, CITY).where("load_end_dt IS NOT NULL")

@@ -45,7 +45,7 @@ def _retired_folders(warehouse: Warehouse) -> list[str]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vaultloom", description="Run a job on a warehouse.")
     parser.add_argument("--warehouse", required=True, help="the warehouse's folder, on any Hadoop file system")
-    parser.add_argument("--as-of", type=datetime.fromisoformat, help="the run time, without a zone (default: now in UTC)")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="the run time (default: now in UTC)")
     parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
     commands = parser.add_subparsers(required=True, metavar="job")
 

@@ -1,8 +1,8 @@
 """Communities by greedy gains in modularity.
 
 Nodes move to the neighbouring community that raises modularity most; communities then become the nodes
-of the next level. Unlike label propagation, this does not let a node that talks to everyone pull the
-whole graph into one community. See Blondel et al., "Fast unfolding of communities in large networks" (2008).
+of the next level. Unlike label propagation, this does not let a node that talks to everyone pull the whole
+graph into one community. See Blondel et al., "Fast unfolding of communities in large networks" (2008).
 """
 
 from __future__ import annotations
@@ -10,50 +10,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.graph.components import name_by_smallest_member
+from vaultloom.graph.labels import final_sets, relabel_edges
 from vaultloom.operators.joins import lookup
 from vaultloom.sources.scratch import materialize, materialize_and_measure
 
+# Between equal gains a node stays, or else goes by a hash of the label. Neither adds more than this.
+_TIE_BREAK = 1e-6
+
 
 def modularity_communities(nodes: DataFrame, edges: DataFrame, *, levels: int = 3, passes: int = 4) -> DataFrame:
     """For each ``node``, its ``community``, named by the smallest member, and that community's ``size``.
 
     ``edges`` has undirected (``src``, ``dst``, ``weight``) rows between the distinct ``nodes``, with whole
-    weights. The result is the same in every run.
+    weights. Each of the ``levels`` gives the nodes so many ``passes`` to move.
     """
-    both_ways = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
-    membership = nodes.select("node", F.col("node").alias("label"))
+    edges = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    labellings = []
     for level in range(levels):
-        merged = both_ways.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        both_ways, measured = materialize_and_measure(merged, total=F.sum("weight"))
-        if not measured["total"]:
+        merged = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        edges, measured = materialize_and_measure(merged, total_weight=F.sum("weight"))
+        if not measured["total_weight"]:
             break
-        labels = _move_nodes(both_ways, measured["total"], passes, seed=level)
-        onward = lookup(membership, labels.toDF("label", "next"), "label", "left")
-        membership = onward.select("node", F.coalesce("next", "label").alias("label"))
-        for end in ("src", "dst"):
-            both_ways = lookup(both_ways, labels.toDF(end, "label"), end).withColumn(end, F.col("label")).drop("label")
-    return name_by_smallest_member(membership, "label", "community")
-
-
-def _move_nodes(edges: DataFrame, total_weight: int, passes: int, seed: int) -> DataFrame:
-    """The (``node``, ``label``) pairs after some passes of moves, starting from one community per node."""
-    state = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")).withColumn("label", F.col("node"))
-    for step in range(passes):
-        # A different quarter of the nodes sits out each pass, or neighbours would keep trading places.
-        has_turn = F.pmod(F.xxhash64(F.lit(seed), F.lit(step), "src"), F.lit(4)) > 0
-        neighbours = lookup(edges.where(has_turn & (F.col("src") != F.col("dst"))), state.select(F.col("node").alias("dst"), "label"), "dst")
-        ties = (
-            neighbours.select(F.col("src").alias("node"), "label", "weight")
-            .unionByName(state.select("node", "label", F.lit(0).alias("weight")))
-            .groupBy("node", "label")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-        options = lookup(lookup(ties, volumes, "label"), state.withColumnRenamed("label", "current"), "node")
-        stays = F.col("label") == F.col("current")
-        others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-        gain = F.col("weight") - others_volume * (F.col("degree") / total_weight)
-        chosen = options.groupBy("node", "degree").agg(F.max(F.struct(gain, stays, "label"))["label"].alias("label"))
-        state = materialize(chosen)
-    return state.select("node", "label")
+        degrees = edges.groupBy("src").agg(F.sum("weight").alias("degree"))
+        state = degrees.selectExpr("src AS node", "degree", "src AS label")
+        for seed in range(level * passes, (level + 1) * passes):
+            state = materialize(_move_nodes(edges, state, measured["total_weight"], seed))
+        labellings.append(state.select("node", "label"))
+        edges = relabel_edges(edges, labellings[-1])
+    return final_sets(nodes, labellings, "community")
+
+
+def _move_nodes(edges: DataFrame, state: DataFrame, total_weight: int, seed: int) -> DataFrame:
+    """Give each (``node``, ``degree``, ``label``) the best label among its own and its neighbours'."""
+    # A different quarter of the nodes sits out each pass, or neighbours would keep trading places.
+    moving = edges.where(f"src <> dst AND pmod(xxhash64({seed}, src), 4) > 0")
+    ties = (
+        lookup(moving, state.selectExpr("node AS dst", "label"), "dst")
+        .selectExpr("src AS node", "label", "weight")
+        .unionByName(state.selectExpr("node", "label", "0 AS weight"))
+        .groupBy("node", "label")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
+    options = lookup(lookup(ties, volumes, "label"), state.withColumnRenamed("label", "own_label"), "node")
+
+    stays, degree = F.col("label") == F.col("own_label"), F.col("degree")
+    weight_by_chance = (F.col("volume") - F.when(stays, degree).otherwise(0)) * (degree / total_weight)
+    tie_break = F.when(stays, 1.0).otherwise(F.xxhash64("label") / 2.0**64) * _TIE_BREAK
+    gain = F.col("weight") - weight_by_chance + tie_break
+    return options.groupBy("node", "degree").agg(F.max_by("label", gain).alias("label"))

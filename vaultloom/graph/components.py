@@ -1,8 +1,8 @@
-"""Connected components by randomized contraction.
+"""Connected components by repeated random merging.
 
-In each pass every node merges into the member of its neighbourhood with the lowest hash. The graph
-shrinks by a constant factor per pass, so even a long path takes a logarithmic number of passes. See
-Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+In each pass every node takes the label of the node with the lowest hash within a few hops, and nodes with
+one label merge. The graph shrinks by a constant factor per pass, so even a long path takes a logarithmic
+number of passes. See Łącki, Mirrokni and Włodarczyk, arXiv:1807.10727.
 """
 
 from __future__ import annotations
@@ -10,52 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.graph.labels import final_sets, relabel_edges
 from vaultloom.operators.joins import lookup
 from vaultloom.sources.scratch import materialize, materialize_and_measure
 
+_HOPS = 4
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node``, its ``component``, named by the smallest member, and that component's ``size``.
 
     ``edges`` has undirected (``src``, ``dst``) rows between the distinct ``nodes``.
     """
-    merges = []
-    edges, remaining = _simplify(edges)
-    while remaining:
-        leaders = _leaders(edges, seed=len(merges))
-        merges.append(leaders)
-        for end in ("src", "dst"):
-            edges = lookup(edges, leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
-        edges, remaining = _simplify(edges)
-
-    # Later passes have fewer nodes, so merges are composed from the last one back.
-    final = None
-    for leaders in [*reversed(merges), nodes.select("node", F.col("node").alias("leader"))]:
-        if final is not None:
-            onward = lookup(leaders, final.toDF("leader", "final"), "leader", "left")
-            leaders = onward.select("node", F.coalesce("final", "leader").alias("leader"))
-        final = leaders
-    return name_by_smallest_member(final, "leader", "component")
-
-
-def name_by_smallest_member(labelled: DataFrame, label: str, name: str) -> DataFrame:
-    """Replace each node's ``label`` by the smallest ``node`` that has it, and add the ``size`` of that set."""
-    labelled = materialize(labelled)
-    sets = labelled.groupBy(label).agg(F.min("node").alias("_smallest"), F.count("*").alias("size"))
-    return lookup(labelled, sets, label).select("node", F.col("_smallest").alias(name), "size")
-
-
-def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
-    ordered = edges.where("src <> dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    stored, measured = materialize_and_measure(ordered.distinct(), edges=F.count("*"))
-    return stored, measured["edges"]
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    src_hash, dst_hash = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
-    proposals = edges.select(
-        F.explode(F.array("src", "dst")).alias("node"),
-        F.when(src_hash <= dst_hash, F.col("src")).otherwise(F.col("dst")).alias("leader"),
-        F.least(src_hash, dst_hash).alias("hash"),
-    )
-    return proposals.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
+    levels = []
+    while True:
+        simple = edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        edges, measured = materialize_and_measure(simple.distinct(), edges=F.count("*"))
+        if not measured["edges"]:
+            return final_sets(nodes, levels, "component")
+        levels.append(materialize(_lowest_nearby(edges, seed=len(levels))))
+        edges = relabel_edges(edges, levels[-1])
+
+
+def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    def lowest(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("node").agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))
+
+    neighbours = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
+    labels = lowest(neighbours.selectExpr("node", "explode(array(node, other)) AS label"))
+    for _ in range(_HOPS - 1):
+        labels = lowest(lookup(neighbours, labels.toDF("other", "label"), "other"))
+    return labels

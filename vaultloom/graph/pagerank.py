@@ -55,7 +55,8 @@ def _walk(edges: DataFrame, masses: DataFrame, steps: range) -> DataFrame:
     arrivals = []
     for step in steps:
         sent = lookup(edges, masses.selectExpr("node AS src", "mass"), "src")
-        masses = sent.groupBy(F.col("dst").alias("node")).agg(F.expr("sum(mass * share) AS mass"), F.lit(step).alias("step"))
+        by_receiver = sent.groupBy(F.col("dst").alias("node"))
+        masses = by_receiver.agg(F.expr("sum(mass * share) AS mass"), F.lit(step).alias("step"))
         arrivals.append(masses)
     return union_all(arrivals)
 

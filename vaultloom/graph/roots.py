@@ -39,7 +39,7 @@ def nearest_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
         found = paths.where("rooted").withColumn("is_new", F.lit(False)).unionByName(_extend(paths))
 
-    reached = paths.where("rooted").select("graph", "node", F.col("length").cast("int").alias("depth"), F.col("origin").alias("root"))
+    reached = paths.where("rooted").selectExpr("graph", "node", "int(length) AS depth", "origin AS root")
     return nodes.join(reached, ["graph", "node"], "left")
 
 

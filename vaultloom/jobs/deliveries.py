@@ -77,7 +77,8 @@ def check_staging(warehouse: Warehouse) -> RowsWritten:
         "check_missing_admins": checks.missing_admins(network),
         "check_user_mentions": checks.user_mentions(network),
     }
-    return run_together(warehouse.spark, {name: partial(_publish, warehouse, name, rows) for name, rows in reports.items()})
+    writes = {name: partial(_publish, warehouse, name, rows) for name, rows in reports.items()}
+    return run_together(warehouse.spark, writes)
 
 
 def publish_conversion_mart(warehouse: Warehouse) -> RowsWritten:

@@ -41,7 +41,9 @@ def load_members(warehouse: Warehouse, source: str) -> RowsWritten:
 
 def load_message_archive(warehouse: Warehouse, source: str) -> RowsWritten:
     """Replace the members' messages with an archive, whose recent years are moved up to the run time."""
-    fields = [replace(field, name="archived_ts") if field.name == "message_ts" else field for field in MEMBER_DIALOGS.fields]
+    fields = [
+        replace(field, name="archived_ts") if field.name == "message_ts" else field for field in MEMBER_DIALOGS.fields
+    ]
     moved = rebase(F.col("archived_ts"), anchor=ARCHIVE_END, from_year=FIRST_REBASED_YEAR, as_of=warehouse.as_of)
     table = warehouse.table(MEMBER_DIALOGS)
     return load_files(table, source, Dialect(quoted=True), fields=fields, derived={"message_ts": moved})

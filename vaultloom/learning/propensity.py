@@ -75,7 +75,8 @@ def _activity_before_each_day(network: Network) -> DataFrame:
         F.count_if("is_join").alias("joins"), F.count_if(~F.col("is_join")).alias("messages")
     )
     earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return daily.select("user_id", "day", *[F.sum(name).over(earlier).alias(f"earlier_{name}") for name in ("joins", "messages")])
+    totals = [F.sum(name).over(earlier).alias(f"earlier_{name}") for name in ("joins", "messages")]
+    return daily.select("user_id", "day", *totals)
 
 
 def _doublings(count: str) -> Column:

@@ -19,6 +19,8 @@ _SMOOTHING = 10
 # Scores are added up as whole points, which gives the same sums and ties in any order.
 _POINTS_PER_SCORE = 10**10
 
+_PLACES_PER_RUN = 10_000
+
 
 def recommend_groups(joins: DataFrame, per_user: int = 5, neighbours: int = 20) -> DataFrame:
     """For every user of the distinct ``joins``, the best groups that they have not joined, by ``rec_rank``.
@@ -61,8 +63,13 @@ def _popular_groups(joins: DataFrame, per_user: int, all_joins: int) -> DataFram
     popularity = value_counts(joins, "group_id").select(
         "group_id", (F.col("row_count") + tie_break).alias("popularity"), _points(F.col("row_count") / all_joins)
     )
-    places = F.explode(F.sequence(F.lit(1), F.col("row_count") + per_user))
-    wanted = value_counts(joins, "user_id").select("user_id", places.alias("place"))
+    # Places are listed in runs, so that a user who joined millions of groups needs no array that long.
+    wanted = (
+        value_counts(joins, "user_id")
+        .withColumn("last", F.col("row_count") + per_user)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PLACES_PER_RUN))))
+        .withColumn("place", F.explode(F.sequence("first", F.least("last", F.col("first") + _PLACES_PER_RUN - 1))))
+    )
     return lookup(wanted, rank_descending(popularity, "popularity", "place"), "place").select(*PAIR, "points")
 
 

@@ -121,4 +121,5 @@ def _oldest(vault: Vault, counts: DataFrame, groups: int) -> DataFrame:
 
 def _by_conversion(counts: DataFrame, groups: int) -> DataFrame:
     ratio = exact_ratio(F.col(WRITERS), F.col(JOINERS))
-    return top_k(counts.withColumn("group_conversion", ratio), groups, F.desc_nulls_last("group_conversion"), "group_id")
+    highest_first = F.desc_nulls_last("group_conversion")
+    return top_k(counts.withColumn("group_conversion", ratio), groups, highest_first, "group_id")

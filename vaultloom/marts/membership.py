@@ -68,7 +68,8 @@ def silent_members(network: Network) -> DataFrame:
 def messages_by_membership_state(network: Network) -> DataFrame:
     """Per group, the messages and writers by whether the sender was a member, had left, or had not joined."""
     dated = network.posts().where(F.col("message_ts").isNotNull()).withColumnRenamed("message_ts", "event_at")
-    posts = asof_join(value_counts(dated, *PAIR, "event_at"), network.membership_events(), PAIR, time="event_at", value="left")
+    instants = value_counts(dated, *PAIR, "event_at")
+    posts = asof_join(instants, network.membership_events(), PAIR, time="event_at", value="left")
     state = F.when(F.col("left"), "left").when(~F.col("left"), "member").otherwise("not_joined")
     per_writer = posts.groupBy(*PAIR, state.alias("sender_state")).agg(F.sum("row_count").alias("messages"))
     per_group = network.known(per_writer).groupBy("group_id", "sender_state")

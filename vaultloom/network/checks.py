@@ -20,7 +20,9 @@ _TIMES = {"users": "registration_dt", "groups": "registration_dt", "dialogs": "m
 
 def key_counts(network: Network) -> DataFrame:
     """Each table's number of rows beside its number of distinct keys."""
-    return union_all(labelled(quality.key_counts(network.tables[name], key), dataset=name) for name, key in _KEYS.items())
+    return union_all(
+        labelled(quality.key_counts(network.tables[name], key), dataset=name) for name, key in _KEYS.items()
+    )
 
 
 def date_bounds(network: Network, as_of: datetime) -> DataFrame:

@@ -62,7 +62,8 @@ class Network:
     def posts(self) -> DataFrame:
         """The messages with a sender and a group, known or not, as ``user_id`` and ``group_id``."""
         pair = [F.col("message_group").alias("group_id"), F.col("message_from").alias("user_id")]
-        return self.dialogs.select(*pair, "message_id", "message_ts").where("group_id IS NOT NULL AND user_id IS NOT NULL")
+        posts = self.dialogs.select(*pair, "message_id", "message_ts")
+        return posts.where("group_id IS NOT NULL AND user_id IS NOT NULL")
 
     def posts_since(self, joins: DataFrame) -> DataFrame:
         """The posts written at or after their author joined the group, with ``joined_at``."""

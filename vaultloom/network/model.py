@@ -56,7 +56,10 @@ L_USER_GROUP_ACTIVITY = Link(
 S_ADMINS = Satellite(
     "s_admins",
     L_ADMINS,
-    (Attribute("is_admin", "boolean", source="true"), Attribute("admin_from", "timestamp_ntz", source="registration_dt")),
+    (
+        Attribute("is_admin", "boolean", source="true"),
+        Attribute("admin_from", "timestamp_ntz", source="registration_dt"),
+    ),
     from_hub=H_GROUPS,
     key_name="hk_admin_id",
 )

@@ -49,5 +49,6 @@ def asof_join(
         timeline = timeline.unionByName(carried_in, allowMissingColumns=True)
 
     events_first = Window.partitionBy(*partition).orderBy(direction(time), is_event.desc())
-    carried = F.last(value, ignorenulls=True).over(events_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return timeline.withColumn("_carried", carried).where(~is_event).select(*rows.columns, F.col("_carried").alias(value))
+    so_far = events_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = timeline.withColumn("_carried", F.last(value, ignorenulls=True).over(so_far)).where(~is_event)
+    return matched.select(*rows.columns, F.col("_carried").alias(value))

@@ -52,10 +52,9 @@ def flag_known(rows: DataFrame, column: str, parent: DataFrame, key: str, flag:
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str], nullable: Sequence[str] = ()) -> DataFrame:
     """The distinct ``rows`` that ``stored`` lacks, compared on ``keys`` and on ``nullable``, whose nulls are equal."""
-    others = narrowed(stored, rows, [*keys, *nullable]).selectExpr(
-        *[f"`{column}` AS `_stored_{column}`" for column in (*keys, *nullable)]
-    )
-    same = [f"`{key}` = `_stored_{key}`" for key in keys] + [f"`{column}` <=> `_stored_{column}`" for column in nullable]
+    columns = [*keys, *nullable]
+    others = narrowed(stored, rows, columns).selectExpr(*[f"`{column}` AS `_stored_{column}`" for column in columns])
+    same = [f"`{column}` {'<=>' if column in nullable else '='} `_stored_{column}`" for column in columns]
     return rows.join(others, F.expr(" AND ".join(same)), "anti")
 
 

@@ -48,7 +48,8 @@ def find_changes_in_order(target: DataFrame, increments: DataFrame, keys: Sequen
     """
     values = [column for column in target.columns if column not in keys]
     previous = F.lag(F.struct(*values)).over(Window.partitionBy(*keys).orderBy(order))
-    compared = _with_stored_values(increments, target, keys, values).withColumn("_before", F.coalesce(previous, "_before"))
+    compared = _with_stored_values(increments, target, keys, values)
+    compared = compared.withColumn("_before", F.coalesce(previous, "_before"))
     return _keep_changes(compared, ~F.struct(*values).eqNullSafe(F.col("_before")))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -76,12 +77,20 @@ def backfill_nulls(live: Table, column: str, default: Any, *, months: int) -> in
     return copied
 
 
-def roll_over_tiers(table: Table) -> int:
-    """Merge aged days into months and aged months into years. Returns the number of rows rewritten."""
-    current = table.version()
-    aged = [folder for folder in current.folders if table.spec.partitioning.has_aged(folder, table.warehouse.as_of)]
-    if not aged:
+def roll_over_tiers(table: Table, max_folders: int = 8) -> int:
+    """Merge aged days into months and aged months into years. Returns the number of rows rewritten.
+
+    A partition that appends have spread over more than ``max_folders`` folders is merged as well.
+    """
+    current, tiers = table.version(), table.spec.partitioning
+    spread = Counter(map(tiers.days, current.folders))
+    stale = [
+        folder
+        for folder in current.folders
+        if tiers.has_aged(folder, table.warehouse.as_of) or spread[tiers.days(folder)] > max_folders
+    ]
+    if not stale:
         return 0
-    merged = table.write(table.read(aged))
-    table.publish(current, (set(current.folders) - set(aged)) | set(merged.folders))
+    merged = table.write(table.read(stale), regroup=True)
+    table.publish(current, (set(current.folders) - set(stale)) | set(merged.folders))
     return merged.rows

@@ -86,9 +86,11 @@ def load_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery without its declared schemas, and report the type that each column got."""
     extract = Extract(spark, data_dir)
     warehouse, source = extract.new_warehouse(), extract.delivery()
+    dialects = {spec.name: dialect for spec, dialect in DELIVERY.items()}
     loads = {
-        spec.name: partial(load_inferred, warehouse, spec.name, f"{source}/{spec.name}", dialect, _FORCED_TYPES.get(spec.name))
-        for spec, dialect in DELIVERY.items()
+        name: partial(load_inferred, warehouse, name, f"{source}/{name}", dialect, _FORCED_TYPES.get(name))
+        for name, dialect in dialects.items()
+        if warehouse.files.names(f"{source}/{name}")
     }
     rows = [(name, *profile) for name, (profiles, _) in run_together(spark, loads).items() for profile in profiles]
     report = literal_rows(

@@ -22,7 +22,9 @@ def _typed(text: str, kind: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{_SPELLINGS[kind]}') THEN TRY_CAST({text} AS {kind}) END"
 
 
-def _checked(records: str, split: str, columns: dict[str, str | int], null_key: str = "false", too_long: str = "false") -> str:
+def _checked(
+    records: str, split: str, columns: dict[str, str | int], null_key: str = "false", too_long: str = "false"
+) -> str:
     """Records with their typed columns and ``reason``. A number in ``columns`` is the length of a text."""
     values, misfits = [], []
     for place, (name, kind) in enumerate(columns.items(), start=1):
@@ -34,7 +36,10 @@ def _checked(records: str, split: str, columns: dict[str, str | int], null_key:
             WHEN len(f) <> {len(columns)} THEN 'field_count' WHEN {" OR ".join(misfits)} THEN 'bad_value'
             WHEN {null_key} THEN 'null_key' WHEN {too_long} THEN 'too_long'
         END AS reason
-        FROM (SELECT *, {", ".join(values)} FROM (SELECT file_name AS source_file, raw_record, {split} AS f FROM {records}))
+        FROM (
+            SELECT *, {", ".join(values)}
+            FROM (SELECT file_name AS source_file, raw_record, {split} AS f FROM {records})
+        )
     )"""
 
 
@@ -54,12 +59,13 @@ def _rejected(checked: str) -> str:
     return f"SELECT source_file, raw_record, reason FROM {checked} WHERE reason IS NOT NULL"
 
 
-_MESSAGE = {"message_id": "BIGINT", "message_ts": "TIMESTAMP", "message_from": "BIGINT", "message_to": "BIGINT", "message": 1000}
+_ID, _TIME = "BIGINT", "TIMESTAMP"
+_MESSAGE = {"message_id": _ID, "message_ts": _TIME, "message_from": _ID, "message_to": _ID, "message": 1000}
 _COLUMNS = {
-    "users": {"id": "BIGINT", "chat_name": 200, "registration_dt": "TIMESTAMP", "country": 200, "age": "BIGINT"},
-    "groups": {"id": "BIGINT", "admin_id": "BIGINT", "group_name": 100, "registration_dt": "TIMESTAMP", "is_private": "BOOLEAN"},
-    "dialogs": {**_MESSAGE, "message_group": "BIGINT"},
-    "group_log": {"group_id": "BIGINT", "user_id": "BIGINT", "user_id_from": "BIGINT", "event": 20, "event_datetime": "TIMESTAMP"},
+    "users": {"id": _ID, "chat_name": 200, "registration_dt": _TIME, "country": 200, "age": "BIGINT"},
+    "groups": {"id": _ID, "admin_id": _ID, "group_name": 100, "registration_dt": _TIME, "is_private": "BOOLEAN"},
+    "dialogs": {**_MESSAGE, "message_group": _ID},
+    "group_log": {"group_id": _ID, "user_id": _ID, "user_id_from": _ID, "event": 20, "event_datetime": _TIME},
 }
 _SPLITS = {"users": _QUOTED, "groups": _QUOTED, "dialogs": _QUOTED, "group_log": _COMMAS}
 _NULL_KEYS = {"users": "id IS NULL", "groups": "id IS NULL", "dialogs": "message_id IS NULL", "group_log": "false"}
@@ -72,9 +78,11 @@ def _summary(name: str) -> str:
     columns = _COLUMNS[name]
     (time,) = [column for column, kind in columns.items() if kind == "TIMESTAMP"]
     nulls = " + ".join(f"count(*) - count({column})" for column in columns)
-    chars = " + ".join(f"coalesce(sum(length({column})), 0)" for column, kind in columns.items() if isinstance(kind, int))
+    texts = [column for column, kind in columns.items() if isinstance(kind, int)]
+    chars = " + ".join(f"coalesce(sum(length({column})), 0)" for column in texts)
     return f"""
-        SELECT '{name}' AS dataset, count(*) AS rows_loaded, (SELECT count(reason) FROM {CHECKED[name]}) AS rows_rejected,
+        SELECT '{name}' AS dataset, count(*) AS rows_loaded,
+            (SELECT count(reason) FROM {CHECKED[name]}) AS rows_rejected,
             {nulls} AS null_fields, ({chars})::BIGINT AS text_chars, min({time}) AS min_ts, max({time}) AS max_ts
         FROM {STAGED[name]}"""
 
@@ -97,7 +105,7 @@ STAGED_GROUP_LOG = _loaded(CHECKED["group_log"])
 _MEMBERS = _checked(
     _sandbox("members_comma"),
     _COMMAS,
-    {"id": "BIGINT", "age": "BIGINT", "gender": 8, "email": 256},
+    {"id": _ID, "age": "BIGINT", "gender": 8, "email": 256},
     null_key="id IS NULL",
     too_long="length(f[4]) > 256",
 )
@@ -107,13 +115,15 @@ NARROW_MEMBERS = _loaded(
     _checked(
         _sandbox("members_semicolon"),
         _SEMICOLONS,
-        {"id": "BIGINT", "age": "BIGINT", "gender": 1, "email": 50},
+        {"id": _ID, "age": "BIGINT", "gender": 1, "email": 50},
         null_key="id IS NULL",
     )
 )
 
 REBASED_TIME = "CASE WHEN year(message_ts) >= 2020 THEN message_ts + INTERVAL 33 MONTH ELSE message_ts END"
-REBASED_ARCHIVE = f"SELECT * REPLACE ({REBASED_TIME} AS message_ts) FROM ({_member_messages('dialogs_archive', _QUOTED)})"
+REBASED_ARCHIVE = f"""
+SELECT * REPLACE ({REBASED_TIME} AS message_ts) FROM ({_member_messages("dialogs_archive", _QUOTED)})
+"""
 
 EXTRA_MESSAGES = _member_messages("dialogs_extra", _COMMAS)
 MESSAGES_AFTER_APPEND = union_all(["SELECT * FROM member_dialogs", EXTRA_MESSAGES])

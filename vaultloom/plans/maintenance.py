@@ -138,4 +138,7 @@ def store_clustered(spark: SparkSession, data_dir: str, buckets: int = 16) -> Da
     name, location = f"group_log_{uuid.uuid4().hex}", f"{extract.new_warehouse().root}/group_log"
     layout = {"buckets": buckets, "bucket_by": ["group_id"], "sort_by": GROUP_LOG.sort_by}
     write_clustered(extract["group_log"], name, location, **layout)
-    return open_clustered(spark, name, location).withColumn("bucket_no", stored_bucket())
+    stored = open_clustered(spark, name, location).withColumn("bucket_no", stored_bucket())
+    # The files last only as long as the application, so the catalog should not keep their name.
+    spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+    return stored

@@ -22,7 +22,8 @@ _INCREMENT = _agreed("id, age, gender, email FROM members_inc", "id")
 
 MERGED_MEMBERS = f"""
 WITH changes AS (
-    SELECT i.*, if(m.id IS NULL, 'inserted', 'updated') AS merge_action FROM {_INCREMENT} i LEFT JOIN members m ON i.id = m.id
+    SELECT i.*, if(m.id IS NULL, 'inserted', 'updated') AS merge_action
+    FROM {_INCREMENT} i LEFT JOIN members m ON i.id = m.id
     WHERE m.id IS NULL OR i.age <> m.age OR i.gender <> m.gender OR i.email <> m.email
 )
 SELECT * FROM changes UNION ALL SELECT *, 'unchanged' FROM members WHERE id NOT IN (SELECT id FROM changes)
@@ -58,7 +59,7 @@ FROM member_dialogs
 """
 
 SWAPPED_TABLES = f"""
-SELECT if(was_live <> (message_ts >= DATE '2024-01-01' AND message_ts < DATE '2024-05-01'), 'live', 'incoming') AS table_name,
+SELECT if(was_live <> (message_ts::DATE BETWEEN '2024-01-01' AND '2024-04-30'), 'live', 'incoming') AS table_name,
     * EXCLUDE (was_live)
 FROM (SELECT *, true AS was_live FROM member_dialogs UNION ALL SELECT *, false FROM ({EXTRA_MESSAGES}))
 """
@@ -80,7 +81,8 @@ SELECT tier, {_tier_start("tier", "event_datetime")} AS tier_start, count(*) AS
     count(DISTINCT (earlier, {_tier_start("earlier", "event_datetime")})) AS partitions_before,
     bool_or(earlier <> tier) AS rewritten
 FROM (
-    SELECT *, {_tier("event_datetime", 2022, "2024-02-01")} AS tier, {_tier("event_datetime", 2021, "2023-10-01")} AS earlier
+    SELECT *, {_tier("event_datetime", 2022, "2024-02-01")} AS tier,
+        {_tier("event_datetime", 2021, "2023-10-01")} AS earlier
     FROM group_log
 ) GROUP BY 1, 2
 """

@@ -27,7 +27,9 @@ _WRITER_COUNTS = f"""(
         SELECT DISTINCT message_id, message_group AS group_id FROM dialogs
         WHERE message_id IS NOT NULL AND message_group IN {GROUP_IDS}
     )
-    LEFT JOIN (SELECT DISTINCT message_id, message_from FROM dialogs WHERE message_from IN {USER_IDS}) USING (message_id)
+    LEFT JOIN (
+        SELECT DISTINCT message_id, message_from FROM dialogs WHERE message_from IN {USER_IDS}
+    ) USING (message_id)
     GROUP BY group_id
 )"""
 _IS_POST_OF_JOIN = "message_from = user_id AND message_group = group_id AND message_ts >= joined_at"
@@ -104,7 +106,9 @@ FROM {JOINS} LEFT JOIN dialogs ON {_IS_POST_OF_JOIN} GROUP BY group_id
 CONVERSION_BY_AUDIENCE = f"""
 WITH audience AS (
     SELECT id AS user_id, country, CASE WHEN age >= 0 THEN age // 10 * 10 END AS age_decade FROM social_users
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY registration_dt NULLS LAST, country NULLS LAST, age NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY registration_dt NULLS LAST, country NULLS LAST, age NULLS LAST
+    ) = 1
 ), outcomes AS (
     SELECT *, EXISTS (FROM dialogs WHERE message_from = user_id AND message_group = group_id) AS wrote FROM {JOINERS}
 )
@@ -129,7 +133,8 @@ FROM cohorts JOIN dialogs ON {_IS_POST_OF_JOIN} WHERE message_ts < {RUN_TIME} GR
 INVITER_YIELD = f"""
 WITH credited AS (
     SELECT group_id, user_id, joined_at, min(user_id_from) AS inviter_id
-    FROM {JOINS} JOIN group_log USING (group_id, user_id) WHERE event = 'add' AND event_datetime = joined_at GROUP BY ALL
+    FROM {JOINS} JOIN group_log USING (group_id, user_id)
+    WHERE event = 'add' AND event_datetime = joined_at GROUP BY ALL
 )
 SELECT inviter_id, count(*) AS join_count, count(DISTINCT group_id) AS group_count,
     count(*) FILTER (wrote) AS converted, converted / join_count AS conversion
@@ -177,7 +182,9 @@ WITH instants AS (SELECT group_id, user_id, event_datetime, max(event) AS event
 SELECT message_group AS group_id,
     CASE event WHEN 'add' THEN 'member' WHEN 'leave' THEN 'left' ELSE 'not_joined' END AS sender_state,
     count(*) AS messages, count(DISTINCT message_from) AS writers
-FROM (SELECT * FROM dialogs WHERE message_from IN {USER_IDS} AND message_group IN {GROUP_IDS} AND message_ts IS NOT NULL)
+FROM (
+    SELECT * FROM dialogs WHERE message_from IN {USER_IDS} AND message_group IN {GROUP_IDS} AND message_ts IS NOT NULL
+)
 ASOF LEFT JOIN instants ON message_from = user_id AND message_group = instants.group_id AND message_ts >= event_datetime
 GROUP BY 1, 2
 """

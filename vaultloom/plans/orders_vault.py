@@ -21,7 +21,9 @@ ORDER_PART = Link("l_order_part", "hk_order_part", "lineitem", (Side(ORDER, "l_o
 ORDERS_VAULT = VaultModel.of(
     CUSTOMER_ORDER,
     Satellite("s_customer", CUSTOMER, (Attribute("c_name", "string"), Attribute("c_acctbal", "double"))),
-    Satellite("s_order_line", ORDER_PART, (Attribute("l_quantity", "double"), Attribute("l_shipdate", "timestamp_ntz"))),
+    Satellite(
+        "s_order_line", ORDER_PART, (Attribute("l_quantity", "double"), Attribute("l_shipdate", "timestamp_ntz"))
+    ),
 )
 
 

@@ -108,7 +108,8 @@ def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         labelled(count_matches(Extract(spark, data_dir)[table], {name: F.isnull(name) for name in names}), table=table)
         for table, names in REQUIRED_COLUMNS.items()
     )
-    return counts.toDF("table_name", "column_name", "row_count", "null_rows").withColumn("passed", F.col("null_rows") == 0)
+    report = counts.toDF("table_name", "column_name", "row_count", "null_rows")
+    return report.withColumn("passed", F.col("null_rows") == 0)
 
 
 def row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +160,8 @@ def publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     outcomes = run_together(spark, {check.table: partial(offer, check) for check in PUBLICATION_ASSERTIONS})
     report = [(table, *outcome) for table, outcome in outcomes.items()]
-    return literal_rows(spark, report, "table_name string, offending_rows bigint, published boolean, rows_published bigint")
+    schema = "table_name string, offending_rows bigint, published boolean, rows_published bigint"
+    return literal_rows(spark, report, schema)
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:

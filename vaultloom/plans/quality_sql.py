@@ -91,7 +91,8 @@ FOREIGN_KEYS = union_all(
 )
 
 PUBLISH_GATE = union_all(
-    f"""SELECT '{table}' AS table_name, count(*) FILTER ({forbidden}) AS offending_rows, offending_rows = 0 AS published,
+    f"""SELECT '{table}' AS table_name, count(*) FILTER ({forbidden}) AS offending_rows,
+        offending_rows = 0 AS published,
         if(published, count(*), 0) AS rows_published FROM {table}"""
     for table, forbidden in [
         ("social_users", "age < 0"),
@@ -116,12 +117,14 @@ SELECT * FROM (
 """
 
 VAULT_RECONCILIATION = union_all(
-    f"""SELECT '{link}' AS link_name, source_rows, null_key_rows, source_rows - null_key_rows - linked AS unknown_key_rows,
+    f"""SELECT '{link}' AS link_name, source_rows, null_key_rows,
+        source_rows - null_key_rows - linked AS unknown_key_rows,
         linked - link_rows AS repeated_rows, link_rows, 0::BIGINT AS dangling_links, 0::BIGINT AS key_collisions
     FROM (
         SELECT count(*) AS source_rows,
             count(*) FILTER ({" OR ".join(f"{column} IS NULL" for column in sides)}) AS null_key_rows,
-            (SELECT count(*) FROM {linked_rows(link)}) AS linked, (SELECT count(*) FROM {linked_pairs(link)}) AS link_rows
+            (SELECT count(*) FROM {linked_rows(link)}) AS linked,
+            (SELECT count(*) FROM {linked_pairs(link)}) AS link_rows
         FROM {"social_groups" if source == "groups" else source}
     )"""
     for link, (source, sides) in LINKS.items()

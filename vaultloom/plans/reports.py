@@ -28,7 +28,8 @@ def implausible_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user rows with an impossible age or registration time, or an empty name."""
     age, registered = F.col("age"), F.col("registration_dt")
     in_time = (registered >= timestamp_literal(NETWORK_OPENED)) & (registered <= timestamp_literal(RUN_TIME))
-    return Extract(spark, data_dir)["social_users"].where((age < 0) | (age >= 120) | ~in_time | (F.col("chat_name") == ""))
+    users = Extract(spark, data_dir)["social_users"]
+    return users.where((age < 0) | (age >= 120) | ~in_time | (F.col("chat_name") == ""))
 
 
 def users_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +138,7 @@ def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations, membership events and sent messages as one list of what each user did when."""
     network = Extract(spark, data_dir).network
     return (
-        network.group_log.select("user_id", F.col("event").alias("activity"), F.col("event_datetime").alias("happened_at"))
+        network.group_log.selectExpr("user_id", "event AS activity", "event_datetime AS happened_at")
         .union(network.users.select("id", F.lit("register"), "registration_dt"))
         .union(network.dialogs.select("message_from", F.lit("send"), "message_ts"))
     )
@@ -146,12 +147,14 @@ def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of message rows, and how many of them fill each column."""
     dialogs = Extract(spark, data_dir)["dialogs"]
-    return dialogs.agg(F.count("*").alias("row_count"), *[F.count(name).alias(f"with_{name}") for name in dialogs.columns])
+    filled = [F.count(name).alias(f"with_{name}") for name in dialogs.columns]
+    return dialogs.agg(F.count("*").alias("row_count"), *filled)
 
 
 def anonymous_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group messages without a sender, which no conversion counts."""
-    return Extract(spark, data_dir)["dialogs"].where(F.col("message_group").isNotNull() & F.col("message_from").isNull())
+    dialogs = Extract(spark, data_dir)["dialogs"]
+    return dialogs.where(F.col("message_group").isNotNull() & F.col("message_from").isNull())
 
 
 def posts_with_join_time(spark: SparkSession, data_dir: str) -> DataFrame:

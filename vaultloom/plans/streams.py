@@ -53,7 +53,8 @@ def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = vault.read(model.H_DIALOGS)
     links = {"sender_links": model.L_USER_MESSAGE, "group_links": model.L_GROUPS_DIALOGS}
     for name, link in links.items():
-        messages = messages.join(vault.read(link).groupBy("message_id").agg(F.count("*").alias(name)), "message_id", "left")
+        counts = vault.read(link).groupBy("message_id").agg(F.count("*").alias(name))
+        messages = messages.join(counts, "message_id", "left")
     return messages.select("hk_message_id", "message_id", *links).fillna(0, list(links))
 
 
@@ -94,7 +95,7 @@ def attribute_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
     attribution.attribute_messages(warehouse, _streaming_network(extract)).awaitTermination()
-    return warehouse.table(attribution.ATTRIBUTED_MESSAGES).read()
+    return warehouse.table(attribution.ATTRIBUTED_MESSAGES).read().drop("load_dt")
 
 
 def _with_user_and_group_hubs(extract: Extract) -> Warehouse:

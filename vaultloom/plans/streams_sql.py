@@ -21,7 +21,8 @@ SELECT {hash_key("message_id")} AS hk_message_id, * FROM (
 NEWEST_MEMBER_VERSIONS = """
 SELECT * FROM (SELECT * FROM members_inc UNION ALL SELECT *, NULL FROM members)
 QUALIFY row_number() OVER (
-    PARTITION BY id ORDER BY batch_no DESC NULLS LAST, age DESC NULLS LAST, gender DESC NULLS LAST, email DESC NULLS LAST
+    PARTITION BY id
+    ORDER BY batch_no DESC NULLS LAST, age DESC NULLS LAST, gender DESC NULLS LAST, email DESC NULLS LAST
 ) = 1
 """
 
@@ -43,7 +44,8 @@ SELECT group_id, count(*) FILTER (joined) AS joiners, count(*) FILTER (NOT joine
 FROM (
     SELECT group_id, user_id, true AS joined FROM {JOINERS}
     UNION
-    SELECT message_group, message_from, false FROM dialogs WHERE message_from IN {USER_IDS} AND message_group IN {GROUP_IDS}
+    SELECT message_group, message_from, false
+    FROM dialogs WHERE message_from IN {USER_IDS} AND message_group IN {GROUP_IDS}
 ) GROUP BY group_id
 """
 

@@ -21,7 +21,12 @@ from vaultloom.vault.stored import StoredVault
 # Incremental runs load what was known at this time, and then everything at the run time.
 FIRST_LOAD = datetime(2024, 1, 1)
 
-_ARRIVAL = {"users": "registration_dt", "groups": "registration_dt", "dialogs": "message_ts", "group_log": "event_datetime"}
+_ARRIVAL = {
+    "users": "registration_dt",
+    "groups": "registration_dt",
+    "dialogs": "message_ts",
+    "group_log": "event_datetime",
+}
 
 
 def build_vault(spark: SparkSession, data_dir: str) -> DataFrame:

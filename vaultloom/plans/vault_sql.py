@@ -82,7 +82,8 @@ def _link(link: str, link_key: str, first: str, second: str, time: str) -> str:
 def with_link_key(name: str, first: str, second: str, rows: str) -> str:
     """``rows`` behind the key of the link between two of their ids."""
     hub_keys = f"SELECT *, {hash_key(first)} AS first_key, {hash_key(second)} AS second_key FROM ({rows})"
-    return f"SELECT {hash_key('first_key', 'second_key')} AS {name}, * EXCLUDE (first_key, second_key) FROM ({hub_keys})"
+    link_key = hash_key("first_key", "second_key")
+    return f"SELECT {link_key} AS {name}, * EXCLUDE (first_key, second_key) FROM ({hub_keys})"
 
 
 def with_activity_key(rows: str) -> str:
@@ -92,7 +93,7 @@ def with_activity_key(rows: str) -> str:
 HUB_USERS = _hub("social_users", "id", "user_id", "registration_dt")
 HUB_GROUPS = _hub("social_groups", "id", "group_id", "registration_dt")
 HUB_DIALOGS = _hub("dialogs", "message_id", "message_id", "message_ts")
-HUB_DIALOGS_GUARDED = f"SELECT hk_message_id, message_id, message_ts, {AUDIT} FROM ({HUB_DIALOGS}) WHERE message_id <> 0"
+HUB_DIALOGS_GUARDED = f"SELECT * EXCLUDE (load_dt, load_src), {AUDIT} FROM ({HUB_DIALOGS}) WHERE message_id <> 0"
 
 LINK_USER_MESSAGE = _link("l_user_message", "hk_l_user_message", "user_id", "message_id", "message_ts")
 LINK_GROUPS_DIALOGS = _link("l_groups_dialogs", "hk_l_groups_dialogs", "message_id", "group_id", "message_ts")
@@ -144,7 +145,11 @@ REFRESHED_LINKS = with_activity_key(f"""
 
 GROWTH_BY_REFRESH = union_all(
     [
-        _growth("l_user_group_activity", linked_pairs("l_user_group_activity"), f"SELECT user_id, group_id FROM {_KNOWN_NEW_LOG}"),
+        _growth(
+            "l_user_group_activity",
+            linked_pairs("l_user_group_activity"),
+            f"SELECT user_id, group_id FROM {_KNOWN_NEW_LOG}",
+        ),
         _growth("s_auth_history", KNOWN_LOG, _KNOWN_NEW_LOG),
     ]
 )
@@ -159,7 +164,7 @@ ORDERS_VAULT_SIZES = union_all(
         _size("h_customer", "customer", "c_custkey"),
         _size("h_order", "orders", "o_orderkey"),
         _size("h_part", "part", "p_partkey"),
-        _size("l_customer_order", "orders WHERE o_custkey IN (SELECT c_custkey FROM customer)", "o_custkey, o_orderkey"),
+        _size("l_customer_order", "orders SEMI JOIN customer ON o_custkey = c_custkey", "o_custkey, o_orderkey"),
         _size("l_order_part", f"(SELECT DISTINCT * FROM {_LINKED_LINES})", "l_orderkey, l_partkey"),
         _size("s_customer", "customer", "c_custkey"),
         _size("s_order_line", _LINKED_LINES, "l_orderkey, l_partkey"),

@@ -34,7 +34,7 @@ def profile_columns(records: DataFrame, dialect: Dialect, forced: Mapping[str, s
     Every record votes, except repeated headers and records of another width. Columns in ``forced`` are
     loaded with the type given there, so that one stray value cannot turn them into text.
     """
-    header_names = F.transform(dialect.split(F.col("raw_record")), lambda field: dialect.text(field))
+    header_names = F.transform(dialect.split(F.col("raw_record")), dialect.text)
     first = records.where("is_header").orderBy("source_file").select("raw_record", header_names).first()
     if first is None:
         raise ValueError("cannot infer a schema from files without a header")

@@ -47,10 +47,6 @@ class ByDay:
         return None if day == _NULL_FOLDER else Days(date.fromisoformat(day), date.fromisoformat(day))
 
 
-class ByLoadDay(ByDay):
-    """Day partitions on a column that has one value per write, so that rows need no regrouping."""
-
-
 @dataclass(frozen=True)
 class CalendarTiers:
     """Recent rows by day, older rows by month and the oldest by year, to keep partitions few.
@@ -101,6 +97,8 @@ class CalendarTiers:
 
 Partitioning = ByDay | CalendarTiers
 
+BY_LOAD_DATE = CalendarTiers("load_dt")
+
 
 def _folder_values(folder: str) -> dict[str, str]:
     return dict(part.split("=", 1) for part in folder.split("/"))

@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from vaultloom.operators.frames import union_all
+from vaultloom.operators.frames import union_all, with_fixed_partitions
+from vaultloom.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 32 * 2**20
 
+_BLOCK = ["file", "block"]
+
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})"
 # An opening quote and the text after it, in which a quote is doubled.
 _ENCLOSURE = r'"(?:[^"]++|"")*+'
@@ -70,7 +73,7 @@ def read_records(
     """
     files = spark.read.format("binaryFile").load(path)
     if not files.where(F.col("length") > whole_file_bytes).isEmpty():
-        return records_from_lines(read_lines(spark.read, path), dialect)
+        return records_from_lines(with_fixed_partitions(read_lines(spark.read, path)), dialect)
 
     delimiter = re.escape(dialect.delimiter)
     field = rf'(?:{_ENCLOSURE}"|{_UNCLOSED})?+[^{delimiter}\n]*+'
@@ -92,16 +95,20 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 
 def records_from_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """The records of whole files, from their lines exactly as ``read_lines`` yields them."""
-    lines = lines.withColumns({"line": F.monotonically_increasing_id(), "is_first": F.lit(False)})
-    if dialect.header:
-        # One row per file, so no larger than the file listing that Spark already holds in memory.
-        firsts = lines.where(F.col("block") == 0).groupBy("file").agg(F.min("line").alias("first_line")).drop("file")
-        lines = lines.join(F.broadcast(firsts), F.col("line") == F.col("first_line"), "left")
-        lines = lines.withColumn("is_first", F.col("first_line").isNotNull()).drop("first_line")
+    """The records of whole files, from their lines as ``read_lines`` yields them.
+
+    ``lines`` is read more than once and must be divided the same way each time, as a micro-batch is.
+    """
+    if not dialect.quoted and not dialect.header:
+        return _as_records(lines.withColumn("is_first", F.lit(False)), dialect)
+    lines = lines.withColumn("line", F.monotonically_increasing_id())
+    blocks = lines.groupBy(*_BLOCK).agg(F.min("line").alias("first_line"))
+    is_first = (F.col("block") == 0) & (F.col("line") == F.col("first_line"))
     if dialect.quoted:
-        lines = _join_broken_records(_mark_open_quotes(lines, dialect))
-    return _as_records(lines, dialect)
+        blocks = materialize(_with_starting_state(blocks, lines, dialect))
+    # One row per block, so no larger than the list of tasks that Spark already holds in memory.
+    lines = lines.join(F.broadcast(blocks), _BLOCK).withColumn("is_first", is_first)
+    return _as_records(_join_broken_records(lines, dialect) if dialect.quoted else lines, dialect)
 
 
 def _as_records(pieces: DataFrame, dialect: Dialect) -> DataFrame:
@@ -114,37 +121,32 @@ def _as_records(pieces: DataFrame, dialect: Dialect) -> DataFrame:
     )
 
 
-def _mark_open_quotes(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Say for each line whether a quote is open before it and after it.
-
-    A block cannot know whether it starts inside a quote, so it works out both cases. One pass over the
-    blocks of a file, a row each, then tells every block which case holds.
-    """
+def _with_outcomes(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Add whether a quote is open after each line ``if_closed`` before it, and ``if_open`` before it."""
     delimiter = re.escape(dialect.delimiter)
     ends_open = rf'\A(?:(?:{_ENCLOSURE}"|(?!"))[^{delimiter}]*+{delimiter})*+{_ENCLOSURE}\z'
     text = F.col("text")
-    lines = lines.withColumns(
+    return lines.withColumns(
         {
             "if_closed": text.contains('"') & text.rlike(ends_open),
             "if_open": ~text.contains('"') | F.concat(F.lit('"'), text).rlike(ends_open),
         }
     )
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    in_file = Window.partitionBy("file").orderBy("block")
 
-    quoted_blocks = _chain(lines.where(text.contains('"')).drop("text"), in_block).groupBy("file", "block")
-    outcomes = quoted_blocks.agg(*[F.max_by(case, "line").alias(case) for case in ("if_closed", "if_open")])
-    blocks = lines.select("file", "block").distinct().join(outcomes, ["file", "block"], "left")
-    starts = _chain(blocks.fillna({"if_closed": False, "if_open": True}), in_file).select(
-        "file", "block", F.lag("if_closed", default=False).over(in_file).alias("starts_open")
-    )
-    return (
-        _chain(lines, in_block)
-        .join(starts, ["file", "block"])
-        .withColumn("open_after", F.when(F.col("starts_open"), F.col("if_open")).otherwise(F.col("if_closed")))
-        .withColumn("open_before", F.coalesce(F.lag("open_after").over(in_block), "starts_open"))
-        .select("file", "block", "line", "text", "is_first", "open_before", "open_after")
-    )
+
+def _with_starting_state(blocks: DataFrame, lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Add whether each block ``starts_open``, that is, inside a quote.
+
+    A block cannot know this, so it works out how it would end in both cases. One pass over the blocks of a
+    file, a row each, then tells every block which case holds.
+    """
+    with_quotes = _with_outcomes(lines.where(F.col("text").contains('"')), dialect).drop("text")
+    endings = [F.max_by(case, "line").alias(case) for case in ("if_closed", "if_open")]
+    outcomes = _chain(with_quotes, Window.partitionBy(*_BLOCK).orderBy("line")).groupBy(*_BLOCK).agg(*endings)
+    steps = blocks.join(outcomes, _BLOCK, "left").fillna({"if_closed": False, "if_open": True})
+    in_file = Window.partitionBy("file").orderBy("block")
+    starts_open = F.lag("if_closed", default=False).over(in_file)
+    return _chain(steps, in_file).select(*blocks.columns, starts_open.alias("starts_open"))
 
 
 def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -164,10 +166,17 @@ def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
-def _join_broken_records(lines: DataFrame) -> DataFrame:
+def _join_broken_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Join the lines of each record within their block, then the two loose ends that a block can have."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
+    lines = (
+        _chain(_with_outcomes(lines, dialect), in_block)
+        .withColumn("open_after", F.when(F.col("starts_open"), F.col("if_open")).otherwise(F.col("if_closed")))
+        .withColumn("open_before", F.coalesce(F.lag("open_after").over(in_block), "starts_open"))
+        .select(*_BLOCK, "line", "text", "is_first", "open_before", "open_after")
+    )
     loose = F.col("open_before") | F.col("open_after")
-    pieces = _join_pieces(lines.where(loose), ["file", "block"])
+    pieces = _join_pieces(lines.where(loose), _BLOCK)
     return union_all([lines.where(~loose), pieces.where(~loose), _join_pieces(pieces.where(loose), ["file"])])
 
 

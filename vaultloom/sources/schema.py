@@ -58,4 +58,5 @@ class TableSpec:
         if unknown or missing:
             raise ValueError(f"rows do not fit {self.name}: unknown columns {unknown}, missing required {missing}")
         values = {name: f"`{name}`" if name in given else "NULL" for name in self.columns}
-        return rows.selectExpr(*[f"CAST({values[field.name]} AS {field.type}) AS `{field.name}`" for field in self.fields])
+        casts = [f"CAST({values[field.name]} AS {field.type}) AS `{field.name}`" for field in self.fields]
+        return rows.selectExpr(*casts)

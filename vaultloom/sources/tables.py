@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from vaultloom.functions.dates import utc_now
 from vaultloom.operators.frames import estimated_bytes, no_rows
 from vaultloom.sources.files import FileSystem
-from vaultloom.sources.partitioning import ByLoadDay, Days
+from vaultloom.sources.partitioning import BY_LOAD_DATE, Days
 from vaultloom.sources.schema import TableSpec
 
 _log = logging.getLogger(__name__)
@@ -183,11 +183,15 @@ class Table:
         """Another table with the same schema and layout, but none of these rows."""
         return self.warehouse.table(self.spec.named(name))
 
-    def write(self, rows: DataFrame) -> Load:
-        """Write rows to a new folder in the declared layout, counting them on the way."""
+    def write(self, rows: DataFrame, *, regroup: bool = False) -> Load:
+        """Write rows to a new folder in the declared layout, counting them on the way.
+
+        Rows are regrouped by partition first. A table partitioned by load date skips that unless asked to
+        ``regroup``, because the rows of one load share a partition.
+        """
         partition = self.spec.partitioning.values(self.warehouse.as_of) if self.spec.partitioning else {}
         rows = self.spec.conform(rows).withColumns(partition)
-        if partition and not isinstance(self.spec.partitioning, ByLoadDay):
+        if partition and (regroup or self.spec.partitioning != BY_LOAD_DATE):
             rows = _gather_partitions(rows, list(partition))
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))

@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from vaultloom.functions.dates import seconds_between
 from vaultloom.network.facts import DAY_SECONDS, PAIR, Network
 from vaultloom.operators.joins import unseen
-from vaultloom.sources.partitioning import CalendarTiers, Days
+from vaultloom.sources.partitioning import BY_LOAD_DATE, CalendarTiers, Days
 from vaultloom.sources.schema import Field, TableSpec
 from vaultloom.sources.tables import Warehouse
-from vaultloom.streaming.batches import Batch, start_stream
+from vaultloom.streaming.batches import LOAD_DT, Batch, start_stream
 
 _DAY = timedelta(days=1)
 _PAIR_FIELDS = tuple(Field(name, "bigint") for name in PAIR)
@@ -31,7 +31,9 @@ ATTRIBUTED_MESSAGES = TableSpec(
         Field("message_id", "bigint"),
         Field("message_ts", "timestamp_ntz"),
         Field("delay_seconds", "bigint"),
+        LOAD_DT,
     ),
+    BY_LOAD_DATE,
 )
 
 # Adds are the rows without a message id.
@@ -57,9 +59,11 @@ def attribute_messages(warehouse: Warehouse, network: Network, *, every: str | N
         nearby = activity.folders_within(*days)
         new, earlier = activity.read(newest), activity.read(set(nearby) - set(newest))
         matches = _match(new, activity.read(nearby)).unionByName(_match(earlier, new))
-        batch.warehouse.table(ATTRIBUTED_MESSAGES).append(matches, batch.marks)
+        batch.warehouse.table(ATTRIBUTED_MESSAGES).append(batch.stamp(matches), batch.marks)
 
-    return start_stream(warehouse, "attribution", posts.unionByName(adds, allowMissingColumns=True), handle, every=every)
+    both_streams = posts.unionByName(adds, allowMissingColumns=True)
+    tables = [_ACTIVITY, ATTRIBUTED_MESSAGES]
+    return start_stream(warehouse, "attribution", both_streams, handle, every=every, compact=tables)
 
 
 def _days_around(rows: DataFrame) -> list[Days]:

@@ -6,17 +6,22 @@ only what its table lacks, or appends under the batch's ``marks``, which a table
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultloom.functions.dates import utc_now
+from vaultloom.functions.dates import timestamp_literal, utc_now
+from vaultloom.operators.partitions import roll_over_tiers
+from vaultloom.sources.schema import Field, TableSpec
 from vaultloom.sources.tables import Warehouse
 
 HALF_HOURLY = "30 minutes"
+BATCHES_PER_COMPACTION = 24
+
+LOAD_DT = Field("load_dt", "timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -27,6 +32,10 @@ class Batch:
     warehouse: Warehouse
     marks: dict[str, Any]
 
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """Add the batch's time as ``LOAD_DT``."""
+        return rows.withColumn(LOAD_DT.name, timestamp_literal(self.warehouse.as_of))
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -36,16 +45,22 @@ def start_stream(
     *,
     every: str | None = None,
     output_mode: str = "append",
+    compact: Sequence[TableSpec] = (),
 ) -> StreamingQuery:
     """Start the stream ``name``, or resume it from its checkpoint in the warehouse.
 
-    It runs at the interval ``every``, or without one until the input that is there now is drained.
+    It runs at the interval ``every``, or without one until the input that is there now is drained. The tiered
+    tables in ``compact``, which gain folders with every batch, are rolled over from time to time.
     """
 
     def handle_batch(batch_rows: DataFrame, batch_id: int) -> None:
         # Batch numbers start over with a new checkpoint, which also gives the query a new id.
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(batch_rows, warehouse.at(utc_now()), {name: f"{query_id}/{batch_id}"}))
+        batch = Batch(batch_rows, warehouse.at(utc_now()), {name: f"{query_id}/{batch_id}"})
+        handle(batch)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            for spec in compact:
+                roll_over_tiers(batch.warehouse.table(spec), max_folders=BATCHES_PER_COMPACTION // 2)
 
     return (
         rows.writeStream.foreachBatch(handle_batch)

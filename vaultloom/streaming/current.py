@@ -10,9 +10,10 @@ from vaultloom.network.facts import PAIR, Network
 from vaultloom.network.tables import MEMBER_INCREMENTS
 from vaultloom.operators.joins import unseen
 from vaultloom.session import settings
+from vaultloom.sources.partitioning import BY_LOAD_DATE
 from vaultloom.sources.schema import Field, TableSpec
 from vaultloom.sources.tables import Warehouse
-from vaultloom.streaming.batches import Batch, start_stream
+from vaultloom.streaming.batches import LOAD_DT, Batch, start_stream
 from vaultloom.streaming.rollup import Rollup
 
 _GROUP_ID, _USER_ID = Field("group_id", "bigint"), Field("user_id", "bigint")
@@ -57,13 +58,15 @@ MEMBERSHIPS = Rollup(
     _latest_memberships,
 )
 HALF_HOURS = Rollup(
-    TableSpec("half_hours", (Field("window_start", "timestamp_ntz"), *[Field(name, "bigint") for name in _WINDOW_COUNTS])),
+    TableSpec(
+        "half_hours", (Field("window_start", "timestamp_ntz"), *[Field(name, "bigint") for name in _WINDOW_COUNTS])
+    ),
     _highest_counts,
 )
 GROUP_COUNTS = Rollup(
     TableSpec("group_counts", (_GROUP_ID, Field("joiners", "bigint"), Field("writers", "bigint"))), _summed_counts
 )
-_PARTICIPANTS = TableSpec("group_participants", (_GROUP_ID, _USER_ID, Field("joined", "boolean")))
+_PARTICIPANTS = TableSpec("participants", (_GROUP_ID, _USER_ID, Field("joined", "boolean"), LOAD_DT), BY_LOAD_DATE)
 
 
 def upsert_members(
@@ -130,13 +133,15 @@ def track_conversion(warehouse: Warehouse, network: Network, *, every: str | Non
 
     def handle(batch: Batch) -> None:
         counted = batch.warehouse.table(_PARTICIPANTS)
-        counted.append(unseen(network.known(batch.rows.distinct()), counted.read(), _PARTICIPANTS.columns), batch.marks)
+        uncounted = unseen(batch.rows.distinct(), counted.read(), [*PAIR, "joined"])
+        counted.append(batch.stamp(network.known(uncounted)), batch.marks)
         newcomers = counted.read(counted.newest_folders()).select(
             "group_id", F.col("joined").cast("int").alias("joiners"), (~F.col("joined")).cast("int").alias("writers")
         )
         GROUP_COUNTS.upsert(batch.warehouse, newcomers, batch.marks)
 
-    return start_stream(warehouse, "conversion", joined.unionByName(wrote), handle, every=every)
+    both_streams = joined.unionByName(wrote)
+    return start_stream(warehouse, "conversion", both_streams, handle, every=every, compact=[_PARTICIPANTS])
 
 
 def current_conversion(warehouse: Warehouse) -> DataFrame:

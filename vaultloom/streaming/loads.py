@@ -42,7 +42,7 @@ def stage_log_files(
     reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default, a file that is a week older than the newest one would be ignored.
     lines = read_lines(reader.option("maxFileAge", "36500d"), landing)
-    return start_stream(warehouse, "log_files", lines, handle, every=every)
+    return start_stream(warehouse, "log_files", lines, handle, every=every, compact=[LANDED_LOG])
 
 
 def load_links(warehouse: Warehouse, group_log: DataFrame, *, every: str | None = None) -> StreamingQuery:
@@ -50,7 +50,8 @@ def load_links(warehouse: Warehouse, group_log: DataFrame, *, every: str | None
 
     Pass ``every=HALF_HOURLY`` to keep running; by default the stream ends when its input is drained.
     """
-    return start_stream(warehouse, "links", group_log, _append_links, every=every)
+    tables = [model.L_USER_GROUP_ACTIVITY.spec]
+    return start_stream(warehouse, "links", group_log, _append_links, every=every, compact=tables)
 
 
 def _append_links(batch: Batch) -> None:
@@ -67,7 +68,8 @@ def load_events(warehouse: Warehouse, group_log: DataFrame, *, every: str | None
         vault.load(link_only, {"group_log": batch.rows})
         vault.append_events(model.S_AUTH_HISTORY, batch.rows)
 
-    return start_stream(warehouse, "events", group_log, handle, every=every)
+    tables = [model.L_USER_GROUP_ACTIVITY.spec, model.S_AUTH_HISTORY.spec]
+    return start_stream(warehouse, "events", group_log, handle, every=every, compact=tables)
 
 
 def load_messages(warehouse: Warehouse, dialogs: DataFrame, *, every: str | None = None) -> StreamingQuery:
@@ -78,4 +80,5 @@ def load_messages(warehouse: Warehouse, dialogs: DataFrame, *, every: str | None
         StoredVault(batch.warehouse).load(messages, {"dialogs": batch.rows})
 
     keys = dialogs.select("message_id", "message_ts", "message_from", "message_group")
-    return start_stream(warehouse, "messages", keys, handle, every=every)
+    tables = [entity.spec for entity in messages.entities]
+    return start_stream(warehouse, "messages", keys, handle, every=every, compact=tables)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from enum import Enum
 
-from vaultloom.sources.partitioning import ByLoadDay
+from vaultloom.sources.partitioning import BY_LOAD_DATE
 from vaultloom.sources.schema import Field, TableSpec
 
 AUDIT_FIELDS = (Field("load_dt", "timestamp_ntz", required=True), Field("load_src", "string", required=True))
@@ -187,7 +187,7 @@ def key_names(entity: Entity) -> list[str]:
 def _spec(name: str, hash_keys: list[str], attributes: tuple[Attribute, ...]) -> TableSpec:
     keys = tuple(Field(key, "bigint", required=True) for key in hash_keys)
     values = tuple(Field(attribute.name, attribute.type) for attribute in attributes)
-    return TableSpec(name, keys + values + AUDIT_FIELDS, ByLoadDay("load_dt"))
+    return TableSpec(name, keys + values + AUDIT_FIELDS, BY_LOAD_DATE)
 
 
 def _require_distinct(names: list[str], what: str) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -14,7 +14,7 @@ from vaultloom.functions.dates import timestamp_literal
 from vaultloom.operators.joins import unseen
 from vaultloom.operators.quality import assert_empty
 from vaultloom.session import run_together
-from vaultloom.sources.partitioning import ByLoadDay
+from vaultloom.sources.partitioning import BY_LOAD_DATE
 from vaultloom.sources.schema import TableSpec
 from vaultloom.sources.tables import Table, Warehouse
 from vaultloom.vault import rows
@@ -61,7 +61,8 @@ class StoredVault:
     def append_events(self, satellite: Satellite, source: DataFrame) -> int:
         """Extend a satellite with the distinct rows of ``source`` that have a parent and are not yet stored."""
         table, attributes = self.table(satellite), [attribute.name for attribute in satellite.attributes]
-        events = unseen(rows.described_rows(satellite, source).distinct(), table.read(), key_names(satellite), attributes)
+        delivered = rows.described_rows(satellite, source).distinct()
+        events = unseen(delivered, table.read(), key_names(satellite), attributes)
         return table.append(self.stamp(rows.attach(satellite, events, self.read(satellite.parent))))
 
     def rebuild_hub(self, hub: Hub, source: DataFrame) -> int:
@@ -121,7 +122,7 @@ class _Load:
 
     def _quarantine(self, link: Link) -> int:
         orphans = self.vault.stamp(rows.orphan_rows(link, self.sources[link.source], self.vault.read(link)))
-        table = self.vault.warehouse.table(TableSpec.of(_quarantine_name(link), orphans, ByLoadDay("load_dt")))
+        table = self.vault.warehouse.table(TableSpec.of(_quarantine_name(link), orphans, BY_LOAD_DATE))
         return table.append(orphans, self.marks)
 
     def _rebuild_satellite(self, satellite: Satellite, earlier_parent: DataFrame) -> int:
