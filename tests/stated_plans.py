@@ -37,6 +37,7 @@ STATED_PLANS = [
     (vault.files_to_conversion_mart, vault_sql.CONVERSION_FROM_FILES),
     (vault.refresh_links, vault_sql.REFRESHED_LINKS),
     (vault.refresh_links_and_events, vault_sql.GROWTH_BY_REFRESH),
+    (vault.retry_quarantined_events, vault_sql.RECOVERED_EVENTS),
     (orders_vault.build_orders_vault, vault_sql.ORDERS_VAULT_SIZES),
     (vault.hub_users, vault_sql.HUB_USERS),
     (vault.hub_groups, vault_sql.HUB_GROUPS),

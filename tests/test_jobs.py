@@ -77,6 +77,15 @@ def test_a_refresh_adds_only_unseen_links_and_events(warehouse, delivery, tmp_pa
     assert contents(warehouse) == after_first
 
 
+def test_quarantined_rows_are_linked_once_their_user_arrives(warehouse, delivery, tmp_path):
+    assert deliveries.retry_quarantine(warehouse) == {}
+    deliveries.take_delivery(warehouse.at(ts(DAY)), delivery)
+    only_the_user = {name: records[:1] for name, records in FILES.items()} | {"users": ["header", "9,,,,"]}
+    deliveries.take_delivery(warehouse, deliver(tmp_path / "next", only_the_user))
+    assert deliveries.retry_quarantine(warehouse) == {"l_admins": 1, "l_user_group_activity": 1, "s_auth_history": 1}
+    assert not any(deliveries.retry_quarantine(warehouse).values())
+
+
 def test_the_command_line_runs_jobs_and_reports_rows(spark, warehouse, delivery, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("vaultloom.cli.build_session", lambda cores: spark)
 
@@ -85,6 +94,7 @@ def test_the_command_line_runs_jobs_and_reports_rows(spark, warehouse, delivery,
         return json.loads(capsys.readouterr().out)
 
     assert run("stage", delivery)["users_rejects"] == 1
+    assert run("sql", "SELECT id FROM users WHERE age IS NULL", "--into", "ageless") == {"ageless": 1}
     assert run("record-history") == {"s_user_socdem_history": 2}
     with pytest.raises(BrokenAssertion):
         run("load-vault", "--strict")

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from vaultloom.jobs import deliveries, members, upkeep
+from vaultloom.jobs import adhoc, deliveries, members, upkeep
 from vaultloom.network.tables import USERS
 from vaultloom.session import build_session
 from vaultloom.sources.tables import RowsWritten, Warehouse
@@ -37,6 +37,16 @@ def _watch_log(warehouse: Warehouse, source: str, every: str | None, link: bool)
     return {"batches": sum(progress.numInputRows > 0 for progress in query.recentProgress)}
 
 
+def _sql(warehouse: Warehouse, statement: str, into: str | None) -> RowsWritten | None:
+    """Run Spark SQL over the tables, and show the first rows or store the whole result."""
+    adhoc.register_views(warehouse, [name for name in warehouse.table_names() if name.lower() in statement.lower()])
+    result = warehouse.spark.sql(statement)
+    if into:
+        return {into: warehouse.store(into, result)}
+    result.show(truncate=False)
+    return None
+
+
 def _retired_folders(warehouse: Warehouse) -> list[str]:
     """List the data folders that no table uses any more."""
     return warehouse.retired_folders()
@@ -64,6 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("load-vault", deliveries.load_vault).add_argument("--strict", action="store_true")
     add("take-delivery", deliveries.take_delivery, delivery)
     add("refresh-log", deliveries.refresh_group_log, delivery).add_argument("--with-events", action="store_true")
+    add("retry-quarantine", deliveries.retry_quarantine)
     add("record-history", _record_user_history)
     add("publish-mart", deliveries.publish_conversion_mart)
     watch = add("watch-log", _watch_log, "the folder in which log files land")
@@ -77,6 +88,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("backfill-types", members.backfill_message_types)
     add("roll-over", upkeep.roll_over_tables)
     add("retired-folders", _retired_folders)
+    sql = add("sql", _sql)
+    sql.add_argument("statement")
+    sql.add_argument("--into", help="the table to replace with the result")
     return parser
 
 
@@ -86,4 +100,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("vaultloom").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(cores), root)
-    print(json.dumps(job(warehouse.at(as_of) if as_of else warehouse, **options), indent=2))
+    report = job(warehouse.at(as_of) if as_of else warehouse, **options)
+    if report is not None:
+        print(json.dumps(report, indent=2))

@@ -61,6 +61,20 @@ def refresh_group_log(warehouse: Warehouse, source: str, *, with_events: bool =
     return written
 
 
+def retry_quarantine(warehouse: Warehouse) -> RowsWritten:
+    """Link the quarantined rows whose user or group has reached its hub since.
+
+    The half-hourly log runs ahead of the deliveries of users and groups, so a newcomer's first events are
+    quarantined as a rule. The quarantine itself is a record and stays as it is.
+    """
+    vault = StoredVault(warehouse)
+    links = [link for link in NETWORK_VAULT.links if vault.has_quarantine(link)]
+    written = run_together(warehouse.spark, {link.name: partial(vault.relink_quarantined, link) for link in links})
+    if L_USER_GROUP_ACTIVITY in links:
+        written[S_AUTH_HISTORY.name] = vault.append_events(S_AUTH_HISTORY, vault.quarantined(L_USER_GROUP_ACTIVITY))
+    return written
+
+
 def record_user_history(warehouse: Warehouse, users: DataFrame) -> RowsWritten:
     """Add a version for every user of the snapshot ``users`` who is new or whose country or age changed."""
     (country,) = [field for field in USERS.fields if field.name == "country"]
@@ -77,13 +91,13 @@ def check_staging(warehouse: Warehouse) -> RowsWritten:
         "check_missing_admins": checks.missing_admins(network),
         "check_user_mentions": checks.user_mentions(network),
     }
-    writes = {name: partial(_publish, warehouse, name, rows) for name, rows in reports.items()}
+    writes = {name: partial(warehouse.store, name, rows) for name, rows in reports.items()}
     return run_together(warehouse.spark, writes)
 
 
 def publish_conversion_mart(warehouse: Warehouse) -> RowsWritten:
     """Answer the conversion mart from the stored vault, and store it."""
-    return {CONVERSION_MART: _publish(warehouse, CONVERSION_MART, group_conversion(StoredVault(warehouse)))}
+    return {CONVERSION_MART: warehouse.store(CONVERSION_MART, group_conversion(StoredVault(warehouse)))}
 
 
 def run_warehouse(warehouse: Warehouse, source: str) -> RowsWritten:
@@ -96,7 +110,3 @@ def run_warehouse(warehouse: Warehouse, source: str) -> RowsWritten:
 def _all_together(warehouse: Warehouse, jobs: Mapping[str, Callable[[], RowsWritten]]) -> RowsWritten:
     reports = run_together(warehouse.spark, jobs).values()
     return {table: rows for report in reports for table, rows in report.items()}
-
-
-def _publish(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
-    return warehouse.table(TableSpec.of(name, rows)).replace(rows)

@@ -26,13 +26,10 @@ def group_conversion(vault: Vault, groups: int = 10) -> DataFrame:
     Writers need not have joined, so the ratio can exceed 1. It is null for a group without messages.
     Writers are counted for the chosen groups alone.
     """
-    oldest = _oldest(vault, _joiner_counts(vault), groups)
-    # The whole row travels as the key, so both uses of ``oldest`` share one computation.
-    chosen = oldest.select("group_id", F.struct(*oldest.columns).alias("source"))
-    messages = vault.read(model.L_GROUPS_DIALOGS).join(F.broadcast(chosen), "group_id")
-    writers = count_reachable_directly(messages.select("source", F.col("message_id").alias("via")), _senders(vault))
-    counts = chosen.join(F.broadcast(writers), "source", "left").select("source.*", F.col("reached").alias(WRITERS))
-    return _by_conversion(counts, groups)
+    oldest = materialize(_oldest(vault, _joiner_counts(vault), groups))
+    messages = vault.read(model.L_GROUPS_DIALOGS).join(F.broadcast(oldest), "group_id", "semi")
+    writers = count_reachable_directly(_as_first_hop(messages), _senders(vault)).toDF("group_id", WRITERS)
+    return _by_conversion(oldest.join(writers, "group_id", "left").select(*oldest.columns, WRITERS), groups)
 
 
 def event_conversion(vault: Vault, groups: int = 10) -> DataFrame:
@@ -99,8 +96,12 @@ def _events(vault: Vault, *events: str) -> DataFrame:
     return vault.read(model.S_AUTH_HISTORY).where(F.col("event").isin(*events))
 
 
+def _as_first_hop(group_messages: DataFrame) -> DataFrame:
+    return group_messages.selectExpr("group_id AS source", "message_id AS via")
+
+
 def _senders(vault: Vault) -> DataFrame:
-    return vault.read(model.L_USER_MESSAGE).select(F.col("message_id").alias("via"), F.col("user_id").alias("target"))
+    return vault.read(model.L_USER_MESSAGE).selectExpr("message_id AS via", "user_id AS target")
 
 
 def _joiner_counts(vault: Vault) -> DataFrame:
@@ -108,7 +109,7 @@ def _joiner_counts(vault: Vault) -> DataFrame:
 
 
 def _writer_counts(vault: Vault) -> DataFrame:
-    messages = vault.read(model.L_GROUPS_DIALOGS).select("group_id", "message_id").toDF("source", "via")
+    messages = _as_first_hop(vault.read(model.L_GROUPS_DIALOGS))
     return count_reachable(messages, _senders(vault)).toDF("group_id", WRITERS)
 
 

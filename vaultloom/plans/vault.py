@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import timestamp_literal
 from vaultloom.functions.keys import hash_key
-from vaultloom.jobs.deliveries import CONVERSION_MART, refresh_group_log, run_warehouse, take_delivery
+from vaultloom.jobs import deliveries
 from vaultloom.network import model
-from vaultloom.network.tables import GROUP_LOG
+from vaultloom.network.tables import GROUP_LOG, GROUPS, USERS
 from vaultloom.plans.extract import PREVIOUS_DELIVERY, Extract
 from vaultloom.sources.tables import Warehouse
 from vaultloom.vault.audit import table_growth, table_sizes
@@ -42,7 +42,7 @@ def take_next_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
     StoredVault(warehouse.at(PREVIOUS_DELIVERY)).load(model.NETWORK_VAULT, extract.network.tables)
-    take_delivery(warehouse, extract.delivery())
+    deliveries.take_delivery(warehouse, extract.delivery())
     return table_growth(StoredVault(warehouse), model.NETWORK_VAULT.hubs + model.NETWORK_VAULT.links)
 
 
@@ -50,8 +50,8 @@ def files_to_conversion_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole warehouse from nothing but the delivery's files, and return the published mart."""
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
-    run_warehouse(warehouse, extract.delivery())
-    return warehouse.read(CONVERSION_MART)
+    deliveries.run_warehouse(warehouse, extract.delivery())
+    return warehouse.read(deliveries.CONVERSION_MART)
 
 
 def refresh_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +67,25 @@ def refresh_links_and_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_growth(StoredVault(warehouse), [model.L_USER_GROUP_ACTIVITY, model.S_AUTH_HISTORY])
 
 
+def retry_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that were quarantined for an unknown user or group, and recovered once that was delivered."""
+    extract = Extract(spark, data_dir)
+    warehouse, source = extract.new_warehouse(), extract.delivery(USERS, GROUPS, GROUP_LOG)
+    earlier, vault = warehouse.at(PREVIOUS_DELIVERY), StoredVault(warehouse)
+    hubs = VaultModel.of(model.H_USERS, model.H_GROUPS)
+    StoredVault(earlier).load(hubs, extract.network.tables)
+    deliveries.refresh_group_log(earlier, source)
+
+    deliveries.stage_delivery(warehouse, source, [USERS, GROUPS])
+    vault.load(hubs, {name: warehouse.read(name) for name in hubs.sources})
+    deliveries.retry_quarantine(warehouse)
+    return vault.read(model.S_AUTH_HISTORY)
+
+
 def _refresh(extract: Extract, loaded_before: VaultModel, *, with_events: bool) -> Warehouse:
     warehouse = extract.new_warehouse()
     StoredVault(warehouse.at(PREVIOUS_DELIVERY)).load(loaded_before, extract.network.tables)
-    refresh_group_log(warehouse, extract.delivery(GROUP_LOG), with_events=with_events)
+    deliveries.refresh_group_log(warehouse, extract.delivery(GROUP_LOG), with_events=with_events)
     return warehouse
 
 

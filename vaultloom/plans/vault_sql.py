@@ -154,6 +154,11 @@ GROWTH_BY_REFRESH = union_all(
     ]
 )
 
+RECOVERED_EVENTS = with_activity_key(f"""
+    SELECT user_id, group_id, user_id_from, event, event_datetime AS event_dt, {AUDIT}
+    FROM ({linked_rows("l_user_group_activity", _TYPED, STAGED)} EXCEPT {_KNOWN_NEW_LOG})
+""")
+
 _LINKED_LINES = """(
     SELECT l_orderkey, l_partkey FROM lineitem
     WHERE l_orderkey IN (SELECT o_orderkey FROM orders) AND l_partkey IN (SELECT p_partkey FROM part)

@@ -90,6 +90,10 @@ class Warehouse:
             raise LookupError(f"no table {name} in {self.root}")
         return self.scan(version.folders, version.schema)
 
+    def store(self, name: str, rows: DataFrame) -> int:
+        """Replace the unpartitioned table ``name`` with ``rows``, whatever their columns."""
+        return self.table(TableSpec.of(name, rows)).replace(rows)
+
     def scan(self, folders: Iterable[str], schema: str) -> DataFrame:
         """Read data folders as one Parquet relation."""
         struct = StructType.fromDDL(schema)

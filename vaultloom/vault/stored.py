@@ -34,6 +34,9 @@ class StoredVault:
     def read(self, entity: Entity) -> DataFrame:
         return self.table(entity).read()
 
+    def has_quarantine(self, link: Link) -> bool:
+        return bool(self.warehouse.version(_quarantine_name(link)).folders)
+
     def quarantined(self, link: Link) -> DataFrame:
         """The source rows that loads could not link, each with the time of its load."""
         return self.warehouse.read(_quarantine_name(link))
@@ -65,6 +68,11 @@ class StoredVault:
         events = unseen(delivered, table.read(), key_names(satellite), attributes)
         return table.append(self.stamp(rows.attach(satellite, events, self.read(satellite.parent))))
 
+    def relink_quarantined(self, link: Link) -> int:
+        """Append the unseen links of quarantined rows whose keys are in the hubs by now."""
+        hubs = {side: self.read(side.hub) for side in link.sides}
+        return self.append_unseen(link, rows.link_rows(link, self.quarantined(link), hubs))
+
     def rebuild_hub(self, hub: Hub, source: DataFrame) -> int:
         """Replace a hub, whatever its earlier rows or schema, with the keys of ``source``."""
         return self.table(hub).replace(self.stamp(rows.hub_rows(hub, source)))
