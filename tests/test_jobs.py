@@ -61,6 +61,17 @@ def test_a_run_that_stops_at_every_stage_ends_with_the_same_tables(warehouse, de
     assert contents(warehouse) == undisturbed
 
 
+def test_no_mart_is_published_without_a_vault(warehouse):
+    with pytest.raises(LookupError, match="load the vault first"):
+        deliveries.publish_conversion_mart(warehouse)
+    assert warehouse.table_names() == []
+
+
+def test_a_run_time_with_a_zone_is_refused(warehouse):
+    with pytest.raises(ValueError, match="zone"):
+        warehouse.at(ts("2024-05-01 01:00:00+03:00"))
+
+
 def test_a_refresh_adds_only_unseen_links_and_events(warehouse, delivery, tmp_path):
     deliveries.take_delivery(warehouse.at(ts(DAY)), delivery)
     log = deliver(tmp_path / "next", {"group_log": [*FILES["group_log"][:2], "20,2,,leave,", "30,2,,add,", "x"]})

@@ -120,3 +120,8 @@ def test_archived_records_are_restored_byte_for_byte(spark):
     restored = {path.name: path.read_text() for path in folder.glob("*/*.csv")}
     assert restored == {"x y=1%.csv": ' ж \n\n"a\nb"\n', "z.csv": "z\n"}
     assert (folder / "absent").is_dir()
+
+
+def test_a_file_that_no_load_would_see_is_not_restored_silently(spark):
+    with pytest.raises(ValueError, match="hidden file"):
+        restore_files(frame(spark, [(1, "d", "_a.csv", 1, "x")], ARCHIVE_SCHEMA), ["d"])

@@ -104,8 +104,8 @@ def test_ranks_are_shared_by_ties_and_null_for_nulls(spark):
     assert rows_of(found) == Counter(expected)
 
 
-@pytest.mark.parametrize("max_fanout", [1, 4, 100])
-def test_reachable_counts_are_exact_with_crowded_middles(spark, max_fanout):
+@pytest.mark.parametrize(("max_fanout", "max_pairs"), [(1, 0), (4, 50), (4, 10**6), (100, 0)])
+def test_reachable_counts_are_exact_with_crowded_middles(spark, max_fanout, max_pairs):
     draw = random.Random(5)
     middles = [0] * 20 + [1] * 10 + [2] * 10 + list(range(3, 60))
     first = {(draw.randrange(40), draw.choice(middles)) for _ in range(120)} | {(99, 777)}
@@ -116,10 +116,17 @@ def test_reachable_counts_are_exact_with_crowded_middles(spark, max_fanout):
         frame(spark, first, "source bigint, via bigint"),
         frame(spark, second, "via bigint, target bigint"),
         max_fanout=max_fanout,
+        max_pairs=max_pairs,
     )
     assert rows_of(found) == Counter(expected.items())
 
 
+def test_a_middle_that_all_rows_share_does_not_pair_all_sources_with_all_targets(spark):
+    rows = spark.range(200_000)
+    found = count_reachable(rows.selectExpr("id AS source", "0 AS via"), rows.selectExpr("0 AS via", "id AS target"))
+    assert rows_of(found.groupBy("reached").count()) == Counter([(200_000, 200_000)])
+
+
 @pytest.fixture(scope="module")
 def sets():
     draw = random.Random(6)

@@ -46,15 +46,16 @@ def test_quoted_records_come_back_as_written(spark, tmp_path, whole_file_bytes,
 
 
 @WHOLE_OR_IN_BLOCKS
-def test_plain_files_have_one_record_per_line(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize(("other", "pack"), [("b.csv", bytes), ("b.csv.gz", gzip.compress)])
+def test_plain_files_have_one_record_per_line(spark, tmp_path, whole_file_bytes, other, pack):
     lines = ["id;name", '1;"open', "", " ", "id;name", '2;closed"', "3;a\rb", "4;no line end"]
     (tmp_path / "a.csv").write_bytes(("\N{BYTE ORDER MARK}" + "\n".join(lines)).encode())
     (tmp_path / "empty.csv").write_bytes(b"")
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"5;first\n6;second\n"))
+    (tmp_path / other).write_bytes(pack(b"5;first\n6;second\n"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
         found = rows_of(read_records(spark, str(tmp_path), Dialect(";", header=True), whole_file_bytes))
     expected = [("a.csv", line, place == 0) for place, line in enumerate(lines)]
-    assert found == Counter([*expected, ("packed.csv.gz", "5;first", True), ("packed.csv.gz", "6;second", False)])
+    assert found == Counter([*expected, (other, "5;first", True), (other, "6;second", False)])
 
 
 @WHOLE_OR_IN_BLOCKS

@@ -55,7 +55,7 @@ def _retired_folders(warehouse: Warehouse) -> list[str]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vaultloom", description="Run a job on a warehouse.")
     parser.add_argument("--warehouse", required=True, help="the warehouse's folder, on any Hadoop file system")
-    parser.add_argument("--as-of", type=datetime.fromisoformat, help="the run time (default: now in UTC)")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="the run time, with no zone (default: UTC now)")
     parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
     commands = parser.add_subparsers(required=True, metavar="job")
 
@@ -71,9 +71,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("run", deliveries.run_warehouse, delivery)
     add("stage", deliveries.stage_delivery, delivery)
     add("check", deliveries.check_staging)
-    add("load-vault", deliveries.load_vault).add_argument("--strict", action="store_true")
+    load = add("load-vault", deliveries.load_vault)
+    load.add_argument("--strict", action="store_true", help="fail on a row that would be quarantined")
     add("take-delivery", deliveries.take_delivery, delivery)
-    add("refresh-log", deliveries.refresh_group_log, delivery).add_argument("--with-events", action="store_true")
+    refresh = add("refresh-log", deliveries.refresh_group_log, delivery)
+    refresh.add_argument("--with-events", action="store_true", help="also append unseen events to their satellite")
     add("retry-quarantine", deliveries.retry_quarantine)
     add("record-history", _record_user_history)
     add("publish-mart", deliveries.publish_conversion_mart)
@@ -83,7 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("load-members", members.load_members, files)
     add("load-archive", members.load_message_archive, files)
     add("append-messages", members.append_messages, files)
-    add("merge-members", _merge_members, "a Parquet table").add_argument("--null-safe", action="store_true")
+    merge = add("merge-members", _merge_members, "a Parquet table")
+    merge.add_argument("--null-safe", action="store_true", help="also apply changes that are only to or from null")
     add("merge-backlog", _merge_backlog, "a Parquet table")
     add("backfill-types", members.backfill_message_types)
     add("roll-over", upkeep.roll_over_tables)

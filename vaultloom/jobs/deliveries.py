@@ -37,7 +37,10 @@ def stage_delivery(warehouse: Warehouse, source: str, specs: Iterable[TableSpec]
 
 
 def load_vault(warehouse: Warehouse, *, strict: bool = False) -> RowsWritten:
-    """Load the vault from staging. With ``strict``, a row that would be quarantined fails the job."""
+    """Load the vault from staging.
+
+    With ``strict``, a row that would be quarantined fails the job before any link is written.
+    """
     model = NETWORK_VAULT.strict() if strict else NETWORK_VAULT
     return StoredVault(warehouse).load(model, Network.staged_in(warehouse).tables)
 
@@ -97,6 +100,9 @@ def check_staging(warehouse: Warehouse) -> RowsWritten:
 
 def publish_conversion_mart(warehouse: Warehouse) -> RowsWritten:
     """Answer the conversion mart from the stored vault, and store it."""
+    missing = {entity.name for entity in NETWORK_VAULT.entities} - set(warehouse.table_names())
+    if missing:
+        raise LookupError(f"load the vault first: {warehouse.root} lacks {', '.join(sorted(missing))}")
     return {CONVERSION_MART: warehouse.store(CONVERSION_MART, group_conversion(StoredVault(warehouse)))}
 
 

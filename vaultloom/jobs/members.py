@@ -56,7 +56,7 @@ def append_messages(warehouse: Warehouse, source: str) -> RowsWritten:
 
 
 def backfill_message_types(warehouse: Warehouse) -> RowsWritten:
-    """Give the recent messages without a type the type ``UNKNOWN_TYPE``."""
+    """Give a placeholder type to the recent messages that have none."""
     table = warehouse.table(MEMBER_DIALOGS)
     return {table.spec.name: backfill_nulls(table, "message_type", UNKNOWN_TYPE, months=REPAIR_MONTHS)}
 

@@ -50,12 +50,17 @@ def flag_known(rows: DataFrame, column: str, parent: DataFrame, key: str, flag:
     return lookup(rows, known, column, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str], nullable: Sequence[str] = ()) -> DataFrame:
-    """The distinct ``rows`` that ``stored`` lacks, compared on ``keys`` and on ``nullable``, whose nulls are equal."""
+def unseen(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], nullable: Sequence[str] = (), *, repeats: bool = False
+) -> DataFrame:
+    """The distinct ``rows`` that ``stored`` lacks, compared on ``keys`` and on ``nullable``, whose nulls are equal.
+
+    Set ``repeats`` if ``stored`` may hold a row many times, so that its copies are merged before the shuffle.
+    """
     columns = [*keys, *nullable]
     others = narrowed(stored, rows, columns).selectExpr(*[f"`{column}` AS `_stored_{column}`" for column in columns])
     same = [f"`{column}` {'<=>' if column in nullable else '='} `_stored_{column}`" for column in columns]
-    return rows.join(others, F.expr(" AND ".join(same)), "anti")
+    return rows.join(others.distinct() if repeats else others, F.expr(" AND ".join(same)), "anti")
 
 
 def not_in(rows: DataFrame, column: str, values: DataFrame, value_column: str) -> DataFrame:

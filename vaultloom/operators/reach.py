@@ -11,20 +11,22 @@ from vaultloom.operators.quality import value_counts
 from vaultloom.sources.scratch import materialize
 
 
-def count_reachable(first: DataFrame, second: DataFrame, *, max_fanout: int = 16) -> DataFrame:
+def count_reachable(first: DataFrame, second: DataFrame, *, max_fanout: int = 16, max_pairs: int = 10**5) -> DataFrame:
     """For each ``source``, the number of distinct targets ``reached`` over both links; 0 if none.
 
     ``first`` holds distinct (``source``, ``via``) pairs and ``second`` distinct (``via``, ``target``).
 
-    A plain join pairs every source of a ``via`` with every target, which explodes on a placeholder id
-    that many rows share. So a ``via`` with more than ``max_fanout`` sources is not joined. Sources with
-    the same set of such values share a pool of targets, which is built and counted once.
+    A plain join pairs every source of a ``via`` with every target, which explodes on a placeholder id that
+    many rows share. So a ``via`` is not joined if it has more than ``max_fanout`` sources and would give more
+    than ``max_pairs`` pairs. Sources with the same set of such values share a pool of targets, which is built
+    and counted once. The two limits choose the method and never change the result.
     """
-    crowded = value_counts(first, "via").where(F.col("row_count") > max_fanout).select("via")
-    if crowded.isEmpty():
+    wide = value_counts(first, "via").toDF("via", "sources").where(F.col("sources") > max_fanout)
+    if wide.isEmpty():
         return count_reachable_directly(first, second)
 
-    crowded = materialize(crowded)
+    sized = wide.join(value_counts(second, "via"), "via")
+    crowded = materialize(sized.where(F.col("row_count") > max_pairs / F.col("sources")).select("via"))
     shared = lookup(first, crowded, "via", "semi")
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "via")) for seed in (1, 2)]
     pools = materialize(shared.groupBy("source").agg(F.concat_ws(":", *fingerprint).alias("pool")))

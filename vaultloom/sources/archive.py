@@ -37,5 +37,7 @@ def restore_files(archive: DataFrame, datasets: Sequence[str]) -> str:
             written = f"{folder}/_parts/dataset={dataset}/{partition}"
             (part,) = files.names(written)
             file_name = unquote(partition.removeprefix("file_name=")).rpartition("/")[2]
+            if file_name.startswith((".", "_")):
+                raise ValueError(f"Spark would take {file_name} for a hidden file and skip its records")
             files.move(f"{written}/{part}", f"{folder}/{dataset}/{file_name}")
     return folder

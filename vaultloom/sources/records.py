@@ -20,6 +20,7 @@ from vaultloom.sources.scratch import materialize
 WHOLE_FILE_BYTES = 32 * 2**20
 
 _BLOCK = ["file", "block"]
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})"
 # An opening quote and the text after it, in which a quote is doubled.
@@ -69,10 +70,10 @@ def read_records(
     """One row per record of the files at ``path``: ``source_file``, ``raw_record`` and ``is_header``.
 
     While no file exceeds ``whole_file_bytes``, each is cut up by the task that reads it. Beyond that,
-    files are read in blocks by many tasks.
+    or if a file is compressed and may unpack to any size, files are read line by line and in blocks.
     """
     files = spark.read.format("binaryFile").load(path)
-    if not files.where(F.col("length") > whole_file_bytes).isEmpty():
+    if not files.where((F.col("length") > whole_file_bytes) | F.col("path").rlike(_COMPRESSED)).isEmpty():
         return records_from_lines(with_fixed_partitions(read_lines(spark.read, path)), dialect)
 
     delimiter = re.escape(dialect.delimiter)

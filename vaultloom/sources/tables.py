@@ -69,6 +69,10 @@ class Warehouse:
     root: str
     as_of: datetime = field(default_factory=utc_now)
 
+    def __post_init__(self) -> None:
+        if self.as_of.tzinfo:
+            raise ValueError(f"stored times have no zone, so the run time {self.as_of} must not have one")
+
     @cached_property
     def files(self) -> FileSystem:
         return FileSystem(self.spark, self.root)

@@ -16,7 +16,7 @@ from vaultloom.operators.quality import assert_empty
 from vaultloom.session import run_together
 from vaultloom.sources.partitioning import BY_LOAD_DATE
 from vaultloom.sources.schema import TableSpec
-from vaultloom.sources.tables import Table, Warehouse
+from vaultloom.sources.tables import RowsWritten, Table, Warehouse
 from vaultloom.vault import rows
 from vaultloom.vault.model import Entity, Hub, Link, Orphans, Satellite, VaultModel, key_names
 
@@ -48,7 +48,7 @@ class StoredVault:
 
     def load(
         self, model: VaultModel, sources: Mapping[str, DataFrame], marks: Mapping[str, Any] | None = None
-    ) -> dict[str, int]:
+    ) -> RowsWritten:
         """Load hubs, then links, then satellites, and return the rows written per table.
 
         Each step is safe to repeat, so a load that stopped is completed by running it again. The
@@ -65,7 +65,7 @@ class StoredVault:
         """Extend a satellite with the distinct rows of ``source`` that have a parent and are not yet stored."""
         table, attributes = self.table(satellite), [attribute.name for attribute in satellite.attributes]
         delivered = rows.described_rows(satellite, source).distinct()
-        events = unseen(delivered, table.read(), key_names(satellite), attributes)
+        events = unseen(delivered, table.read(), key_names(satellite), attributes, repeats=True)
         return table.append(self.stamp(rows.attach(satellite, events, self.read(satellite.parent))))
 
     def relink_quarantined(self, link: Link) -> int:
@@ -91,7 +91,7 @@ class _Load:
     sources: Mapping[str, DataFrame]
     marks: Mapping[str, Any]
 
-    def run(self) -> dict[str, int]:
+    def run(self) -> RowsWritten:
         # Keys that staging lacks can only come from earlier loads, so a first load has none to look for.
         earlier = {satellite.name: self.vault.read(satellite.parent) for satellite in self.model.satellites}
 
