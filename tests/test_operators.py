@@ -77,7 +77,9 @@ def test_asof_join_finds_the_nearest_event_across_hours(spark, forward, rows_per
     def instant():
         return ts("2024-03-09 22:00:00") + timedelta(minutes=10 * draw.randrange(90))
 
-    events = {(draw.choice([1, 1, 1, 2, 3]), instant()): number for number in range(40)}
+    logged = [(draw.choice([1, 1, 1, 2, 3]), instant(), number) for number in range(40)]
+    events = {(key, at): number for key, at, number in logged}
+    assert len(events) < len(logged)
     rows = [(draw.randrange(1, 5), instant()) for _ in range(300)]
 
     def nearest(key, time):
@@ -86,7 +88,7 @@ def test_asof_join_finds_the_nearest_event_across_hours(spark, forward, rows_per
 
     found = asof_join(
         frame(spark, rows, "key int, at timestamp_ntz"),
-        frame(spark, [(*event, value) for event, value in events.items()], "key int, at timestamp_ntz, value int"),
+        frame(spark, logged, "key int, at timestamp_ntz, value int"),
         ["key"],
         time="at",
         value="value",

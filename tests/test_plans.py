@@ -1,11 +1,12 @@
 """Each plan against the SQL that states its result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.stated_plans import STATED_PLANS
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, data_dir, rows_of
 from vaultloom.plans import maintenance, streams, vault_sql
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
@@ -15,13 +16,29 @@ def name_of(plan):
     return f"{plan.__module__.rpartition('.')[2]}.{plan.__name__}"
 
 
-@pytest.mark.parametrize(("plan", "sql"), STATED_PLANS, ids=[name_of(plan) for plan, _ in STATED_PLANS])
-def test_plan_gives_the_stated_rows(spark, extract_dir, plan, sql):
-    result = plan(spark, extract_dir)
-    assert_matches_sql(result, sql, extract_dir)
+def check_plan(spark, folder, plan, sql):
+    result = plan(spark, folder)
+    assert_matches_sql(result, sql, folder)
     assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_dir):
+    """The selected comparisons, running a few at a time, since each leaves most cores idle."""
+    folders = {"sf0.001": data_dir("sf0.001"), "awkward": awkward_dir}
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    keys = [(case["extract"], case["plan"], case["sql"]) for case in cases]
+    yield {key: pool.submit(check_plan, spark, folders[key[0]], *key[1:]) for key in keys}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("extract", ["sf0.001", "awkward"])
+@pytest.mark.parametrize(("plan", "sql"), STATED_PLANS, ids=[name_of(plan) for plan, _ in STATED_PLANS])
+def test_plan_gives_the_stated_rows(checks, extract, plan, sql):
+    checks[extract, plan, sql].result()
+
+
 def test_streamed_links_equal_those_of_a_batch_load(spark, extract_dir):
     links = streams.load_links(spark, extract_dir)
     expected = f"SELECT * EXCLUDE (hk_user_id, hk_group_id, load_dt) FROM ({vault_sql.LINK_USER_GROUP_ACTIVITY})"

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import assert_matches_sql, duckdb_over, frame, rows_of
+from vaultloom.jobs.adhoc import register_views
 from vaultloom.network import model
 from vaultloom.network.tables import GROUP_LOG
 from vaultloom.plans import ingest_sql, streams_sql, vault_sql
@@ -150,3 +151,5 @@ def test_a_rollup_compacts_itself_and_still_knows_its_last_batch(spark, warehous
         counts.upsert(warehouse, frame(spark, [(1, 1, 0), (batch + 10, 0, 1)], counts.spec.ddl), {"batch": batch})
     assert rows_of(counts.read(warehouse)) == Counter([(1, 4, 0), *[(group, 0, 1) for group in range(10, 14)]])
     assert len(warehouse.table(counts.spec).version().folders) == 2
+    register_views(warehouse)
+    assert rows_of(spark.table("group_counts")) == rows_of(counts.read(warehouse))

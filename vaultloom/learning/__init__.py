@@ -1 +1 @@
-"""Models trained with Spark ML on the network's tables."""
+"""Models trained on the network's tables."""

@@ -1,35 +1,72 @@
-"""A message's type from its wording."""
+"""A message's type from its wording, by naive Bayes over the words that tell types apart.
+
+The model is a table with one row per word, and predicting is a join with it. So the vocabulary may be of
+any size, and no words have to share a hashed feature.
+"""
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import timestamp_literal
+from vaultloom.operators.joins import lookup
+from vaultloom.operators.quality import value_counts
+from vaultloom.sources.scratch import materialize
+
+MAX_TYPES = 200
 
 # A word in any script, or a single symbol such as an emoji.
 _TOKEN = r"[\p{L}\p{N}]+|\p{So}"
+# Imagined uses of every word, spread over the types like all messages, which keep rare words modest.
+_SMOOTHING = 2
+# Log odds are added up as whole points, so that equal texts get equal sums in any order.
+_POINTS = 10**6
 
 
-def predict_message_types(messages: DataFrame, train_before: datetime, hashed_words: int = 2**15) -> DataFrame:
-    """Fit naive Bayes to the typed messages before ``train_before``, and give all others a ``predicted_type``.
+def predict_message_types(messages: DataFrame, train_before: datetime) -> DataFrame:
+    """Learn from the typed messages before ``train_before``, and give all others a ``predicted_type``.
 
-    Training is one pass over whole texts, and the model's size is fixed by ``hashed_words``. A message
-    without words gets the most common type.
+    A message without any telling word gets the most common type.
     """
-    words = F.regexp_extract_all(F.lower(F.coalesce("message", F.lit(""))), F.lit(_TOKEN), 0)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=hashed_words, binary=True)
-    examples = hashing.transform(messages.withColumn("words", words))
     is_training = F.col("message_type").isNotNull() & (F.col("message_ts") < timestamp_literal(train_before))
-    training = examples.where(is_training)
-
-    types = StringIndexer(inputCol="message_type", outputCol="label").fit(training)
-    if not types.labels:
-        raise ValueError(f"no message before {train_before} has a type to learn from")
-    scored = NaiveBayes().fit(types.transform(training)).transform(examples.where(~is_training))
-    predicted = F.lit(types.labels)[F.col("prediction").cast("int")]
-    return scored.select("message_id", "message_type", predicted.alias("predicted_type"))
+    counts = dict(value_counts(messages.where(is_training), "message_type").take(MAX_TYPES + 1))
+    if not 0 < len(counts) <= MAX_TYPES:
+        raise ValueError(f"the messages before {train_before} must have 1 to {MAX_TYPES} types to learn from")
+    shares = {kind: counts[kind] / sum(counts.values()) for kind in sorted(counts)}
+
+    model = materialize(_word_evidence(_words(messages.where(is_training)), shares))
+    totals = [
+        F.struct(
+            (F.coalesce(F.sum(F.col("evidence")[place]), F.lit(0)) + int(math.log(share) * _POINTS)).alias("points"),
+            F.lit(kind).alias("type"),
+        )
+        for place, (kind, share) in enumerate(shares.items())
+    ]
+    weighed = lookup(_words(messages.where(~is_training)), model, "word", "left").groupBy("message_id", "message_type")
+    return weighed.agg(F.array_max(F.array(totals))["type"].alias("predicted_type"))
+
+
+def _words(messages: DataFrame) -> DataFrame:
+    """Each distinct word of each whole message, or one null for a message without any."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("message"), F.lit(_TOKEN), 0))
+    return messages.select("message_id", "message_type", F.explode_outer(words).alias("word"))
+
+
+def _word_evidence(words: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """The words whose types differ from ``shares`` by more than chance, with their ``evidence`` for each type.
+
+    By chance, a word's G statistic averages one less than the number of types. Its evidence is scaled by the
+    part of the statistic beyond that, so that the many words that say nothing do not drown the few that do.
+    """
+    uses = [(F.count_if(F.col("message_type") == kind), share) for kind, share in shares.items()]
+    g_statistic = 2 * sum(F.when(n > 0, n * F.log(n / (F.count("*") * share))).otherwise(0) for n, share in uses)
+    log_odds = F.array([F.log1p(n / (_SMOOTHING * share)) for n, share in uses])
+    tested = words.where("word IS NOT NULL").groupBy("word").agg(log_odds.alias("log_odds"), g_statistic.alias("g"))
+
+    by_chance = max(len(shares) - 1, 1)
+    evidence = F.transform("log_odds", lambda odds: (odds * (1 - by_chance / F.col("g")) * _POINTS).cast("bigint"))
+    return tested.where(F.col("g") > by_chance).select("word", evidence.alias("evidence"))

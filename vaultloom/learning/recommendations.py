@@ -30,9 +30,11 @@ def recommend_groups(joins: DataFrame, per_user: int = 5, neighbours: int = 20)
     groups. The most popular groups add a little, so that every user gets a full list.
     """
     joins, measured = materialize_and_measure(joins.select(*PAIR), joins=F.count("*"))
+    # An outer join keeps the joins on the streamed side, so their pointers are unpacked by many tasks.
     related = lookup(joins, _nearest_groups(joins, neighbours), "group_id", "left")
     points = (
-        related.select("user_id", F.inline("pointers"))
+        related.select("user_id", F.inline_outer("pointers"))
+        .where("group_id IS NOT NULL")
         .unionByName(_popular_groups(joins, per_user, max(measured["joins"], 1)))
         .groupBy(*PAIR)
         .agg(F.sum("points").alias("points"))

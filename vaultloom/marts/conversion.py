@@ -24,12 +24,13 @@ def group_conversion(vault: Vault, groups: int = 10) -> DataFrame:
     """In the oldest groups that anyone joined, how many users wrote compared with how many joined.
 
     Writers need not have joined, so the ratio can exceed 1. It is null for a group without messages.
-    Writers are counted for the chosen groups alone.
+    Writers are counted for the chosen groups alone, so both broadcasts have at most ``groups`` rows.
     """
-    oldest = materialize(_oldest(vault, _joiner_counts(vault), groups))
+    oldest = _oldest(vault, _joiner_counts(vault), groups)
     messages = vault.read(model.L_GROUPS_DIALOGS).join(F.broadcast(oldest), "group_id", "semi")
     writers = count_reachable_directly(_as_first_hop(messages), _senders(vault)).toDF("group_id", WRITERS)
-    return _by_conversion(oldest.join(writers, "group_id", "left").select(*oldest.columns, WRITERS), groups)
+    counts = oldest.join(F.broadcast(writers), "group_id", "left").select(*oldest.columns, WRITERS)
+    return _by_conversion(counts, groups)
 
 
 def event_conversion(vault: Vault, groups: int = 10) -> DataFrame:

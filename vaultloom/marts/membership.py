@@ -1,4 +1,4 @@
-"""Who belonged to which group, and when."""
+"""Who belonged to which group, and when. Of an add and a leave at the same instant, the leave comes last."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from vaultloom.network.facts import PAIR, Network
 from vaultloom.operators.asof import asof_join
 from vaultloom.operators.joins import flag_known
-from vaultloom.operators.quality import value_counts
 
 
 def membership_periods(network: Network) -> DataFrame:
@@ -17,8 +16,8 @@ def membership_periods(network: Network) -> DataFrame:
     All the adds that precede the same leave belong to one stay, and the earliest of them opens it.
     """
     events = network.membership_events()
-    adds = events.where(F.col("added")).select(*PAIR, "event_at")
-    leaves = events.where(F.col("left")).withColumn("left_at", F.col("event_at"))
+    adds = events.where("NOT is_leave").select(*PAIR, "event_at")
+    leaves = events.where("is_leave").withColumn("left_at", F.col("event_at"))
     closed = asof_join(adds, leaves, PAIR, time="event_at", value="left_at", forward=True)
     stays = closed.groupBy(*PAIR, "left_at").agg(F.min("event_at").alias("joined_at"))
     return network.known(stays).select(*PAIR, "joined_at", "left_at")
@@ -29,22 +28,15 @@ def group_size_daily(network: Network) -> DataFrame:
 
     Both windows run over one row per day, so their size does not depend on how busy a user or group is.
     """
-    days = (
-        network.membership_events()
-        .groupBy(*PAIR, F.col("event_at").cast("date").alias("event_day"))
-        .agg(
-            F.bool_or("added").alias("added"),
-            F.bool_or("left").alias("left"),
-            F.max_by(~F.col("left"), "event_at").cast("int").alias("is_member"),
-        )
-    )
-    was_member = F.lag("is_member", default=0).over(Window.partitionBy(*PAIR).orderBy("event_day"))
+    events = network.membership_events().withColumn("event_day", F.col("event_at").cast("date"))
+    is_member = F.col("is_member").cast("int")
+    change = is_member - F.lag(is_member, default=0).over(Window.partitionBy(*PAIR).orderBy("event_day"))
     return (
-        network.known(days.withColumn("change", F.col("is_member") - was_member))
+        network.known(_outcomes(events, *PAIR, "event_day").withColumn("change", change))
         .groupBy("group_id", "event_day")
         .agg(
-            F.count_if("added").alias("users_added"),
-            F.count_if("left").alias("users_left"),
+            F.count("last_added_at").alias("users_added"),
+            F.count("last_left_at").alias("users_left"),
             F.sum("change").alias("change"),
         )
         .withColumn("member_count", F.sum("change").over(Window.partitionBy("group_id").orderBy("event_day")))
@@ -54,23 +46,27 @@ def group_size_daily(network: Network) -> DataFrame:
 
 def silent_members(network: Network) -> DataFrame:
     """The current members who never wrote in their group, and whether they write anywhere else."""
-    members = (
-        network.membership_events()
-        .groupBy(*PAIR)
-        .agg(F.max("event_at").alias("last_added_at"), F.max_by("left", "event_at").alias("left"))
-        .where(~F.col("left"))
-        .drop("left")
-    )
+    members = _outcomes(network.membership_events(), *PAIR).where("is_member").select(*PAIR, "last_added_at")
     silent = members.join(network.posts().select(*PAIR).distinct(), PAIR, "anti")
     return flag_known(network.known(silent), "user_id", network.dialogs, "message_from", "writes_elsewhere")
 
 
 def messages_by_membership_state(network: Network) -> DataFrame:
     """Per group, the messages and writers by whether the sender was a member, had left, or had not joined."""
-    dated = network.posts().where(F.col("message_ts").isNotNull()).withColumnRenamed("message_ts", "event_at")
-    instants = value_counts(dated, *PAIR, "event_at")
-    posts = asof_join(instants, network.membership_events(), PAIR, time="event_at", value="left")
-    state = F.when(F.col("left"), "left").when(~F.col("left"), "member").otherwise("not_joined")
-    per_writer = posts.groupBy(*PAIR, state.alias("sender_state")).agg(F.sum("row_count").alias("messages"))
+    dated = network.posts().where("message_ts IS NOT NULL").select(*PAIR, F.col("message_ts").alias("event_at"))
+    posts = asof_join(dated, network.membership_events(), PAIR, time="event_at", value="is_leave")
+    state = F.when(F.col("is_leave"), "left").when(~F.col("is_leave"), "member").otherwise("not_joined")
+    per_writer = posts.groupBy(*PAIR, state.alias("sender_state")).agg(F.count("*").alias("messages"))
     per_group = network.known(per_writer).groupBy("group_id", "sender_state")
     return per_group.agg(F.sum("messages").alias("messages"), F.count("*").alias("writers"))
+
+
+def _outcomes(events: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``, the time of the last add and of the last leave, and whether they leave a member."""
+    at, is_leave = F.col("event_at"), F.col("is_leave")
+    added, left = F.max(F.when(~is_leave, at)), F.max(F.when(is_leave, at))
+    return events.groupBy(*keys).agg(
+        added.alias("last_added_at"),
+        left.alias("last_left_at"),
+        F.coalesce(added > left, left.isNull()).alias("is_member"),
+    )

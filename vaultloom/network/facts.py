@@ -79,14 +79,10 @@ class Network:
         return joins.join(self.first_posts(joins), [*PAIR, "joined_at"], "left")
 
     def membership_events(self) -> DataFrame:
-        """One row per pair, known or not, and instant ``event_at`` at which it was ``added``, ``left`` or both.
-
-        A user who was added and left at one instant is not a member after it.
-        """
+        """The adds and leaves of all pairs, known or not, with their time ``event_at`` and ``is_leave``."""
         event = F.col("event")
         dated = self.group_log.where(event.isin("add", "leave")).dropna(subset=[*PAIR, "event_datetime"])
-        instants = dated.groupBy(*PAIR, F.col("event_datetime").alias("event_at"))
-        return instants.agg(F.bool_or(event == "add").alias("added"), F.bool_or(event == "leave").alias("left"))
+        return dated.select(*PAIR, F.col("event_datetime").alias("event_at"), (event == "leave").alias("is_leave"))
 
 
 def one_row_per_user(users: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.operators.joins import lookup
@@ -26,29 +26,39 @@ def asof_join(
 ) -> DataFrame:
     """Give each row the ``value`` of its key's latest event at or before its ``time``; null if none.
 
-    With ``forward``, take the earliest event at or after it. ``events`` has one non-null value per key
-    and time, and keys and times are never null.
+    With ``forward``, take the earliest event at or after it. Of several events at one instant, the greatest
+    value wins. Keys, times and values are never null.
 
     Rows and events are sorted into one timeline per key, along which values are carried. A timeline of more
-    than ``rows_per_window`` rows is cut into hours, each of which starts with the value carried into it.
+    than ``rows_per_window`` rows is reduced to its distinct instants and cut into hours, each of which starts
+    with the value carried into it.
     """
     direction = F.desc_nulls_first if forward else F.asc_nulls_first
     is_event = F.col(value).isNotNull()
-    timeline = rows.unionByName(events.select(*keys, time, value), allowMissingColumns=True)
-
-    busy = value_counts(timeline, *keys).where(F.col("row_count") > rows_per_window)
-    busy, measured = materialize_and_measure(busy.select(*keys, F.lit(True).alias("_is_busy")), keys=F.count("*"))
-    partition = [*keys, "_hour"] if measured["keys"] else keys
-    if measured["keys"]:
-        hour = F.when(F.col("_is_busy"), F.unix_date(F.col(time).cast("date")) * 24 + F.hour(time))
-        timeline = lookup(timeline, busy, keys, "left").withColumn("_hour", hour)
+
+    def carried(partition: Sequence[str], *order: Column, up_to: int = Window.currentRow) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, up_to)
+        return F.last(value, ignorenulls=True).over(window)
+
+    def match_whole_timelines(timelines: DataFrame) -> DataFrame:
+        matched = timelines.withColumn("_carried", carried(keys, direction(time), F.asc_nulls_last(value)))
+        return matched.where(~is_event).select(*rows.columns, F.col("_carried").alias(value))
+
+    def values_at_instants(timelines: DataFrame) -> DataFrame:
+        instants = timelines.groupBy(*keys, time).agg(F.max(value).alias(value))
+        instants = instants.withColumn("_hour", F.unix_date(F.col(time).cast("date")) * 24 + F.hour(time))
         closing_value = (F.min_by if forward else F.max_by)(value, F.when(is_event, F.col(time)))
-        hours = timeline.where("_is_busy").groupBy(*partition).agg(closing_value.alias(value))
-        earlier = Window.partitionBy(*keys).orderBy(direction("_hour")).rowsBetween(Window.unboundedPreceding, -1)
-        carried_in = hours.withColumn(value, F.last(value, ignorenulls=True).over(earlier)).where(is_event)
-        timeline = timeline.unionByName(carried_in, allowMissingColumns=True)
-
-    events_first = Window.partitionBy(*partition).orderBy(direction(time), is_event.desc())
-    so_far = events_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = timeline.withColumn("_carried", F.last(value, ignorenulls=True).over(so_far)).where(~is_event)
-    return matched.select(*rows.columns, F.col("_carried").alias(value))
+        hours = instants.groupBy(*keys, "_hour").agg(closing_value.alias(value))
+        carried_in = hours.withColumn(value, carried(keys, direction("_hour"), up_to=-1))
+        by_hour = instants.unionByName(carried_in, allowMissingColumns=True)
+        return by_hour.select(*keys, time, carried([*keys, "_hour"], direction(time)).alias(value))
+
+    timelines = rows.unionByName(events.select(*keys, time, value), allowMissingColumns=True)
+    too_long = value_counts(timelines, *keys).where(F.col("row_count") > rows_per_window)
+    busy, measured = materialize_and_measure(too_long.select(*keys), keys=F.count("*"))
+    if not measured["keys"]:
+        return match_whole_timelines(timelines)
+
+    busy_values = values_at_instants(lookup(timelines, busy, keys, "semi"))
+    busy_rows = lookup(lookup(rows, busy, keys, "semi"), busy_values, [*keys, time], "left")
+    return match_whole_timelines(lookup(timelines, busy, keys, "anti")).unionByName(busy_rows)

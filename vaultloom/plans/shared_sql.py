@@ -44,4 +44,4 @@ def hash_key(*ids: str) -> str:
 
 def exact_ratio(numerator: str, denominator: str) -> str:
     units = f"({numerator}::HUGEINT * {2 * 10**18} + {denominator}) // nullif(2 * {denominator}::HUGEINT, 0)"
-    return f"(({units}) || 'e-18')::DECIMAL(38, 18)"
+    return f"(({units} // {10**18}) || '.' || lpad(({units} % {10**18})::VARCHAR, 18, '0'))::DECIMAL(38, 18)"

@@ -66,6 +66,8 @@ HALF_HOURS = Rollup(
 GROUP_COUNTS = Rollup(
     TableSpec("group_counts", (_GROUP_ID, Field("joiners", "bigint"), Field("writers", "bigint"))), _summed_counts
 )
+ROLLUPS = (CURRENT_MEMBERS, MEMBERSHIPS, HALF_HOURS, GROUP_COUNTS)
+
 _PARTICIPANTS = TableSpec("participants", (_GROUP_ID, _USER_ID, Field("joined", "boolean"), LOAD_DT), BY_LOAD_DATE)
 
 
@@ -85,8 +87,8 @@ def upsert_members(
 
 def track_memberships(warehouse: Warehouse, network: Network, *, every: str | None = None) -> StreamingQuery:
     """Keep ``MEMBERSHIPS`` current from a network whose log is a stream."""
-    at, is_add = F.col("event_datetime"), F.col("event") == "add"
-    events = network.group_log.where(F.col("event").isin("add", "leave") & at.isNotNull()).select(
+    at, is_add = F.col("event_at"), ~F.col("is_leave")
+    events = network.membership_events().select(
         *PAIR, is_add.alias("is_member"), F.when(is_add, at).alias("first_added_at"), at.alias("last_event_at")
     )
 
