@@ -31,6 +31,12 @@ def test_hash_keys_tell_order_nulls_and_length_apart(spark):
     assert min(keys) >= 0
 
 
+def test_the_key_of_a_non_negative_id_can_be_undone_and_so_never_collides(spark):
+    ids = spark.range(100_000).selectExpr(f"explode(array(id, shiftleft(id, 40), {2**63 - 1} - id)) AS id")
+    keyed = ids.withColumn("key", hash_key("id"))
+    assert keyed.where((hash_key("key") != F.col("id")) | (F.col("key") == F.col("id")) | (F.col("key") < 0)).isEmpty()
+
+
 def test_hash_key_ignores_integer_width(spark):
     assert len(set(values(spark, *[hash_key(F.lit(7).cast(kind)) for kind in ("tinyint", "int", "bigint")]))) == 1
 

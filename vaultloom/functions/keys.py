@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LOW_63_BITS = 2**63 - 1
+_ALL_BITS = 2**63 - 1
+_LOW_BITS = 2**20 - 1
 
 
 def hash_key(*values: Column | str, value_type: str = "bigint") -> Column:
@@ -14,9 +15,18 @@ def hash_key(*values: Column | str, value_type: str = "bigint") -> Column:
     Values are cast to ``value_type`` first, so the width of an integer column does not matter; pass
     ``"string"`` for text keys. ``xxhash64`` skips nulls, so a leading number records how long the list
     is and which of its places are null. That tells (1, null) from (null, 1) and from (1).
+
+    Among billions of ids, some hashes would collide. So a single non-negative integer keeps its low bits, and
+    their hash flips the others. That can be undone, which means that no two such ids share a key.
     """
     columns = [(F.col(value) if isinstance(value, str) else value).cast(value_type) for value in values]
     shape = F.lit(1).cast("bigint")
     for column in columns:
         shape = shape * 2 + column.isNull().cast("bigint")
-    return F.xxhash64(shape, *columns).bitwiseAND(_LOW_63_BITS)
+    hashed = F.xxhash64(shape, *columns).bitwiseAND(_ALL_BITS)
+    if len(columns) != 1 or value_type != "bigint":
+        return hashed
+
+    (number,) = columns
+    flips = F.xxhash64(number.bitwiseAND(_LOW_BITS)).bitwiseAND(_ALL_BITS - _LOW_BITS)
+    return F.when(number >= 0, number.bitwiseXOR(flips)).otherwise(hashed)

@@ -19,8 +19,8 @@ from vaultloom.operators.frames import estimated_bytes
 _LOG2_WORDS = 22
 _BITS_PER_KEY = 3
 
-# The filter costs a job of its own, which pays only for a table that is large, and much the larger one.
-_MIN_STORED_BYTES = 32 * 2**20
+# The filter costs a job of its own, which pays only for a table too large to broadcast, and much the larger one.
+_MIN_STORED_BYTES = 10 * 2**20
 _MIN_SIZE_RATIO = 4
 
 

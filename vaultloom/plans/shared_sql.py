@@ -27,13 +27,22 @@ def union_all(statements: Iterable[str]) -> str:
 
 
 def hash_key(*ids: str) -> str:
-    """The surrogate key of integer ids: XXH64 chained over the list's shape and its non-null values."""
-    p1, p2, p3, p4, p5 = (f"{prime}::UHUGEINT" for prime in _PRIMES)
-    word, all_ones = f"{2**64}::UHUGEINT", f"{2**64 - 1}::UHUGEINT"
+    """The surrogate key of integer ids."""
     shape = "1"
     for value in ids:
         shape = f"({shape} * 2 + ({value} IS NULL)::INT)"
-    inputs = f"[((x::HUGEINT + {2**64}) % {2**64})::UHUGEINT FOR x IN [{shape}, {', '.join(ids)}] IF x IS NOT NULL]"
+    hashed = _xxh64(shape, *ids)
+    if len(ids) > 1:
+        return hashed
+    (number,) = ids
+    return f"if({number} >= 0, xor({number}, {_xxh64(f'{number} % {2**20}')} // {2**20} * {2**20}), {hashed})"
+
+
+def _xxh64(*numbers: str) -> str:
+    """The low 63 bits of XXH64, chained over the non-null numbers."""
+    p1, p2, p3, p4, p5 = (f"{prime}::UHUGEINT" for prime in _PRIMES)
+    word, all_ones = f"{2**64}::UHUGEINT", f"{2**64 - 1}::UHUGEINT"
+    inputs = f"[((x::HUGEINT + {2**64}) % {2**64})::UHUGEINT FOR x IN [{', '.join(numbers)}] IF x IS NOT NULL]"
     # Multiplying by 2^n modulo 2^64 - 1 rotates a word left by n bits.
     lane = f"v * {p2} % {word} * {2**31}::UHUGEINT % {all_ones} * {p1} % {word}"
     merged = f"(xor((h + {p5} + 8::UHUGEINT) % {word}, {lane}) * {2**27}::UHUGEINT % {all_ones} * {p1} + {p4}) % {word}"

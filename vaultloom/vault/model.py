@@ -1,8 +1,8 @@
 """Declaring a Data Vault over any staging tables.
 
 Every vault table carries its business keys beside their hash keys. Loads decide what is new on the
-business keys, so a hash collision, which is to be expected among billions of 63-bit keys, can never
-drop or merge rows.
+business keys, so a hash collision, which is to be expected among billions of 63-bit link keys, can
+never drop or merge rows.
 """
 
 from __future__ import annotations

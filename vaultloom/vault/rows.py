@@ -77,8 +77,9 @@ def with_hash_keys(entity: Hub | Link | Satellite, rows: DataFrame) -> DataFrame
     hub_keys = [hash_key(key.name, value_type=_hashed_as(key)) for key in parent.keys]
     if isinstance(parent, Hub):
         return rows.withColumn(entity.hash_key, hub_keys[0])
-    sides = {side.hash_key: key for side, key in zip(parent.sides, hub_keys)} if entity is parent else {}
-    return rows.withColumns({entity.hash_key: hash_key(*hub_keys), **sides})
+    sides = {side.hash_key: key for side, key in zip(parent.sides, hub_keys)}
+    keyed = rows.withColumns(sides).withColumn(entity.hash_key, hash_key(*sides))
+    return keyed if entity is parent else keyed.drop(*sides)
 
 
 def _consult(rows: DataFrame, stored: DataFrame, keys: list[str], how: str) -> DataFrame:
