@@ -82,7 +82,7 @@ def test_links_and_their_quarantine(vault, extract, streamed, run_with_stops):
     run_with_stops(lambda: loads.load_links(vault.warehouse, streamed.group_log), f"{link.name}_quarantine")
     pairs = vault.read(link).select("user_id", "group_id")
     assert_matches_sql(pairs, vault_sql.linked_pairs(link.name), extract.folder)
-    orphans = vault.quarantined(link).drop("load_dt", "load_src")
+    orphans = vault.quarantined(link).drop("reasons", "load_dt", "load_src")
     assert_matches_sql(orphans, f"FROM group_log EXCEPT ALL {KNOWN_LOG}", extract.folder)
 
 

@@ -51,7 +51,9 @@ def test_a_first_load_stores_what_the_virtual_vault_shows(spark, vault):
     }
     assert rows_of(vault.read(PORT), "port", "opened") == Counter([("A", 3), ("B", None)])
     assert rows_of(vault.read(SINCE), "from_port", "since") == Counter([("A", 4), ("B", None)])
-    assert rows_of(vault.quarantined(ROUTE)) == Counter([("A", "C", 2, NOW, "s3"), (None, "B", 3, NOW, "s3")])
+    assert rows_of(vault.quarantined(ROUTE)) == Counter(
+        [("A", "C", 2, "unknown_to_port", NOW, "s3"), (None, "B", 3, "null_from_port", NOW, "s3")]
+    )
     for entity in MODEL.entities:
         columns = entity.spec.columns[:-2]
         assert rows_of(vault.read(entity), *columns) == rows_of(VirtualVault(sources(spark)).read(entity), *columns)
@@ -82,6 +84,12 @@ def test_hubs_outside_the_model_are_consulted_but_not_loaded(spark, vault):
     assert rows_of(vault.read(CITY), "port", "city") == Counter([("A", "a"), ("B", None)])
 
 
+def test_a_satellite_loaded_alone_quarantines_rows_that_have_no_link_yet(spark, warehouse, vault):
+    StoredVault(warehouse.at(EARLIER)).load(VaultModel.of(ROUTE), sources(spark, flights=FLIGHTS[:1]))
+    assert vault.load(VaultModel(satellites=(FLIGHT,)), sources(spark, flights=FLIGHTS[:3]))["s_flight"] == 2
+    assert rows_of(vault.quarantined(ROUTE), "a", "b", "reasons") == Counter([("B", "A", "no_link")])
+
+
 @pytest.mark.parametrize("orphan", [("A", "C", 1), ("A", None, 1)])
 def test_a_strict_link_fails_on_an_orphan_and_writes_nothing(spark, warehouse, vault, orphan):
     with pytest.raises(BrokenAssertion, match="l_route_has_no_orphans"):

@@ -27,7 +27,7 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few constant rows, such as a job's report, without starting a Python worker."""
+    """A few rows of numbers, texts and booleans, such as a job's report, without starting a Python worker."""
     struct = StructType.fromDDL(schema)
     records = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(struct))))

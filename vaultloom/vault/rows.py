@@ -32,12 +32,28 @@ def keep_resolved(rows: DataFrame, hubs: Mapping[Side, DataFrame]) -> DataFrame:
     return rows
 
 
-def orphan_rows(link: Link, source: DataFrame, linked: DataFrame) -> DataFrame:
-    """The source rows, unchanged, whose keys are not among the link rows ``linked``."""
-    names = {key.name: f"_link_{key.name}" for key in link.keys}
+def orphan_rows(link: Link, source: DataFrame, hubs: Mapping[Side, DataFrame]) -> DataFrame:
+    """The source rows with a null key or one that ``hubs`` lack, with ``reasons`` such as ``unknown_user_id``."""
+    flagged, reasons = source, []
+    for side in link.sides:
+        key, found = f"_key_{side.key.name}", f"_found_{side.key.name}"
+        value = F.expr(side.column).cast(side.key.type).alias(key)
+        flagged = flagged.select("*", value)
+        reason = F.when(F.isnull(key), f"null_{side.key.name}")
+        if side in hubs:
+            known = hubs[side].select(F.col(side.hub.key.name).alias(key), F.lit(True).alias(found))
+            flagged = lookup(flagged, narrowed(known, source.select(value), [key]), key, "left")
+            reason = reason.when(F.isnull(found), f"unknown_{side.key.name}")
+        reasons.append(reason)
+    return flagged.select(*source.columns, F.concat_ws(",", *reasons).alias("reasons")).where("reasons <> ''")
+
+
+def unlinked_rows(link: Link, source: DataFrame, linked: DataFrame) -> DataFrame:
+    """The source rows whose keys are not among the link rows ``linked``, with the ``reasons`` 'no_link'."""
+    names = {key.name: f"_key_{key.name}" for key in link.keys}
     keyed = source.withColumns({names[key.name]: F.expr(key.expression).cast(key.type) for key in link.keys})
-    known = linked.select(*names).withColumnsRenamed(names)
-    return _consult(keyed, known, list(names.values()), "anti").drop(*names.values())
+    unlinked = _consult(keyed, linked.select(*names).withColumnsRenamed(names), list(names.values()), "anti")
+    return unlinked.select(*source.columns, F.lit("no_link").alias("reasons"))
 
 
 def described_rows(satellite: Satellite, source: DataFrame) -> DataFrame:

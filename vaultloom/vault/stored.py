@@ -18,7 +18,7 @@ from vaultloom.sources.partitioning import BY_LOAD_DATE
 from vaultloom.sources.schema import TableSpec
 from vaultloom.sources.tables import RowsWritten, Table, Warehouse
 from vaultloom.vault import rows
-from vaultloom.vault.model import Entity, Hub, Link, Orphans, Satellite, VaultModel, key_names
+from vaultloom.vault.model import Entity, Hub, Link, Orphans, Satellite, Side, VaultModel, key_names
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class StoredVault:
         return bool(self.warehouse.version(_quarantine_name(link)).folders)
 
     def quarantined(self, link: Link) -> DataFrame:
-        """The source rows that loads could not link, each with the time of its load."""
+        """The source rows that loads could not link, each with its ``reasons`` and the time of its load."""
         return self.warehouse.read(_quarantine_name(link))
 
     def stamp(self, new_rows: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ class _Load:
         spark = self.vault.warehouse.spark
         written = run_together(spark, hubs)
         self._refuse_orphans()
-        return written | run_together(spark, links) | run_together(spark, satellites | quarantines)
+        return written | run_together(spark, links | quarantines) | run_together(spark, satellites)
 
     def _quarantining_links(self) -> list[Link]:
         parents = [satellite.parent for satellite in self.model.satellites if not satellite.from_hub]
@@ -118,18 +118,23 @@ class _Load:
     def _refuse_orphans(self) -> None:
         for link in self.model.links:
             if link.orphans is Orphans.FAIL:
-                orphans = rows.orphan_rows(link, self.sources[link.source], self._resolved(link))
+                orphans = rows.orphan_rows(link, self.sources[link.source], self._hubs_to_check(link))
                 assert_empty(orphans, f"{link.name}_has_no_orphans")
 
     def _load_link(self, link: Link) -> int:
-        return self.vault.append_unseen(link, self._resolved(link))
+        resolved = rows.link_rows(link, self.sources[link.source], self._hubs_to_check(link))
+        return self.vault.append_unseen(link, resolved)
 
-    def _resolved(self, link: Link) -> DataFrame:
-        to_check = [side for side in link.sides if not (link.feeds_hub(side) and side.hub in self.model.hubs)]
-        return rows.link_rows(link, self.sources[link.source], {side: self.vault.read(side.hub) for side in to_check})
+    def _hubs_to_check(self, link: Link) -> dict[Side, DataFrame]:
+        sides = [side for side in link.sides if not (link.feeds_hub(side) and side.hub in self.model.hubs)]
+        return {side: self.vault.read(side.hub) for side in sides}
 
     def _quarantine(self, link: Link) -> int:
-        orphans = self.vault.stamp(rows.orphan_rows(link, self.sources[link.source], self.vault.read(link)))
+        source = self.sources[link.source]
+        if link in self.model.links:
+            orphans = self.vault.stamp(rows.orphan_rows(link, source, self._hubs_to_check(link)))
+        else:
+            orphans = self.vault.stamp(rows.unlinked_rows(link, source, self.vault.read(link)))
         table = self.vault.warehouse.table(TableSpec.of(_quarantine_name(link), orphans, BY_LOAD_DATE))
         return table.append(orphans, self.marks)
 
