@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.graph.labels import final_sets, relabel_edges
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.sources.scratch import materialize, materialize_and_measure
 
 # Between equal gains a node stays, or else goes by a hash of the label. Neither adds more than this.
@@ -45,14 +45,14 @@ def _move_nodes(edges: DataFrame, state: DataFrame, total_weight: int, seed: int
     # A different quarter of the nodes sits out each pass, or neighbours would keep trading places.
     moving = edges.where(f"src <> dst AND pmod(xxhash64({seed}, src), 4) > 0")
     ties = (
-        lookup(moving, state.selectExpr("node AS dst", "label"), "dst")
+        hot_lookup(moving, state.selectExpr("node AS dst", "label"), "dst")
         .selectExpr("src AS node", "label", "weight")
         .unionByName(state.selectExpr("node", "label", "0 AS weight"))
         .groupBy("node", "label")
         .agg(F.sum("weight").alias("weight"))
     )
     volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-    options = lookup(lookup(ties, volumes, "label"), state.withColumnRenamed("label", "own_label"), "node")
+    options = hot_lookup(hot_lookup(ties, volumes, "label"), state.withColumnRenamed("label", "own_label"), "node")
 
     stays, degree = F.col("label") == F.col("own_label"), F.col("degree")
     weight_by_chance = (F.col("volume") - F.when(stays, degree).otherwise(0)) * (degree / total_weight)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.graph.labels import final_sets, relabel_edges
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.sources.scratch import materialize, materialize_and_measure
 
 _HOPS = 4
@@ -39,5 +39,5 @@ def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
     neighbours = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
     labels = lowest(neighbours.selectExpr("node", "explode(array(node, other)) AS label"))
     for _ in range(_HOPS - 1):
-        labels = lowest(lookup(neighbours, labels.toDF("other", "label"), "other"))
+        labels = lowest(hot_lookup(neighbours, labels.toDF("other", "label"), "other"))
     return labels

@@ -8,14 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.sources.scratch import materialize
 
 
 def relabel_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of every edge by their labels."""
     for end in ("src", "dst"):
-        edges = lookup(edges.withColumnRenamed(end, "node"), labels.toDF("node", end), "node").drop("node")
+        edges = hot_lookup(edges.withColumnRenamed(end, "node"), labels.toDF("node", end), "node").drop("node")
     return edges
 
 
@@ -27,10 +27,10 @@ def final_sets(nodes: DataFrame, levels: Sequence[DataFrame], name: str) -> Data
     """
 
     def prepend(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        onward = lookup(earlier, later.toDF("label", "next"), "label", "left")
+        onward = hot_lookup(earlier, later.toDF("label", "next"), "label", "left")
         return onward.selectExpr("node", "coalesce(next, label) AS label")
 
     # Later levels have fewer nodes, so they are composed first.
     labels = materialize(reduce(prepend, [*reversed(levels), nodes.selectExpr("node", "node AS label")]))
     sets = labels.groupBy("label").agg(F.min("node").alias(name), F.count("*").alias("size"))
-    return lookup(labels, sets, "label").drop("label")
+    return hot_lookup(labels, sets, "label").drop("label")

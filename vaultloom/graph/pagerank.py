@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.frames import union_all
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.quality import value_counts
 from vaultloom.sources.scratch import materialize, materialize_and_measure
 
@@ -25,7 +25,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, iterations: int = 20, dampin
     ``edges`` has distinct (``src``, ``dst``) rows between the distinct ``nodes``. A node without outgoing
     edges spreads its score over all nodes.
     """
-    shares = lookup(edges, value_counts(edges, "src"), "src")
+    shares = hot_lookup(edges, value_counts(edges, "src"), "src")
     edges = materialize(shares.select("src", "dst", (damping / F.col("row_count")).alias("share")))
     start, measured = materialize_and_measure(nodes.withColumn("mass", F.lit(1.0)), nodes=F.count("*"))
 
@@ -54,7 +54,7 @@ def _walk(edges: DataFrame, masses: DataFrame, steps: range) -> DataFrame:
     """The mass that arrives at each node in each of the next steps."""
     arrivals = []
     for step in steps:
-        sent = lookup(edges, masses.selectExpr("node AS src", "mass"), "src")
+        sent = hot_lookup(edges, masses.selectExpr("node AS src", "mass"), "src")
         by_receiver = sent.groupBy(F.col("dst").alias("node"))
         masses = by_receiver.agg(F.expr("sum(mass * share) AS mass"), F.lit(step).alias("step"))
         arrivals.append(masses)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.sources.scratch import materialize_and_measure
 
 # A path that is longer than any depth can be has gone around a cycle.
@@ -64,7 +64,7 @@ def _extend(paths: DataFrame) -> DataFrame:
         F.when(open_count == 2, F.max(open_path)),
     )
     origins = paths.groupBy("graph", "node").agg(ways_back.alias("ways_back")).withColumnRenamed("node", "origin")
-    steps = lookup(paths.where(~rooted), origins, ["graph", "origin"]).withColumn("back", F.explode("ways_back"))
+    steps = hot_lookup(paths.where(~rooted), origins, ["graph", "origin"]).withColumn("back", F.explode("ways_back"))
     longer = steps.select(
         "graph",
         "node",

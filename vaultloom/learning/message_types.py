@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import timestamp_literal
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.quality import value_counts
 from vaultloom.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def predict_message_types(messages: DataFrame, train_before: datetime) -> DataFr
         )
         for place, (kind, share) in enumerate(shares.items())
     ]
-    weighed = lookup(_words(messages.where(~is_training)), model, "word", "left").groupBy("message_id", "message_type")
+    weighed = hot_lookup(_words(messages.where(~is_training)), model, "word", "left").groupBy("message_id", "message_type")
     return weighed.agg(F.array_max(F.array(totals))["type"].alias("predicted_type"))
 
 

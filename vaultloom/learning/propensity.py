@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import timestamp_literal
 from vaultloom.network.facts import PAIR, WEEK_SECONDS, Network, one_row_per_user
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.quality import value_counts
 from vaultloom.sources.scratch import materialize_and_measure
 
@@ -46,8 +46,8 @@ def join_features(network: Network) -> DataFrame:
     plausible_age = F.when(F.col("age").between(0, _OLDEST_PLAUSIBLE_AGE), F.col("age"))
     ages = one_row_per_user(network.users).select(F.col("id").alias("user_id"), plausible_age.alias("age"))
     privacy = network.groups.groupBy(F.col("id").alias("group_id")).agg(F.bool_or("is_private").alias("is_private"))
-    described = lookup(lookup(joins, ages, "user_id"), privacy, "group_id")
-    described = lookup(described, _activity_before_each_day(network), ["user_id", "day"])
+    described = hot_lookup(hot_lookup(joins, ages, "user_id"), privacy, "group_id")
+    described = hot_lookup(described, _activity_before_each_day(network), ["user_id", "day"])
 
     features = [
         F.col("inviter_id").isNotNull(),

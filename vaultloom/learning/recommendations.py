@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.network.facts import PAIR
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.overlap import sets_sharing
 from vaultloom.operators.quality import value_counts
 from vaultloom.operators.ranking import rank_descending
@@ -31,7 +31,7 @@ def recommend_groups(joins: DataFrame, per_user: int = 5, neighbours: int = 20)
     """
     joins, measured = materialize_and_measure(joins.select(*PAIR), joins=F.count("*"))
     # An outer join keeps the joins on the streamed side, so their pointers are unpacked by many tasks.
-    related = lookup(joins, _nearest_groups(joins, neighbours), "group_id", "left")
+    related = hot_lookup(joins, _nearest_groups(joins, neighbours), "group_id", "left")
     points = (
         related.select("user_id", F.inline_outer("pointers"))
         .where("group_id IS NOT NULL")
@@ -72,7 +72,7 @@ def _popular_groups(joins: DataFrame, per_user: int, all_joins: int) -> DataFram
         .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PLACES_PER_RUN))))
         .withColumn("place", F.explode(F.sequence("first", F.least("last", F.col("first") + _PLACES_PER_RUN - 1))))
     )
-    return lookup(wanted, rank_descending(popularity, "popularity", "place"), "place").select(*PAIR, "points")
+    return hot_lookup(wanted, rank_descending(popularity, "popularity", "place"), "place").select(*PAIR, "points")
 
 
 def _points(score: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.numbers import exact_ratio
 from vaultloom.network import model
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.ranking import rank_descending, top_k
 from vaultloom.operators.reach import count_reachable, count_reachable_directly
 from vaultloom.sources.scratch import materialize
@@ -78,7 +78,7 @@ def group_profile(vault: Vault) -> DataFrame:
     Every table is reduced to one row per group before any is joined to another.
     """
     sent_at = vault.read(model.H_DIALOGS).select("message_id", "message_ts")
-    messages = lookup(vault.read(model.L_GROUPS_DIALOGS), sent_at, "message_id")
+    messages = hot_lookup(vault.read(model.L_GROUPS_DIALOGS), sent_at, "message_id")
     summaries = [
         (vault.read(model.S_GROUP_NAME), [F.min("group_name").alias("group_name")]),
         (vault.read(model.S_GROUP_PRIVATE_STATUS), [F.bool_or("is_private").alias("is_private")]),

@@ -10,7 +10,7 @@ from vaultloom.graph.components import connected_components
 from vaultloom.graph.pagerank import pagerank
 from vaultloom.graph.roots import nearest_roots
 from vaultloom.network.facts import PAIR, Network
-from vaultloom.operators.joins import keep_known, lookup
+from vaultloom.operators.joins import keep_known, hot_lookup
 from vaultloom.operators.quality import value_counts
 from vaultloom.sources.scratch import materialize
 
@@ -24,11 +24,11 @@ def invitation_chains(network: Network) -> DataFrame:
     invitations = network.adds().select("group_id", "user_id_from", "user_id").toDF("graph", "src", "dst")
     invitations = invitations.where("src <> dst").distinct()
     for end in ("src", "dst"):
-        invitations = lookup(invitations, joiners.toDF("graph", end), ["graph", end], "semi")
+        invitations = hot_lookup(invitations, joiners.toDF("graph", end), ["graph", end], "semi")
 
     chains = nearest_roots(joiners, invitations).toDF(*PAIR, "depth", "root_user_id")
     cascades = value_counts(chains, "group_id", "root_user_id").withColumnRenamed("row_count", "cascade_size")
-    return lookup(chains, cascades, ["group_id", "root_user_id"], "left")
+    return hot_lookup(chains, cascades, ["group_id", "root_user_id"], "left")
 
 
 def message_circles(network: Network) -> DataFrame:
@@ -51,12 +51,12 @@ def communities(network: Network) -> DataFrame:
     """
     found = modularity_communities(_users(network), _correspondents(network, network.dialogs))
     members = found.toDF("user_id", "community_id", "community_size")
-    writers = lookup(network.posts().select(*PAIR).distinct(), members, "user_id")
+    writers = hot_lookup(network.posts().select(*PAIR).distinct(), members, "user_id")
     most_used = F.min(F.struct((-F.col("row_count")).alias("negated_writers"), "group_id"))
     served = value_counts(writers, "community_id", "group_id").groupBy("community_id")
     served = served.agg(most_used["group_id"].alias("top_group_id"), F.max("row_count").alias("writers"))
     share = F.coalesce("writers", F.lit(0)) / F.col("community_size")
-    return lookup(members, served, "community_id", "left").withColumn("top_group_share", share).drop("writers")
+    return hot_lookup(members, served, "community_id", "left").withColumn("top_group_share", share).drop("writers")
 
 
 def _users(network: Network) -> DataFrame:

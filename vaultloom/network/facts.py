@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import seconds_between
-from vaultloom.operators.joins import distinct_ids, keep_known, lookup
+from vaultloom.operators.joins import distinct_ids, keep_known, hot_lookup
 from vaultloom.sources.tables import Warehouse
 
 PAIR = ["group_id", "user_id"]
@@ -67,7 +67,7 @@ class Network:
 
     def posts_since(self, joins: DataFrame) -> DataFrame:
         """The posts written at or after their author joined the group, with ``joined_at``."""
-        return lookup(self.posts(), joins.select(*PAIR, "joined_at"), PAIR).where("message_ts >= joined_at")
+        return hot_lookup(self.posts(), joins.select(*PAIR, "joined_at"), PAIR).where("message_ts >= joined_at")
 
     def first_posts(self, joins: DataFrame) -> DataFrame:
         """The joins that led to a post, with ``delay_seconds``, the time until the first."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.quality import value_counts
 from vaultloom.sources.scratch import materialize_and_measure
 
@@ -59,6 +59,6 @@ def asof_join(
     if not measured["keys"]:
         return match_whole_timelines(timelines)
 
-    busy_values = values_at_instants(lookup(timelines, busy, keys, "semi"))
-    busy_rows = lookup(lookup(rows, busy, keys, "semi"), busy_values, [*keys, time], "left")
-    return match_whole_timelines(lookup(timelines, busy, keys, "anti")).unionByName(busy_rows)
+    busy_values = values_at_instants(hot_lookup(timelines, busy, keys, "semi"))
+    busy_rows = hot_lookup(hot_lookup(rows, busy, keys, "semi"), busy_values, [*keys, time], "left")
+    return match_whole_timelines(hot_lookup(timelines, busy, keys, "anti")).unionByName(busy_rows)

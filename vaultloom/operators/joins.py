@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vaultloom.operators.narrowing import narrowed
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def hot_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key. ``how`` is inner, left, semi or anti."""
     renamed = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     condition = " AND ".join(f"{_reshuffled(key)} = {_reshuffled(other)}" for key, other in renamed.items())
@@ -36,18 +36,18 @@ def distinct_ids(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 def keep_known(rows: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """The rows whose ``column`` is a ``key`` of ``parent``."""
-    return lookup(rows.where(F.col(column).isNotNull()), distinct_ids(parent, key, column), column, "semi")
+    return hot_lookup(rows.where(F.col(column).isNotNull()), distinct_ids(parent, key, column), column, "semi")
 
 
 def keep_unknown(rows: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """The rows whose ``column`` is null or no ``key`` of ``parent``."""
-    return lookup(rows, distinct_ids(parent, key, column), column, "anti")
+    return hot_lookup(rows, distinct_ids(parent, key, column), column, "anti")
 
 
 def flag_known(rows: DataFrame, column: str, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean ``flag`` that says whether ``column`` is a ``key`` of ``parent``."""
     known = distinct_ids(parent, key, column).withColumn(flag, F.lit(True))
-    return lookup(rows, known, column, "left").withColumn(flag, F.col(flag).isNotNull())
+    return hot_lookup(rows, known, column, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def unseen(

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.narrowing import narrowed
 
 
@@ -22,7 +22,7 @@ def split_conflicts(increment: DataFrame, keys: Sequence[str]) -> tuple[DataFram
     row = F.struct(*increment.columns)
     extremes = increment.groupBy(*keys).agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
     agreed = F.col("_least").eqNullSafe(F.col("_greatest"))
-    conflicts = lookup(increment, extremes.where(~agreed).select(*keys), keys, "semi")
+    conflicts = hot_lookup(increment, extremes.where(~agreed).select(*keys), keys, "semi")
     return extremes.where(agreed).select("_least.*"), conflicts
 
 

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.quality import value_counts
 from vaultloom.sources.scratch import materialize
 
@@ -56,7 +56,7 @@ def _overlaps(
     higher = F.when(a_is_lower, F.col("set_b")).otherwise(F.col("set_a"))
     sides = candidates.select(*pair, of_lower("set").alias("lower"), higher.alias("set_id"))
     tails = members.where(in_tail).select(F.col("set_id").alias("lower"), "element")
-    found = lookup(lookup(sides, tails, "lower"), members.select("set_id", "element"), ["set_id", "element"], "semi")
+    found = hot_lookup(hot_lookup(sides, tails, "lower"), members.select("set_id", "element"), ["set_id", "element"], "semi")
 
     return (
         candidates.select(*pair, "shared")
@@ -74,7 +74,7 @@ def _with_cutoffs(members: DataFrame, min_size: int, needed_by_set: Callable[[Co
     The tail is the elements with a spread above the cutoff. It is found on a histogram of spreads, so a
     large set is never sorted in one task. Elements of a single set are left out, as they match nothing.
     """
-    members = lookup(members, value_counts(members, "element").withColumnRenamed("row_count", "spread"), "element")
+    members = hot_lookup(members, value_counts(members, "element").withColumnRenamed("row_count", "spread"), "element")
     whole_set = Window.partitionBy("set_id")
     more_widespread = F.sum("row_count").over(whole_set.orderBy(F.desc("spread"))) - F.col("row_count")
     cutoffs = (
@@ -84,7 +84,7 @@ def _with_cutoffs(members: DataFrame, min_size: int, needed_by_set: Callable[[Co
         .groupBy("set_id", "size")
         .agg(F.min("spread").alias("cutoff"), F.max("tail").alias("tail"))
     )
-    return lookup(members.where(F.col("spread") > 1), cutoffs, "set_id")
+    return hot_lookup(members.where(F.col("spread") > 1), cutoffs, "set_id")
 
 
 def _count_in_heads(heads: DataFrame, tile_side: int) -> DataFrame:

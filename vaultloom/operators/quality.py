@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import timestamp_literal
-from vaultloom.operators.joins import keep_unknown, lookup
+from vaultloom.operators.joins import keep_unknown, hot_lookup
 from vaultloom.session import run_together
 from vaultloom.sources.scratch import materialize
 
@@ -128,7 +128,7 @@ def with_reasons(rows: DataFrame, constraints: Sequence[Constraint], parents: Ma
     searches = {key.name: partial(store_offenders, key) for key in enabled if not isinstance(key, Check)}
     flagged, broken = rows, {check.name: check.broken() for check in enabled if isinstance(check, Check)}
     for name, offenders in run_together(rows.sparkSession, searches).items():
-        flagged = lookup(flagged, offenders.withColumn(f"_breaks_{name}", F.lit(True)), offenders.columns, "left")
+        flagged = hot_lookup(flagged, offenders.withColumn(f"_breaks_{name}", F.lit(True)), offenders.columns, "left")
         broken[name] = F.col(f"_breaks_{name}")
     names = [F.when(broken[constraint.name], constraint.name) for constraint in enabled]
     return flagged.select(*rows.columns, F.concat_ws(",", *names).alias("reasons"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.quality import value_counts
 
 _BANDS_PER_DOUBLING = 64
@@ -35,4 +35,4 @@ def rank_descending(rows: DataFrame, column: str, name: str) -> DataFrame:
     offsets = bands.select("_band", rows_before(Window.orderBy(F.desc("_band"))).alias("_offset"))
     in_band = rows_before(Window.partitionBy("_band").orderBy(value.desc()))
     ranks = values.join(F.broadcast(offsets), "_band").select(column, (F.col("_offset") + in_band + 1).alias(name))
-    return lookup(rows, ranks, column, "left")
+    return hot_lookup(rows, ranks, column, "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.frames import union_all
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.quality import value_counts
 from vaultloom.sources.scratch import materialize
 
@@ -27,24 +27,24 @@ def count_reachable(first: DataFrame, second: DataFrame, *, max_fanout: int = 16
 
     sized = wide.join(value_counts(second, "via"), "via")
     crowded = materialize(sized.where(F.col("row_count") > max_pairs / F.col("sources")).select("via"))
-    shared = lookup(first, crowded, "via", "semi")
+    shared = hot_lookup(first, crowded, "via", "semi")
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "via")) for seed in (1, 2)]
     pools = materialize(shared.groupBy("source").agg(F.concat_ws(":", *fingerprint).alias("pool")))
-    pool_vias = lookup(shared, pools, "source").select("pool", "via").distinct()
-    pooled = materialize(lookup(second, pool_vias, "via").select("pool", "target").distinct())
+    pool_vias = hot_lookup(shared, pools, "source").select("pool", "via").distinct()
+    pooled = materialize(hot_lookup(second, pool_vias, "via").select("pool", "target").distinct())
 
-    direct = lookup(second, lookup(first, crowded, "via", "anti"), "via").select("source", "target").distinct()
-    beyond_pool = lookup(lookup(direct, pools, "source", "left"), pooled, ["pool", "target"], "anti")
+    direct = hot_lookup(second, hot_lookup(first, crowded, "via", "anti"), "via").select("source", "target").distinct()
+    beyond_pool = hot_lookup(hot_lookup(direct, pools, "source", "left"), pooled, ["pool", "target"], "anti")
     terms = [
         first.select("source", F.lit(0).alias("row_count")),
         beyond_pool.select("source", F.lit(1).alias("row_count")),
-        lookup(pools, value_counts(pooled, "pool"), "pool").select("source", "row_count"),
+        hot_lookup(pools, value_counts(pooled, "pool"), "pool").select("source", "row_count"),
     ]
     return union_all(terms).groupBy("source").agg(F.sum("row_count").alias("reached"))
 
 
 def count_reachable_directly(first: DataFrame, second: DataFrame) -> DataFrame:
     """``count_reachable`` by a plain join, for a ``first`` that is known to have few sources per ``via``."""
-    pairs = lookup(second, first, "via").select("source", "target")
+    pairs = hot_lookup(second, first, "via").select("source", "target")
     with_every_source = pairs.unionByName(first.select("source"), allowMissingColumns=True)
     return with_every_source.groupBy("source").agg(F.count_distinct("target").alias("reached"))

@@ -10,7 +10,7 @@ from vaultloom.functions.numbers import exact_ratio
 from vaultloom.jobs.members import ARCHIVE_END, FIRST_REBASED_YEAR, UNKNOWN_TYPE
 from vaultloom.network.checks import NETWORK_OPENED
 from vaultloom.network.facts import PAIR
-from vaultloom.operators.joins import keep_known, keep_unknown, lookup
+from vaultloom.operators.joins import keep_known, keep_unknown, hot_lookup
 from vaultloom.operators.ranking import top_k
 from vaultloom.plans.extract import RUN_TIME, Extract
 
@@ -160,7 +160,7 @@ def anonymous_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_with_join_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group message with the time at which its sender first joined that group, if they did."""
     network = Extract(spark, data_dir).network
-    return lookup(network.posts(), network.joins(), PAIR, "left")
+    return hot_lookup(network.posts(), network.joins(), PAIR, "left")
 
 
 def future_messages(spark: SparkSession, data_dir: str) -> DataFrame:

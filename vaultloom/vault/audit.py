@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import timestamp_literal
 from vaultloom.operators.frames import labelled, union_all
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.quality import key_counts, value_counts
 from vaultloom.vault.model import Entity, Link, key_names
 from vaultloom.vault.rows import keep_resolved
@@ -49,7 +49,7 @@ def reconcile_link(vault: StoredVault, link: Link, source: DataFrame) -> DataFra
 
     anchored = stored
     for side, hub in hubs.items():
-        anchored = lookup(anchored, hub.select(F.col(side.hub.hash_key).alias(side.hash_key)), side.hash_key, "semi")
+        anchored = hot_lookup(anchored, hub.select(F.col(side.hub.hash_key).alias(side.hash_key)), side.hash_key, "semi")
     pairs_differ = reduce(or_, [F.min(key) != F.max(key) for key in keys])
 
     parts = [

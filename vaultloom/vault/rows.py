@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.keys import hash_key
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.narrowing import narrowed
 from vaultloom.vault.model import Attribute, Hub, Link, Satellite, Side, key_names
 
@@ -42,7 +42,7 @@ def orphan_rows(link: Link, source: DataFrame, hubs: Mapping[Side, DataFrame]) -
         reason = F.when(F.isnull(key), f"null_{side.key.name}")
         if side in hubs:
             known = hubs[side].select(F.col(side.hub.key.name).alias(key), F.lit(True).alias(found))
-            flagged = lookup(flagged, narrowed(known, source.select(value), [key]), key, "left")
+            flagged = hot_lookup(flagged, narrowed(known, source.select(value), [key]), key, "left")
             reason = reason.when(F.isnull(found), f"unknown_{side.key.name}")
         reasons.append(reason)
     return flagged.select(*source.columns, F.concat_ws(",", *reasons).alias("reasons")).where("reasons <> ''")
@@ -80,7 +80,7 @@ def rows_from_hub(satellite: Satellite, link: DataFrame, hub: DataFrame) -> Data
     """One row per link row, with attributes computed from its row in ``satellite.from_hub``."""
     side = next(side for side in satellite.parent.sides if side.hub.name == satellite.from_hub.name)
     details = hub.select(F.col(side.hub.key.name).alias(side.key.name), *[item.name for item in side.hub.attributes])
-    return lookup(link, details, side.key.name, "left").select(
+    return hot_lookup(link, details, side.key.name, "left").select(
         F.col(satellite.parent.hash_key).alias(satellite.hash_key),
         *key_names(satellite),
         *[F.expr(item.selection) for item in satellite.attributes],
@@ -100,7 +100,7 @@ def with_hash_keys(entity: Hub | Link | Satellite, rows: DataFrame) -> DataFrame
 
 def _consult(rows: DataFrame, stored: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join new rows to a vault table, which may be far larger than they are."""
-    return lookup(rows, narrowed(stored, rows, keys), keys, how)
+    return hot_lookup(rows, narrowed(stored, rows, keys), keys, how)
 
 
 def _hashed_as(key: Attribute) -> str:
