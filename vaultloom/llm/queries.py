@@ -1,7 +1,7 @@
 """Each text operator, with production settings, over a folder with one Parquet table per source.
 
 The tables are ``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text)
-and ``pages`` (page_id, url, html). Large results, such as texts and token ids, are reported by their digests.
+and ``pages`` (page_id, url, html). Large results, such as kept bytes and token ids, are reported by their digests.
 """
 
 from __future__ import annotations
@@ -9,44 +9,119 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultloom.llm import exact_dedup, line_dedup, sentence_pieces, token_counts
+from vaultloom.llm import sentence_pieces, warc
+from vaultloom.llm.decontamination import find_contamination
+from vaultloom.llm.exact_dedup import exact_duplicates
+from vaultloom.llm.jaccard_join import near_duplicate_components
+from vaultloom.llm.language_model import train_language_model
+from vaultloom.llm.line_dedup import remove_repeated_chunks
 from vaultloom.llm.merges import tokenizer_path
+from vaultloom.llm.quality import train_quality_model
 from vaultloom.llm.rows import store
+from vaultloom.llm.suffix_dedup import remove_repeated_substrings
 from vaultloom.llm.texts import ascii_lower
-from vaultloom.plans.extract import Extract
+from vaultloom.llm.token_counts import count_tokens
+from vaultloom.plans.extract import RUN_TIME, Extract
+from vaultloom.sources.scratch import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Extract(spark, data_dir)["documents"].select("doc_id", "text")
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under links of at least 0.75 Jaccard similarity of five-word shingles."""
+    grouped = near_duplicate_components(_documents(spark, data_dir))
+    return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and how much of it fits a context of 2,048 tokens."""
-    return token_counts.count_tokens(_documents(spark, data_dir), tokenizer_path(WORD_TOKENIZER)).drop("text")
+    return count_tokens(_documents(spark, data_dir), tokenizer_path(WORD_TOKENIZER)).drop("text")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays for each one, when texts that differ only in the case of A-Z are equal."""
     folded = store(_documents(spark, data_dir).withColumn("text", ascii_lower(F.coalesce("text", F.lit("")))))
-    groups = exact_dedup.exact_duplicates(folded.withColumn("text_sha256", F.sha2("text", 256)))
+    groups = exact_duplicates(folded.withColumn("text_sha256", F.sha2("text", 256)))
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 13-word passages of the benchmark, and of how many items."""
+    found = find_contamination(_documents(spark, data_dir), Extract(spark, data_dir)["benchmark"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that an earlier place in the corpus has, and what it lost."""
-    return line_dedup.remove_repeated_chunks(_documents(spark, data_dir))
+    return remove_repeated_chunks(_documents(spark, data_dir))
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
+    return encoded_with_digests(_documents(spark, data_dir)).drop("ids")
+
+
+def without_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 200-byte string that occurs twice is removed, and a digest of the rest."""
+    return remove_repeated_substrings(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its probability of the top grade, and whether that is enough to keep it."""
+    return graded(_documents(spark, data_dir), Extract(spark, data_dir)["labels"]).drop("text")
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to WARC files in the shared folder, and list the records that are read back from them."""
+    files = warc.write_pages(Extract(spark, data_dir)["pages"], scratch_folder(spark, "warc"), RUN_TIME)
+    return warc.page_index(warc.read_chunks(files)).drop("url")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model that did not see the seventh of them that is ``held_out``.
+
+    A document without an id is not held out.
+    """
+    docs = _documents(spark, data_dir).withColumn("held_out", F.expr("crc32(string(doc_id)) % 7 <=> 2"))
+    model = train_language_model(docs.where("NOT held_out"))
+    scored = model.score(docs).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score ``docs`` by a model of their ``labels``, graded 0 if toxic, else 1 if of low quality, else 2.
+
+    A label whose null leaves the grade open is ignored.
+    """
+    grade = F.expr("CASE WHEN toxic = 1 THEN 0 WHEN toxic = 0 THEN 1 + quality END")
+    return train_quality_model(docs, labels.select("doc_id", grade.alias("grade"))).score(docs)
+
+
+def encoded_with_digests(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its SentencePiece ``ids``, their number, and digests of them and of their decoding."""
     model = tokenizer_path(PIECE_MODEL)
-    decoded = sentence_pieces.decode(sentence_pieces.encode(_documents(spark, data_dir), model), model)
-    return decoded.select(
+    return sentence_pieces.decode(sentence_pieces.encode(docs, model), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Extract(spark, data_dir)["documents"].select("doc_id", "text")
