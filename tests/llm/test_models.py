@@ -18,7 +18,7 @@ def test_ordinal_regression_recovers_weights_and_thresholds():
     features, weights, thresholds = rng.normal(size=(8000, 4)), [2, -1, 0, 0.5], [-2, 0, 1.5]
     grades = np.searchsorted(thresholds, features @ weights + rng.logistic(size=8000))
     rows = ordinal.SparseRows(4 * np.arange(8001), np.tile(np.arange(4), 8000), features.ravel())
-    fitted = ordinal.fit(rows, grades, 4, penalty=0.5)
+    fitted = ordinal.fit(rows, grades, np.ones(4, bool), penalty=0.5)
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.12)
 
 
@@ -34,12 +34,12 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark):
 def test_the_examples_are_bounded_and_odd_ratings_ignored(spark, monkeypatch):
     rng, sizes, fit = random.Random(2), [], ordinal.fit
     monkeypatch.setattr(ordinal, "fit", lambda *given: sizes.append(len(given[1])) or fit(*given))
-    docs = documents(spark, [prose(rng, 30) + " spam" * (n % 2) for n in range(200)])
+    docs = documents(spark, [prose(rng, 30) + " spam0" * (n % 2) for n in range(200)])
     ratings = [(n, 10 if n % 2 else 50) for n in range(200)] * 2 + [(None, 10), (0, None), (1, 50), (999, 70)]
     model = quality.train_quality_model(docs.union(docs), frame(spark, ratings, "doc_id long, grade int"), 80)
     assert sizes == [80] and model.grades.tolist() == [10, 50]
 
-    rows = by_id(model.score(documents(spark, [None, " ", "w1 spam", prose(rng, 300_000) + " spam", "w1 w2"])))
+    rows = by_id(model.score(documents(spark, [None, " ", "w1 spam0", prose(rng, 300_000) + " spam0", "w1 w2"])))
     assert [row.keep for row in rows] == [False, False, False, False, True]
     assert [row.expected_grade for row in rows] == pytest.approx([10, 10, 10, 10, 50], abs=3)
 

@@ -30,7 +30,8 @@ class SparseRows:
     def only(self, wanted: np.ndarray) -> SparseRows:
         """The matrix of the ``wanted`` columns, numbered anew."""
         cells = np.flatnonzero(wanted[self.columns])
-        return SparseRows(np.searchsorted(cells, self.bounds), np.cumsum(wanted)[self.columns[cells]] - 1, self.values[cells])
+        columns = np.cumsum(wanted)[self.columns[cells]] - 1
+        return SparseRows(np.searchsorted(cells, self.bounds), columns, self.values[cells])
 
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -38,22 +39,25 @@ def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray
     return 0.5 + 0.5 * np.tanh((scores[:, None] - np.array([-np.inf, *thresholds, np.inf])) / 2)
 
 
-def fit(rows: SparseRows, grades: np.ndarray, width: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def fit(rows: SparseRows, grades: np.ndarray, may_raise: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood, less ``penalty`` times the sum of absolute weights.
 
-    ``grades`` are numbered from 0 without gaps. Most weights end at zero, so the problem is solved on a working
-    set of columns, which grows by those that would gain most until no other would gain at all.
+    ``grades`` are numbered from 0 without gaps. Only the columns that ``may_raise`` a grade can get a positive
+    weight. Most weights end at zero, so the problem is solved on a working set of columns, which grows by those
+    that would gain most until no other would gain at all.
     """
-    below = np.cumsum(np.bincount(grades))[:-1] / len(grades)
+    width, below = len(may_raise), np.cumsum(np.bincount(grades))[:-1] / len(grades)
     weights, thresholds, working = np.zeros(width), np.log(below / (1 - below)), np.zeros(width, bool)
     while True:
         _, slopes, _ = _loss(rows.times(weights), thresholds, grades)
-        gains = np.where(working, 0, np.abs(rows.column_sums(slopes, width)) - penalty)
-        best = np.argsort(-gains, kind="stable")[: max(np.count_nonzero(weights), 50)]
-        if gains[best[0]] <= 0.05 * penalty:
+        gains = rows.column_sums(slopes, width)
+        np.abs(gains, out=gains, where=may_raise)
+        gaining = np.flatnonzero((gains > 1.05 * penalty) & ~working)
+        if not len(gaining):
             return weights, thresholds
-        working[best[gains[best] > 0]] = True
-        weights[working], thresholds = _descend(rows.only(working), grades, weights[working], thresholds, penalty)
+        working[gaining[np.argsort(-gains[gaining], kind="stable")[: max(np.count_nonzero(weights), 50)]]] = True
+        start = np.append(weights[working], thresholds)
+        weights[working], thresholds = _descend(rows.only(working), grades, start, may_raise[working], penalty)
 
 
 def _loss(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -67,25 +71,25 @@ def _loss(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -> tup
 
 
 def _descend(
-    rows: SparseRows, grades: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, penalty: float
+    rows: SparseRows, grades: np.ndarray, start: np.ndarray, may_raise: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Accelerated proximal gradient descent, until twenty steps gain next to nothing."""
-    n = len(weights)
-    squares = np.bincount(rows.columns, rows.values**2, n)
-    curvature = np.append(squares, np.full(len(thresholds), len(grades)))
-    penalties = np.append(np.full(n, penalty), np.zeros(len(thresholds)))
+    """Accelerated proximal gradient descent on the weights followed by the thresholds, until twenty steps gain little."""
+    n, thresholds = len(may_raise), len(start) - len(may_raise)
+    curvature = np.append(np.bincount(rows.columns, rows.values**2, n), np.full(thresholds, len(grades)))
+    penalties = np.append(np.full(n, penalty), np.zeros(thresholds))
+    ceilings = np.append(np.where(may_raise, np.inf, 0), np.full(thresholds, np.inf))
 
     def evaluate(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         return _loss(rows.times(point[:n]), point[n:], grades)
 
-    point = ahead = np.append(weights, thresholds)
+    point = ahead = start
     rate, history, run = 1.0, [evaluate(point)[0] + penalties @ np.abs(point)], 0
     while len(history) <= 20 or history[-21] - history[-1] > 1e-3 * history[-1]:
         loss, slopes, by_threshold = evaluate(ahead)
         gradient, rate = np.append(rows.column_sums(slopes, n), by_threshold), rate * 1.2
         while True:
             moved = ahead - rate * gradient / curvature
-            moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalties / curvature, 0)
+            moved = np.minimum(np.sign(moved) * np.maximum(np.abs(moved) - rate * penalties / curvature, 0), ceilings)
             moved[n:].sort()
             step, new_loss = moved - ahead, evaluate(moved)[0]
             if new_loss <= loss + gradient @ step + curvature @ step**2 / (2 * rate) + 1e-9:

@@ -1,14 +1,15 @@
 """Grading documents by ordinal regression on hashed text features.
 
 Two kinds of feature share one table of weights. The *presence* of each word and of its first letters lets a few
-words decide about a text of any length. The *share* of each word shape, such as ``Aa,`` or ``a###``, and of words
-that repeat the one before, describes how the text as a whole is written.
+words decide about a text of any length. It can only lower a grade, or a long text would outweigh any fault by
+the mere number of its words. The *share* of each word shape, such as ``Aa,`` or ``a###``, and of words that repeat
+the one before, describes how the text as a whole is written, and counts both ways.
 """
 
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,9 @@ from vaultloom.llm.texts import (
     with_computed,
 )
 
-_FEATURE_BITS = 22
+_FEATURE_BITS = 31
 _FEATURES = 2**_FEATURE_BITS
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 7)
 # Shapes are few and each describes a whole text, so a larger scale lets the penalty weigh less on them.
 _SHAPE_SCALE = 10
 # A word's shape spells each run of lower-case or non-ASCII letters as "a", of capitals as "A" and of digits as "0".
@@ -45,29 +46,30 @@ _SHAPES = bytes.maketrans(
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ``weights`` of the hashed features, the rising ``grades`` and the ``thresholds`` between them."""
+    """The hashed ``features`` that have ``weights``, the rising ``grades`` and the ``thresholds`` between them."""
 
+    features: np.ndarray
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
 
-    def score(self, docs: DataFrame, min_grade: int | None = None, min_probability: float = 0.5) -> DataFrame:
+    def score(self, docs: DataFrame, min_grade: int | None = None, min_probability: float = 0.8) -> DataFrame:
         """Add ``expected_grade``, ``tail_probability`` and ``keep`` for the whole ``text``.
 
         ``tail_probability`` is that of at least ``min_grade``, by default the best grade that was learned, and ``keep``
-        says whether it reaches ``min_probability``. A null, empty or blank text has the lowest grade, a probability
-        of 0 and is not kept. Each row is scored by itself, so ids, ties and repeats play no part, and an empty table
-        gives no rows. Nothing is shuffled.
+        says whether it reaches ``min_probability``. The default weighs keeping a bad text like losing four good ones.
+
+        A null, empty or blank text has the lowest grade, a probability of 0 and is not kept. Each row is scored by
+        itself, so ids, ties and repeats play no part, and an empty table gives no rows. Nothing is shuffled.
         """
-        used = np.flatnonzero(self.weights)
-        shared = docs.sparkSession.sparkContext.broadcast((used, self.weights[used]))
+        shared = docs.sparkSession.sparkContext.broadcast((self.features, np.append(self.weights, 0)))
         grades, thresholds = self.grades, self.thresholds
         wanted = len(grades) - 1 if min_grade is None else np.searchsorted(grades, min_grade)
 
         def compute(texts: pa.Array) -> dict[str, np.ndarray]:
-            weights, features = np.zeros(_FEATURES, np.float32), text_features(texts)
-            weights.put(*shared.value)
-            tails = ordinal.tail_probabilities(features.times(weights), thresholds)
+            (weighted, weights), features = shared.value, text_features(texts)
+            places = pc.index_in(features.columns, pa.array(weighted, pa.int32())).fill_null(-1).to_numpy()
+            tails = ordinal.tail_probabilities(replace(features, columns=places).times(weights), thresholds)
             has_words = np.diff(features.bounds) > 0
             return {
                 "expected_grade": np.where(has_words, -np.diff(tails) @ grades, grades[0]),
@@ -75,7 +77,8 @@ class QualityModel:
                 "keep": has_words & (tails[:, wanted] >= min_probability),
             }
 
-        return with_computed(docs, text_bytes(), compute, "expected_grade double, tail_probability double, keep boolean")
+        schema = "expected_grade double, tail_probability double, keep boolean"
+        return with_computed(docs, text_bytes(), compute, schema)
 
 
 def train_quality_model(
@@ -105,11 +108,13 @@ def train_quality_model(
 
     grades, numbers = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
-        return QualityModel(np.zeros(_FEATURES), grades if len(grades) else np.zeros(1, int), np.zeros(0))
+        return QualityModel(np.zeros(0, np.int32), np.zeros(0), grades if len(grades) else np.zeros(1, int), np.zeros(0))
     columns, values = (examples[name].combine_chunks() for name in ("columns", "values"))
-    rows = SparseRows(columns.offsets.to_numpy(), columns.values.to_numpy(), values.values.to_numpy())
-    weights, thresholds = ordinal.fit(rows, numbers, _FEATURES, penalty)
-    return QualityModel(weights, grades, thresholds)
+    seen = columns.values.dictionary_encode()
+    rows = SparseRows(columns.offsets.to_numpy(), seen.indices.to_numpy(), values.values.to_numpy())
+    features = seen.dictionary.to_numpy()
+    weights, thresholds = ordinal.fit(rows, numbers, features % 2 == 1, penalty)
+    return QualityModel(features[weights != 0], weights[weights != 0], grades, thresholds)
 
 
 def text_features(texts: pa.Array) -> SparseRows:
