@@ -107,6 +107,16 @@ def test_messages_are_typed_by_their_whole_text_or_else_by_the_common_type(spark
         predict_message_types(messages, old)
 
 
+def test_a_thousand_types_are_learned(spark):
+    messages = spark.range(6_000).selectExpr(
+        "id AS message_id",
+        "if(id < 5000, TIMESTAMP_NTZ '2023-01-01', TIMESTAMP_NTZ '2024-02-01') AS message_ts",
+        "concat('about topic', id % 1000, ' and filler', id % 7) AS message",
+        "concat('type', id % 1000) AS message_type",
+    )
+    assert predict_message_types(messages, ts("2024-01-01")).where("predicted_type = message_type").count() == 1000
+
+
 def test_segments_are_tight_and_ordered_by_activity(spark):
     found = np.array(insights.audience_segments(spark, data_dir("sf0.01")).collect())
     points, segments = np.log1p(found[:, 1:4]), found[:, 4]

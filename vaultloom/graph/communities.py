@@ -7,45 +7,72 @@ graph into one community. See Blondel et al., "Fast unfolding of communities in
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.graph.labels import final_sets, relabel_edges
 from vaultloom.operators.joins import hot_lookup
-from vaultloom.sources.scratch import materialize, materialize_and_measure
+from vaultloom.sources.scratch import materialize_and_measure
 
 # Between equal gains a node stays, or else goes by a hash of the label. Neither adds more than this.
 _TIE_BREAK = 1e-6
 
 
-def modularity_communities(nodes: DataFrame, edges: DataFrame, *, levels: int = 3, passes: int = 4) -> DataFrame:
+def modularity_communities(nodes: DataFrame, edges: DataFrame, *, min_gain: float = 1e-3) -> DataFrame:
     """For each ``node``, its ``community``, named by the smallest member, and that community's ``size``.
 
     ``edges`` has undirected (``src``, ``dst``, ``weight``) rows between the distinct ``nodes``, with whole
-    weights. Each of the ``levels`` gives the nodes so many ``passes`` to move.
+    weights. Passes and levels go on for as long as they raise the measured modularity by ``min_gain``.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     edges = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-    labellings = []
-    for level in range(levels):
+    labellings, seeds = [], count()
+    while True:
         merged = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
         edges, measured = materialize_and_measure(merged, total_weight=F.sum("weight"))
         if not measured["total_weight"]:
             break
-        degrees = edges.groupBy("src").agg(F.sum("weight").alias("degree"))
-        state = degrees.selectExpr("src AS node", "degree", "src AS label")
-        for seed in range(level * passes, (level + 1) * passes):
-            state = materialize(_move_nodes(edges, state, measured["total_weight"], seed))
-        labellings.append(state.select("node", "label"))
-        edges = relabel_edges(edges, labellings[-1])
+        labels, gain = _settle(edges, measured["total_weight"], min_gain, seeds)
+        labellings.append(labels)
+        if gain < min_gain:
+            break
+        edges = relabel_edges(edges, labels)
     return final_sets(nodes, labellings, "community")
 
 
-def _move_nodes(edges: DataFrame, state: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    """Give each (``node``, ``degree``, ``label``) the best label among its own and its neighbours'."""
-    # A different quarter of the nodes sits out each pass, or neighbours would keep trading places.
-    moving = edges.where(f"src <> dst AND pmod(xxhash64({seed}, src), 4) > 0")
+def _settle(edges: DataFrame, total_weight: int, min_gain: float, seeds: Iterator[int]) -> tuple[DataFrame, float]:
+    """The best labels that moving single nodes finds, and how much modularity they gain over one node per label.
+
+    Nodes that move at the same time can spoil each other's gains. So some sit out each pass, and when a pass gains
+    too little, a much smaller share of the nodes tries before the level ends.
+    """
+    state = edges.groupBy("src").agg(F.sum("weight").alias("degree")).selectExpr("src AS node", "degree", "src AS label")
+    best, scores, shares = state, [], [3 / 4, 1 / 3]
+    while shares:
+        options, measured = materialize_and_measure(_best_moves(edges, state, total_weight), score=F.sum("held"))
+        score = measured["score"] / total_weight
+        if scores and score < max(scores) + min_gain:
+            shares.pop(0)
+        scores.append(score)
+        if score == max(scores):
+            best = options
+        moves = F.pmod(F.xxhash64(F.lit(next(seeds)), "node"), F.lit(2**20)) < max(shares, default=0) * 2**20
+        state = best.select("node", "degree", F.when(moves, F.col("wanted")).otherwise(F.col("label")).alias("label"))
+    return best.select("node", "label"), max(scores) - scores[0]
+
+
+def _best_moves(edges: DataFrame, state: DataFrame, total_weight: int) -> DataFrame:
+    """Add to each (``node``, ``degree``, ``label``) the label ``wanted`` among its own and its neighbours'.
+
+    ``held`` is the node's weight towards its own community beyond chance. Its sum over the total weight is the
+    modularity, but for a term that no move changes.
+    """
     ties = (
-        hot_lookup(moving, state.selectExpr("node AS dst", "label"), "dst")
+        hot_lookup(edges.where("src <> dst"), state.selectExpr("node AS dst", "label"), "dst")
         .selectExpr("src AS node", "label", "weight")
         .unionByName(state.selectExpr("node", "label", "0 AS weight"))
         .groupBy("node", "label")
@@ -55,7 +82,9 @@ def _move_nodes(edges: DataFrame, state: DataFrame, total_weight: int, seed: int
     options = hot_lookup(hot_lookup(ties, volumes, "label"), state.withColumnRenamed("label", "own_label"), "node")
 
     stays, degree = F.col("label") == F.col("own_label"), F.col("degree")
-    weight_by_chance = (F.col("volume") - F.when(stays, degree).otherwise(0)) * (degree / total_weight)
+    gain = F.col("weight") - (F.col("volume") - F.when(stays, degree).otherwise(0)) * (degree / total_weight)
     tie_break = F.when(stays, 1.0).otherwise(F.xxhash64("label") / 2.0**64) * _TIE_BREAK
-    gain = F.col("weight") - weight_by_chance + tie_break
-    return options.groupBy("node", "degree").agg(F.max_by("label", gain).alias("label"))
+    choices = options.groupBy("node", "degree", "own_label").agg(
+        F.max_by("label", gain + tie_break).alias("wanted"), F.sum(F.when(stays, gain)).alias("held")
+    )
+    return choices.withColumnRenamed("own_label", "label")

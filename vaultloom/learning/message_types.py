@@ -1,23 +1,20 @@
 """A message's type from its wording, by naive Bayes over the words that tell types apart.
 
-The model is a table with one row per word, and predicting is a join with it. So the vocabulary may be of
-any size, and no words have to share a hashed feature.
+The model is a table with one row per word and type that were seen together, and predicting is a join with it.
+So there may be any number of words and of types, and none of them passes through the driver.
 """
 
 from __future__ import annotations
 
-import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import timestamp_literal
 from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.quality import value_counts
-from vaultloom.sources.scratch import materialize
-
-MAX_TYPES = 200
+from vaultloom.sources.scratch import materialize, materialize_and_measure
 
 # A word in any script, or a single symbol such as an emoji.
 _TOKEN = r"[\p{L}\p{N}]+|\p{So}"
@@ -30,43 +27,54 @@ _POINTS = 10**6
 def predict_message_types(messages: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from the typed messages before ``train_before``, and give all others a ``predicted_type``.
 
-    A message without any telling word gets the most common type.
+    Evidence is never negative, so only the types that a message's words point to can beat the most common one.
+    A message without any telling word gets that type.
     """
     is_training = F.col("message_type").isNotNull() & (F.col("message_ts") < timestamp_literal(train_before))
-    counts = dict(value_counts(messages.where(is_training), "message_type").take(MAX_TYPES + 1))
-    if not 0 < len(counts) <= MAX_TYPES:
-        raise ValueError(f"the messages before {train_before} must have 1 to {MAX_TYPES} types to learn from")
-    shares = {kind: counts[kind] / sum(counts.values()) for kind in sorted(counts)}
-
-    model = materialize(_word_evidence(_words(messages.where(is_training)), shares))
-    totals = [
-        F.struct(
-            (F.coalesce(F.sum(F.col("evidence")[place]), F.lit(0)) + int(math.log(share) * _POINTS)).alias("points"),
-            F.lit(kind).alias("type"),
-        )
-        for place, (kind, share) in enumerate(shares.items())
-    ]
-    weighed = hot_lookup(_words(messages.where(~is_training)), model, "word", "left").groupBy("message_id", "message_type")
-    return weighed.agg(F.array_max(F.array(totals))["type"].alias("predicted_type"))
-
-
-def _words(messages: DataFrame) -> DataFrame:
-    """Each distinct word of each whole message, or one null for a message without any."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("message"), F.lit(_TOKEN), 0))
-    return messages.select("message_id", "message_type", F.explode_outer(words).alias("word"))
-
-
-def _word_evidence(words: DataFrame, shares: dict[str, float]) -> DataFrame:
+    training = messages.where(is_training).select("message", F.col("message_type").alias("type"))
+    types, measured = materialize_and_measure(
+        value_counts(training, "type"),
+        types=F.count("*"),
+        messages=F.sum("row_count"),
+        most=F.max("row_count"),
+        commonest=F.max(F.struct("row_count", "type"))["type"],
+    )
+    if not measured["types"]:
+        raise ValueError(f"there are no typed messages before {train_before} to learn from")
+    shares = types.select("type", (F.col("row_count") / measured["messages"]).alias("share"))
+    model = materialize(_word_evidence(training.select("type", F.explode(_words()).alias("word")), shares, measured["types"]))
+
+    asked = messages.where(~is_training).select("message_id", "message_type", F.explode_outer(_words()).alias("word"))
+    weighed = hot_lookup(asked, model, "word", "left").groupBy("message_id", "message_type", "type", "share")
+    totals = weighed.agg((F.sum("evidence") + _points(F.log("share"))).alias("points"))
+    default = F.struct(
+        _points(F.log(F.lit(measured["most"] / measured["messages"]))).alias("points"),
+        F.lit(measured["commonest"]).alias("type"),
+    )
+    best = F.greatest(F.max(F.struct("points", "type")), default)
+    return totals.groupBy("message_id", "message_type").agg(best["type"].alias("predicted_type"))
+
+
+def _words() -> Column:
+    """The distinct words of the whole message."""
+    return F.array_distinct(F.regexp_extract_all(F.lower("message"), F.lit(_TOKEN), 0))
+
+
+def _points(log_odds: Column) -> Column:
+    return (log_odds * _POINTS).cast("bigint")
+
+
+def _word_evidence(words: DataFrame, shares: DataFrame, types: int) -> DataFrame:
     """The words whose types differ from ``shares`` by more than chance, with their ``evidence`` for each type.
 
-    By chance, a word's G statistic averages one less than the number of types. Its evidence is scaled by the
-    part of the statistic beyond that, so that the many words that say nothing do not drown the few that do.
+    By chance, a word's G statistic averages one less than the number of types, or less while the word is too rare
+    to have met them all. Its evidence is scaled by the part of the statistic beyond that, so that the many words
+    that say nothing do not drown the few that do.
     """
-    uses = [(F.count_if(F.col("message_type") == kind), share) for kind, share in shares.items()]
-    g_statistic = 2 * sum(F.when(n > 0, n * F.log(n / (F.count("*") * share))).otherwise(0) for n, share in uses)
-    log_odds = F.array([F.log1p(n / (_SMOOTHING * share)) for n, share in uses])
-    tested = words.where("word IS NOT NULL").groupBy("word").agg(log_odds.alias("log_odds"), g_statistic.alias("g"))
-
-    by_chance = max(len(shares) - 1, 1)
-    evidence = F.transform("log_odds", lambda odds: (odds * (1 - by_chance / F.col("g")) * _POINTS).cast("bigint"))
-    return tested.where(F.col("g") > by_chance).select("word", evidence.alias("evidence"))
+    pairs = materialize(hot_lookup(value_counts(words, "word", "type"), shares, "type"))
+    n, share, uses = F.col("row_count"), F.col("share"), F.sum("row_count")
+    g_statistic = 2 * (F.sum(n * F.log(n / share)) - uses * F.log(uses))
+    by_chance = F.least(F.lit(max(types - 1, 1)), 2 * uses * F.log1p(types / uses))
+    telling = pairs.groupBy("word").agg(g_statistic.alias("g"), by_chance.alias("by_chance")).where("g > by_chance")
+    evidence = F.log1p(n / (_SMOOTHING * share)) * (1 - F.col("by_chance") / F.col("g"))
+    return hot_lookup(pairs, telling, "word").select("word", "type", "share", _points(evidence).alias("evidence"))

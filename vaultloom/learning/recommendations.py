@@ -1,85 +1,93 @@
-"""Which groups to advertise to each user."""
+"""Which groups to advertise to each user.
+
+Alternating least squares learns a taste vector for every user from all joins. Users of similar taste form a
+segment, and a user is offered the groups that their segment joins most. Neither pairs of groups nor pairs of
+users and groups are ever listed, so the work grows with the number of joins.
+"""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.network.facts import PAIR
 from vaultloom.operators.joins import hot_lookup
-from vaultloom.operators.overlap import sets_sharing
 from vaultloom.operators.quality import value_counts
 from vaultloom.operators.ranking import rank_descending
-from vaultloom.sources.scratch import materialize_and_measure
-
-# Fewer shared joiners than this are taken for chance.
-_MIN_SHARED = 3
-# Imagined joiners who joined nothing else, which keep a small group's few joiners from counting too much.
-_SMOOTHING = 10
-# Scores are added up as whole points, which gives the same sums and ties in any order.
-_POINTS_PER_SCORE = 10**10
+from vaultloom.sources.scratch import materialize, materialize_and_measure
 
+_EVERYONE = -1
+_NUMBERING_LANES = 1024
 _PLACES_PER_RUN = 10_000
 
 
-def recommend_groups(joins: DataFrame, per_user: int = 5, neighbours: int = 20) -> DataFrame:
+def recommend_groups(joins: DataFrame, per_user: int = 5, factors: int = 24) -> DataFrame:
     """For every user of the distinct ``joins``, the best groups that they have not joined, by ``rec_rank``.
 
-    This is a nearest-neighbour model over groups: a group points to the ``neighbours`` groups that its
-    joiners most often join too. A user's ``score`` for a group adds up those pointers from their own
-    groups. The most popular groups add a little, so that every user gets a full list.
+    The ``score`` is the number of the user's segment who joined the group, plus a fraction that grows with the
+    group's joiners overall. So a user whose segment has too few other groups still gets a full list.
     """
     joins, measured = materialize_and_measure(joins.select(*PAIR), joins=F.count("*"))
-    # An outer join keeps the joins on the streamed side, so their pointers are unpacked by many tasks.
-    related = hot_lookup(joins, _nearest_groups(joins, neighbours), "group_id", "left")
-    points = (
-        related.select("user_id", F.inline_outer("pointers"))
-        .where("group_id IS NOT NULL")
-        .unionByName(_popular_groups(joins, per_user, max(measured["joins"], 1)))
-        .groupBy(*PAIR)
-        .agg(F.sum("points").alias("points"))
-        .join(joins, PAIR, "anti")
-    )
-    best = _best(points, "user_id", per_user)
-    return best.select("user_id", "rec_rank", "group_id", (F.col("points") / _POINTS_PER_SCORE).alias("score"))
-
-
-def _nearest_groups(joins: DataFrame, neighbours: int) -> DataFrame:
-    """Each group with its ``pointers``, an array of at most ``neighbours`` other groups and their points."""
-    pairs = sets_sharing(joins.toDF("set_id", "element"), _MIN_SHARED)
-    both_ways = [
-        F.struct(
-            F.col(f"set_{start}").alias("joined"),
-            F.col(f"set_{end}").alias("group_id"),
-            _points(F.col("shared") / (F.col(f"size_{start}") + _SMOOTHING)),
-        )
-        for start, end in ("ab", "ba")
-    ]
-    nearest = _best(pairs.select(F.inline(F.array(both_ways))), "joined", neighbours)
-    return nearest.groupBy("joined").agg(F.collect_list(F.struct("group_id", "points"))).toDF("group_id", "pointers")
-
-
-def _popular_groups(joins: DataFrame, per_user: int, all_joins: int) -> DataFrame:
-    """For each user, enough of the most joined groups that ``per_user`` remain once their own are left out."""
-    tie_break = F.pmod(F.xxhash64("group_id"), F.lit(2**30)) / 2**30
+    users = materialize(_segments(joins, factors))
     popularity = value_counts(joins, "group_id").select(
-        "group_id", (F.col("row_count") + tie_break).alias("popularity"), _points(F.col("row_count") / all_joins)
+        "group_id", ((F.col("row_count") + _fraction("group_id")) / (measured["joins"] + 1)).alias("popularity")
     )
+    liked = value_counts(hot_lookup(joins, users.select("user_id", "segment"), "user_id"), "segment", "group_id")
+    liked = hot_lookup(liked, popularity, "group_id").selectExpr("segment", "group_id", "row_count + popularity AS score")
+    overall = popularity.selectExpr(f"{_EVERYONE} AS segment", "group_id", "popularity AS score")
+    charts = liked.withColumn("place", _rank("segment")).unionByName(rank_descending(overall, "score", "place"))
+
+    offered = hot_lookup(_places_to_look_at(users, per_user), charts, ["segment", "place"])
+    new = offered.groupBy(*PAIR).agg(F.max("score").alias("score")).join(joins, PAIR, "anti")
+    return new.select("user_id", _rank("user_id").alias("rec_rank"), "group_id", "score").where(f"rec_rank <= {per_user}")
+
+
+def _segments(joins: DataFrame, factors: int) -> DataFrame:
+    """Each ``user_id`` with their ``segment`` and their number of joins, ``row_count``."""
+    users, measured = materialize_and_measure(_numbered(joins, "user_id", "user"), users=F.count("*"))
+    segments = math.isqrt(measured["users"])
+    if segments < 2:
+        return users.select("user_id", "row_count", F.lit(0).alias("segment"))
+    groups = _numbered(joins, "group_id", "item").drop("row_count")
+    ratings = hot_lookup(hot_lookup(joins, users, "user_id"), groups, "group_id").selectExpr("user", "item", "1 AS rating")
+
+    blocks = joins.sparkSession.sparkContext.defaultParallelism
+    learner = ALS(rank=factors, maxIter=5, regParam=0.1, implicitPrefs=True, alpha=10, seed=1).setNumBlocks(blocks)
+    learned = learner.fit(materialize(ratings)).userFactors
+    tastes = materialize(learned.select(F.col("id").alias("user"), array_to_vector("features").alias("taste")))
+    directions = Normalizer(inputCol="taste", outputCol="features").transform(tastes)
+    clusters = KMeans(k=segments, maxIter=10, seed=1, predictionCol="segment").fit(directions)
+    return users.join(clusters.transform(directions), "user").select("user_id", "row_count", "segment")
+
+
+def _numbered(joins: DataFrame, column: str, name: str) -> DataFrame:
+    """Each id with its ``row_count`` and a different small number, since the learner takes only 32-bit ids."""
+    lane = F.pmod(F.xxhash64(column), F.lit(_NUMBERING_LANES))
+    number = F.row_number().over(Window.partitionBy(lane).orderBy(column)) * _NUMBERING_LANES + lane
+    return value_counts(joins, column).withColumn(name, number.cast("int"))
+
+
+def _places_to_look_at(users: DataFrame, per_user: int) -> DataFrame:
+    """Enough places of each user's two charts that ``per_user`` remain once their own groups are left out."""
     # Places are listed in runs, so that a user who joined millions of groups needs no array that long.
-    wanted = (
-        value_counts(joins, "user_id")
+    return (
+        users.withColumn("segment", F.explode(F.array("segment", F.lit(_EVERYONE))))
         .withColumn("last", F.col("row_count") + per_user)
         .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PLACES_PER_RUN))))
         .withColumn("place", F.explode(F.sequence("first", F.least("last", F.col("first") + _PLACES_PER_RUN - 1))))
     )
-    return hot_lookup(wanted, rank_descending(popularity, "popularity", "place"), "place").select(*PAIR, "points")
 
 
-def _points(score: Column) -> Column:
-    return (score * _POINTS_PER_SCORE).cast("bigint").alias("points")
+def _fraction(column: str) -> Column:
+    """A fixed number from 0 to 1 for each value, to break ties."""
+    return F.pmod(F.xxhash64(column), F.lit(2**30)) / 2**30
 
 
-def _best(scores: DataFrame, owner: str, count: int) -> DataFrame:
-    """Each owner's top rows. Spark applies the limit before the shuffle, so a busy owner stays small."""
-    place = F.row_number().over(Window.partitionBy(owner).orderBy(F.desc("points"), "group_id"))
-    return scores.withColumn("rec_rank", place).where(F.col("rec_rank") <= count)
+def _rank(owner: str) -> Column:
+    return F.row_number().over(Window.partitionBy(owner).orderBy(F.desc("score"), "group_id"))
