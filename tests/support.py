@@ -70,3 +70,28 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as adaptive execution left it after a run."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """The number of rows that each shuffle of a run wrote."""
+    return _metric(result, "Exchange", "shuffleRecordsWritten")
+
+
+def scanned_rows(result: DataFrame) -> list[int]:
+    """The number of rows that each Parquet scan of a run could not skip."""
+    return _metric(result, "Scan parquet", "numOutputRows")
+
+
+def _metric(result: DataFrame, operator: str, name: str) -> list[int]:
+    result.collect()
+    values, waiting = [], [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName().startswith(operator):
+            values.append(node.metrics().apply(name).value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(n) for n in range(node.children().size())]
+    return values

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import final_plan, rows_of, shuffled_rows
 from vaultloom.session import settings
 from vaultloom.sources.records import Dialect, read_records
 
@@ -37,8 +37,7 @@ def test_quoted_records_come_back_as_written(spark, tmp_path, whole_file_bytes,
     dialect = Dialect(quoted=True, header=True)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         found = read_records(spark, str(tmp_path), dialect, whole_file_bytes)
-    # By now Spark would split the files differently, as it does after losing an executor.
-    found = found.withColumn("texts", F.transform(dialect.split(F.col("raw_record")), dialect.text)).collect()
+        found = found.withColumn("texts", F.transform(dialect.split(F.col("raw_record")), dialect.text)).collect()
 
     assert Counter(row[:3] for row in found) == expected
     for row in found:
@@ -59,11 +58,26 @@ def test_plain_files_have_one_record_per_line(spark, tmp_path, whole_file_bytes,
 
 
 @WHOLE_OR_IN_BLOCKS
-def test_an_unclosed_quote_takes_the_rest_of_its_own_file_only(spark, tmp_path, whole_file_bytes):
-    (tmp_path / "a.csv").write_text('1,a\n2,"b\n3,c\n')
-    (tmp_path / "b.csv").write_text("4,d\n")
-    found = read_records(spark, str(tmp_path), Dialect(quoted=True), whole_file_bytes)
-    assert rows_of(found, "raw_record") == Counter([("1,a",), ('2,"b\n3,c',), ("4,d",)])
+@pytest.mark.parametrize("lines_after", [1, 200])
+def test_an_unclosed_quote_fails_the_load_and_names_its_file(spark, tmp_path, whole_file_bytes, lines_after):
+    (tmp_path / "bad.csv").write_text('1,a\n2,"b\n' + "3,c\n" * lines_after)
+    (tmp_path / "good.csv").write_text("4,d\n")
+    found = read_records(spark, str(tmp_path), Dialect(quoted=True, max_record_bytes=50), whole_file_bytes)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        with pytest.raises(Exception, match=r"never closed in \S*bad.csv"):
+            found.collect()
+
+
+@pytest.mark.parametrize("text", ['"two\nlines"', "no quote at all"])
+def test_only_the_loose_ends_of_large_files_are_shuffled(spark, tmp_path, text):
+    records = [f"{number},{text}" for number in range(20_000)]
+    (tmp_path / "large.csv").write_text("\n".join(records))
+    # This record is too long for the reader of large files, so the small file must not be given to it.
+    (tmp_path / "small.csv").write_text(long_record := '"' + "line\n" * 100 + '"')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.execution.arrow.maxRecordsPerBatch": "777"}):
+        found = read_records(spark, str(tmp_path), Dialect(quoted=True, max_record_bytes=200), whole_file_bytes=1000)
+        assert rows_of(found, "raw_record") == Counter((record,) for record in [*records, long_record])
+        assert "Broadcast" not in final_plan(found) and 0 < sum(shuffled_rows(found)) < 100
 
 
 @WHOLE_OR_IN_BLOCKS

@@ -33,16 +33,6 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(struct))))
 
 
-def with_fixed_partitions(rows: DataFrame) -> DataFrame:
-    """The same rows, divided the same way in every later read. Nothing is stored.
-
-    Spark sizes a file scan's splits by the cores that it has at the time, so two scans differ when an executor
-    comes or goes between them.
-    """
-    spark = rows.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``. Nothing is computed."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

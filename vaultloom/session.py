@@ -43,6 +43,10 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # List the folders of a partitioned table in one wave of tasks, not in one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # Split a file the same way in every scan, even if executors come or go between two of them.
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+        # Hand Python workers small batches, since both they and the executor hold a few at a time.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

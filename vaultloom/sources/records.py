@@ -9,17 +9,17 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from vaultloom.operators.frames import union_all, with_fixed_partitions
-from vaultloom.sources.scratch import materialize
+from vaultloom.session import configure
+from vaultloom.sources import blocks
 
 WHOLE_FILE_BYTES = 32 * 2**20
 
-_BLOCK = ["file", "block"]
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})"
@@ -35,12 +35,16 @@ class Dialect:
 
     With ``quoted``, a field that starts with a double quote may hold delimiters, line feeds and
     doubled quotes. With ``crlf``, a carriage return at the end of a record is not part of it.
+
+    A quote that is never closed fails the load and names its file. In a large file, so does a record
+    that is still inside a quote after ``max_record_bytes``.
     """
 
     delimiter: str = ","
     quoted: bool = False
     header: bool = False
     crlf: bool = False
+    max_record_bytes: int = 4 * 2**20
 
     def __post_init__(self) -> None:
         if len(self.delimiter) != 1 or self.delimiter in '"\n':
@@ -69,126 +73,70 @@ def read_records(
 ) -> DataFrame:
     """One row per record of the files at ``path``: ``source_file``, ``raw_record`` and ``is_header``.
 
-    While no file exceeds ``whole_file_bytes``, each is cut up by the task that reads it. Beyond that,
-    or if a file is compressed and may unpack to any size, files are read line by line and in blocks.
+    A file of up to ``whole_file_bytes`` is cut up by the task that reads it. A larger one, or one that is
+    compressed and may unpack to any size, is read line by line and in blocks.
     """
-    files = spark.read.format("binaryFile").load(path)
-    if not files.where((F.col("length") > whole_file_bytes) | F.col("path").rlike(_COMPRESSED)).isEmpty():
-        return records_from_lines(with_fixed_partitions(read_lines(spark.read, path)), dialect)
+    is_large = (F.col("_metadata.file_size") > whole_file_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+    records = _records_from_files(spark.read.text(path, wholetext=True).where(~is_large), dialect)
+    if spark.read.format("binaryFile").load(path).where(is_large).isEmpty():
+        return records
+    return records.union(records_from_lines(read_lines(configure(spark).read, path, is_large), dialect))
+
 
+def _records_from_files(files: DataFrame, dialect: Dialect) -> DataFrame:
     delimiter = re.escape(dialect.delimiter)
     field = rf'(?:{_ENCLOSURE}"|{_UNCLOSED})?+[^{delimiter}\n]*+'
     record = rf"{field}(?:{delimiter}{field})*+" if dialect.quoted else r"[^\n]*+"
     records = F.regexp_extract_all("value", F.lit(rf"{_BYTE_ORDER_MARK}?+(?!\z)({record})\n?"))
-    pieces = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.posexplode(records).alias("place", "text")
+    pieces = files.select(F.col("_metadata.file_path").alias("file"), records.alias("records")).select(
+        "file", (F.size("records") - 1).alias("last"), F.posexplode_outer("records").alias("place", "text")
     )
-    return _as_records(pieces.withColumn("is_first", F.col("place") == 0), dialect)
+    if dialect.quoted:
+        is_unclosed = (F.col("place") == F.col("last")) & _ends_open(F.col("text"), dialect)
+        failure = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file"))
+        pieces = pieces.withColumn("text", F.when(is_unclosed, failure).otherwise(F.col("text")))
+    return _as_records(pieces.where("place IS NOT NULL"), F.col("place") == 0, dialect)
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of the files at ``path`` with their file and block, as a batch or as a stream."""
-    return reader.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("text"),
-    )
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str, chosen: Column | str = "true") -> DataFrame:
+    """The lines of the ``chosen`` files at ``path`` with their file and block, as a batch or as a stream."""
+    lines = reader.text(path, lineSep="\n").where(chosen)
+    return lines.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS text")
 
 
 def records_from_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """The records of whole files, from their lines as ``read_lines`` yields them.
 
-    ``lines`` is read more than once and must be divided the same way each time, as a micro-batch is.
+    Quoted ``lines`` are read twice, once for the records within blocks and once for the blocks' loose ends.
     """
     if not dialect.quoted and not dialect.header:
-        return _as_records(lines.withColumn("is_first", F.lit(False)), dialect)
-    lines = lines.withColumn("line", F.monotonically_increasing_id())
-    blocks = lines.groupBy(*_BLOCK).agg(F.min("line").alias("first_line"))
-    is_first = (F.col("block") == 0) & (F.col("line") == F.col("first_line"))
-    if dialect.quoted:
-        blocks = materialize(_with_starting_state(blocks, lines, dialect))
-    # One row per block, so no larger than the list of tasks that Spark already holds in memory.
-    lines = lines.join(F.broadcast(blocks), _BLOCK).withColumn("is_first", is_first)
-    return _as_records(_join_broken_records(lines, dialect) if dialect.quoted else lines, dialect)
-
-
-def _as_records(pieces: DataFrame, dialect: Dialect) -> DataFrame:
+        return _as_records(lines, F.lit(False), dialect)
+    is_first = F.expr("block = 0 AND place = 0")
+    if not dialect.quoted:
+        numbered = lines.mapInArrow(blocks.number_lines, "file string, block long, text string, place long")
+        return _as_records(numbered, is_first, dialect)
+
+    text, limit = F.col("text"), {"max_record_bytes": dialect.max_record_bytes}
+    lines = lines.withColumn("if_closed", text.contains('"') & _ends_open(text, dialect))
+    lines = lines.withColumn("if_open", ~text.contains('"') | _ends_open(F.concat(F.lit('"'), text), dialect))
+    schema = "file string, block long, text string, if_closed boolean, if_open boolean, place long"
+    whole, loose = (lines.mapInArrow(partial(blocks.split_blocks, loose=kind, **limit), schema) for kind in (False, True))
+    in_order = loose.repartition("file").sortWithinPartitions("file", "block", "place")
+    joined = in_order.mapInArrow(partial(blocks.join_loose_lines, **limit), schema)
+    return _as_records(whole.union(joined), is_first, dialect)
+
+
+def _as_records(pieces: DataFrame, is_first: Column, dialect: Dialect) -> DataFrame:
     # File paths are URIs, in which a plus sign is itself and not a blank.
     name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
     return pieces.select(
         name.alias("source_file"),
         (F.regexp_replace("text", r"\r\z", "") if dialect.crlf else F.col("text")).alias("raw_record"),
-        (F.col("is_first") & F.lit(dialect.header)).alias("is_header"),
+        (is_first & F.lit(dialect.header)).alias("is_header"),
     )
 
 
-def _with_outcomes(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Add whether a quote is open after each line ``if_closed`` before it, and ``if_open`` before it."""
+def _ends_open(text: Column, dialect: Dialect) -> Column:
+    """Whether a quote is still open at the end of a text that starts a record."""
     delimiter = re.escape(dialect.delimiter)
-    ends_open = rf'\A(?:(?:{_ENCLOSURE}"|(?!"))[^{delimiter}]*+{delimiter})*+{_ENCLOSURE}\z'
-    text = F.col("text")
-    return lines.withColumns(
-        {
-            "if_closed": text.contains('"') & text.rlike(ends_open),
-            "if_open": ~text.contains('"') | F.concat(F.lit('"'), text).rlike(ends_open),
-        }
-    )
-
-
-def _with_starting_state(blocks: DataFrame, lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Add whether each block ``starts_open``, that is, inside a quote.
-
-    A block cannot know this, so it works out how it would end in both cases. One pass over the blocks of a
-    file, a row each, then tells every block which case holds.
-    """
-    with_quotes = _with_outcomes(lines.where(F.col("text").contains('"')), dialect).drop("text")
-    endings = [F.max_by(case, "line").alias(case) for case in ("if_closed", "if_open")]
-    outcomes = _chain(with_quotes, Window.partitionBy(*_BLOCK).orderBy("line")).groupBy(*_BLOCK).agg(*endings)
-    steps = blocks.join(outcomes, _BLOCK, "left").fillna({"if_closed": False, "if_open": True})
-    in_file = Window.partitionBy("file").orderBy("block")
-    starts_open = F.lag("if_closed", default=False).over(in_file)
-    return _chain(steps, in_file).select(*blocks.columns, starts_open.alias("starts_open"))
-
-
-def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn each step's outcomes, ``if_closed`` and ``if_open``, into those of all the steps up to it.
-
-    A step leaves the state alone, flips it, or settles it whatever it was.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if_closed, if_open, flipped = F.col("if_closed"), F.col("if_open"), F.col("flipped")
-    settled = F.last(F.when(if_closed == if_open, if_open != flipped), ignorenulls=True).over(so_far)
-    return (
-        steps.withColumn("flipped", F.count_if(if_closed & ~if_open).over(so_far) % 2 == 1)
-        .withColumn("settled", settled)
-        .withColumn("if_closed", F.coalesce("settled", F.lit(False)) != flipped)
-        .withColumn("if_open", F.coalesce("settled", F.lit(True)) != flipped)
-        .drop("flipped", "settled")
-    )
-
-
-def _join_broken_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Join the lines of each record within their block, then the two loose ends that a block can have."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
-    lines = (
-        _chain(_with_outcomes(lines, dialect), in_block)
-        .withColumn("open_after", F.when(F.col("starts_open"), F.col("if_open")).otherwise(F.col("if_closed")))
-        .withColumn("open_before", F.coalesce(F.lag("open_after").over(in_block), "starts_open"))
-        .select(*_BLOCK, "line", "text", "is_first", "open_before", "open_after")
-    )
-    loose = F.col("open_before") | F.col("open_after")
-    pieces = _join_pieces(lines.where(loose), _BLOCK)
-    return union_all([lines.where(~loose), pieces.where(~loose), _join_pieces(pieces.where(loose), ["file"])])
-
-
-def _join_pieces(pieces: DataFrame, scope: list[str]) -> DataFrame:
-    record_no = F.count_if(~F.col("open_before")).over(Window.partitionBy(*scope).orderBy("block", "line"))
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text", "is_first", "open_before", "open_after")))
-    records = pieces.withColumn("record_no", record_no).groupBy(*scope, "record_no").agg(parts.alias("parts"))
-    head, tail = F.element_at("parts", 1), F.element_at("parts", -1)
-    return records.select(
-        "file",
-        *[head[name].alias(name) for name in ("block", "line", "is_first", "open_before")],
-        tail["open_after"].alias("open_after"),
-        F.array_join("parts.text", "\n").alias("text"),
-    )
+    return text.rlike(rf'\A(?:(?:{_ENCLOSURE}"|(?!"))[^{delimiter}]*+{delimiter})*+{_ENCLOSURE}\z')
