@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.awkward import write_awkward_extract
 from tests.support import data_dir, ts
@@ -57,6 +58,19 @@ def stopped_before(monkeypatch):
     return block
 
 
+@pytest.fixture
+def written_rows(monkeypatch) -> dict[str, DataFrame]:
+    """The DataFrame that was last handed to each table to write, so that its plan can be examined."""
+    frames, write = {}, Table.write
+
+    def note_and_write(self, rows, **options):
+        frames[self.spec.name] = rows
+        return write(self, rows, **options)
+
+    monkeypatch.setattr(Table, "write", note_and_write)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_awkward_extract(tmp_path_factory.mktemp("awkward"), seed=1)

@@ -18,9 +18,14 @@ from vaultloom.plans import (
     streams_sql,
     vault,
     vault_sql,
+    warehouse,
+    warehouse_sql,
 )
 
 STATED_PLANS = [
+    (warehouse.audit_two_deliveries, warehouse_sql.CONSTRAINT_AUDITS),
+    (warehouse.activity_from_star, warehouse_sql.DAILY_ACTIVITY),
+    (warehouse.erase_departed_users, warehouse_sql.ERASURE_COUNTS),
     (ingest.stage_all, ingest_sql.STAGING_SUMMARY),
     (ingest.staging_row_counts, ingest_sql.STAGING_ROW_COUNTS),
     (ingest.delivery_rejects, ingest_sql.DELIVERY_REJECTS),

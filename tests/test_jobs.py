@@ -2,12 +2,14 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import frame, rows_of, ts
 from vaultloom.cli import main
-from vaultloom.jobs import deliveries, members
+from vaultloom.jobs import deliveries, erasure, members, upkeep
 from vaultloom.jobs.publishing import publish_clean_rows, publish_if_valid, quarantine_table
 from vaultloom.network.tables import MEMBER_INCREMENTS, MEMBERS
 from vaultloom.operators.quality import BrokenAssertion, Check
@@ -48,7 +50,7 @@ def undisturbed(spark, tmp_path_factory, delivery):
 
 
 def test_a_run_goes_from_files_to_the_mart(undisturbed):
-    assert len(undisturbed) == 29
+    assert len(undisturbed) == 31
     assert [row[1:] for row in undisturbed[deliveries.CONVERSION_MART]] == [(10, 2, 1, 0.5, 1)]
     assert undisturbed["check_missing_admins"] == Counter([(1,)])
 
@@ -96,6 +98,68 @@ def test_quarantined_rows_are_linked_once_their_user_arrives(warehouse, delivery
     assert deliveries.retry_quarantine(warehouse) == {"l_admins": 1, "l_user_group_activity": 1, "s_auth_history": 1}
     assert not any(deliveries.retry_quarantine(warehouse).values())
 
+    for _ in range(2):
+        deliveries.load_vault(warehouse)
+        assert rows_of(warehouse.read("s_auth_history"), "user_id", "group_id", "event") == Counter([(9, 10, "add")])
+    deliveries.take_delivery(warehouse, delivery)
+    assert rows_of(warehouse.read("s_auth_history"), "user_id") == Counter([(1,), (2,), (9,)])
+
+
+def test_the_quarantine_holds_each_occurrence_of_an_orphan_once(warehouse, tmp_path):
+    def refresh(name, as_of, *records):
+        (tmp_path / name).mkdir(exist_ok=True)
+        (tmp_path / name / "group_log.csv").write_text("\r\n".join(["header", *records]))
+        deliveries.refresh_group_log(warehouse.at(ts(as_of)), str(tmp_path / name / "group_log.csv"))
+        return rows_of(warehouse.read("l_user_group_activity_quarantine"), "user_id")
+
+    assert refresh("first", DAY, "10,7,,add,", "10,7,,add,") == {(7,): 2}
+    assert refresh("second", DAY, "10,8,,add,", "10,,,add,") == {(7,): 2, (8,): 1, (None,): 1}
+    assert refresh("second", "2024-04-02", "10,8,,add,", "10,,,add,") == {(7,): 2, (8,): 1, (None,): 1}
+    assert refresh("first", "2024-04-03", *["10,7,,add,"] * 3) == {(7,): 3, (8,): 1, (None,): 1}
+    assert upkeep.roll_over_tables(warehouse.at(ts("2024-08-01")))["l_user_group_activity_quarantine"] == 5
+    assert len(warehouse.version("l_user_group_activity_quarantine").folders) == 1
+
+
+def test_a_run_keeps_the_rows_that_break_a_constraint(undisturbed):
+    found = {(*row[1:5], json.loads(row[5])[row[3]]) for row in undisturbed["constraint_violations"]}
+    assert found == {
+        ("groups", "unknown_admin", "admin_id", "foreign_key", 9),
+        ("group_log", "unknown_user", "user_id", "foreign_key", 9),
+    }
+    assert Counter(row[-2:] for row in undisturbed["constraint_audits"]) == {(0, True): 14, (1, False): 2}
+
+
+def test_flat_files_are_staged_like_folders(spark, warehouse, undisturbed, tmp_path, monkeypatch):
+    monkeypatch.setattr("vaultloom.cli.build_session", lambda cores: spark)
+    for (name, records), line_end in zip(FILES.items(), ["\r\n", "\n", "\r\n", "\r\n"]):
+        (tmp_path / f"{name}.csv").write_text(line_end.join(records).replace(",", ";" if name == "users" else ","))
+    main(["--warehouse", warehouse.root, "stage", str(tmp_path), "--delimiter", "users=;"])
+    assert all(rows_of(warehouse.read(name)) == undisturbed[name] for name in FILES)
+    assert rows_of(warehouse.read("users_rejects")) == Counter([("users.csv", "broken", "field_count")])
+
+
+def test_a_stopped_erasure_is_completed_and_leaves_no_copy_of_its_own_run(spark, warehouse, delivery, stopped_before):
+    deliveries.take_delivery(warehouse, delivery)
+    first, second = (frame(spark, [(user,), (None,)], "user_id bigint") for user in (1, 2))
+    with stopped_before("l_admins"):
+        erasure.erase_users(warehouse, first)
+    assert erasure.erase_users(warehouse, first).folders_to_delete == []
+
+    assert rows_of(warehouse.read("s_dialog_info"), "message_id", "message", "message_to") == {(5, None, 2): 1}
+    assert rows_of(warehouse.read("s_auth_history"), "user_id", "user_id_from") == {(2, None): 1}
+    vault_files = Path(warehouse.root, "data").glob("load_folder=[hls]_*/**/*.parquet")
+    rows = [row for file in vault_files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert rows and all(row.get(name) != 1 for row in rows for name in ("user_id", "user_id_from", "message_from"))
+
+    later_run = erasure.erase_users(Warehouse(spark, warehouse.root), second)
+    assert later_run.tables[-1] == ("h_users", 1, 1, 0, 0)
+    assert later_run.folders_to_delete and all(Path(folder).exists() for folder in later_run.folders_to_delete)
+
+
+def test_each_source_of_messages_is_appended_once_per_run(warehouse, tmp_path):
+    sandbox = deliver(tmp_path / "sandbox", {"a": [f"1,{DAY},1,1,hi,"], "b": [f"2,{DAY},1,1,ho,"]})
+    assert [members.append_messages(warehouse, f"{sandbox}/{name}")["member_dialogs"] for name in "aba"] == [1, 1, 0]
+
 
 def test_the_command_line_runs_jobs_and_reports_rows(spark, warehouse, delivery, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("vaultloom.cli.build_session", lambda cores: spark)
@@ -112,7 +176,7 @@ def test_the_command_line_runs_jobs_and_reports_rows(spark, warehouse, delivery,
     assert run("watch-log", f"{delivery}/group_log", "--link") == {"batches": 1}
     assert rows_of(warehouse.read("l_user_group_activity"), "user_id", "group_id") == Counter([(1, 10), (2, 10)])
     rewritten = {"groups": 2, "dialogs": 1, "group_log": 2, "h_users": 2, "h_groups": 2, "h_dialogs": 1}
-    assert run("roll-over", as_of="2024-08-01") == rewritten
+    assert run("roll-over", as_of="2024-08-01") == rewritten | {"s_user_socdem_history": 2}
 
     sandbox = deliver(tmp_path / "sandbox", {"members": ["1,20,F,a@example.org"], "messages": [f"1,{DAY},1,1,hi,"]})
     frame(spark, [(1, None, "F", "a@example.org", 1)], MEMBER_INCREMENTS.ddl).write.parquet(f"{sandbox}/increment")
@@ -153,6 +217,7 @@ def test_a_merge_updates_inserts_and_sets_conflicts_aside(
     merged = stored_members.version()
     members.merge_members(warehouse, increment, null_safe=null_safe)
     assert stored_members.version() == merged
+    assert set(rows_of(warehouse.read(members.MERGE_CHANGES.name), "id")) == {(1,), (6,), *[(2,)] * null_safe}
 
 
 def test_a_backlog_that_grew_after_a_stop_applies_no_batch_twice(spark, warehouse, stored_members, stopped_before):
@@ -169,6 +234,17 @@ def test_a_backlog_that_grew_after_a_stop_applies_no_batch_twice(spark, warehous
     assert members.merge_member_backlog(warehouse, frame(spark, early + late, MEMBER_INCREMENTS.ddl)) == {}
 
 
+def test_rows_of_old_batches_count_even_if_they_come_in_a_later_call(spark, warehouse, stored_members):
+    first = [(1, 20, "F", "a", 3), (2, 5, "M", "b", 2), (8, 1, None, None, 2)]
+    late = [(1, 21, "F", "a", 1), (2, 6, "M", "b", 2), (3, 31, "F", "c", 2), (8, 2, None, None, 2), (9, 1, "M", "i", 1)]
+    for rows in (first, late):
+        members.merge_member_backlog(warehouse, frame(spark, rows, MEMBER_INCREMENTS.ddl))
+    assert rows_of(stored_members.read()) == Counter([*STORED[:2], (3, 31, "F", "c"), *STORED[3:], (9, 1, "M", "i")])
+    changes = warehouse.read(members.BACKLOG_CHANGES.name)
+    assert rows_of(changes, "id", "batch_no") == Counter([(1, 1), (1, 3), (3, 2), (9, 1)])
+    assert rows_of(warehouse.read(members.BACKLOG_CONFLICTS.name), "id") == {(2,): 2, (8,): 2}
+
+
 def test_a_broken_assertion_names_itself_and_leaves_the_target_untouched(spark, stored_members):
     adult = Check("only_adults", "members", "age >= 18")
     with pytest.raises(BrokenAssertion, match="only_adults is broken by 2 rows"):

@@ -82,10 +82,13 @@ def test_membership_follows_events_and_a_leave_wins_a_tie(spark):
     assert states == Counter([("not_joined", 1), ("member", 3), ("left", 1)])
 
 
-def test_the_conversion_mart_filters_at_the_scan_and_never_reads_message_text(spark):
-    plan = final_plan(marts.group_conversion(spark, data_dir("sf0.001")))
+def test_the_conversion_mart_filters_at_the_scan_and_never_reads_message_text(spark, monkeypatch):
+    chosen, oldest = [], conversion._oldest
+    monkeypatch.setattr(conversion, "_oldest", lambda *given: chosen.append(oldest(*given)) or chosen[0])
+    plan = final_plan(marts.group_conversion(spark, data_dir("sf0.001"))) + final_plan(chosen[0])
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert any("EqualTo(event,add)" in scan for scan in scans)
+    assert any("PushedFilters" in scan and "In(message_group" in scan for scan in scans)
     assert not any("message#" in scan for scan in scans)
 
 

@@ -4,10 +4,12 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.stated_plans import STATED_PLANS
-from tests.support import assert_matches_sql, data_dir, rows_of
-from vaultloom.plans import maintenance, streams, vault_sql
+from tests.support import assert_matches_sql, data_dir, frame, rows_of, ts
+from vaultloom.plans import maintenance, reports, streams, vault_sql, warehouse, warehouse_sql
+from vaultloom.sources.archive import ARCHIVE_SCHEMA
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
@@ -16,10 +18,33 @@ def name_of(plan):
     return f"{plan.__module__.rpartition('.')[2]}.{plan.__name__}"
 
 
+def assert_scalable(rows):
+    assert not UNSCALABLE.search(rows._jdf.queryExecution().sparkPlan().toString())
+
+
 def check_plan(spark, folder, plan, sql):
     result = plan(spark, folder)
     assert_matches_sql(result, sql, folder)
-    assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
+    assert_scalable(result)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def every_write_is_checked():
+    """Loads and streams only read their result back, so their real plans are those of their writes."""
+    start_writer = DataFrameWriter.__init__
+
+    def check_and_start(writer, rows):
+        assert_scalable(rows)
+        start_writer(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", check_and_start)
+        yield
+
+
+def test_a_write_with_an_unscalable_plan_is_noticed(spark, tmp_path):
+    with pytest.raises(AssertionError):
+        spark.range(2).crossJoin(spark.range(2).toDF("other")).write.parquet(str(tmp_path / "pairs"))
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +76,22 @@ def test_the_clustered_log_is_whole_and_has_one_bucket_per_group(spark, extract_
     assert_matches_sql(stored.drop("bucket_no"), "SELECT * FROM group_log", extract_dir)
     assert len(rows_of(stored, "group_id", "bucket_no")) == len(rows_of(stored, "group_id"))
     assert len(rows_of(stored, "bucket_no")) > 1
+
+
+def test_vault_rows_keep_their_load_and_share_buckets_by_key(spark, awkward_dir):
+    stored = warehouse.load_into_buckets(spark, awkward_dir)
+    assert_matches_sql(stored.drop("bucket_no"), warehouse_sql.ROWS_BY_LOAD, awkward_dir)
+    by_user = stored.where("table_name IN ('h_users', 'l_user_message')")
+    assert len(rows_of(by_user, "first_id", "bucket_no")) == len(rows_of(by_user, "first_id"))
+    assert len(rows_of(stored, "table_name", "bucket_no")) > 2 * len(rows_of(stored, "table_name"))
+
+
+def test_the_preview_shifts_the_recent_years_of_the_archive(spark, tmp_path):
+    # Made-up records, the last of them malformed.
+    records = ["1,2019-12-31 23:59:59,1,2,old,", '2,2020-05-31 10:00:00,1,2,"a,b",text', "3,never,1,2,,"]
+    rows = [(n, "dialogs_archive", "a.csv", n, record) for n, record in enumerate(records, 1)]
+    frame(spark, rows, ARCHIVE_SCHEMA).write.parquet(str(tmp_path / "sandbox_csv.parquet"))
+    assert set(rows_of(reports.rebased_message_times(spark, str(tmp_path)))) == {
+        (1, ts("2019-12-31 23:59:59"), ts("2019-12-31 23:59:59")),
+        (2, ts("2020-05-31 10:00:00"), ts("2023-02-28 10:00:00")),
+    }

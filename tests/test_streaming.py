@@ -6,16 +6,18 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import assert_matches_sql, duckdb_over, frame, rows_of
+from tests.support import assert_matches_sql, duckdb_over, frame, rows_of, scanned_rows
 from vaultloom.jobs.adhoc import register_views
 from vaultloom.network import model
-from vaultloom.network.tables import GROUP_LOG
+from vaultloom.network.tables import DIALOGS, GROUP_LOG
 from vaultloom.plans import ingest_sql, streams_sql, vault_sql
 from vaultloom.plans.extract import Extract
 from vaultloom.plans.shared_sql import KNOWN_LOG
-from vaultloom.streaming import attribution, batches, current, loads
+from vaultloom.session import settings
+from vaultloom.streaming import attribution, batches, current, loads, rollup
 from vaultloom.streaming.replay import replay
 from vaultloom.vault.model import VaultModel
 from vaultloom.vault.stored import StoredVault
@@ -121,22 +123,22 @@ def test_no_message_link_is_stored_before_its_hub_row(vault, extract, streamed,
 def test_member_upserts(warehouse, extract, run_with_stops):
     changes = replay(extract["members_inc"])
     run_with_stops(lambda: current.upsert_members(warehouse, extract["members"], changes), "members_current")
-    assert_matches_sql(current.CURRENT_MEMBERS.read(warehouse), streams_sql.NEWEST_MEMBER_VERSIONS, extract.folder)
+    assert_matches_sql(warehouse.read("members_current"), streams_sql.NEWEST_MEMBER_VERSIONS, extract.folder)
 
 
 def test_memberships(warehouse, extract, streamed, run_with_stops):
     run_with_stops(lambda: current.track_memberships(warehouse, streamed), "memberships")
-    assert_matches_sql(current.MEMBERSHIPS.read(warehouse), streams_sql.MEMBERSHIPS, extract.folder)
+    assert_matches_sql(warehouse.read("memberships"), streams_sql.MEMBERSHIPS, extract.folder)
 
 
 def test_half_hours(warehouse, extract, streamed, run_with_stops):
     run_with_stops(lambda: current.count_half_hours(warehouse, streamed.group_log), "half_hours")
-    assert_matches_sql(current.HALF_HOURS.read(warehouse), streams_sql.HALF_HOURS, extract.folder)
+    assert_matches_sql(warehouse.read("half_hours"), streams_sql.HALF_HOURS, extract.folder)
 
 
 def test_conversion(warehouse, extract, streamed, run_with_stops):
     run_with_stops(lambda: current.track_conversion(warehouse, streamed), "group_counts")
-    assert_matches_sql(current.current_conversion(warehouse), streams_sql.CURRENT_CONVERSION, extract.folder)
+    assert_matches_sql(warehouse.read("group_counts"), streams_sql.CURRENT_CONVERSION, extract.folder)
 
 
 def test_attribution(warehouse, extract, streamed, run_with_stops):
@@ -145,11 +147,45 @@ def test_attribution(warehouse, extract, streamed, run_with_stops):
     assert_matches_sql(matches, streams_sql.ATTRIBUTED_MESSAGES, extract.folder)
 
 
-def test_a_rollup_compacts_itself_and_still_knows_its_last_batch(spark, warehouse):
-    counts = replace(current.GROUP_COUNTS, compact_after=2)
+def test_a_batch_of_old_events_reads_only_the_days_next_to_it(spark, warehouse, extract, tmp_path, written_rows):
+    def deliver(spec, rows):
+        spec.conform(rows).write.mode("append").parquet(str(tmp_path / spec.name))
+        return spark.readStream.schema(spec.ddl).parquet(str(tmp_path / spec.name))
+
+    at = "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, 0, int(id))"
+    adds = spark.range(500_000).selectExpr("1 AS group_id", "id AS user_id", "'add' AS event", f"{at} AS event_datetime")
+    post = spark.range(250_000, 250_001).selectExpr(
+        "id AS message_id", "1 AS message_group", "id - 1 AS message_from", f"{at} AS message_ts"
+    )
+    streams = replace(extract.network, group_log=deliver(GROUP_LOG, adds), dialogs=deliver(DIALOGS, post.limit(0)))
+    attribution.attribute_messages(warehouse, streams).awaitTermination()
+    deliver(DIALOGS, post)
+    attribution.attribute_messages(warehouse, streams).awaitTermination()
+    assert rows_of(warehouse.read("attributed_messages"), "user_id", "delay_seconds") == Counter([(249_999, 60)])
+    assert max(scanned_rows(written_rows["attributed_messages"])) <= 50_000
+
+
+def test_the_matches_of_one_busy_user_and_group_are_spread_over_many_tasks(spark):
+    rows = spark.range(6_000).selectExpr(
+        "1L AS group_id",
+        "1L AS user_id",
+        "if(id % 2 = 1, id, NULL) AS message_id",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id) AS happened_at",
+    )
+    is_new = F.second("happened_at") >= 2
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        matches = attribution.new_matches(rows.where(is_new), rows.where(~is_new))
+        by_task = [row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 3_000 * 3_001 // 2 - 100 * 101 // 2 and max(by_task) < sum(by_task) / 4
+
+
+def test_a_keyed_table_has_one_row_per_key_after_every_batch(spark, warehouse):
+    table = warehouse.table(current.GROUP_COUNTS)
     for batch in (0, 1, 2, 2, 3):
-        counts.upsert(warehouse, frame(spark, [(1, 1, 0), (batch + 10, 0, 1)], counts.spec.ddl), {"batch": batch})
-    assert rows_of(counts.read(warehouse)) == Counter([(1, 4, 0), *[(group, 0, 1) for group in range(10, 14)]])
-    assert len(warehouse.table(counts.spec).version().folders) == 2
+        rows = frame(spark, [(1, 1, 1), (batch + 10, 0, 1)], "group_id bigint, joiners bigint, writers bigint")
+        rollup.upsert(table, rows, {"batch": batch}, compact_after=2)
+        expected = [(1, batch + 1, batch + 1, 1.0), *[(group, 0, 1, None) for group in range(10, batch + 11)]]
+        assert rows_of(warehouse.read("group_counts")) == Counter(expected)
+    assert len(table.version().folders) == 2
     register_views(warehouse)
-    assert rows_of(spark.table("group_counts")) == rows_of(counts.read(warehouse))
+    assert rows_of(spark.table("group_counts")) == Counter(expected)

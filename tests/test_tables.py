@@ -184,12 +184,32 @@ def test_a_stopped_swap_is_completed_and_not_undone(pair, stopped_before, table,
     assert [ids(table.read()) for table in pair] == [[0, 3, 10, 11], [1, 2, 12]]
 
 
-def test_a_swap_refuses_unlike_tables_and_partial_partitions(warehouse):
-    tiered = filled(warehouse, TIERED, ["2023-06-20"])
+def test_a_swap_refuses_unlike_tables(warehouse):
     with pytest.raises(ValueError, match="differ"):
-        swap_partitions(tiered, warehouse.table(NOTES.named("other")), FEBRUARY)
-    with pytest.raises(ValueError, match="cut through"):
-        swap_partitions(tiered, tiered.clone("other"), Days(first=date(2023, 6, 15)))
+        swap_partitions(warehouse.table(TIERED), warehouse.table(NOTES.named("other")), FEBRUARY)
+
+
+def test_a_swap_splits_the_months_and_years_that_its_range_cuts_through(warehouse):
+    one = filled(warehouse, TIERED, ["2022-12-09", "2022-12-10", "2023-06-01", "2023-12-20", "2023-12-21"])
+    other = filled(warehouse, TIERED.named("other"), ["2023-12-15", "2023-12-25"], first_id=10)
+    swap_partitions(one, other, Days(date(2022, 12, 10), date(2023, 12, 20)))
+    assert (ids(one.read()), ids(other.read())) == ([0, 4, 10], [1, 2, 3, 11])
+    roll_over_tiers(one)
+    assert rows_of(one.read(partition_columns=True), "tier") == Counter([("year",), ("month",), ("month",)])
+
+
+def test_a_table_is_opened_with_the_layout_that_it_was_written_in(spark, warehouse):
+    spec = replace(TIERED, bucket_by="id")
+    filled(replace(warehouse, buckets=3), spec, ["2020-01-01", "2024-04-01", None] * 10)
+    table = warehouse.open("notes")
+    table.append(frame(spark, [(number, None, "again") for number in range(30)], spec.ddl))
+    assert (table.spec.layout, table.version().buckets) == (spec.layout, 3)
+
+    rows = table.read_in_buckets()
+    assert rows_of(rows) == rows_of(table.read()) and len(rows_of(rows.select("id", stored_bucket()))) == 30
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in final_plan(rows.join(table.read_in_buckets(), "id"))
+    assert not spark.catalog.listTables(pattern="vaultloom_*")
 
 
 @pytest.mark.parametrize(("table", "nth"), [("notes_backfill", 1), ("notes", 1), ("notes_backfill", 2), ("notes", 2)])

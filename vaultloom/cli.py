@@ -6,11 +6,13 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
-from vaultloom.jobs import adhoc, deliveries, members, upkeep
-from vaultloom.network.tables import USERS
+from vaultloom.jobs import adhoc, auditing, deliveries, erasure, members, upkeep
+from vaultloom.network.tables import DELIVERY, USERS
 from vaultloom.session import build_session
+from vaultloom.sources.records import Dialect
 from vaultloom.sources.tables import RowsWritten, Warehouse
 from vaultloom.streaming import loads
 
@@ -20,6 +22,28 @@ def _record_user_history(warehouse: Warehouse) -> RowsWritten:
     return deliveries.record_user_history(warehouse, warehouse.read(USERS.name))
 
 
+def _load_members(warehouse: Warehouse, source: str, delimiter: str, crlf: bool) -> RowsWritten:
+    """Replace the members with plain files, rejecting any whose email is too long."""
+    return members.load_members(warehouse, source, Dialect(delimiter, crlf=crlf))
+
+
+def _erase_users(warehouse: Warehouse, source: str) -> dict[str, list]:
+    """Erase the users of a Parquet table from the vault, and list the old copies that are left to delete."""
+    tables, folders = erasure.erase_users(warehouse, warehouse.spark.read.parquet(source))
+    return {"tables": [table._asdict() for table in tables], "folders_to_delete": folders}
+
+
+def _dialects(delimiters: list[str], crlf: bool) -> dict[str, Dialect]:
+    """The usual formats of a delivery, changed by ``TABLE=CHARACTER`` or, for all tables, ``CHARACTER``."""
+    dialects = {spec.name: replace(dialect, crlf=crlf) for spec, dialect in DELIVERY.items()}
+    for choice in delimiters:
+        table, delimiter = choice[:-1].removesuffix("="), choice[-1:]
+        if table and table not in dialects:
+            raise ValueError(f"--delimiter {choice}: a delivery has no table {table}")
+        dialects |= {name: replace(dialects[name], delimiter=delimiter) for name in ([table] if table else dialects)}
+    return dialects
+
+
 def _merge_members(warehouse: Warehouse, source: str, null_safe: bool) -> RowsWritten:
     """Upsert a Parquet increment into the members."""
     return members.merge_members(warehouse, warehouse.spark.read.parquet(source), null_safe=null_safe)
@@ -57,6 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="the warehouse's folder, on any Hadoop file system")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="the run time, with no zone (default: UTC now)")
     parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
+    parser.add_argument("--buckets", type=int, help="the buckets of each new vault table (default: half the cores)")
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def add(name: str, job: Callable, source: str | None = None) -> argparse.ArgumentParser:
@@ -66,23 +91,34 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("source", help=source)
         return command
 
-    delivery = "a folder with the subfolders users, groups, dialogs and group_log"
-    files = "a file, folder or glob"
-    add("run", deliveries.run_warehouse, delivery)
-    add("stage", deliveries.stage_delivery, delivery)
+    files, windows = "a file, folder or glob", "accept Windows line ends"
+
+    def add_staging(name: str, job: Callable) -> argparse.ArgumentParser:
+        command = add(name, job, "a folder with a subfolder or a .csv file for users, groups, dialogs and group_log")
+        command.add_argument("--delimiter", action="append", default=[], dest="delimiters", metavar="[TABLE=]CHARACTER")
+        command.add_argument("--crlf", action="store_true", help=f"{windows} in subfolders too")
+        return command
+
+    add_staging("run", deliveries.run_warehouse)
+    add_staging("stage", deliveries.stage_delivery)
     add("check", deliveries.check_staging)
+    add("audit", auditing.audit_constraints)
     load = add("load-vault", deliveries.load_vault)
     load.add_argument("--strict", action="store_true", help="fail on a row that would be quarantined")
-    add("take-delivery", deliveries.take_delivery, delivery)
-    refresh = add("refresh-log", deliveries.refresh_group_log, delivery)
+    add_staging("take-delivery", deliveries.take_delivery)
+    refresh = add_staging("refresh-log", deliveries.refresh_group_log)
     refresh.add_argument("--with-events", action="store_true", help="also append unseen events to their satellite")
     add("retry-quarantine", deliveries.retry_quarantine)
     add("record-history", _record_user_history)
     add("publish-mart", deliveries.publish_conversion_mart)
+    add("publish-star", deliveries.publish_star)
+    add("erase-users", _erase_users, "a Parquet table with the column user_id")
     watch = add("watch-log", _watch_log, "the folder in which log files land")
     watch.add_argument("--every", help="keep running at an interval such as '30 minutes' (default: drain and stop)")
     watch.add_argument("--link", action="store_true", help="also append unseen user-group links to the vault")
-    add("load-members", members.load_members, files)
+    load_members = add("load-members", _load_members, files)
+    load_members.add_argument("--delimiter", default=",")
+    load_members.add_argument("--crlf", action="store_true", help=windows)
     add("load-archive", members.load_message_archive, files)
     add("append-messages", members.append_messages, files)
     merge = add("merge-members", _merge_members, "a Parquet table")
@@ -100,9 +136,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, root, as_of, cores = (options.pop(name) for name in ("job", "warehouse", "as_of", "cores"))
+    if "delimiters" in options:
+        options["dialects"] = _dialects(options.pop("delimiters"), options.pop("crlf"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("vaultloom").setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(cores), root)
+    warehouse = Warehouse(build_session(cores), root, buckets=options.pop("buckets"))
     report = job(warehouse.at(as_of) if as_of else warehouse, **options)
     if report is not None:
         print(json.dumps(report, indent=2))

@@ -5,15 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from vaultloom.sources.tables import Warehouse
-from vaultloom.streaming.current import ROLLUPS
 
 
 def register_views(warehouse: Warehouse, names: Iterable[str] | None = None) -> None:
     """Give the session a temporary view of each table, by default of all, as it is published now.
 
-    The view of a table that a stream keeps as partial results shows them combined, one row per key.
+    The views know their buckets, so a hub joins its satellites on the hash key without a shuffle.
     """
-    rollups = {rollup.spec.name: rollup for rollup in ROLLUPS}
     for name in warehouse.table_names() if names is None else names:
-        rows = rollups[name].read(warehouse) if name in rollups else warehouse.read(name)
-        rows.createOrReplaceTempView(name)
+        warehouse.open(name).read_in_buckets().createOrReplaceTempView(name)

@@ -1,17 +1,23 @@
 """Taking deliveries of files through staging and the vault to the conversion mart.
 
-A delivery is a folder with the subfolders ``users``, ``groups``, ``dialogs`` and ``group_log``. Every
-job here can be rerun after a stop at any point, and then gives the tables of an undisturbed run.
+A delivery is a folder that has, for each of ``users``, ``groups``, ``dialogs`` and ``group_log``, either a
+subfolder of files or one flat file such as ``users.csv``, whose line ends may be those of Windows or Unix. A job
+that loads a single table also takes that table's flat file itself.
+
+Every job here can be rerun after a stop at any point, and then gives the tables of an undisturbed run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.jobs.auditing import audit_constraints
+from vaultloom.marts import star
 from vaultloom.marts.conversion import group_conversion
 from vaultloom.network import checks
 from vaultloom.network.facts import Network, one_row_per_user
@@ -19,6 +25,8 @@ from vaultloom.network.model import L_USER_GROUP_ACTIVITY, NETWORK_VAULT, S_AUTH
 from vaultloom.network.tables import DELIVERY, GROUP_LOG, USERS
 from vaultloom.session import run_together
 from vaultloom.sources.delimited import load_files
+from vaultloom.sources.files import FileSystem
+from vaultloom.sources.records import Dialect
 from vaultloom.sources.schema import TableSpec
 from vaultloom.sources.tables import RowsWritten, Warehouse
 from vaultloom.vault.history import append_changes
@@ -27,13 +35,25 @@ from vaultloom.vault.stored import StoredVault
 
 CONVERSION_MART = "mart_group_conversion"
 
+Dialects = Mapping[str, Dialect] | None
 
-def stage_delivery(warehouse: Warehouse, source: str, specs: Iterable[TableSpec] = tuple(DELIVERY)) -> RowsWritten:
-    """Replace the staging tables and their reject tables with the delivery at ``source``."""
-    loads = {
-        spec.name: partial(load_files, warehouse.table(spec), f"{source}/{spec.name}", DELIVERY[spec]) for spec in specs
-    }
-    return _all_together(warehouse, loads)
+
+def stage_delivery(
+    warehouse: Warehouse, source: str, specs: Iterable[TableSpec] = tuple(DELIVERY), dialects: Dialects = None
+) -> RowsWritten:
+    """Replace the staging tables and their reject tables with the delivery at ``source``.
+
+    ``dialects`` gives the format of any table, by its name, whose files differ from the usual ones.
+    """
+
+    def load(spec: TableSpec) -> RowsWritten:
+        flat_file = source if source.endswith(f"/{spec.name}.csv") else f"{source}/{spec.name}.csv"
+        is_flat = FileSystem(warehouse.spark, source).exists(flat_file)
+        dialect = (dialects or {}).get(spec.name) or DELIVERY[spec]
+        path = flat_file if is_flat else f"{source}/{spec.name}"
+        return load_files(warehouse.table(spec), path, replace(dialect, crlf=dialect.crlf or is_flat))
+
+    return _all_together(warehouse, {spec.name: partial(load, spec) for spec in specs})
 
 
 def load_vault(warehouse: Warehouse, *, strict: bool = False) -> RowsWritten:
@@ -45,18 +65,20 @@ def load_vault(warehouse: Warehouse, *, strict: bool = False) -> RowsWritten:
     return StoredVault(warehouse).load(model, Network.staged_in(warehouse).tables)
 
 
-def take_delivery(warehouse: Warehouse, source: str) -> RowsWritten:
+def take_delivery(warehouse: Warehouse, source: str, dialects: Dialects = None) -> RowsWritten:
     """Restage, append the unseen hub and link rows, and rebuild the satellites."""
-    return stage_delivery(warehouse, source) | load_vault(warehouse)
+    return stage_delivery(warehouse, source, dialects=dialects) | load_vault(warehouse)
 
 
-def refresh_group_log(warehouse: Warehouse, source: str, *, with_events: bool = False) -> RowsWritten:
+def refresh_group_log(
+    warehouse: Warehouse, source: str, *, with_events: bool = False, dialects: Dialects = None
+) -> RowsWritten:
     """Reload the membership log alone and append its unseen user-group links.
 
     With ``with_events``, its unseen events are also appended to their satellite, so that they reach the
     marts before the next full delivery.
     """
-    written = stage_delivery(warehouse, source, [GROUP_LOG])
+    written = stage_delivery(warehouse, source, [GROUP_LOG], dialects)
     log, vault = warehouse.read(GROUP_LOG.name), StoredVault(warehouse)
     written |= vault.load(VaultModel(links=(L_USER_GROUP_ACTIVITY,)), {GROUP_LOG.name: log})
     if with_events:
@@ -86,7 +108,7 @@ def record_user_history(warehouse: Warehouse, users: DataFrame) -> RowsWritten:
 
 
 def check_staging(warehouse: Warehouse) -> RowsWritten:
-    """Store reports on the staged keys, dates and foreign keys."""
+    """Store reports on the staged keys and dates, and every row that breaks a declared constraint."""
     network = Network.staged_in(warehouse)
     reports = {
         "check_key_counts": checks.key_counts(network),
@@ -95,24 +117,40 @@ def check_staging(warehouse: Warehouse) -> RowsWritten:
         "check_user_mentions": checks.user_mentions(network),
     }
     writes = {name: partial(warehouse.store, name, rows) for name, rows in reports.items()}
-    return run_together(warehouse.spark, writes)
+    return run_together(warehouse.spark, writes) | audit_constraints(warehouse)
 
 
 def publish_conversion_mart(warehouse: Warehouse) -> RowsWritten:
     """Answer the conversion mart from the stored vault, and store it."""
-    missing = {entity.name for entity in NETWORK_VAULT.entities} - set(warehouse.table_names())
-    if missing:
-        raise LookupError(f"load the vault first: {warehouse.root} lacks {', '.join(sorted(missing))}")
-    return {CONVERSION_MART: warehouse.store(CONVERSION_MART, group_conversion(StoredVault(warehouse)))}
+    return {CONVERSION_MART: warehouse.store(CONVERSION_MART, group_conversion(_loaded_vault(warehouse)))}
 
 
-def run_warehouse(warehouse: Warehouse, source: str) -> RowsWritten:
+def publish_star(warehouse: Warehouse) -> RowsWritten:
+    """Rebuild the user and group dimensions and the daily activity fact from the stored vault.
+
+    The fact is published last, so that it never holds a key that its dimension lacks.
+    """
+    vault = _loaded_vault(warehouse)
+    dimensions = {star.DIM_USER: star.user_dimension(vault), star.DIM_GROUP: star.group_dimension(vault)}
+    writes = {spec.name: partial(warehouse.table(spec).replace, rows) for spec, rows in dimensions.items()}
+    written = run_together(warehouse.spark, writes)
+    return written | {star.FACT_ACTIVITY.name: warehouse.table(star.FACT_ACTIVITY).replace(star.daily_activity(vault))}
+
+
+def run_warehouse(warehouse: Warehouse, source: str, dialects: Dialects = None) -> RowsWritten:
     """The whole way from files to the published mart. The checks report, but do not hold up the load."""
-    written = stage_delivery(warehouse, source)
+    written = stage_delivery(warehouse, source, dialects=dialects)
     steps = {"checks": partial(check_staging, warehouse), "vault": partial(load_vault, warehouse)}
     return written | _all_together(warehouse, steps) | publish_conversion_mart(warehouse)
 
 
+def _loaded_vault(warehouse: Warehouse) -> StoredVault:
+    missing = {entity.name for entity in NETWORK_VAULT.entities} - set(warehouse.table_names())
+    if missing:
+        raise LookupError(f"load the vault first: {warehouse.root} lacks {', '.join(sorted(missing))}")
+    return StoredVault(warehouse)
+
+
 def _all_together(warehouse: Warehouse, jobs: Mapping[str, Callable[[], RowsWritten]]) -> RowsWritten:
     reports = run_together(warehouse.spark, jobs).values()
     return {table: rows for report in reports for table, rows in report.items()}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import rebase
 from vaultloom.network.tables import MEMBER_DIALOGS, MEMBER_INCREMENTS, MEMBERS, REPAIR_MONTHS
+from vaultloom.operators.joins import hot_lookup, unseen
 from vaultloom.operators.merge import apply_changes, find_changes, find_changes_in_order, split_conflicts
 from vaultloom.operators.partitions import backfill_nulls
 from vaultloom.session import run_together
@@ -22,6 +23,7 @@ from vaultloom.sources.tables import RowsWritten, Table, Warehouse
 # The day on which the message archive ends, and the first year that its load moves forward.
 ARCHIVE_END = datetime(2021, 6, 21)
 FIRST_REBASED_YEAR = 2020
+ARCHIVE_DIALECT = Dialect(quoted=True)
 
 UNKNOWN_TYPE = "0"
 
@@ -30,13 +32,15 @@ _ACTION = Field("merge_action", "string")
 
 MERGE_CONFLICTS = MEMBERS.named("members_merge_conflicts")
 MERGE_CHANGES = MEMBERS.named("members_merge_changes", _ACTION)
+# Every distinct row that the backlog has received, and with a null batch the member as they were before it.
+BACKLOG = MEMBER_INCREMENTS.named("members_backlog", Field("receipt_no", "int"))
 BACKLOG_CONFLICTS = MEMBER_INCREMENTS.named("members_backlog_conflicts")
 BACKLOG_CHANGES = MEMBER_INCREMENTS.named("members_backlog_changes", _ACTION)
 
 
-def load_members(warehouse: Warehouse, source: str) -> RowsWritten:
+def load_members(warehouse: Warehouse, source: str, dialect: Dialect = Dialect()) -> RowsWritten:
     """Replace the members with plain files, rejecting any whose email is too long."""
-    return load_files(warehouse.table(MEMBERS), source, Dialect())
+    return load_files(warehouse.table(MEMBERS), source, dialect)
 
 
 def load_message_archive(warehouse: Warehouse, source: str) -> RowsWritten:
@@ -46,12 +50,12 @@ def load_message_archive(warehouse: Warehouse, source: str) -> RowsWritten:
     ]
     moved = rebase(F.col("archived_ts"), anchor=ARCHIVE_END, from_year=FIRST_REBASED_YEAR, as_of=warehouse.as_of)
     table = warehouse.table(MEMBER_DIALOGS)
-    return load_files(table, source, Dialect(quoted=True), fields=fields, derived={"message_ts": moved})
+    return load_files(table, source, ARCHIVE_DIALECT, fields=fields, derived={"message_ts": moved})
 
 
 def append_messages(warehouse: Warehouse, source: str) -> RowsWritten:
     """Append plain message files. A rerun with the same source and run time does not append them again."""
-    marks = {"appended": [source, warehouse.as_of.isoformat()]}
+    marks = {f"appended {source}": warehouse.as_of.isoformat()}
     return load_files(warehouse.table(MEMBER_DIALOGS), source, Dialect(), append=True, marks=marks)
 
 
@@ -65,16 +69,18 @@ def merge_members(warehouse: Warehouse, increment: DataFrame, *, null_safe: bool
     """Upsert an increment into the members, and return the rows written per table.
 
     Ids with differing rows go to ``MERGE_CONFLICTS``, and what was inserted or updated to
-    ``MERGE_CHANGES``. The members are published last, and only if something changed.
+    ``MERGE_CHANGES``. That record and then the members are published only if something changed, so a rerun
+    leaves both as they are.
     """
     members, changes = warehouse.table(MEMBERS), warehouse.table(MERGE_CHANGES)
     staged = members.clone("members_merge_increment")
     written = {staged.spec.name: staged.replace(increment.select(*MEMBERS.columns))}
 
     agreed, conflicts = split_conflicts(staged.read(), _KEY)
+    found = find_changes(members.read(), agreed, _KEY, null_safe=null_safe)
     writes = {
         MERGE_CONFLICTS.name: partial(warehouse.table(MERGE_CONFLICTS).replace, conflicts),
-        MERGE_CHANGES.name: partial(changes.replace, find_changes(members.read(), agreed, _KEY, null_safe=null_safe)),
+        MERGE_CHANGES.name: partial(_replace_if_any, changes, found),
     }
     written |= run_together(warehouse.spark, writes)
     if written[MERGE_CHANGES.name]:
@@ -85,29 +91,47 @@ def merge_members(warehouse: Warehouse, increment: DataFrame, *, null_safe: bool
 def merge_member_backlog(warehouse: Warehouse, increments: DataFrame) -> RowsWritten:
     """Apply numbered increments in order, rewriting the members once however many there are.
 
-    Every table notes the last ``batch_no`` that it holds, so no batch is applied or logged twice.
+    Rows may come in any call, even after newer batches. Each id with a new row is worked out again from all the
+    rows that it has received, so the members and both logs end as if everything had come in one call. The members
+    note the last receipt that they hold, so no row is applied or logged twice.
     """
-    members, changes = warehouse.table(MEMBERS), warehouse.table(BACKLOG_CHANGES)
-    pending = _batches_after(members, increments)
-    (last_batch,) = pending.agg(F.max("batch_no")).first()
-    if last_batch is None:
+    members, backlog, changes = (warehouse.table(spec) for spec in (MEMBERS, BACKLOG, BACKLOG_CHANGES))
+    received, applied = _receive(backlog, increments, members.read()), members.version().marks.get("receipt_no", 0)
+    if received == applied:
         return {}
-    marks = {"batch_no": last_batch}
+    touched = backlog.read().where(F.col("receipt_no") > applied).select(*_KEY).distinct()
+    history = hot_lookup(backlog.read(), touched, _KEY, "semi").drop("receipt_no")
+    starts = history.where("batch_no IS NULL").drop("batch_no")
 
-    def log(table: Table, rows: DataFrame) -> int:
-        return table.append(_batches_after(table, rows), marks)
+    def replace_touched(table: Table, rows: DataFrame) -> int:
+        return table.replace(hot_lookup(table.read(), touched, _KEY, "anti").unionByName(rows), {"receipt_no": received})
 
-    agreed, conflicts = split_conflicts(pending, [*_KEY, "batch_no"])
+    agreed, conflicts = split_conflicts(history.where("batch_no IS NOT NULL"), [*_KEY, "batch_no"])
     writes = {
-        BACKLOG_CONFLICTS.name: partial(log, warehouse.table(BACKLOG_CONFLICTS), conflicts),
-        BACKLOG_CHANGES.name: partial(log, changes, find_changes_in_order(members.read(), agreed, _KEY, "batch_no")),
+        BACKLOG_CONFLICTS.name: partial(replace_touched, warehouse.table(BACKLOG_CONFLICTS), conflicts),
+        BACKLOG_CHANGES.name: partial(replace_touched, changes, find_changes_in_order(starts, agreed, _KEY, "batch_no")),
     }
     written = run_together(warehouse.spark, writes)
     latest = F.max_by(F.struct(*MEMBERS.columns), "batch_no").alias("latest")
-    outcome = _batches_after(members, changes.read()).groupBy(*_KEY).agg(latest).select("latest.*")
-    return written | {MEMBERS.name: members.replace(apply_changes(members.read(), outcome, _KEY), marks)}
-
-
-def _batches_after(table: Table, rows: DataFrame) -> DataFrame:
-    held = table.version().marks.get("batch_no")
-    return rows if held is None else rows.where(F.col("batch_no") > held)
+    outcome = changes.read().join(touched, _KEY, "semi").groupBy(*_KEY).agg(latest).select("latest.*")
+    return written | {MEMBERS.name: replace_touched(members, apply_changes(starts, outcome, _KEY))}
+
+
+def _receive(backlog: Table, increments: DataFrame, members: DataFrame) -> int:
+    """Add the unseen rows to the backlog, and return the number of its last receipt."""
+    before = backlog.version()
+    known, rows = backlog.read(before.folders), increments.select(MEMBER_INCREMENTS.columns).dropna(subset="batch_no")
+    new = unseen(rows.distinct(), known, [*_KEY, "batch_no"], nullable=MEMBERS.columns[1:])
+    first_named = unseen(rows.select(*_KEY).distinct(), known, _KEY, repeats=True)
+    receipt = new.unionByName(members.join(first_named, _KEY, "semi"), allowMissingColumns=True)
+    load = backlog.write(receipt.withColumn("receipt_no", F.lit(before.number + 1)))
+    if load.rows:
+        backlog.publish(before, before.folders + load.folders)
+    return before.number + bool(load.rows)
+
+
+def _replace_if_any(table: Table, rows: DataFrame) -> int:
+    before, load = table.version(), table.write(rows)
+    if load.rows or not before.number:
+        table.publish(before, load.folders)
+    return load.rows

@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from vaultloom.network.model import NETWORK_VAULT
-from vaultloom.network.tables import DIALOGS, GROUP_LOG, GROUPS, MEMBER_DIALOGS
-from vaultloom.operators.partitions import roll_over_tiers
+from vaultloom.operators.partitions import compact
 from vaultloom.session import run_together
 from vaultloom.sources.tables import RowsWritten, Warehouse
 
-TIERED_TABLES = (GROUPS, DIALOGS, GROUP_LOG, MEMBER_DIALOGS, *[entity.spec for entity in NETWORK_VAULT.entities])
-
 
 def roll_over_tables(warehouse: Warehouse) -> RowsWritten:
-    """Merge the aged partitions of staging and the vault into months and years."""
-    jobs = {spec.name: partial(roll_over_tiers, warehouse.table(spec)) for spec in TIERED_TABLES}
+    """Merge aged partitions into months and years, and the small folders of appends, in every table."""
+    jobs = {name: partial(compact, warehouse.open(name)) for name in warehouse.table_names()}
     return {name: rows for name, rows in run_together(warehouse.spark, jobs).items() if rows}

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.numbers import exact_ratio
 from vaultloom.network import model
+from vaultloom.operators.frames import literal_rows
 from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.ranking import rank_descending, top_k
-from vaultloom.operators.reach import count_reachable, count_reachable_directly
+from vaultloom.operators.reach import count_reachable
 from vaultloom.sources.scratch import materialize
 from vaultloom.vault.stored import StoredVault
 from vaultloom.vault.virtual import VirtualVault
@@ -24,13 +25,16 @@ def group_conversion(vault: Vault, groups: int = 10) -> DataFrame:
     """In the oldest groups that anyone joined, how many users wrote compared with how many joined.
 
     Writers need not have joined, so the ratio can exceed 1. It is null for a group without messages.
-    Writers are counted for the chosen groups alone, so both broadcasts have at most ``groups`` rows.
+    The chosen groups, at most ``groups`` rows, are worked out once and become a filter on the scan of messages.
     """
-    oldest = _oldest(vault, _joiner_counts(vault), groups)
-    messages = vault.read(model.L_GROUPS_DIALOGS).join(F.broadcast(oldest), "group_id", "semi")
-    writers = count_reachable_directly(_as_first_hop(messages), _senders(vault)).toDF("group_id", WRITERS)
-    counts = oldest.join(F.broadcast(writers), "group_id", "left").select(*oldest.columns, WRITERS)
-    return _by_conversion(counts, groups)
+    chosen = _oldest(vault, _joiner_counts(vault), groups)
+    oldest = chosen.collect()
+    messages = vault.read(model.L_GROUPS_DIALOGS).where(F.col("group_id").isin([row.group_id for row in oldest]))
+    writers = vault.follow(model.L_USER_MESSAGE, messages.select("group_id", "message_id"), "message_id")
+    with_every_group = writers.unionByName(messages.select("group_id"), allowMissingColumns=True)
+    writers = with_every_group.groupBy("group_id").agg(F.count("user_id").alias(WRITERS))
+    counts = literal_rows(chosen.sparkSession, oldest, chosen.schema.toDDL()).join(writers, "group_id", "left")
+    return _by_conversion(counts.select(*chosen.columns, WRITERS), groups)
 
 
 def event_conversion(vault: Vault, groups: int = 10) -> DataFrame:
@@ -97,21 +101,14 @@ def _events(vault: Vault, *events: str) -> DataFrame:
     return vault.read(model.S_AUTH_HISTORY).where(F.col("event").isin(*events))
 
 
-def _as_first_hop(group_messages: DataFrame) -> DataFrame:
-    return group_messages.selectExpr("group_id AS source", "message_id AS via")
-
-
-def _senders(vault: Vault) -> DataFrame:
-    return vault.read(model.L_USER_MESSAGE).selectExpr("message_id AS via", "user_id AS target")
-
-
 def _joiner_counts(vault: Vault) -> DataFrame:
     return _events(vault, "add").groupBy("group_id").agg(F.count_distinct("user_id").alias(JOINERS))
 
 
 def _writer_counts(vault: Vault) -> DataFrame:
-    messages = _as_first_hop(vault.read(model.L_GROUPS_DIALOGS))
-    return count_reachable(messages, _senders(vault)).toDF("group_id", WRITERS)
+    messages = vault.read(model.L_GROUPS_DIALOGS).selectExpr("group_id AS source", "message_id AS via")
+    senders = vault.read(model.L_USER_MESSAGE).selectExpr("message_id AS via", "user_id AS target")
+    return count_reachable(messages, senders).toDF("group_id", WRITERS)
 
 
 def _oldest(vault: Vault, counts: DataFrame, groups: int) -> DataFrame:

@@ -10,7 +10,7 @@ from vaultloom.graph.components import connected_components
 from vaultloom.graph.pagerank import pagerank
 from vaultloom.graph.roots import nearest_roots
 from vaultloom.network.facts import PAIR, Network
-from vaultloom.operators.joins import keep_known, hot_lookup
+from vaultloom.operators.joins import hot_lookup, keep_known
 from vaultloom.operators.quality import value_counts
 from vaultloom.sources.scratch import materialize
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import seconds_between
-from vaultloom.operators.joins import distinct_ids, keep_known, hot_lookup
+from vaultloom.operators.joins import distinct_ids, hot_lookup, keep_known
 from vaultloom.sources.tables import Warehouse
 
 PAIR = ["group_id", "user_id"]

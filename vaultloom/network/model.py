@@ -24,6 +24,7 @@ H_DIALOGS = Hub(
     source="dialogs",
     key=Attribute("message_id", "bigint"),
     attributes=(Attribute("message_ts", "timestamp_ntz"),),
+    ordered_by="message_id",
 )
 
 L_USER_MESSAGE = Link(
@@ -31,12 +32,15 @@ L_USER_MESSAGE = Link(
     hash_key="hk_l_user_message",
     source="dialogs",
     sides=(Side(H_USERS, "message_from"), Side(H_DIALOGS, "message_id")),
+    ordered_by="message_id",
+    spread_by="hk_user_id",
 )
 L_GROUPS_DIALOGS = Link(
     "l_groups_dialogs",
     hash_key="hk_l_groups_dialogs",
     source="dialogs",
     sides=(Side(H_DIALOGS, "message_id"), Side(H_GROUPS, "message_group")),
+    ordered_by="message_id",
 )
 L_ADMINS = Link(
     "l_admins",
@@ -80,6 +84,7 @@ S_AUTH_HISTORY = Satellite(
         Attribute("event", "string"),
         Attribute("event_dt", "timestamp_ntz", source="event_datetime"),
     ),
+    ordered_by="event_dt",
 )
 
 # Kept beside the vault: it gains a version per change, where the satellites above are rebuilt.

@@ -1,4 +1,4 @@
-"""Lookups and membership tests whose left side may pile up on one key.
+"""Lookups and membership tests whose left side may pile up on one key. Any other join is a plain ``join``.
 
 Adaptive execution splits the partition of a hot key only if both sides of a join come straight from a
 shuffle. A side that was just aggregated on the join key does not: Spark reuses its partitioning, and
@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.narrowing import narrowed
+from vaultloom.sources.scratch import materialize_and_measure
 
 
 def hot_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key. ``how`` is inner, left, semi or anti."""
     renamed = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     condition = " AND ".join(f"{_reshuffled(key)} = {_reshuffled(other)}" for key, other in renamed.items())
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
+    # The optimizer cannot see through the condition, so it is told which rows can never match.
+    has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in renamed)
+    rows = rows.where(has_key) if how in ("inner", "semi") else rows
+    joined = rows.join(table.where(has_key).withColumnsRenamed(renamed), F.expr(condition), how)
     return joined if how in ("semi", "anti") else joined.drop(*renamed.values())
 
 
@@ -63,6 +67,39 @@ def unseen(
     return rows.join(others.distinct() if repeats else others, F.expr(" AND ".join(same)), "anti")
 
 
+def unseen_in_buckets(rows: DataFrame, stored: DataFrame, bucket_key: str, keys: Sequence[str]) -> DataFrame:
+    """``unseen`` for a table that is read in buckets of ``bucket_key``, a hash of ``keys``. It is not shuffled."""
+    others = narrowed(stored, rows, keys).selectExpr(*[f"`{key}` AS `_stored_{key}`" for key in (bucket_key, *keys)])
+    # Equalities would become join keys, on all of which Spark would want both sides partitioned.
+    same = [f"`{key}` >= `_stored_{key}` AND `{key}` <= `_stored_{key}`" for key in keys]
+    return rows.join(others, F.expr(" AND ".join([f"`{bucket_key}` = `_stored_{bucket_key}`", *same])), "anti")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1000) -> DataFrame:
+    """An inner join in which a key with many rows on both sides is spread over many tasks.
+
+    Adaptive execution splits by input size and so misses a join whose output explodes. Here each side of a busy
+    key is dealt into strips of about ``tile_rows`` rows, and every two strips meet in a tile of their own.
+    """
+    sides = left.select(*keys, F.lit(0).alias("side")).union(right.select(*keys, F.lit(1)))
+    strips = [F.ceil(F.count_if(F.col("side") == side) / tile_rows).alias(f"_strips_{side}") for side in (0, 1)]
+    busy, measured = materialize_and_measure(
+        sides.groupBy(*keys).agg(*strips).where("_strips_0 * _strips_1 > 1"), keys=F.count("*")
+    )
+    if not measured["keys"]:
+        return left.join(right, list(keys))
+
+    tile, tasks = [*keys, "_strip_0", "_strip_1"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own: int, other: int) -> DataFrame:
+        sized = hot_lookup(rows, busy, keys, "left").fillna(1, ["_strips_0", "_strips_1"])
+        placed = sized.withColumn(f"_strip_{own}", F.pmod(F.xxhash64(*rows.columns), f"_strips_{own}"))
+        copied = placed.withColumn(f"_strip_{other}", F.expr(f"explode(sequence(0, _strips_{other} - 1))"))
+        return copied.drop("_strips_0", "_strips_1").repartition(tasks, *tile)
+
+    return dealt(left, 0, 1).hint("merge").join(dealt(right, 1, 0), tile).drop("_strip_0", "_strip_1")
+
+
 def not_in(rows: DataFrame, column: str, values: DataFrame, value_column: str) -> DataFrame:
     """SQL's ``column NOT IN (values)``, for lists of any size.
 

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import first_day_of_recent_months
 from vaultloom.operators.quality import assert_empty
-from vaultloom.sources.partitioning import Days
+from vaultloom.sources.partitioning import CalendarTiers, Days
 from vaultloom.sources.tables import Table
 
 _UNFINISHED_SWAP = "unfinished_swap"
 
 
 def swap_partitions(one: Table, other: Table, days: Days) -> None:
-    """Exchange the partitions of ``days`` between two tables of a warehouse. No data is read or moved.
+    """Exchange the partitions of ``days`` between two tables of a warehouse.
 
+    No data is read or moved, except that a month or year that the range cuts through is first stored by day.
     The first table to be published notes what the second is owed. Calling this again after a stop
     completes that swap and does not start another.
     """
@@ -49,9 +51,11 @@ def finish_swap(table: Table) -> dict[str, Any] | None:
 def _whole_partitions(table: Table, days: Days) -> list[str]:
     folders = table.folders_within(days)
     cut = [folder for folder in folders if not days.contains(table.spec.partitioning.days(folder))]
-    if cut:
-        raise ValueError(f"the days {days.first} to {days.last} cut through the partition {cut[0]}")
-    return folders
+    if not cut:
+        return folders
+    by_day = table.warehouse.table(replace(table.spec, partitioning=table.spec.partitioning.never_aging()))
+    _exchange(table, add=by_day.write(table.read(cut)).folders, drop=cut)
+    return table.folders_within(days)
 
 
 def _exchange(table: Table, *, add: Sequence[str], drop: Sequence[str], marks: Mapping[str, Any] | None = None) -> None:
@@ -77,6 +81,15 @@ def backfill_nulls(live: Table, column: str, default: Any, *, months: int) -> in
     return copied
 
 
+def compact(table: Table, max_folders: int = 8) -> int:
+    """Merge the folders that have piled up in a tiered or unpartitioned table. Returns the rows rewritten."""
+    if isinstance(table.spec.partitioning, CalendarTiers):
+        return roll_over_tiers(table, max_folders)
+    if table.spec.partitioning or len(table.version().folders) <= max_folders:
+        return 0
+    return table.replace(table.read())
+
+
 def roll_over_tiers(table: Table, max_folders: int = 8) -> int:
     """Merge aged days into months and aged months into years. Returns the number of rows rewritten.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import timestamp_literal
-from vaultloom.operators.joins import keep_unknown, hot_lookup
+from vaultloom.operators.joins import distinct_ids, hot_lookup
 from vaultloom.session import run_together
 from vaultloom.sources.scratch import materialize
 
@@ -24,6 +24,7 @@ class Check:
     name: str
     table: str
     condition: str
+    column: str | None = None
 
     def broken(self) -> Column:
         return ~F.expr(self.condition)
@@ -93,6 +94,21 @@ def count_matches(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFram
     return rows.agg(F.array(results).alias("results")).select(F.inline("results"))
 
 
+def column_profiles(rows: DataFrame) -> DataFrame:
+    """For each ``column_name``: ``row_count``, ``null_values``, exact ``distinct_values`` and ``text_chars``."""
+    profiles = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(name)).alias("null_values"),
+            F.count_distinct(name).alias("distinct_values"),
+            F.coalesce(F.sum(F.length(name) if data_type == "string" else F.lit(0)), F.lit(0)).alias("text_chars"),
+        )
+        for name, data_type in rows.dtypes
+    ]
+    return rows.agg(F.array(profiles).alias("profiles")).select(F.inline("profiles"))
+
+
 def value_counts(rows: DataFrame, *columns: str) -> DataFrame:
     """Each distinct combination of ``columns`` with its ``row_count``."""
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
@@ -108,7 +124,7 @@ def primary_key_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame
 def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Each ``missing_id`` that the parent lacks, with the ``row_count`` of the child rows that carry it."""
     values = value_counts(child.where(F.col(column).isNotNull()), column)
-    return keep_unknown(values, column, parent, key).withColumnRenamed(column, "missing_id")
+    return values.join(distinct_ids(parent, key, column), column, "anti").withColumnRenamed(column, "missing_id")
 
 
 def with_reasons(rows: DataFrame, constraints: Sequence[Constraint], parents: Mapping[str, DataFrame]) -> DataFrame:

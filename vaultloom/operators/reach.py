@@ -23,7 +23,7 @@ def count_reachable(first: DataFrame, second: DataFrame, *, max_fanout: int = 16
     """
     wide = value_counts(first, "via").toDF("via", "sources").where(F.col("sources") > max_fanout)
     if wide.isEmpty():
-        return count_reachable_directly(first, second)
+        return _count_by_joining(first, second)
 
     sized = wide.join(value_counts(second, "via"), "via")
     crowded = materialize(sized.where(F.col("row_count") > max_pairs / F.col("sources")).select("via"))
@@ -43,7 +43,7 @@ def count_reachable(first: DataFrame, second: DataFrame, *, max_fanout: int = 16
     return union_all(terms).groupBy("source").agg(F.sum("row_count").alias("reached"))
 
 
-def count_reachable_directly(first: DataFrame, second: DataFrame) -> DataFrame:
+def _count_by_joining(first: DataFrame, second: DataFrame) -> DataFrame:
     """``count_reachable`` by a plain join, for a ``first`` that is known to have few sources per ``via``."""
     pairs = hot_lookup(second, first, "via").select("source", "target")
     with_every_source = pairs.unionByName(first.select("source"), allowMissingColumns=True)

@@ -98,6 +98,9 @@ STAGING_ROW_COUNTS = union_all(
         unnest([count(*) - count(reason), count(reason)]) AS rows_written FROM {checked}"""
     for name, checked in CHECKED.items()
 )
+DELIVERED_USER_IDS = f"""(
+    SELECT {_typed("f[1]", _ID)} AS id FROM (SELECT {_QUOTED} AS f FROM {_landed("users")}) WHERE id IS NOT NULL
+)"""
 DELIVERY_REJECTS = union_all(_rejected(checked) for checked in CHECKED.values())
 STAGED_MESSAGES = _loaded(CHECKED["dialogs"])
 STAGED_GROUP_LOG = _loaded(CHECKED["group_log"])
@@ -111,19 +114,17 @@ _MEMBERS = _checked(
 )
 LOADED_MEMBERS = _loaded(_MEMBERS)
 MEMBER_REJECTS = _rejected(_MEMBERS)
-NARROW_MEMBERS = _loaded(
-    _checked(
-        _sandbox("members_semicolon"),
-        _SEMICOLONS,
-        {"id": _ID, "age": "BIGINT", "gender": 1, "email": 50},
-        null_key="id IS NULL",
-    )
+CHECKED_NARROW_MEMBERS = _checked(
+    _sandbox("members_semicolon"),
+    _SEMICOLONS,
+    {"id": _ID, "age": "BIGINT", "gender": 1, "email": 50},
+    null_key="id IS NULL",
 )
+NARROW_MEMBERS = _loaded(CHECKED_NARROW_MEMBERS)
 
 REBASED_TIME = "CASE WHEN year(message_ts) >= 2020 THEN message_ts + INTERVAL 33 MONTH ELSE message_ts END"
-REBASED_ARCHIVE = f"""
-SELECT * REPLACE ({REBASED_TIME} AS message_ts) FROM ({_member_messages("dialogs_archive", _QUOTED)})
-"""
+ARCHIVED_MESSAGES = _member_messages("dialogs_archive", _QUOTED)
+REBASED_ARCHIVE = f"SELECT * REPLACE ({REBASED_TIME} AS message_ts) FROM ({ARCHIVED_MESSAGES})"
 
 EXTRA_MESSAGES = _member_messages("dialogs_extra", _COMMAS)
 MESSAGES_AFTER_APPEND = union_all(["SELECT * FROM member_dialogs", EXTRA_MESSAGES])

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import day_start, month_diff, rebase, shift_months, timestamp_literal
 from vaultloom.functions.numbers import exact_ratio
-from vaultloom.jobs.members import ARCHIVE_END, FIRST_REBASED_YEAR, UNKNOWN_TYPE
+from vaultloom.jobs.members import ARCHIVE_DIALECT, ARCHIVE_END, FIRST_REBASED_YEAR, UNKNOWN_TYPE
 from vaultloom.network.checks import NETWORK_OPENED
 from vaultloom.network.facts import PAIR
-from vaultloom.operators.joins import keep_known, keep_unknown, hot_lookup
+from vaultloom.network.tables import MEMBER_DIALOGS
+from vaultloom.operators.joins import hot_lookup, keep_known, keep_unknown
 from vaultloom.operators.ranking import top_k
 from vaultloom.plans.extract import RUN_TIME, Extract
+from vaultloom.sources.delimited import parse_records
+from vaultloom.sources.records import read_records
 
 KNOWN_EVENTS = ("create", "add", "leave", "message")
 RETENTION_YEARS = 3
@@ -237,6 +240,8 @@ def messages_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebased_message_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the archive load's shift: each message's time beside the time that it would get."""
+    """A preview of the archive load's shift: each archived message's time beside the time that it would get."""
+    records = read_records(spark, Extract(spark, data_dir).sandbox_files("dialogs_archive"), ARCHIVE_DIALECT)
+    messages = parse_records(records, ARCHIVE_DIALECT, MEMBER_DIALOGS.fields).where("reason IS NULL").select("row.*")
     moved = rebase(F.col("message_ts"), anchor=ARCHIVE_END, from_year=FIRST_REBASED_YEAR, as_of=RUN_TIME)
-    return Extract(spark, data_dir)["member_dialogs"].select("message_id", "message_ts", moved.alias("rebased_ts"))
+    return messages.select("message_id", "message_ts", moved.alias("rebased_ts"))

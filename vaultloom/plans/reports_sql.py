@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vaultloom.plans.ingest_sql import REBASED_TIME
+from vaultloom.plans.ingest_sql import ARCHIVED_MESSAGES, REBASED_TIME
 from vaultloom.plans.shared_sql import JOINS, RUN_TIME, USER_IDS, exact_ratio
 
 _REGISTRATIONS = "(SELECT id AS user_id, min(registration_dt) AS registered_at FROM social_users GROUP BY id)"
@@ -120,4 +120,4 @@ MESSAGES_PER_TYPE = """
 SELECT coalesce(message_type, '0') AS message_type, count(*) AS messages FROM member_dialogs GROUP BY 1
 """
 
-REBASED_MESSAGE_TIMES = f"SELECT message_id, message_ts, {REBASED_TIME} AS rebased_ts FROM member_dialogs"
+REBASED_MESSAGE_TIMES = f"SELECT message_id, message_ts, {REBASED_TIME} AS rebased_ts FROM ({ARCHIVED_MESSAGES})"

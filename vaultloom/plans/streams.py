@@ -15,6 +15,7 @@ from vaultloom.plans.extract import Extract
 from vaultloom.sources.tables import Warehouse
 from vaultloom.streaming import attribution, current, loads
 from vaultloom.streaming.replay import BATCHES, replay
+from vaultloom.streaming.rollup import drain
 from vaultloom.vault.model import VaultModel
 from vaultloom.vault.stored import StoredVault
 
@@ -62,32 +63,30 @@ def upsert_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members after a stream of changes, in which a late old version never overwrites a newer one."""
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
-    current.upsert_members(warehouse, extract["members"], replay(extract["members_inc"])).awaitTermination()
-    return current.CURRENT_MEMBERS.read(warehouse)
+    stream = current.upsert_members(warehouse, extract["members"], replay(extract["members_inc"]))
+    return drain(stream, warehouse.table(current.CURRENT_MEMBERS))
 
 
 def track_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who belongs to which group, from joins and leaves that arrive out of order."""
     extract = Extract(spark, data_dir)
     warehouse, network = extract.new_warehouse(), replace(extract.network, group_log=replay(extract["group_log"]))
-    current.track_memberships(warehouse, network).awaitTermination()
-    return current.MEMBERSHIPS.read(warehouse)
+    return drain(current.track_memberships(warehouse, network), warehouse.table(current.MEMBERSHIPS))
 
 
 def count_half_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows, joins and leaves per half hour of event time, corrected as late rows arrive."""
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
-    current.count_half_hours(warehouse, replay(extract["group_log"])).awaitTermination()
-    return current.HALF_HOURS.read(warehouse)
+    return drain(current.count_half_hours(warehouse, replay(extract["group_log"])), warehouse.table(current.HALF_HOURS))
 
 
 def track_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's joiners, writers and conversion, kept current from the log and message streams."""
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
-    current.track_conversion(warehouse, _streaming_network(extract)).awaitTermination()
-    return current.current_conversion(warehouse)
+    stream = current.track_conversion(warehouse, _streaming_network(extract))
+    return drain(stream, warehouse.table(current.GROUP_COUNTS))
 
 
 def attribute_messages(spark: SparkSession, data_dir: str) -> DataFrame:

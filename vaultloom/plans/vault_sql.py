@@ -16,8 +16,8 @@ from vaultloom.plans.shared_sql import (
 )
 
 _FIRST_LOAD = "TIMESTAMP '2024-01-01 00:00:00'"
-_TYPED = {"users": "social_users", "groups": "social_groups", "dialogs": "dialogs", "group_log": "group_log"}
-_HUBS = {"h_users": ("users", "id"), "h_groups": ("groups", "id"), "h_dialogs": ("dialogs", "message_id")}
+TYPED = {"users": "social_users", "groups": "social_groups", "dialogs": "dialogs", "group_log": "group_log"}
+HUBS = {"h_users": ("users", "id"), "h_groups": ("groups", "id"), "h_dialogs": ("dialogs", "message_id")}
 
 # Each link's source, and for both its sides the column and the hub.
 LINKS = {
@@ -28,17 +28,17 @@ LINKS = {
 }
 
 
-def _hub_keys(hub: str, *deliveries: dict[str, str]) -> str:
-    source, key = _HUBS[hub]
+def hub_keys(hub: str, *deliveries: dict[str, str]) -> str:
+    source, key = HUBS[hub]
     keys = union_all(f"SELECT {key} FROM {tables[source]} WHERE {key} IS NOT NULL" for tables in deliveries)
     return f"(SELECT DISTINCT * FROM ({keys}))"
 
 
 def linked_rows(link: str, *deliveries: dict[str, str]) -> str:
     """The source rows of the last delivery, by default the typed tables, whose two sides are in the hubs."""
-    deliveries = deliveries or (_TYPED,)
+    deliveries = deliveries or (TYPED,)
     source, sides = LINKS[link]
-    known = " AND ".join(f"{column} IN {_hub_keys(hub, *deliveries)}" for column, hub in sides.items())
+    known = " AND ".join(f"{column} IN {hub_keys(hub, *deliveries)}" for column, hub in sides.items())
     return f"(SELECT * FROM {deliveries[-1][source]} WHERE {known})"
 
 
@@ -111,7 +111,7 @@ FROM (SELECT DISTINCT user_id, group_id FROM group_log)
 
 VAULT_SIZES = union_all(
     [
-        *[_size(hub, _hub_keys(hub, _TYPED), key) for hub, (_, key) in _HUBS.items()],
+        *[_size(hub, hub_keys(hub, TYPED), key) for hub, (_, key) in HUBS.items()],
         *[_size(link, linked_pairs(link), ", ".join(sides)) for link, (_, sides) in LINKS.items()],
         _size("s_admins", linked_pairs("l_admins"), "id, admin_id"),
         _size("s_user_socdem", "social_users", "id"),
@@ -125,13 +125,13 @@ VAULT_SIZES = union_all(
 
 GROWTH_BY_NEXT_DELIVERY = union_all(
     [
-        *[_growth(hub, _hub_keys(hub, _TYPED), _hub_keys(hub, STAGED)) for hub in _HUBS],
-        *[_growth(link, linked_pairs(link), linked_pairs(link, _TYPED, STAGED)) for link in LINKS],
+        *[_growth(hub, hub_keys(hub, TYPED), hub_keys(hub, STAGED)) for hub in HUBS],
+        *[_growth(link, linked_pairs(link), linked_pairs(link, TYPED, STAGED)) for link in LINKS],
     ]
 )
 
 CONVERSION_FROM_FILES = f"""
-WITH {", ".join(f"{table} AS {STAGED[name]}" for name, table in _TYPED.items())}
+WITH {", ".join(f"{table} AS {STAGED[name]}" for name, table in TYPED.items())}
 SELECT * FROM ({GROUP_CONVERSION})
 """
 
@@ -156,7 +156,7 @@ GROWTH_BY_REFRESH = union_all(
 
 RECOVERED_EVENTS = with_activity_key(f"""
     SELECT user_id, group_id, user_id_from, event, event_datetime AS event_dt, {AUDIT}
-    FROM ({linked_rows("l_user_group_activity", _TYPED, STAGED)} EXCEPT {_KNOWN_NEW_LOG})
+    FROM ({linked_rows("l_user_group_activity", TYPED, STAGED)} EXCEPT {_KNOWN_NEW_LOG})
 """)
 
 _LINKED_LINES = """(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,7 @@ def write_clustered(
     files = FileSystem(rows.sparkSession, location)
     if files.exists(location):
         raise FileExistsError(location)
-    balanced = rows.withColumn("_bucket", F.pmod(F.hash(*bucket_by), F.lit(buckets))).hint("rebalance", "_bucket")
-    writer = balanced.drop("_bucket").write.bucketBy(buckets, list(bucket_by)).sortBy(list(sort_by))
+    writer = balance_buckets(rows, buckets, bucket_by).write.bucketBy(buckets, list(bucket_by)).sortBy(list(sort_by))
     writer.saveAsTable(name, format="parquet", path=location)
     layout = {"schema": rows.schema.toDDL(), "buckets": buckets, "bucket_by": bucket_by, "sort_by": sort_by}
     files.create_json(f"{location}/{_LAYOUT_FILE}", layout)
@@ -44,6 +45,33 @@ def open_clustered(spark: SparkSession, name: str, location: str) -> DataFrame:
     return spark.table(name)
 
 
+def balance_buckets(rows: DataFrame, buckets: int, bucket_by: Sequence[str], partition: Sequence[str] = ()) -> DataFrame:
+    """Bring together the rows of each bucket of each partition, splitting those that are too large for one task."""
+    numbered = rows.withColumn("_bucket", F.pmod(F.hash(*bucket_by), F.lit(buckets)))
+    return numbered.hint("rebalance", *partition, "_bucket").drop("_bucket")
+
+
+@contextmanager
+def passing_name(spark: SparkSession) -> Iterator[str]:
+    """A catalog name for one read or write, since Spark knows of buckets only through its catalog.
+
+    The table must be external, so that forgetting the name leaves its files alone.
+    """
+    name = f"vaultloom_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def read_buckets(spark: SparkSession, pattern: str, schema: str, buckets: int, bucket_by: str) -> DataFrame:
+    """The bucketed files in the folders that the glob ``pattern`` matches, as one relation with that layout."""
+    with passing_name(spark) as name:
+        layout = f"CLUSTERED BY (`{bucket_by}`) INTO {buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION :pattern", {"pattern": pattern})
+        return spark.table(name)
+
+
 def stored_bucket() -> Column:
     """The number of the bucket that a row of a clustered table was read from."""
     return F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")

@@ -45,6 +45,10 @@ class FileSystem:
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
 
+    def delete_folder(self, folder: str) -> None:
+        if not self._hadoop.delete(self._path(folder), True):
+            raise OSError(f"cannot delete {folder}")
+
     def move(self, source: str, target: str) -> None:
         """Rename a file, never over an existing one."""
         if self.exists(target):

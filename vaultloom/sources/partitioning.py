@@ -84,6 +84,10 @@ class CalendarTiers:
         }
         return Days(first, last[values["tier"]])
 
+    def never_aging(self) -> CalendarTiers:
+        """Tiers with the same folder names, in which every row is stored by day."""
+        return CalendarTiers(self.column, months=12 * date.max.year, years=date.max.year)
+
     def has_aged(self, folder: str, as_of: datetime) -> bool:
         """Whether the rows of a partition folder belong in a coarser tier at ``as_of``."""
         tier = _folder_values(folder)["tier"]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vaultloom.sources.partitioning import Partitioning
+from vaultloom.sources.partitioning import ByDay, CalendarTiers, Partitioning
 
 
 @dataclass(frozen=True)
@@ -24,20 +27,67 @@ class Field:
     enforce_length: bool = False
 
 
+def fields_of(columns: str) -> tuple[Field, ...]:
+    """Fields without rules, from a list of names and simple types such as ``"id bigint, name string"``."""
+    return tuple(Field(*column.split()) for column in columns.split(","))
+
+
+@dataclass(frozen=True)
+class Rollup:
+    """How the partial results in a table's files combine into its one row per value of ``keys``.
+
+    ``aggregates`` are SQL expressions, each named like the column that it gives. They must give the same result
+    however their input is divided and ordered. That is what lets a late row correct an old result.
+    """
+
+    keys: tuple[str, ...]
+    aggregates: tuple[str, ...]
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*map(F.expr, self.aggregates)).select(rows.columns)
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns, partitioning and the order of rows in its files."""
+    """A table's name, columns and layout: its partitions, its hash buckets and the order of rows in its files.
+
+    Spark cannot skip parts of a file by a timestamp without a zone. So the files also store the date of the
+    column ``day_index``, if one is named.
+    """
 
     name: str
     fields: tuple[Field, ...]
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    rollup: Rollup | None = None
+    day_index: str | None = None
 
     @classmethod
     def of(cls, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> TableSpec:
         """A table with the columns of ``rows``."""
         return cls(name, tuple(Field(column, data_type) for column, data_type in rows.dtypes), partitioning)
 
+    @classmethod
+    def stored_as(cls, name: str, ddl: str, layout: dict[str, Any]) -> TableSpec:
+        """The table that was published with this ``ddl`` and ``layout``."""
+        fields = tuple(Field(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(ddl))
+        partitioning, rollup = layout.get("partitioning"), layout.get("rollup")
+        return cls(
+            name,
+            fields,
+            partitioning and (CalendarTiers if "months" in partitioning else ByDay)(**partitioning),
+            tuple(layout.get("sort_by", ())),
+            layout.get("bucket_by"),
+            rollup and Rollup(tuple(rollup["keys"]), tuple(rollup["aggregates"])),
+            layout.get("day_index"),
+        )
+
+    @property
+    def layout(self) -> dict[str, Any]:
+        """All but the name and the columns, as plain values."""
+        return {key: value for key, value in asdict(self).items() if key not in ("name", "fields")}
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

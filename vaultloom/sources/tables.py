@@ -6,8 +6,9 @@ goes to a new folder, and is then published by a small file that lists the table
     <root>/data/load_folder=<table>-<id>/[<partition>/]part-*.parquet
     <root>/tables/<table>/<version>.json
 
-A job that stops before publishing has changed nothing. No data is ever deleted here: folders that no
-table lists any more are reported by ``Warehouse.retired_folders``. A table has one writer at a time.
+That file also records the table's schema and layout. A job that stops before publishing has changed nothing.
+Data of earlier runs is never deleted here: folders that no table lists any more are reported by
+``Warehouse.retired_folders``. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 from typing import Any
 
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 
 from vaultloom.functions.dates import utc_now
 from vaultloom.operators.frames import estimated_bytes, no_rows
+from vaultloom.operators.pruning import within
+from vaultloom.sources.clustered import balance_buckets, passing_name, read_buckets
 from vaultloom.sources.files import FileSystem
 from vaultloom.sources.partitioning import BY_LOAD_DATE, Days
 from vaultloom.sources.schema import TableSpec
@@ -37,6 +40,8 @@ RowsWritten = dict[str, int]
 
 # Below this size even the largest partition of a write fits one task.
 _SMALL_WRITE_BYTES = 32 * 2**20
+_MIN_BUCKETS = 4
+_INDEXED_DAY = "_indexed_day"
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,8 @@ class Version:
     schema: str = ""
     folders: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
+    layout: dict[str, Any] = field(default_factory=dict)
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -62,12 +69,15 @@ class Warehouse:
     """The tables under ``root``, opened for a run at ``as_of``, by default now in UTC.
 
     ``as_of`` stamps the rows that the run loads and anchors its relative dates, so a rerun with the
-    same value gives the same tables.
+    same value gives the same tables. A new bucketed table gets so many ``buckets``, by default one for
+    every two cores of the cluster, and keeps that number.
     """
 
     spark: SparkSession
     root: str
     as_of: datetime = field(default_factory=utc_now)
+    buckets: int | None = None
+    own_folders: set[str] = field(default_factory=set, compare=False, repr=False)
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo:
@@ -77,6 +87,10 @@ class Warehouse:
     def files(self) -> FileSystem:
         return FileSystem(self.spark, self.root)
 
+    @cached_property
+    def buckets_for_new_tables(self) -> int:
+        return self.buckets or max(self.spark.sparkContext.defaultParallelism // 2, _MIN_BUCKETS)
+
     def at(self, as_of: datetime) -> Warehouse:
         """The same tables, opened for a run at another time."""
         return replace(self, as_of=as_of)
@@ -87,12 +101,16 @@ class Warehouse:
     def table_names(self) -> list[str]:
         return self.files.names(f"{self.root}/tables")
 
-    def read(self, name: str) -> DataFrame:
-        """A published table, by its stored schema."""
+    def open(self, name: str) -> Table:
+        """A published table, by its stored schema and layout."""
         version = self.version(name)
         if not version.number:
             raise LookupError(f"no table {name} in {self.root}")
-        return self.scan(version.folders, version.schema)
+        return self.table(TableSpec.stored_as(name, version.schema, version.layout))
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a published table."""
+        return self.open(name).read()
 
     def store(self, name: str, rows: DataFrame) -> int:
         """Replace the unpartitioned table ``name`` with ``rows``, whatever their columns."""
@@ -125,15 +143,29 @@ class Warehouse:
     def version_file(self, name: str, number: int) -> str:
         return f"{self.root}/tables/{name}/{number:08d}.json"
 
-    def retired_folders(self, keep_versions: int = 2) -> list[str]:
-        """Data folders that only older versions list, for the storage's retention policy to remove."""
-        kept, older = set(), set()
+    def retired_folders(self, keep_versions: int = 2, look_back: int = 1000) -> list[str]:
+        """Data folders that only older versions list, for the storage's retention policy to remove.
+
+        Only the last ``look_back`` versions of each table are read, so ask at least that often.
+        """
+        kept, older, keep_versions = set(), set(), max(keep_versions, 2)
         for name in self.table_names():
             latest = self._latest_number(name)
-            for number in range(1, latest + 1):
-                (kept if number > latest - max(keep_versions, 2) else older).update(self.version(name, number).folders)
+            for number in range(latest, max(latest - keep_versions - look_back, 0), -1):
+                (kept if number > latest - keep_versions else older).update(self.version(name, number).folders)
         return [f"{self.root}/data/{folder}" for folder in sorted(older - kept)]
 
+    def discard_old_copies(self, names: Iterable[str]) -> list[str]:
+        """Of the tables' writes that no current version uses, delete this run's own and return the others."""
+        in_use = {folder.partition("/")[0] for name in self.table_names() for folder in self.version(name).folders}
+        prefixes = tuple(f"load_folder={name}-" for name in names)
+        written = (name for name in self.files.names(f"{self.root}/data") if name.startswith(prefixes))
+        old = {f"{self.root}/data/{name}" for name in written if name not in in_use}
+        for location in self.own_folders:
+            if location in old:
+                self.files.delete_folder(location)
+        return sorted(old - self.own_folders)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -146,9 +178,26 @@ class Table:
         return self.warehouse.version(self.spec.name)
 
     def read(self, folders: Iterable[str] | None = None, *, partition_columns: bool = False) -> DataFrame:
-        """The current rows, or those of some folders. Later writes do not change the DataFrame."""
+        """The current rows, or those of some folders. Later writes do not change the DataFrame.
+
+        A table with a rollup gives one row per key, however many partial results its files hold.
+        """
         schema = f"{self.spec.ddl}, {self.spec.partitioning.schema}" if partition_columns else self.spec.ddl
-        return self.warehouse.scan(self.version().folders if folders is None else folders, schema)
+        rows = self.warehouse.scan(self.version().folders if folders is None else folders, schema)
+        return self.spec.rollup.combine(rows) if self.spec.rollup else rows
+
+    def read_in_buckets(self) -> DataFrame:
+        """The current rows, read so that a join or an aggregation on the bucket column does not shuffle them."""
+        current = self.version()
+        if not (current.buckets and current.folders):
+            return self.read()
+        pattern = f"{self.warehouse.root}/data/{{{','.join(current.folders)}}}"
+        return read_buckets(self.warehouse.spark, pattern, self.spec.ddl, current.buckets, current.layout["bucket_by"])
+
+    def read_near(self, days: Iterable[tuple[date, date]], folders: Iterable[str]) -> DataFrame:
+        """The rows of ``folders`` whose ``day_index`` is null or in some spans of days, and few others."""
+        rows = self.warehouse.scan(folders, f"{self.spec.ddl}, {_INDEXED_DAY} date")
+        return rows.where(within(_INDEXED_DAY, days) | F.isnull(_INDEXED_DAY)).drop(_INDEXED_DAY)
 
     def newest_folders(self) -> list[str]:
         """The folders that the latest version added."""
@@ -195,28 +244,50 @@ class Table:
         """Write rows to a new folder in the declared layout, counting them on the way.
 
         Rows are regrouped by partition first. A table partitioned by load date skips that unless asked to
-        ``regroup``, because the rows of one load share a partition.
+        ``regroup``, because the rows of one load share a partition. A bucketed table is always regrouped.
         """
         partition = self.spec.partitioning.values(self.warehouse.as_of) if self.spec.partitioning else {}
         rows = self.spec.conform(rows).withColumns(partition)
-        if partition and (regroup or self.spec.partitioning != BY_LOAD_DATE):
+        buckets = self._buckets(self.version()) if self.spec.bucket_by else 0
+        if buckets:
+            rows = _gather_buckets(rows, buckets, self.spec.bucket_by, list(partition))
+        elif partition and (regroup or self.spec.partitioning != BY_LOAD_DATE):
             rows = _gather_partitions(rows, list(partition))
+        if self.spec.day_index:
+            rows = rows.withColumn(_INDEXED_DAY, F.col(self.spec.day_index).cast("date"))
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
-        if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*partition, *self.spec.sort_by)
 
         name = f"load_folder={self.spec.name}-{uuid.uuid4().hex}"
         location = f"{self.warehouse.root}/data/{name}"
-        rows.write.partitionBy(*partition).parquet(location)
+        self.warehouse.own_folders.add(location)
+        self._write_files(rows, location, list(partition), buckets)
         folders = [f"{name}/{below}" for below in self.warehouse.files.partitions(location, list(partition))]
         load = Load((folders or [name]) if written.get["rows"] else [], written.get["rows"])
         _log.info("%s: %d rows written", self.spec.name, load.rows)
         return load
 
+    def _write_files(self, rows: DataFrame, location: str, partition: list[str], buckets: int) -> None:
+        order = list(self.spec.sort_by)
+        if not buckets:
+            (rows.sortWithinPartitions(*partition, *order) if order else rows).write.parquet(location, None, partition)
+            return
+        writer = rows.write.partitionBy(partition).bucketBy(buckets, self.spec.bucket_by)
+        with passing_name(self.warehouse.spark) as name:
+            (writer.sortBy(order) if order else writer).saveAsTable(name, format="parquet", path=location)
+
+    def _buckets(self, base: Version) -> int:
+        """The number of buckets for a write after ``base``; 0 if the stored rows are not bucketed as declared."""
+        if not self.spec.bucket_by:
+            return 0
+        if not base.folders:
+            return self.warehouse.buckets_for_new_tables
+        return base.buckets if base.layout.get("bucket_by") == self.spec.bucket_by else 0
+
     def publish(self, base: Version, folders: Iterable[str], marks: Mapping[str, Any] | None = None) -> None:
         """Make ``folders`` the whole table. Fails if another writer has published since ``base``."""
-        version = Version(base.number + 1, self.spec.ddl, sorted(set(folders)), {**base.marks, **(marks or {})})
+        marks, layout = {**base.marks, **(marks or {})}, self.spec.layout
+        version = Version(base.number + 1, self.spec.ddl, sorted(set(folders)), marks, layout, self._buckets(base))
         self.warehouse.files.create_json(self.warehouse.version_file(self.spec.name, version.number), asdict(version))
 
 
@@ -226,3 +297,9 @@ def _gather_partitions(rows: DataFrame, columns: list[str]) -> DataFrame:
         # Opening files is the main cost of a small write, and a rebalance would leave it to one task.
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
     return rows.hint("rebalance", *columns)
+
+
+def _gather_buckets(rows: DataFrame, buckets: int, column: str, partition: list[str]) -> DataFrame:
+    if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+        return rows.repartition(buckets, column)
+    return balance_buckets(rows, buckets, [column], partition)

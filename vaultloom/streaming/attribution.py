@@ -1,7 +1,8 @@
 """Matching joins with the messages that follow them within a day.
 
 No row may be dropped for being late, so a stream-stream join could never release its state. Here both
-sides are kept in a date-partitioned table, and a batch reads only the days next to its own rows.
+sides are kept in a table that is partitioned and sorted by time, and a batch reads only the days next to
+its own rows, even where those lie in a folder of a whole year.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultloom.functions.dates import seconds_between
 from vaultloom.network.facts import DAY_SECONDS, PAIR, Network
-from vaultloom.operators.joins import unseen
+from vaultloom.operators.joins import tiled_join, unseen
 from vaultloom.sources.partitioning import BY_LOAD_DATE, CalendarTiers, Days
 from vaultloom.sources.schema import Field, TableSpec
 from vaultloom.sources.tables import Warehouse
@@ -41,6 +42,8 @@ _ACTIVITY = TableSpec(
     "attribution_activity",
     (*_PAIR_FIELDS, Field("message_id", "bigint"), Field("happened_at", "timestamp_ntz")),
     CalendarTiers("happened_at"),
+    sort_by=("happened_at",),
+    day_index="happened_at",
 )
 
 
@@ -52,18 +55,18 @@ def attribute_messages(warehouse: Warehouse, network: Network, *, every: str | N
     def handle(batch: Batch) -> None:
         activity = batch.warehouse.table(_ACTIVITY)
         days = _days_around(batch.rows)
-        seen = activity.read(activity.folders_within(*days))
+        spans = [(span.first, span.last) for span in days]
+        seen = activity.read_near(spans, activity.folders_within(*days))
         activity.append(unseen(batch.rows.distinct(), seen, [*PAIR, "happened_at"], ["message_id"]), batch.marks)
 
         newest = activity.newest_folders()
-        nearby = activity.folders_within(*days)
-        new, earlier = activity.read(newest), activity.read(set(nearby) - set(newest))
-        matches = _match(new, activity.read(nearby)).unionByName(_match(earlier, new))
+        earlier = activity.read_near(spans, set(activity.folders_within(*days)) - set(newest))
+        matches = new_matches(activity.read(newest), earlier)
         batch.warehouse.table(ATTRIBUTED_MESSAGES).append(batch.stamp(matches), batch.marks)
 
     both_streams = posts.unionByName(adds, allowMissingColumns=True)
-    tables = [_ACTIVITY, ATTRIBUTED_MESSAGES]
-    return start_stream(warehouse, "attribution", both_streams, handle, every=every, compact=tables)
+    tables = [_ACTIVITY.name, ATTRIBUTED_MESSAGES.name]
+    return start_stream(warehouse, "attribution", both_streams, handle, every=every, growing=tables)
 
 
 def _days_around(rows: DataFrame) -> list[Days]:
@@ -72,15 +75,29 @@ def _days_around(rows: DataFrame) -> list[Days]:
     return [Days(max(day, date.min + _DAY) - _DAY, min(day, date.max - _DAY) + _DAY) for day in days]
 
 
-def _match(adds_from: DataFrame, posts_from: DataFrame) -> DataFrame:
-    """An add can only match posts of its own day or the next, so the day is part of the join key."""
-    at, is_add = F.col("happened_at"), F.col("message_id").isNull()
-    day = at.cast("date")
-    adds = adds_from.where(is_add).select(*PAIR, at.alias("added_at"), F.explode(F.array(day, day + 1)).alias("day"))
-    posts = posts_from.where(~is_add).select(*PAIR, "message_id", at.alias("message_ts"), day.alias("day"))
+def new_matches(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The matches between adds and posts of which at least one is ``new``.
+
+    An add can only match posts of its own day or the next, so the day is part of the join key. So is whether the
+    add is new, which keeps earlier posts from meeting earlier adds again.
+    """
+    rows = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+    adds = rows.where("message_id IS NULL").selectExpr(
+        *PAIR,
+        "happened_at AS added_at",
+        "explode(array(date(happened_at), date(happened_at) + 1)) AS day",
+        "is_new AS add_is_new",
+    )
+    posts = rows.where("message_id IS NOT NULL").selectExpr(
+        *PAIR,
+        "message_id",
+        "happened_at AS message_ts",
+        "date(happened_at) AS day",
+        "explode(if(is_new, array(true, false), array(true))) AS add_is_new",
+    )
     return (
-        adds.join(posts, [*PAIR, "day"])
+        tiled_join(adds, posts, [*PAIR, "day", "add_is_new"])
         .withColumn("delay_seconds", seconds_between(F.col("added_at"), F.col("message_ts")))
         .where((F.col("message_ts") >= F.col("added_at")) & (F.col("delay_seconds") < DAY_SECONDS))
-        .drop("day")
+        .drop("day", "add_is_new")
     )

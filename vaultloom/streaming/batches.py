@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vaultloom.functions.dates import timestamp_literal, utc_now
-from vaultloom.operators.partitions import roll_over_tiers
-from vaultloom.sources.schema import Field, TableSpec
+from vaultloom.operators.partitions import compact
+from vaultloom.sources.schema import Field
 from vaultloom.sources.tables import Warehouse
 
 HALF_HOURLY = "30 minutes"
@@ -45,12 +45,12 @@ def start_stream(
     *,
     every: str | None = None,
     output_mode: str = "append",
-    compact: Sequence[TableSpec] = (),
+    growing: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start the stream ``name``, or resume it from its checkpoint in the warehouse.
 
-    It runs at the interval ``every``, or without one until the input that is there now is drained. The tiered
-    tables in ``compact``, which gain folders with every batch, are rolled over from time to time.
+    It runs at the interval ``every``, or without one until the input that is there now is drained. The tables
+    named in ``growing``, which gain folders with every batch, are compacted from time to time.
     """
 
     def handle_batch(batch_rows: DataFrame, batch_id: int) -> None:
@@ -59,8 +59,8 @@ def start_stream(
         batch = Batch(batch_rows, warehouse.at(utc_now()), {name: f"{query_id}/{batch_id}"})
         handle(batch)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            for spec in compact:
-                roll_over_tiers(batch.warehouse.table(spec), max_folders=BATCHES_PER_COMPACTION // 2)
+            for table in growing:
+                compact(batch.warehouse.open(table), max_folders=BATCHES_PER_COMPACTION // 2)
 
     return (
         rows.writeStream.foreachBatch(handle_batch)

@@ -2,85 +2,76 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vaultloom.functions.keys import hash_key
 from vaultloom.network.facts import PAIR, Network
 from vaultloom.network.tables import MEMBER_INCREMENTS
-from vaultloom.operators.joins import unseen
+from vaultloom.operators.joins import unseen_in_buckets
 from vaultloom.session import settings
 from vaultloom.sources.partitioning import BY_LOAD_DATE
-from vaultloom.sources.schema import Field, TableSpec
+from vaultloom.sources.schema import Rollup, TableSpec, fields_of
 from vaultloom.sources.tables import Warehouse
 from vaultloom.streaming.batches import LOAD_DT, Batch, start_stream
-from vaultloom.streaming.rollup import Rollup
+from vaultloom.streaming.rollup import upsert
 
-_GROUP_ID, _USER_ID = Field("group_id", "bigint"), Field("user_id", "bigint")
 _WINDOW_COUNTS = ("log_rows", "adds", "leaves")
 _WINDOW_STATE_STORES = 4
+_VERSION = ("batch_no", "age", "gender", "email")
 
-
-def _newest_versions(versions: DataFrame) -> DataFrame:
-    newest = versions.groupBy("id").agg(F.max(F.struct("batch_no", "age", "gender", "email")).alias("newest"))
-    return newest.select("id", "newest.*").select(*MEMBER_INCREMENTS.columns)
-
-
-def _latest_memberships(events: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("last_event_at", (~F.col("is_member")).alias("has_left")))
-    return events.groupBy(*PAIR).agg(
-        (~latest["has_left"]).alias("is_member"),
-        F.min("first_added_at").alias("first_added_at"),
-        F.max("last_event_at").alias("last_event_at"),
-    )
-
-
-def _highest_counts(windows: DataFrame) -> DataFrame:
-    return windows.groupBy("window_start").agg(*[F.max(name).alias(name) for name in _WINDOW_COUNTS])
-
-
-def _summed_counts(groups: DataFrame) -> DataFrame:
-    return groups.groupBy("group_id").agg(F.sum("joiners").alias("joiners"), F.sum("writers").alias("writers"))
-
-
-CURRENT_MEMBERS = Rollup(MEMBER_INCREMENTS.named("members_current"), _newest_versions)
-MEMBERSHIPS = Rollup(
-    TableSpec(
-        "memberships",
+CURRENT_MEMBERS = replace(
+    MEMBER_INCREMENTS,
+    name="members_current",
+    rollup=Rollup(("id",), tuple(f"max(struct({', '.join(_VERSION)})).{name} AS {name}" for name in _VERSION)),
+)
+MEMBERSHIPS = TableSpec(
+    "memberships",
+    fields_of("group_id bigint, user_id bigint, is_member boolean, first_added_at timestamp_ntz, last_event_at timestamp_ntz"),
+    rollup=Rollup(
+        tuple(PAIR),
         (
-            _GROUP_ID,
-            _USER_ID,
-            Field("is_member", "boolean"),
-            Field("first_added_at", "timestamp_ntz"),
-            Field("last_event_at", "timestamp_ntz"),
+            "NOT max(struct(last_event_at, NOT is_member AS has_left)).has_left AS is_member",
+            "min(first_added_at) AS first_added_at",
+            "max(last_event_at) AS last_event_at",
         ),
     ),
-    _latest_memberships,
 )
-HALF_HOURS = Rollup(
-    TableSpec(
-        "half_hours", (Field("window_start", "timestamp_ntz"), *[Field(name, "bigint") for name in _WINDOW_COUNTS])
-    ),
-    _highest_counts,
+HALF_HOURS = TableSpec(
+    "half_hours",
+    fields_of("window_start timestamp_ntz, log_rows bigint, adds bigint, leaves bigint"),
+    rollup=Rollup(("window_start",), tuple(f"max({name}) AS {name}" for name in _WINDOW_COUNTS)),
 )
-GROUP_COUNTS = Rollup(
-    TableSpec("group_counts", (_GROUP_ID, Field("joiners", "bigint"), Field("writers", "bigint"))), _summed_counts
+GROUP_COUNTS = TableSpec(
+    "group_counts",
+    fields_of("group_id bigint, joiners bigint, writers bigint, conversion double"),
+    rollup=Rollup(
+        ("group_id",),
+        ("sum(joiners) AS joiners", "sum(writers) AS writers", "try_divide(sum(writers), sum(joiners)) AS conversion"),
+    ),
 )
-ROLLUPS = (CURRENT_MEMBERS, MEMBERSHIPS, HALF_HOURS, GROUP_COUNTS)
 
-_PARTICIPANTS = TableSpec("participants", (_GROUP_ID, _USER_ID, Field("joined", "boolean"), LOAD_DT), BY_LOAD_DATE)
+_PARTICIPANTS = TableSpec(
+    "participants",
+    (*fields_of("hk_pair bigint, group_id bigint, user_id bigint, joined boolean"), LOAD_DT),
+    BY_LOAD_DATE,
+    bucket_by="hk_pair",
+)
 
 
 def upsert_members(
     warehouse: Warehouse, members: DataFrame, changes: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``CURRENT_MEMBERS``, which starts as ``members``, at each id's highest ``batch_no``."""
-    table = warehouse.table(CURRENT_MEMBERS.spec)
+    table = warehouse.table(CURRENT_MEMBERS)
     if not table.version().number:
         table.replace(members)
 
     def handle(batch: Batch) -> None:
-        CURRENT_MEMBERS.upsert(batch.warehouse, batch.rows, batch.marks)
+        upsert(batch.warehouse.table(CURRENT_MEMBERS), batch.rows, batch.marks)
 
     return start_stream(warehouse, "member_changes", changes, handle, every=every)
 
@@ -93,7 +84,7 @@ def track_memberships(warehouse: Warehouse, network: Network, *, every: str | No
     )
 
     def handle(batch: Batch) -> None:
-        MEMBERSHIPS.upsert(batch.warehouse, network.known(batch.rows), batch.marks)
+        upsert(batch.warehouse.table(MEMBERSHIPS), network.known(batch.rows), batch.marks)
 
     return start_stream(warehouse, "memberships", events, handle, every=every)
 
@@ -117,7 +108,7 @@ def count_half_hours(warehouse: Warehouse, group_log: DataFrame, *, every: str |
 
     def handle(batch: Batch) -> None:
         # Without marks a repeated batch is still read in full, which Spark needs to save its totals.
-        HALF_HOURS.upsert(batch.warehouse, batch.rows, marks={})
+        upsert(batch.warehouse.table(HALF_HOURS), batch.rows, marks={})
 
     # A stream keeps one state store per shuffle partition that it starts with, and this state is small.
     with settings(group_log.sparkSession, {"spark.sql.shuffle.partitions": str(_WINDOW_STATE_STORES)}):
@@ -135,17 +126,13 @@ def track_conversion(warehouse: Warehouse, network: Network, *, every: str | Non
 
     def handle(batch: Batch) -> None:
         counted = batch.warehouse.table(_PARTICIPANTS)
-        uncounted = unseen(batch.rows.distinct(), counted.read(), [*PAIR, "joined"])
-        counted.append(batch.stamp(network.known(uncounted)), batch.marks)
+        delivered = network.known(batch.rows.distinct()).withColumn("hk_pair", hash_key(*PAIR))
+        uncounted = unseen_in_buckets(delivered, counted.read_in_buckets(), "hk_pair", [*PAIR, "joined"])
+        counted.append(batch.stamp(uncounted), batch.marks)
         newcomers = counted.read(counted.newest_folders()).select(
             "group_id", F.col("joined").cast("int").alias("joiners"), (~F.col("joined")).cast("int").alias("writers")
         )
-        GROUP_COUNTS.upsert(batch.warehouse, newcomers, batch.marks)
+        upsert(batch.warehouse.table(GROUP_COUNTS), newcomers, batch.marks)
 
     both_streams = joined.unionByName(wrote)
-    return start_stream(warehouse, "conversion", both_streams, handle, every=every, compact=[_PARTICIPANTS])
-
-
-def current_conversion(warehouse: Warehouse) -> DataFrame:
-    """Every group's joiners, writers and conversion, as far as ``track_conversion`` has come."""
-    return GROUP_COUNTS.read(warehouse).withColumn("conversion", F.try_divide("writers", "joiners"))
+    return start_stream(warehouse, "conversion", both_streams, handle, every=every, growing=[_PARTICIPANTS.name])

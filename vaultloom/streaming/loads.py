@@ -13,16 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultloom.network import model
 from vaultloom.network.tables import DELIVERY, GROUP_LOG
-from vaultloom.sources.delimited import load_records
+from vaultloom.sources.delimited import load_records, reject_table
 from vaultloom.sources.records import read_lines, records_from_lines
 from vaultloom.sources.schema import Field
 from vaultloom.sources.tables import Warehouse
 from vaultloom.streaming.batches import Batch, start_stream
 from vaultloom.vault.model import Orphans, VaultModel
-from vaultloom.vault.stored import StoredVault
+from vaultloom.vault.stored import StoredVault, journal_spec, quarantine_name
 
 LANDED_LOG = replace(GROUP_LOG, name="group_log_landed", fields=(Field("source_file", "string"), *GROUP_LOG.fields))
 
+_LINK_TABLES = (model.L_USER_GROUP_ACTIVITY.name, quarantine_name(model.L_USER_GROUP_ACTIVITY))
+
 
 def stage_log_files(
     warehouse: Warehouse, landing: str, *, link: bool = False, files_per_batch: int = 1000, every: str | None = None
@@ -42,7 +44,8 @@ def stage_log_files(
     reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default, a file that is a week older than the newest one would be ignored.
     lines = read_lines(reader.option("maxFileAge", "36500d"), landing)
-    return start_stream(warehouse, "log_files", lines, handle, every=every, compact=[LANDED_LOG])
+    tables = [LANDED_LOG.name, reject_table(warehouse.table(LANDED_LOG)).spec.name, *(_LINK_TABLES if link else ())]
+    return start_stream(warehouse, "log_files", lines, handle, every=every, growing=tables)
 
 
 def load_links(warehouse: Warehouse, group_log: DataFrame, *, every: str | None = None) -> StreamingQuery:
@@ -50,8 +53,7 @@ def load_links(warehouse: Warehouse, group_log: DataFrame, *, every: str | None
 
     Pass ``every=HALF_HOURLY`` to keep running; by default the stream ends when its input is drained.
     """
-    tables = [model.L_USER_GROUP_ACTIVITY.spec]
-    return start_stream(warehouse, "links", group_log, _append_links, every=every, compact=tables)
+    return start_stream(warehouse, "links", group_log, _append_links, every=every, growing=_LINK_TABLES)
 
 
 def _append_links(batch: Batch) -> None:
@@ -68,8 +70,8 @@ def load_events(warehouse: Warehouse, group_log: DataFrame, *, every: str | None
         vault.load(link_only, {"group_log": batch.rows})
         vault.append_events(model.S_AUTH_HISTORY, batch.rows)
 
-    tables = [model.L_USER_GROUP_ACTIVITY.spec, model.S_AUTH_HISTORY.spec]
-    return start_stream(warehouse, "events", group_log, handle, every=every, compact=tables)
+    tables = [model.L_USER_GROUP_ACTIVITY.name, model.S_AUTH_HISTORY.name, journal_spec(model.S_AUTH_HISTORY).name]
+    return start_stream(warehouse, "events", group_log, handle, every=every, growing=tables)
 
 
 def load_messages(warehouse: Warehouse, dialogs: DataFrame, *, every: str | None = None) -> StreamingQuery:
@@ -80,5 +82,5 @@ def load_messages(warehouse: Warehouse, dialogs: DataFrame, *, every: str | None
         StoredVault(batch.warehouse).load(messages, {"dialogs": batch.rows})
 
     keys = dialogs.select("message_id", "message_ts", "message_from", "message_group")
-    tables = [entity.spec for entity in messages.entities]
-    return start_stream(warehouse, "messages", keys, handle, every=every, compact=tables)
+    tables = [entity.name for entity in messages.entities]
+    return start_stream(warehouse, "messages", keys, handle, every=every, growing=tables)

@@ -1,35 +1,25 @@
-"""Keyed tables that a stream can update at the cost of the batch, not of the table."""
+"""Updating a table that has a ``Rollup`` at the cost of the batch, not of the table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from vaultloom.sources.schema import TableSpec
-from vaultloom.sources.tables import Warehouse
+from vaultloom.operators.partitions import compact
+from vaultloom.sources.tables import Table
 
 
-@dataclass(frozen=True)
-class Rollup:
-    """A table with one row per key, stored as partial results that ``combine`` aggregates.
+def upsert(table: Table, rows: DataFrame, marks: Mapping[str, Any], compact_after: int = 16) -> None:
+    """Fold ``rows`` in, once for these ``marks``. Partial results are merged when they pile up."""
+    table.append(table.spec.rollup.combine(table.spec.conform(rows)), marks)
+    compact(table, max_folders=compact_after)
 
-    ``combine`` maps rows of the table's schema to one such row per key, and must give the same result
-    however its input is divided and ordered. That is what lets a late row correct an old result.
-    """
 
-    spec: TableSpec
-    combine: Callable[[DataFrame], DataFrame]
-    compact_after: int = 16
-
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        return self.combine(warehouse.table(self.spec).read())
-
-    def upsert(self, warehouse: Warehouse, rows: DataFrame, marks: Mapping[str, Any]) -> None:
-        """Fold ``rows`` in, once for these ``marks``. Partial results are merged when they pile up."""
-        table = warehouse.table(self.spec)
-        table.append(self.combine(rows), marks)
-        if len(table.version().folders) > self.compact_after:
-            table.replace(self.read(warehouse))
+def drain(query: StreamingQuery, table: Table) -> DataFrame:
+    """Wait for a stream to end, merge what it wrote so that the files too hold one row per key, and return that."""
+    query.awaitTermination()
+    compact(table, max_folders=1)
+    return table.read()

@@ -13,7 +13,7 @@ from vaultloom.functions.dates import timestamp_literal
 from vaultloom.operators.frames import labelled, union_all
 from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.quality import key_counts, value_counts
-from vaultloom.vault.model import Entity, Link, key_names
+from vaultloom.vault.model import Entity, Link, VaultModel, key_names
 from vaultloom.vault.rows import keep_resolved
 from vaultloom.vault.stored import StoredVault
 
@@ -35,6 +35,20 @@ def table_growth(vault: StoredVault, entities: Iterable[Entity]) -> DataFrame:
     return union_all(labelled(vault.read(entity).agg(*counts), table_name=entity.name) for entity in entities)
 
 
+def dangling_rows(vault: StoredVault, model: VaultModel) -> DataFrame:
+    """One row, with ``table_name`` and ``parent``, for each key of a link or satellite that its parent lacks."""
+    ties = [(link, [side.key.name], side.hub) for link in model.links for side in link.sides]
+    ties += [(satellite, key_names(satellite), satellite.parent) for satellite in model.satellites]
+    return union_all(
+        vault.read(child)
+        .select(*keys)
+        .distinct()
+        .join(vault.read(parent).select(*key_names(parent)).toDF(*keys), keys, "anti")
+        .select(F.lit(child.name).alias("table_name"), F.lit(parent.name).alias("parent"))
+        for child, keys, parent in ties
+    )
+
+
 def reconcile_link(vault: StoredVault, link: Link, source: DataFrame) -> DataFrame:
     """Account for every source row of a link, and check the stored link against its hubs.
 

@@ -3,6 +3,10 @@
 Every vault table carries its business keys beside their hash keys. Loads decide what is new on the
 business keys, so a hash collision, which is to be expected among billions of 63-bit link keys, can
 never drop or merge rows.
+
+Tables are partitioned by load date, spread over buckets by their hash key and sorted by load time. A table may
+also name a column that it is ``ordered_by``: an integer key, or an event's time, that mostly grows as rows arrive.
+Its files are then sorted by that column, and an increment reads only the parts near its own values.
 """
 
 from __future__ import annotations
@@ -51,6 +55,7 @@ class Hub:
     source: str
     key: Attribute
     attributes: tuple[Attribute, ...] = ()
+    ordered_by: str | None = None
 
     @property
     def keys(self) -> tuple[Attribute, ...]:
@@ -58,7 +63,7 @@ class Hub:
 
     @property
     def spec(self) -> TableSpec:
-        return _spec(self.name, [self.hash_key], self.keys + self.attributes)
+        return _spec(self, [self.hash_key], self.keys + self.attributes)
 
 
 @dataclass(frozen=True)
@@ -86,13 +91,18 @@ class Side:
 
 @dataclass(frozen=True)
 class Link:
-    """One row per combination of hub keys in ``source``. Its key hashes theirs in the order of ``sides``."""
+    """One row per combination of hub keys in ``source``. Its key hashes theirs in the order of ``sides``.
+
+    ``spread_by`` names a side's hash key to bucket the link by, in place of its own.
+    """
 
     name: str
     hash_key: str
     source: str
     sides: tuple[Side, ...]
     orphans: Orphans = Orphans.DROP
+    ordered_by: str | None = None
+    spread_by: str | None = None
 
     @property
     def keys(self) -> tuple[Attribute, ...]:
@@ -100,7 +110,7 @@ class Link:
 
     @property
     def spec(self) -> TableSpec:
-        return _spec(self.name, [self.hash_key, *[side.hash_key for side in self.sides]], self.keys)
+        return _spec(self, [self.hash_key, *[side.hash_key for side in self.sides]], self.keys, self.spread_by)
 
     def feeds_hub(self, side: Side) -> bool:
         """Whether the side's column is the very one that its hub is loaded from."""
@@ -121,6 +131,7 @@ class Satellite:
     distinct: bool = False
     from_hub: Hub | None = None
     key_name: str | None = None
+    ordered_by: str | None = None
 
     @property
     def hash_key(self) -> str:
@@ -132,7 +143,7 @@ class Satellite:
 
     @property
     def spec(self) -> TableSpec:
-        return _spec(self.name, [self.hash_key], self.keys + self.attributes)
+        return _spec(self, [self.hash_key], self.keys + self.attributes)
 
 
 Entity = Hub | Link | Satellite
@@ -184,10 +195,21 @@ def key_names(entity: Entity) -> list[str]:
     return [key.name for key in entity.keys]
 
 
-def _spec(name: str, hash_keys: list[str], attributes: tuple[Attribute, ...]) -> TableSpec:
+def _spec(
+    entity: Entity, hash_keys: list[str], attributes: tuple[Attribute, ...], spread_by: str | None = None
+) -> TableSpec:
     keys = tuple(Field(key, "bigint", required=True) for key in hash_keys)
     values = tuple(Field(attribute.name, attribute.type) for attribute in attributes)
-    return TableSpec(name, keys + values + AUDIT_FIELDS, BY_LOAD_DATE)
+    order = ("load_dt", entity.ordered_by or entity.keys[0].name)
+    is_ordered_by_time = Field(entity.ordered_by, "timestamp_ntz") in values
+    return TableSpec(
+        entity.name,
+        keys + values + AUDIT_FIELDS,
+        BY_LOAD_DATE,
+        sort_by=order,
+        bucket_by=spread_by or entity.hash_key,
+        day_index=entity.ordered_by if is_ordered_by_time else None,
+    )
 
 
 def _require_distinct(names: list[str], what: str) -> None:

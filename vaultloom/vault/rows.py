@@ -15,14 +15,19 @@ from vaultloom.vault.model import Attribute, Hub, Link, Satellite, Side, key_nam
 
 def hub_rows(hub: Hub, source: DataFrame) -> DataFrame:
     """One row per non-null business key."""
-    keyed = _keyed(source, hub.keys, hub.attributes)
+    keyed = keyed_rows(source, hub.keys, hub.attributes)
     least = [F.min(attribute.name).alias(attribute.name) for attribute in hub.attributes]
     return with_hash_keys(hub, keyed.groupBy(hub.key.name).agg(*least) if least else keyed.distinct())
 
 
 def link_rows(link: Link, source: DataFrame, hubs: Mapping[Side, DataFrame]) -> DataFrame:
     """One row per distinct combination of non-null keys. Sides given in ``hubs`` must be found there."""
-    return with_hash_keys(link, keep_resolved(_keyed(source, link.keys).distinct(), hubs))
+    return with_hash_keys(link, keep_resolved(keyed_rows(source, link.keys).distinct(), hubs))
+
+
+def follow(link_keys: DataFrame, rows: DataFrame, via: str) -> DataFrame:
+    """The distinct ``rows`` that result from replacing ``via`` by the other keys that ``link_keys`` pair it with."""
+    return hot_lookup(link_keys, rows, via).drop(via).distinct()
 
 
 def keep_resolved(rows: DataFrame, hubs: Mapping[Side, DataFrame]) -> DataFrame:
@@ -58,7 +63,7 @@ def unlinked_rows(link: Link, source: DataFrame, linked: DataFrame) -> DataFrame
 
 def described_rows(satellite: Satellite, source: DataFrame) -> DataFrame:
     """The business keys and attributes of the source rows that have all their keys."""
-    rows = _keyed(source, satellite.keys, satellite.attributes)
+    rows = keyed_rows(source, satellite.keys, satellite.attributes)
     return rows.distinct() if satellite.distinct else rows
 
 
@@ -72,7 +77,7 @@ def attach(satellite: Satellite, described: DataFrame, parent: DataFrame) -> Dat
 def undescribed_rows(satellite: Satellite, source: DataFrame, hub: DataFrame) -> DataFrame:
     """The keys of the hub rows that the source no longer holds."""
     keys = key_names(satellite)
-    absent = hub.join(_keyed(source, satellite.keys).distinct(), keys, "anti")
+    absent = hub.join(keyed_rows(source, satellite.keys).distinct(), keys, "anti")
     return absent.select(F.col(satellite.parent.hash_key).alias(satellite.hash_key), *keys)
 
 
@@ -107,6 +112,6 @@ def _hashed_as(key: Attribute) -> str:
     return "bigint" if key.type in ("tinyint", "smallint", "int", "bigint") else "string"
 
 
-def _keyed(source: DataFrame, keys: tuple[Attribute, ...], attributes: Iterable[Attribute] = ()) -> DataFrame:
+def keyed_rows(source: DataFrame, keys: tuple[Attribute, ...], attributes: Iterable[Attribute] = ()) -> DataFrame:
     rows = source.selectExpr(*[item.selection for item in (*keys, *attributes)])
     return rows.where(" AND ".join(f"`{key.name}` IS NOT NULL" for key in keys))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import timestamp_literal
-from vaultloom.operators.joins import unseen
+from vaultloom.operators.joins import hot_lookup, unseen, unseen_in_buckets
+from vaultloom.operators.pruning import is_worth_pruning, spans_of, within
 from vaultloom.operators.quality import assert_empty
 from vaultloom.session import run_together
 from vaultloom.sources.partitioning import BY_LOAD_DATE
@@ -34,12 +35,16 @@ class StoredVault:
     def read(self, entity: Entity) -> DataFrame:
         return self.table(entity).read()
 
+    def follow(self, link: Link, chosen: DataFrame, via: str) -> DataFrame:
+        """Replace the key ``via`` of some rows by the link's other keys, and drop repeats."""
+        return rows.follow(self.read(link).select(*key_names(link)), chosen, via)
+
     def has_quarantine(self, link: Link) -> bool:
-        return bool(self.warehouse.version(_quarantine_name(link)).folders)
+        return bool(self.warehouse.version(quarantine_name(link)).folders)
 
     def quarantined(self, link: Link) -> DataFrame:
         """The source rows that loads could not link, each with its ``reasons`` and the time of its load."""
-        return self.warehouse.read(_quarantine_name(link))
+        return self.warehouse.read(quarantine_name(link))
 
     def stamp(self, new_rows: DataFrame) -> DataFrame:
         """Add the audit columns of this run."""
@@ -51,27 +56,52 @@ class StoredVault:
     ) -> RowsWritten:
         """Load hubs, then links, then satellites, and return the rows written per table.
 
-        Each step is safe to repeat, so a load that stopped is completed by running it again. The
-        quarantine knows a repeated load by ``marks``, which default to the run time.
+        Each step is safe to repeat, so a load that stopped is completed by running it again. Sources are taken for
+        snapshots, of whose orphans a quarantine gains only the occurrences that it lacks. A stream, which delivers
+        each row once, passes its batch's ``marks`` instead, and all its orphans are added once.
         """
-        return _Load(self, model, sources, marks or {"load_dt": self.warehouse.as_of.isoformat()}).run()
+        return _Load(self, model, sources, marks).run()
 
-    def append_unseen(self, entity: Hub | Link, candidates: DataFrame) -> int:
-        """Append the distinct candidates whose business keys the table lacks."""
-        table = self.table(entity)
-        return table.append(self.stamp(unseen(candidates, table.read(), key_names(entity))))
+    def append_unseen(self, entity: Hub | Link, candidates: DataFrame, source: DataFrame) -> int:
+        """Append those of the distinct candidates from ``source`` whose business keys the table lacks."""
+        return self.table(entity).append(self.stamp(self._lacking(entity, candidates, source)))
 
     def append_events(self, satellite: Satellite, source: DataFrame) -> int:
-        """Extend a satellite with the distinct rows of ``source`` that have a parent and are not yet stored."""
-        table, attributes = self.table(satellite), [attribute.name for attribute in satellite.attributes]
-        delivered = rows.described_rows(satellite, source).distinct()
-        events = unseen(delivered, table.read(), key_names(satellite), attributes, repeats=True)
-        return table.append(self.stamp(rows.attach(satellite, events, self.read(satellite.parent))))
+        """Extend a satellite with the distinct rows of ``source`` that have a parent and are not yet stored.
+
+        The same files are listed in the satellite's journal, so that the rows outlast its rebuilds from staging.
+        """
+        table, journal = self.table(satellite), self.warehouse.table(journal_spec(satellite))
+        keys, attributes = key_names(satellite), [attribute.name for attribute in satellite.attributes]
+        delivered, before = rows.described_rows(satellite, source), table.version()
+        stored = table.read(before.folders)
+        if satellite.spec.day_index and is_worth_pruning(stored):
+            stored = table.read_near(spans_of(delivered, satellite.spec.day_index), before.folders)
+        events = unseen(delivered.distinct(), stored, keys, attributes, repeats=True)
+
+        parents = rows.with_hash_keys(satellite.parent, delivered.select(*keys).distinct())
+        events = hot_lookup(events, self._lacking(satellite.parent, parents, source), keys, "anti")
+        load = table.write(self.stamp(rows.with_hash_keys(satellite, events)))
+        journalled = journal.version()
+        journal.publish(journalled, journalled.folders + load.folders)
+        table.publish(before, before.folders + load.folders)
+        return load.rows
+
+    def _lacking(self, entity: Hub | Link, candidates: DataFrame, source: DataFrame) -> DataFrame:
+        """An ordered table is read only near the source's values, and one bucketed by its key is not shuffled."""
+        table, in_own_buckets = self.table(entity), entity.spec.bucket_by == entity.hash_key
+        stored = table.read_in_buckets() if in_own_buckets else table.read()
+        if entity.ordered_by in key_names(entity) and not entity.spec.day_index and is_worth_pruning(stored):
+            spans = spans_of(rows.keyed_rows(source, entity.keys), entity.ordered_by)
+            stored = stored.where(within(entity.ordered_by, spans))
+        if in_own_buckets:
+            return unseen_in_buckets(candidates, stored, entity.hash_key, key_names(entity))
+        return unseen(candidates, stored, key_names(entity))
 
     def relink_quarantined(self, link: Link) -> int:
         """Append the unseen links of quarantined rows whose keys are in the hubs by now."""
-        hubs = {side: self.read(side.hub) for side in link.sides}
-        return self.append_unseen(link, rows.link_rows(link, self.quarantined(link), hubs))
+        hubs, source = {side: self.read(side.hub) for side in link.sides}, self.quarantined(link)
+        return self.append_unseen(link, rows.link_rows(link, source, hubs), source)
 
     def rebuild_hub(self, hub: Hub, source: DataFrame) -> int:
         """Replace a hub, whatever its earlier rows or schema, with the keys of ``source``."""
@@ -83,13 +113,13 @@ class _Load:
     """One load of a model.
 
     A hub that this load fills holds every key of its own source. Joins that would only confirm this are
-    left out, so the largest tables, such as message texts, are stored without a shuffle.
+    left out, so the largest tables, such as message texts, are shuffled only into their buckets.
     """
 
     vault: StoredVault
     model: VaultModel
     sources: Mapping[str, DataFrame]
-    marks: Mapping[str, Any]
+    marks: Mapping[str, Any] | None
 
     def run(self) -> RowsWritten:
         # Keys that staging lacks can only come from earlier loads, so a first load has none to look for.
@@ -97,7 +127,7 @@ class _Load:
 
         hubs = {hub.name: partial(self._load_hub, hub) for hub in self.model.hubs}
         links = {link.name: partial(self._load_link, link) for link in self.model.links}
-        quarantines = {_quarantine_name(link): partial(self._quarantine, link) for link in self._quarantining_links()}
+        quarantines = {quarantine_name(link): partial(self._quarantine, link) for link in self._quarantining_links()}
         satellites = {
             satellite.name: partial(self._rebuild_satellite, satellite, earlier[satellite.name])
             for satellite in self.model.satellites
@@ -113,7 +143,8 @@ class _Load:
         return [link for link in links.values() if link.orphans is Orphans.QUARANTINE]
 
     def _load_hub(self, hub: Hub) -> int:
-        return self.vault.append_unseen(hub, rows.hub_rows(hub, self.sources[hub.source]))
+        source = self.sources[hub.source]
+        return self.vault.append_unseen(hub, rows.hub_rows(hub, source), source)
 
     def _refuse_orphans(self) -> None:
         for link in self.model.links:
@@ -122,8 +153,8 @@ class _Load:
                 assert_empty(orphans, f"{link.name}_has_no_orphans")
 
     def _load_link(self, link: Link) -> int:
-        resolved = rows.link_rows(link, self.sources[link.source], self._hubs_to_check(link))
-        return self.vault.append_unseen(link, resolved)
+        source = self.sources[link.source]
+        return self.vault.append_unseen(link, rows.link_rows(link, source, self._hubs_to_check(link)), source)
 
     def _hubs_to_check(self, link: Link) -> dict[Side, DataFrame]:
         sides = [side for side in link.sides if not (link.feeds_hub(side) and side.hub in self.model.hubs)]
@@ -131,13 +162,20 @@ class _Load:
 
     def _quarantine(self, link: Link) -> int:
         source = self.sources[link.source]
-        if link in self.model.links:
-            orphans = self.vault.stamp(rows.orphan_rows(link, source, self._hubs_to_check(link)))
-        else:
-            orphans = self.vault.stamp(rows.unlinked_rows(link, source, self.vault.read(link)))
-        table = self.vault.warehouse.table(TableSpec.of(_quarantine_name(link), orphans, BY_LOAD_DATE))
+        orphans = self._orphans(link, source)
+        if not self.marks and self.vault.has_quarantine(link):
+            # Reasons change as hubs grow, so rows are compared without them.
+            missing = orphans.select(source.columns).exceptAll(self.vault.quarantined(link).select(source.columns))
+            orphans = self._orphans(link, missing)
+        orphans = self.vault.stamp(orphans)
+        table = self.vault.warehouse.table(TableSpec.of(quarantine_name(link), orphans, BY_LOAD_DATE))
         return table.append(orphans, self.marks)
 
+    def _orphans(self, link: Link, source: DataFrame) -> DataFrame:
+        if link in self.model.links:
+            return rows.orphan_rows(link, source, self._hubs_to_check(link))
+        return rows.unlinked_rows(link, source, self.vault.read(link))
+
     def _rebuild_satellite(self, satellite: Satellite, earlier_parent: DataFrame) -> int:
         return self.vault.table(satellite).replace(self.vault.stamp(self._satellite_rows(satellite, earlier_parent)))
 
@@ -148,6 +186,10 @@ class _Load:
 
         source = self.sources[satellite.parent.source]
         described = rows.described_rows(satellite, source)
+        if journalled := self.vault.warehouse.version(journal_spec(satellite).name).folders:
+            appended = self.vault.table(satellite).read(journalled).select(described.columns).distinct()
+            attributes = [attribute.name for attribute in satellite.attributes]
+            described = described.union(unseen(appended, described, key_names(satellite), attributes, repeats=True))
         if satellite.parent in self.model.hubs:
             described = rows.with_hash_keys(satellite, described)
         else:
@@ -157,5 +199,10 @@ class _Load:
         return described.unionByName(rows.undescribed_rows(satellite, source, earlier_parent), allowMissingColumns=True)
 
 
-def _quarantine_name(link: Link) -> str:
+def journal_spec(satellite: Satellite) -> TableSpec:
+    """The table of the rows that were appended to a satellite between its rebuilds."""
+    return replace(satellite.spec, name=f"{satellite.name}_journal", bucket_by=None)
+
+
+def quarantine_name(link: Link) -> str:
     return f"{link.name}_quarantine"

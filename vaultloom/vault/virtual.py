@@ -34,5 +34,14 @@ class VirtualVault:
                     described = rows.keep_resolved(described, self._hubs_to_check(parent))
                 return rows.with_hash_keys(entity, described)
 
+    def follow(self, link: Link, chosen: DataFrame, via: str) -> DataFrame:
+        """Replace the key ``via`` of some rows by the link's other keys, and drop repeats.
+
+        Staging is cut down to those rows first, so only what is left is made distinct and checked against the hubs.
+        """
+        reached = rows.follow(rows.keyed_rows(self.sources[link.source], link.keys), chosen, via)
+        hubs = {side: hub for side, hub in self._hubs_to_check(link).items() if side.key.name != via}
+        return rows.keep_resolved(reached, hubs)
+
     def _hubs_to_check(self, link: Link) -> dict[Side, DataFrame]:
         return {side: self.read(side.hub) for side in link.sides if not link.feeds_hub(side)}
