@@ -40,7 +40,8 @@ def test_payloads_survive_a_round_trip_in_chunks(spark, tmp_path):
         page = int(chunk.headers["warc-page-id"])
         payloads[page] += chunk.data
         assert len(chunk.data) <= 30_000 and chunk.record_type == "response"
-        assert (chunk.bytes_so_far, chunk.sha1_so_far) == (len(payloads[page]), hashlib.sha1(payloads[page]).hexdigest())
+        assert chunk.bytes_so_far == len(payloads[page])
+        assert chunk.sha1_so_far == hashlib.sha1(payloads[page]).hexdigest()
     assert payloads == [(html or "").encode() for html in htmls]
     assert [row.url for row in by_id(warc.page_index(chunks), "page_id")][1:4] == [
         "about:blank",
@@ -75,7 +76,8 @@ def test_an_oversized_record_is_never_held_whole(tmp_path):
     path, size = tmp_path / "large.warc.gz", 64 * 2**20
     tracemalloc.start()
     with path.open("wb") as stream:
-        stream.writelines(warc_format.record_bytes({"WARC-Type": "resource"}, b"", repeat(bytes(2**16), 2**10), size, 1))
+        zeros = repeat(bytes(2**16), size // 2**16)
+        stream.writelines(warc_format.record_bytes({"WARC-Type": "resource"}, b"", zeros, size, level=1))
     last = [chunk.bytes_so_far for chunk in warc._file_chunks(str(path), 2**16) if chunk.is_last]
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()

@@ -78,8 +78,8 @@ def _match_joined(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     texts = keyed.select(text_bytes())
     item_prints = store(_fingerprints(items, range(1, window + 1), window).withColumnRenamed("key", "item"))
     spans = [row.span for row in item_prints.select("span").distinct().collect()]
-    pairs = hot_lookup(_fingerprints(texts, spans), item_prints, ["span", "fingerprint"]).select("key", "item").distinct()
-    nearby = hot_lookup(pairs, items.withColumnRenamed("key", "item"), "item")
+    pairs = hot_lookup(_fingerprints(texts, spans), item_prints, ["span", "fingerprint"])
+    nearby = hot_lookup(pairs.select("key", "item").distinct(), items.withColumnRenamed("key", "item"), "item")
     nearby = nearby.groupBy("key").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,10 +171,11 @@ class _ItemIndex:
         span_bounds = np.searchsorted(starts, origins)
         shift = np.repeat(origins[:-1], np.diff(span_bounds))
         item_ids = pa.array([self._names[number] for number in (listed % names).tolist()], pa.string())
+        spans = pa.StructArray.from_arrays([starts - shift, ends - shift], ["start", "end"])
         return {
             "n_words": words.counts,
             "n_hit": sums_between(ends - starts, span_bounds),
-            "hit_spans": lists(pa.StructArray.from_arrays([starts - shift, ends - shift], ["start", "end"]), span_bounds),
+            "hit_spans": lists(spans, span_bounds),
             "item_ids": lists(item_ids, np.searchsorted(listed, np.arange(len(origins)) * names)),
         }
 
@@ -187,7 +188,8 @@ class _ItemIndex:
             first = np.searchsorted(item_prints, prints)
             counts = np.searchsorted(item_prints, prints, "right") - first
             for part in slices_by_weight(counts, _SEEDS_AT_ONCE):
-                here, there = np.repeat(positions[part], counts[part]), item_positions[ranges(first[part], counts[part])]
+                here = np.repeat(positions[part], counts[part])
+                there = item_positions[ranges(first[part], counts[part])]
                 text, item = words.owners[here], items.owners[there]
                 room_before = np.minimum(here - words.bounds[text], there - items.bounds[item]).clip(max=span)
                 room_after = np.minimum(words.bounds[text + 1] - here, items.bounds[item + 1] - there).clip(max=span)

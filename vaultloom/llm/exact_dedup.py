@@ -71,8 +71,8 @@ def _pair_neighbours(named: DataFrame) -> DataFrame:
     """Join each name at an even position with the next one, or with null at the end of its text."""
     left, right = (F.max(F.when(F.col("position") % 2 == side, F.col("name"))) for side in (0, 1))
     halved = named.withColumns({"parts": F.expr("(parts + 1) DIV 2"), "pair": F.expr("position DIV 2")})
-    pairs = halved.groupBy("key", "parts", "pair").agg(F.struct(left.alias("left"), right.alias("right")).alias("value"))
-    return pairs.withColumnRenamed("pair", "position")
+    both = F.struct(left.alias("left"), right.alias("right"))
+    return halved.groupBy("key", "parts", "pair").agg(both.alias("value")).withColumnRenamed("pair", "position")
 
 
 def _name_values(items: DataFrame, count: int) -> tuple[DataFrame, int]:

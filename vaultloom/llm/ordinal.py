@@ -73,7 +73,7 @@ def _loss(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -> tup
 def _descend(
     rows: SparseRows, grades: np.ndarray, start: np.ndarray, may_raise: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Accelerated proximal gradient descent on the weights followed by the thresholds, until twenty steps gain little."""
+    """Accelerated proximal gradient descent on the weights and then the thresholds, until twenty steps gain little."""
     n, thresholds = len(may_raise), len(start) - len(may_raise)
     curvature = np.append(np.bincount(rows.columns, rows.values**2, n), np.full(thresholds, len(grades)))
     penalties = np.append(np.full(n, penalty), np.zeros(thresholds))

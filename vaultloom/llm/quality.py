@@ -108,7 +108,8 @@ def train_quality_model(
 
     grades, numbers = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
-        return QualityModel(np.zeros(0, np.int32), np.zeros(0), grades if len(grades) else np.zeros(1, int), np.zeros(0))
+        nothing = np.zeros(0, np.int32)
+        return QualityModel(nothing, nothing, np.array([max(grades, default=0)]), nothing)
     columns, values = (examples[name].combine_chunks() for name in ("columns", "values"))
     seen = columns.values.dictionary_encode()
     rows = SparseRows(columns.offsets.to_numpy(), seen.indices.to_numpy(), values.values.to_numpy())

@@ -52,7 +52,7 @@ def write_pages(
     file_bytes: int = 256 * 2**20,
     gzip_level: int = 1,
 ) -> DataFrame:
-    """Write one record per (``page_id``, ``url``, ``html``) row, and return the files: ``path``, ``records``, ``bytes``.
+    """Write one record per (``page_id``, ``url``, ``html``) row. Returns each ``path``, ``records``, ``bytes``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response and
     the others are revisits of it. A file ends with the record that takes it past ``file_bytes``. It gets its name
@@ -152,7 +152,8 @@ def _revisited(payloads: DataFrame, min_bytes: int) -> DataFrame:
     """The ``key`` of each revisit and of its ``original``. SHA-256 decides, since SHA-1 collisions can be made."""
     large = payloads.where(F.length("payload") >= min_bytes)
     digests = store(large.select("key", "page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
-    groups = digests.groupBy("digest").agg(F.max(F.struct("page_id", "key"))["key"].alias("original"), F.count("*").alias("n"))
+    original = F.max(F.struct("page_id", "key"))["key"]
+    groups = digests.groupBy("digest").agg(original.alias("original"), F.count("*").alias("n"))
     return hot_lookup(digests, groups.where("n > 1"), "digest").where("key <> original").select("key", "original")
 
 

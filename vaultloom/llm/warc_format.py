@@ -86,7 +86,7 @@ def _read_payload(
 def _check_digest(headers: dict[str, str], sha1_hex: str) -> None:
     stated = headers.get("warc-payload-digest", "").lower()
     # These records state the digest of a payload that they do not hold in full.
-    is_partial = headers.get("warc-type") == "revisit" or "warc-truncated" in headers or "warc-segment-number" in headers
+    is_partial = headers.get("warc-type") == "revisit" or headers.keys() & {"warc-truncated", "warc-segment-number"}
     if stated.startswith("sha1:") and not is_partial:
         if stated not in (f"sha1:{sha1_hex}", labelled_digest(sha1_hex).lower()):
             raise ValueError(f"record {headers.get('warc-record-id')} does not have its stated digest")
