@@ -74,7 +74,8 @@ def test_only_the_loose_ends_of_large_files_are_shuffled(spark, tmp_path, text):
     (tmp_path / "large.csv").write_text("\n".join(records))
     # This record is too long for the reader of large files, so the small file must not be given to it.
     (tmp_path / "small.csv").write_text(long_record := '"' + "line\n" * 100 + '"')
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.execution.arrow.maxRecordsPerBatch": "777"}):
+    small_parts = {"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.execution.arrow.maxRecordsPerBatch": "777"}
+    with settings(spark, small_parts):
         found = read_records(spark, str(tmp_path), Dialect(quoted=True, max_record_bytes=200), whole_file_bytes=1000)
         assert rows_of(found, "raw_record") == Counter((record,) for record in [*records, long_record])
         assert "Broadcast" not in final_plan(found) and 0 < sum(shuffled_rows(found)) < 100

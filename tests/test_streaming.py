@@ -153,7 +153,9 @@ def test_a_batch_of_old_events_reads_only_the_days_next_to_it(spark, warehouse,
         return spark.readStream.schema(spec.ddl).parquet(str(tmp_path / spec.name))
 
     at = "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, 0, int(id))"
-    adds = spark.range(500_000).selectExpr("1 AS group_id", "id AS user_id", "'add' AS event", f"{at} AS event_datetime")
+    adds = spark.range(500_000).selectExpr(
+        "1 AS group_id", "id AS user_id", "'add' AS event", f"{at} AS event_datetime"
+    )
     post = spark.range(250_000, 250_001).selectExpr(
         "id AS message_id", "1 AS message_group", "id - 1 AS message_from", f"{at} AS message_ts"
     )

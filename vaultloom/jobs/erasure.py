@@ -37,7 +37,7 @@ class Erasure(NamedTuple):
 
 @dataclass(frozen=True)
 class _Rule:
-    """A row goes if its ``owner`` is erased. Where a column of ``mentions`` is, the columns listed for it are nulled."""
+    """A row goes if its ``owner`` is erased. ``mentions`` lists what is nulled when another column's user is."""
 
     table: str
     owner: str | None = "user_id"
@@ -92,7 +92,9 @@ def _erase_from(table: Table, rule: _Rule, erased: DataFrame) -> Erased:
     if not deleted and not changed:
         return Erased(rule.table, before, 0, 0, before)
     nulled = {
-        name: F.when(~F.col(f"_erased_{column}"), F.col(name)) for column, names in rule.mentions.items() for name in names
+        name: F.when(~F.col(f"_erased_{column}"), F.col(name))
+        for column, names in rule.mentions.items()
+        for name in names
     }
     after = table.replace(rows.where(~goes).withColumns(nulled).select(table.spec.columns))
     return Erased(rule.table, before, deleted, changed, after)

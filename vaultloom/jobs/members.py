@@ -104,12 +104,14 @@ def merge_member_backlog(warehouse: Warehouse, increments: DataFrame) -> RowsWri
     starts = history.where("batch_no IS NULL").drop("batch_no")
 
     def replace_touched(table: Table, rows: DataFrame) -> int:
-        return table.replace(hot_lookup(table.read(), touched, _KEY, "anti").unionByName(rows), {"receipt_no": received})
+        untouched = hot_lookup(table.read(), touched, _KEY, "anti")
+        return table.replace(untouched.unionByName(rows), {"receipt_no": received})
 
     agreed, conflicts = split_conflicts(history.where("batch_no IS NOT NULL"), [*_KEY, "batch_no"])
+    found = find_changes_in_order(starts, agreed, _KEY, "batch_no")
     writes = {
         BACKLOG_CONFLICTS.name: partial(replace_touched, warehouse.table(BACKLOG_CONFLICTS), conflicts),
-        BACKLOG_CHANGES.name: partial(replace_touched, changes, find_changes_in_order(starts, agreed, _KEY, "batch_no")),
+        BACKLOG_CHANGES.name: partial(replace_touched, changes, found),
     }
     written = run_together(warehouse.spark, writes)
     latest = F.max_by(F.struct(*MEMBERS.columns), "batch_no").alias("latest")

@@ -42,7 +42,8 @@ def predict_message_types(messages: DataFrame, train_before: datetime) -> DataFr
     if not measured["types"]:
         raise ValueError(f"there are no typed messages before {train_before} to learn from")
     shares = types.select("type", (F.col("row_count") / measured["messages"]).alias("share"))
-    model = materialize(_word_evidence(training.select("type", F.explode(_words()).alias("word")), shares, measured["types"]))
+    typed_words = training.select("type", F.explode(_words()).alias("word"))
+    model = materialize(_word_evidence(typed_words, shares, measured["types"]))
 
     asked = messages.where(~is_training).select("message_id", "message_type", F.explode_outer(_words()).alias("word"))
     weighed = hot_lookup(asked, model, "word", "left").groupBy("message_id", "message_type", "type", "share")

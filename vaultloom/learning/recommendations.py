@@ -39,13 +39,15 @@ def recommend_groups(joins: DataFrame, per_user: int = 5, factors: int = 24) ->
         "group_id", ((F.col("row_count") + _fraction("group_id")) / (measured["joins"] + 1)).alias("popularity")
     )
     liked = value_counts(hot_lookup(joins, users.select("user_id", "segment"), "user_id"), "segment", "group_id")
-    liked = hot_lookup(liked, popularity, "group_id").selectExpr("segment", "group_id", "row_count + popularity AS score")
+    liked = hot_lookup(liked, popularity, "group_id")
+    liked = liked.selectExpr("segment", "group_id", "row_count + popularity AS score")
     overall = popularity.selectExpr(f"{_EVERYONE} AS segment", "group_id", "popularity AS score")
     charts = liked.withColumn("place", _rank("segment")).unionByName(rank_descending(overall, "score", "place"))
 
     offered = hot_lookup(_places_to_look_at(users, per_user), charts, ["segment", "place"])
     new = offered.groupBy(*PAIR).agg(F.max("score").alias("score")).join(joins, PAIR, "anti")
-    return new.select("user_id", _rank("user_id").alias("rec_rank"), "group_id", "score").where(f"rec_rank <= {per_user}")
+    ranked = new.select("user_id", _rank("user_id").alias("rec_rank"), "group_id", "score")
+    return ranked.where(F.col("rec_rank") <= per_user)
 
 
 def _segments(joins: DataFrame, factors: int) -> DataFrame:
@@ -55,11 +57,11 @@ def _segments(joins: DataFrame, factors: int) -> DataFrame:
     if segments < 2:
         return users.select("user_id", "row_count", F.lit(0).alias("segment"))
     groups = _numbered(joins, "group_id", "item").drop("row_count")
-    ratings = hot_lookup(hot_lookup(joins, users, "user_id"), groups, "group_id").selectExpr("user", "item", "1 AS rating")
+    ratings = hot_lookup(hot_lookup(joins, users, "user_id"), groups, "group_id")
 
     blocks = joins.sparkSession.sparkContext.defaultParallelism
     learner = ALS(rank=factors, maxIter=5, regParam=0.1, implicitPrefs=True, alpha=10, seed=1).setNumBlocks(blocks)
-    learned = learner.fit(materialize(ratings)).userFactors
+    learned = learner.fit(materialize(ratings.selectExpr("user", "item", "1 AS rating"))).userFactors
     tastes = materialize(learned.select(F.col("id").alias("user"), array_to_vector("features").alias("taste")))
     directions = Normalizer(inputCol="taste", outputCol="features").transform(tastes)
     clusters = KMeans(k=segments, maxIter=10, seed=1, predictionCol="segment").fit(directions)

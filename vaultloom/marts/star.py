@@ -13,11 +13,14 @@ from vaultloom.vault.rows import with_hash_keys
 from vaultloom.vault.stored import StoredVault
 
 DIM_USER = TableSpec(
-    "dim_user", fields_of("hk_user_id bigint, user_id bigint, registration_dt timestamp_ntz, country string, age bigint")
+    "dim_user",
+    fields_of("hk_user_id bigint, user_id bigint, registration_dt timestamp_ntz, country string, age bigint"),
 )
 DIM_GROUP = TableSpec(
     "dim_group",
-    fields_of("hk_group_id bigint, group_id bigint, registration_dt timestamp_ntz, group_name string, is_private boolean"),
+    fields_of(
+        "hk_group_id bigint, group_id bigint, registration_dt timestamp_ntz, group_name string, is_private boolean"
+    ),
 )
 FACT_ACTIVITY = TableSpec(
     "fact_daily_activity",
@@ -49,12 +52,14 @@ def daily_activity(vault: StoredVault) -> DataFrame:
     """
     events = vault.read(model.S_AUTH_HISTORY).where("event IN ('add', 'leave')")
     events = events.select("user_id", "group_id", "user_id_from", "event", "event_dt").distinct()
-    events = with_hash_keys(model.L_USER_GROUP_ACTIVITY, events).select("event_dt", "hk_user_id", "hk_group_id", "event")
+    keys = ["hk_user_id", "hk_group_id"]
+    events = with_hash_keys(model.L_USER_GROUP_ACTIVITY, events).select("event_dt", *keys, "event")
 
+    senders = vault.read(model.L_USER_MESSAGE).select("message_id", "hk_user_id")
     groups = vault.read(model.L_GROUPS_DIALOGS).select("message_id", "hk_group_id")
-    placed = hot_lookup(vault.read(model.L_USER_MESSAGE).select("message_id", "hk_user_id"), groups, "message_id", "left")
-    dated = hot_lookup(placed, vault.read(model.H_DIALOGS).select("message_id", "message_ts"), "message_id")
-    messages = dated.select("message_ts", "hk_user_id", "hk_group_id", F.lit("message"))
+    times = vault.read(model.H_DIALOGS).select("message_id", "message_ts")
+    messages = hot_lookup(hot_lookup(senders, times, "message_id"), groups, "message_id", "left")
 
-    by_day = events.union(messages).groupBy(F.col("event_dt").cast("date").alias("activity_day"), "hk_user_id", "hk_group_id")
-    return by_day.agg(*[F.count_if(F.col("event") == event).alias(f"{event}s") for event in ("add", "leave", "message")])
+    activity = events.union(messages.select("message_ts", *keys, F.lit("message")))
+    counts = [F.count_if(F.col("event") == event).alias(f"{event}s") for event in ("add", "leave", "message")]
+    return activity.groupBy(F.col("event_dt").cast("date").alias("activity_day"), *keys).agg(*counts)

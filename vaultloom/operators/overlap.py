@@ -56,7 +56,8 @@ def _overlaps(
     higher = F.when(a_is_lower, F.col("set_b")).otherwise(F.col("set_a"))
     sides = candidates.select(*pair, of_lower("set").alias("lower"), higher.alias("set_id"))
     tails = members.where(in_tail).select(F.col("set_id").alias("lower"), "element")
-    found = hot_lookup(hot_lookup(sides, tails, "lower"), members.select("set_id", "element"), ["set_id", "element"], "semi")
+    found = hot_lookup(sides, tails, "lower")
+    found = hot_lookup(found, members.select("set_id", "element"), ["set_id", "element"], "semi")
 
     return (
         candidates.select(*pair, "shared")

@@ -56,9 +56,8 @@ def activity_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries.publish_star(warehouse)
     facts, users, groups = (warehouse.read(spec.name) for spec in (star.FACT_ACTIVITY, star.DIM_USER, star.DIM_GROUP))
     described = facts.join(users, "hk_user_id").join(groups, "hk_group_id", "left")
-    return described.select(
-        "activity_day", "user_id", "group_id", "adds", "leaves", "messages", "country", "age", "group_name", "is_private"
-    )
+    counts, values = ("adds", "leaves", "messages"), ("country", "age", "group_name", "is_private")
+    return described.select("activity_day", "user_id", "group_id", *counts, *values)
 
 
 def erase_departed_users(spark: SparkSession, data_dir: str) -> DataFrame:

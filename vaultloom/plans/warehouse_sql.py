@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from vaultloom.plans.ingest_sql import DELIVERED_USER_IDS, STAGED
 from vaultloom.plans.shared_sql import KNOWN_LOG, PREVIOUS_DELIVERY, RUN_TIME, union_all
-from vaultloom.plans.vault_sql import HUBS, LINKS, TYPED, hub_keys, linked_pairs, linked_rows
+from vaultloom.plans.vault_sql import HUBS, LINKS, TYPED, hub_keys, linked_pairs
 
 
 def _by_load(name: str, first: str, second: str) -> str:
@@ -14,9 +14,13 @@ def _by_load(name: str, first: str, second: str) -> str:
     ) AS loaded(first_id, second_id, load_dt) GROUP BY ALL"""
 
 
+def _as_pairs(hub: str, tables: dict[str, str]) -> str:
+    return f"(SELECT *, NULL::BIGINT FROM {hub_keys(hub, tables)})"
+
+
 ROWS_BY_LOAD = union_all(
     [
-        *[_by_load(hub, *[f"(SELECT *, NULL::BIGINT FROM {hub_keys(hub, own)})" for own in (TYPED, STAGED)]) for hub in HUBS],
+        *[_by_load(hub, _as_pairs(hub, TYPED), _as_pairs(hub, STAGED)) for hub in HUBS],
         *[_by_load(link, linked_pairs(link), linked_pairs(link, TYPED, STAGED)) for link in LINKS],
     ]
 )
@@ -53,7 +57,8 @@ WITH {", ".join(f"staged_{name} AS MATERIALIZED {rows}" for name, rows in STAGED
 
 DAILY_ACTIVITY = f"""
 WITH activity(happened_at, user_id, group_id, event) AS (
-    SELECT event_datetime, user_id, group_id, event FROM (SELECT DISTINCT * FROM {KNOWN_LOG}) WHERE event IN ('add', 'leave')
+    SELECT event_datetime, user_id, group_id, event
+    FROM (SELECT DISTINCT * FROM {KNOWN_LOG}) WHERE event IN ('add', 'leave')
     UNION ALL
     SELECT sent_at, message_from, message_group, 'message'
     FROM {linked_pairs("l_user_message")} AS senders
@@ -69,7 +74,8 @@ WITH activity(happened_at, user_id, group_id, event) AS (
 ), places AS (
     SELECT id AS group_id, min(group_name) AS group_name, max(is_private) AS is_private FROM social_groups GROUP BY id
 )
-SELECT facts.*, country, age, group_name, is_private FROM facts JOIN people USING (user_id) LEFT JOIN places USING (group_id)
+SELECT facts.*, country, age, group_name, is_private
+FROM facts JOIN people USING (user_id) LEFT JOIN places USING (group_id)
 """
 
 # Each table's rows, the column by which a row is deleted, and the columns by which one is changed.

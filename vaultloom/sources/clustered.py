@@ -45,7 +45,9 @@ def open_clustered(spark: SparkSession, name: str, location: str) -> DataFrame:
     return spark.table(name)
 
 
-def balance_buckets(rows: DataFrame, buckets: int, bucket_by: Sequence[str], partition: Sequence[str] = ()) -> DataFrame:
+def balance_buckets(
+    rows: DataFrame, buckets: int, bucket_by: Sequence[str], partition: Sequence[str] = ()
+) -> DataFrame:
     """Bring together the rows of each bucket of each partition, splitting those that are too large for one task."""
     numbered = rows.withColumn("_bucket", F.pmod(F.hash(*bucket_by), F.lit(buckets)))
     return numbered.hint("rebalance", *partition, "_bucket").drop("_bucket")

@@ -120,7 +120,8 @@ def records_from_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     lines = lines.withColumn("if_closed", text.contains('"') & _ends_open(text, dialect))
     lines = lines.withColumn("if_open", ~text.contains('"') | _ends_open(F.concat(F.lit('"'), text), dialect))
     schema = "file string, block long, text string, if_closed boolean, if_open boolean, place long"
-    whole, loose = (lines.mapInArrow(partial(blocks.split_blocks, loose=kind, **limit), schema) for kind in (False, True))
+    whole = lines.mapInArrow(partial(blocks.split_blocks, loose=False, **limit), schema)
+    loose = lines.mapInArrow(partial(blocks.split_blocks, loose=True, **limit), schema)
     in_order = loose.repartition("file").sortWithinPartitions("file", "block", "place")
     joined = in_order.mapInArrow(partial(blocks.join_loose_lines, **limit), schema)
     return _as_records(whole.union(joined), is_first, dialect)

@@ -30,7 +30,9 @@ CURRENT_MEMBERS = replace(
 )
 MEMBERSHIPS = TableSpec(
     "memberships",
-    fields_of("group_id bigint, user_id bigint, is_member boolean, first_added_at timestamp_ntz, last_event_at timestamp_ntz"),
+    fields_of(
+        "group_id bigint, user_id bigint, is_member boolean, first_added_at timestamp_ntz, last_event_at timestamp_ntz"
+    ),
     rollup=Rollup(
         tuple(PAIR),
         (

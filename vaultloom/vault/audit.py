@@ -63,7 +63,8 @@ def reconcile_link(vault: StoredVault, link: Link, source: DataFrame) -> DataFra
 
     anchored = stored
     for side, hub in hubs.items():
-        anchored = hot_lookup(anchored, hub.select(F.col(side.hub.hash_key).alias(side.hash_key)), side.hash_key, "semi")
+        hub_keys = hub.select(F.col(side.hub.hash_key).alias(side.hash_key))
+        anchored = hot_lookup(anchored, hub_keys, side.hash_key, "semi")
     pairs_differ = reduce(or_, [F.min(key) != F.max(key) for key in keys])
 
     parts = [
