@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import threading
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_PACKAGE = Path(__file__).parent
+_SHIPPING = threading.Lock()
+
 
 def build_session(cores: int | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Open the session that ``spark-submit`` describes or, given ``cores``, one on this machine."""
@@ -54,6 +60,20 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def prepare_python_workers(spark: SparkSession) -> SparkSession:
+    """``configure`` the session and send this package to its executors, so that it need not be installed there."""
+    context, name = configure(spark).sparkContext, f"{_PACKAGE.name}.zip"
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(sent.endswith(f"/{name}") for sent in context.listFiles):
+            archive = Path(SparkFiles.getRootDirectory(), "outgoing", name)
+            archive.parent.mkdir(exist_ok=True)
+            with zipfile.ZipFile(archive, "w", strict_timestamps=False) as packed:
+                for source in _PACKAGE.rglob("*.py"):
+                    packed.write(source, source.relative_to(_PACKAGE.parent))
+            context.addPyFile(str(archive))
+    return spark
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change runtime settings for the length of a block."""

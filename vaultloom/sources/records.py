@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from vaultloom.session import configure
+from vaultloom.session import prepare_python_workers
 from vaultloom.sources import blocks
 
 WHOLE_FILE_BYTES = 32 * 2**20
@@ -80,7 +80,7 @@ def read_records(
     records = _records_from_files(spark.read.text(path, wholetext=True).where(~is_large), dialect)
     if spark.read.format("binaryFile").load(path).where(is_large).isEmpty():
         return records
-    return records.union(records_from_lines(read_lines(configure(spark).read, path, is_large), dialect))
+    return records.union(records_from_lines(read_lines(spark.read, path, is_large), dialect))
 
 
 def _records_from_files(files: DataFrame, dialect: Dialect) -> DataFrame:
@@ -111,6 +111,7 @@ def records_from_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """
     if not dialect.quoted and not dialect.header:
         return _as_records(lines, F.lit(False), dialect)
+    prepare_python_workers(lines.sparkSession)
     is_first = F.expr("block = 0 AND place = 0")
     if not dialect.quoted:
         numbered = lines.mapInArrow(blocks.number_lines, "file string, block long, text string, place long")

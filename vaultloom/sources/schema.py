@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vaultloom.sources.partitioning import ByDay, CalendarTiers, Partitioning
 
@@ -71,7 +71,7 @@ class TableSpec:
     @classmethod
     def stored_as(cls, name: str, ddl: str, layout: dict[str, Any]) -> TableSpec:
         """The table that was published with this ``ddl`` and ``layout``."""
-        fields = tuple(Field(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(ddl))
+        fields = tuple(Field(*column) for column in re.findall(r"`(.+?)` (.+?)(?=, `|$)", ddl))
         partitioning, rollup = layout.get("partitioning"), layout.get("rollup")
         return cls(
             name,
