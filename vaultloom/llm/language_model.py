@@ -26,6 +26,7 @@ from vaultloom.llm.log_bilinear import LogBilinear
 from vaultloom.llm.rows import Keyed, store, store_and_measure
 from vaultloom.llm.texts import Words, lists, ranges, small_batches, sums_between, text_bytes, with_computed
 from vaultloom.operators.joins import hot_lookup
+from vaultloom.session import prepare_python_workers
 
 _END, _OTHER, _FIRST_WORD = 0, 1, 2
 _ENDING_BYTES = 2
@@ -128,6 +129,7 @@ def train_language_model(
 
     A null or empty text is one end token, and repeated rows each count. From no rows, all symbols are equally likely.
     """
+    prepare_python_workers(docs.sparkSession)
     texts = docs.select(text_bytes())
     counts, measured = store_and_measure(
         _word_counts(texts),

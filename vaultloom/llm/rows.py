@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultloom.session import configure, settings
+from vaultloom.session import prepare_python_workers, settings
 from vaultloom.sources.scratch import materialize, materialize_and_measure
 
 # Nothing reads a step's shuffle files once its result is stored, so they need not wait for garbage collection.
@@ -49,7 +49,7 @@ class Keyed:
     @classmethod
     def of(cls, rows: DataFrame, id_column: str = "doc_id") -> Keyed:
         """Use the id as the key if it is unique and never null. Otherwise number a stored copy of the rows."""
-        configure(rows.sparkSession)
+        prepare_python_workers(rows.sparkSession)
         name = unused_name(rows, "_key")
         total, ids = rows.agg(F.count("*"), F.count_distinct(id_column)).first()
         if total == ids:

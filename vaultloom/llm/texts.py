@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from vaultloom.llm.rows import unused_name
+from vaultloom.session import prepare_python_workers
 
 BATCH_BYTES = 2 * 2**20
 
@@ -51,6 +52,7 @@ def with_computed(
 
     ``source`` holds byte strings or arrays, none null. A batch is ``batch_size`` long in all, plus one value.
     """
+    prepare_python_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

@@ -29,6 +29,7 @@ from vaultloom.llm import warc_format
 from vaultloom.llm.rows import Keyed, store
 from vaultloom.llm.texts import as_list, text_bytes
 from vaultloom.operators.joins import hot_lookup
+from vaultloom.session import prepare_python_workers
 
 CHUNK_BYTES = 2**16
 CHUNK_TABLE = (
@@ -106,6 +107,7 @@ def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     Every record has at least one chunk, and the one that ``is_last`` has the whole payload's length and digest.
     Header names are in lower case. A damaged archive fails the job with its path.
     """
+    prepare_python_workers(files.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(CHUNK_TABLE))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
