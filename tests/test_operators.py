@@ -13,6 +13,7 @@ from vaultloom.operators import overlap
 from vaultloom.operators.asof import asof_join
 from vaultloom.operators.joins import flag_known, keep_known, keep_unknown, not_in, unseen
 from vaultloom.operators.narrowing import narrowed
+from vaultloom.operators.pruning import spans_of, within
 from vaultloom.operators.quality import Check, ForeignKey, Unique, with_reasons
 from vaultloom.operators.ranking import rank_descending
 from vaultloom.operators.reach import count_reachable
@@ -58,6 +59,14 @@ def test_unseen_treats_nulls_as_equal(spark):
     assert rows_of(unseen(rows, stored, [], nullable=["a", "b"])) == Counter([(None, "x"), (1, "x")])
 
 
+def test_a_range_filter_keeps_every_wanted_id_and_skips_the_wide_gaps(spark):
+    wanted = [-(2**63), 0, *range(500_000, 600_000, 1000), 2**63 - 1]
+    is_near = within("id", spans_of(column(spark, [None, *wanted]), "id"))
+    assert column(spark, wanted).where(is_near).count() == len(wanted)
+    assert spark.range(1_000_000).where(is_near).count() < 100_000
+    assert spark.range(10).where(within("id", [])).isEmpty()
+
+
 def test_an_increment_too_large_to_broadcast_keeps_most_stored_rows_out_of_the_shuffle(spark):
     stored = spark.range(5_000_000)
     increment = spark.range(-1000, 100_000).select((F.col("id") * 7).cast("int").alias("id"))

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, frame, rows_of, ts
-from vaultloom.operators.partitions import backfill_nulls, roll_over_tiers, swap_partitions
+from vaultloom.operators.partitions import backfill_nulls, compact, roll_over_tiers, swap_partitions
 from vaultloom.operators.quality import BrokenAssertion
 from vaultloom.session import settings
 from vaultloom.sources.clustered import open_clustered, stored_bucket, write_clustered
 from vaultloom.sources.partitioning import ByDay, CalendarTiers, Days
 from vaultloom.sources.schema import Field, TableSpec
-from vaultloom.sources.scratch import materialize_and_measure
+from vaultloom.sources.scratch import materialize_and_measure, release
 
 NOTES = TableSpec(
     "notes",
@@ -163,6 +163,14 @@ def test_rollover_also_merges_a_partition_that_many_appends_have_spread(spark, w
     assert (ids(table.read()), len(table.version().folders)) == ([0, 1, 2, 3], 2)
 
 
+def test_an_unpartitioned_table_is_compacted_once_its_folders_pile_up(spark, warehouse):
+    table = warehouse.table(replace(NOTES, partitioning=None))
+    for number in range(3):
+        table.append(spark.range(number, number + 1), {"batch": number})
+    assert [compact(warehouse.open("notes"), max_folders) for max_folders in (3, 2)] == [0, 3]
+    assert (ids(table.read()), len(table.version().folders), table.version().marks) == ([0, 1, 2], 1, {"batch": 2})
+
+
 @pytest.fixture
 def pair(warehouse):
     one = filled(warehouse, NOTES, ["2024-01-31 23:59:59", "2024-02-01", "2024-02-29 23:59:59", None])
@@ -255,3 +263,5 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     stored, measured = materialize_and_measure(spark.range(5), total=F.sum("id"))
     assert measured == {"total": 10}
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
+    release(stored)
+    assert not any(Path(urlparse(file).path).exists() for file in stored.inputFiles())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.graph.labels import final_sets, relabel_edges
 from vaultloom.operators.joins import hot_lookup
-from vaultloom.sources.scratch import materialize_and_measure
+from vaultloom.sources.scratch import materialize_and_measure, release
 
 # Between equal gains a node stays, or else goes by a hash of the label. Neither adds more than this.
 _TIE_BREAK = 1e-6
@@ -52,7 +52,7 @@ def _settle(edges: DataFrame, total_weight: int, min_gain: float, seeds: Iterato
     """
     degrees = edges.groupBy("src").agg(F.sum("weight").alias("degree"))
     state = degrees.selectExpr("src AS node", "degree", "src AS label")
-    best, scores, shares = state, [], [3 / 4, 1 / 3]
+    best, scores, shares = None, [], [3 / 4, 1 / 3]
     while shares:
         options, measured = materialize_and_measure(_best_moves(edges, state, total_weight), score=F.sum("held"))
         score = measured["score"] / total_weight
@@ -60,7 +60,9 @@ def _settle(edges: DataFrame, total_weight: int, min_gain: float, seeds: Iterato
             shares.pop(0)
         scores.append(score)
         if score == max(scores):
-            best = options
+            best, options = options, best
+        if options is not None:
+            release(options)
         moves = F.pmod(F.xxhash64(F.lit(next(seeds)), "node"), F.lit(2**20)) < max(shares, default=0) * 2**20
         state = best.select("node", "degree", F.when(moves, F.col("wanted")).otherwise(F.col("label")).alias("label"))
     return best.select("node", "label"), max(scores) - scores[0]

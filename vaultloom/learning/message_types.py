@@ -1,7 +1,7 @@
 """A message's type from its wording, by naive Bayes over the words that tell types apart.
 
 The model is a table with one row per word and type that were seen together, and predicting is a join with it.
-So there may be any number of words and of types, and none of them passes through the driver.
+So there may be any number of words and of types, and neither is ever collected.
 """
 
 from __future__ import annotations

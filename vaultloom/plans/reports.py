@@ -101,7 +101,7 @@ def distinct_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrecognised_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log rows whose event is spelled in a way that no mart counts."""
+    """The log rows whose event is spelled in a way that no mart counts. Rows without an event are left out."""
     return Extract(spark, data_dir)["group_log"].where(~F.col("event").isin(*KNOWN_EVENTS))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
@@ -26,6 +27,8 @@ def build_session(cores: int | None = None, overrides: Mapping[str, str] | None
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A write counts once its table lists it, so nothing looks for a marker file.
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     }
     if cores is not None:
         options |= _single_machine_options(cores)
@@ -39,6 +42,8 @@ def _single_machine_options(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.buffer.pageSize": "2m",
         "spark.sql.codegen.cache.maxEntries": "4000",
+        # Without its native library, Hadoop starts a process to set the permissions of each local file.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
     }
 
 

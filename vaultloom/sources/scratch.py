@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from vaultloom.sources.files import FileSystem
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -27,9 +30,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     the rows, so the next join is planned on facts and not on estimates that compound with each pass.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Delete the files of a result of ``materialize`` that nothing will read again."""
+    folder = _FOLDERS.pop(stored)
+    FileSystem(stored.sparkSession, folder).delete_folder(folder)
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
