@@ -59,13 +59,27 @@ def test_operators_give_no_rows_for_none(spark, name):
     assert operator(odd_documents(spark, [])).withColumn("met", F.expr(condition)).collect() == []
 
 
-@pytest.mark.parametrize(("stage", "left"), zip(dict(corpus_pipeline.STAGES).values(), [range(5), [5], [5], [7], [7]]))
-def test_stages_take_odd_rows_and_no_rows(spark, stage, left):
-    docs = odd_documents(spark)
-    result = stage(spark, docs, data_dir("sf0.001"))
+@pytest.fixture(scope="module")
+def side_tables(spark, tmp_path_factory) -> str:
+    """Labels from which nothing can be learned, and a benchmark that holds one of the texts."""
+    folder = tmp_path_factory.mktemp("side_tables")
+    labels = frame(spark, [(7, 1, 0), (7, 1, 0), (None, 0, 1), (-1, None, None)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(folder / "labels.parquet"))
+    benchmark = frame(spark, [(1, "Other words!"), (None, None)], "item_id long, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("name", "left"),
+    [("quality_classifier", 4), ("line_dedup", 5), ("jaccard_join", 5), ("decontamination", 6), ("sentencepiece", 7)],
+)
+def test_stages_take_odd_rows_and_no_rows(spark, side_tables, name, left):
+    stage, docs = dict(corpus_pipeline.STAGES)[name], odd_documents(spark)
+    result = stage(spark, docs, side_tables)
     if stage is corpus_pipeline.tokenize:
-        assert result.count() in left
+        assert rows_of(result.selectExpr("ids = array(2)")) == {(True,): 3, (False,): left - 3}
     else:
-        others = rows_of(result.drop("doc_id", "text", "n_chars"))
-        assert result.dtypes == docs.dtypes and set(others) == {("mine",) * len(CLASHING)} and others.total() in left
-    assert stage(spark, docs.limit(0), data_dir("sf0.001")).collect() == []
+        assert result.dtypes == docs.dtypes
+        assert rows_of(result.drop("doc_id", "text", "n_chars")) == {("mine",) * len(CLASHING): left}
+    assert stage(spark, docs.limit(0), side_tables).collect() == []

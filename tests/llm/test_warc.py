@@ -67,6 +67,18 @@ def test_large_copies_revisit_the_one_with_the_largest_id(spark, tmp_path):
     assert sum(gzip.decompress(path.read_bytes()).count(large.encode()) for path in tmp_path.iterdir()) == 1
 
 
+def test_chosen_records_are_copied_chunk_by_chunk(spark, tmp_path):
+    rng = random.Random(2)
+    pages = frame(spark, [(n, "u", prose(rng, 2000)) for n in range(6)], PAGES)
+    chunks = warc.read_chunks(warc.write_pages(pages, str(tmp_path / "all"), NOON), chunk_bytes=500)
+    chosen = chunks.where("headers['warc-page-id'] < '3'").orderBy("sha1_so_far")
+    copied = warc.page_index(warc.read_chunks(warc.write_chunks(chosen, str(tmp_path / "some"))))
+    assert rows_of(copied, "page_id", "payload_digest") == rows_of(pages.limit(3).selectExpr("page_id", "sha1(html)"))
+    with pytest.raises(Exception, match="bytes of payload in place of"):
+        warc.write_chunks(chunks.where("chunk_no <> 1"), str(tmp_path / "torn"))
+    assert not list((tmp_path / "torn").glob("*.warc.gz"))
+
+
 def test_no_pages_give_no_files_and_no_records(spark, tmp_path):
     files = warc.write_pages(frame(spark, [], PAGES), str(tmp_path), NOON)
     assert warc.page_index(warc.read_chunks(files)).count() == 0 and not list(tmp_path.iterdir())

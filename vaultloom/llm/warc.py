@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from itertools import chain, count, groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -32,8 +33,9 @@ from vaultloom.operators.joins import hot_lookup
 from vaultloom.session import prepare_python_workers
 
 CHUNK_BYTES = 2**16
+FILE_BYTES = 256 * 2**20
 CHUNK_TABLE = (
-    "path string, record_id string, record_type string, headers map<string, string>, http_head binary,"
+    "path string, record_id string, record_type string, record_no long, headers map<string, string>, http_head binary,"
     " chunk_no long, data binary, is_last boolean, bytes_so_far long, sha1_so_far string"
 )
 
@@ -50,7 +52,7 @@ def write_pages(
     captured_at: datetime,
     min_revisit_bytes: int = 1000,
     chunk_bytes: int = CHUNK_BYTES,
-    file_bytes: int = 256 * 2**20,
+    file_bytes: int = FILE_BYTES,
     gzip_level: int = 1,
 ) -> DataFrame:
     """Write one record per (``page_id``, ``url``, ``html``) row. Returns each ``path``, ``records``, ``bytes``.
@@ -83,16 +85,18 @@ def write_pages(
         )) AS (chunk_no, data)""",
     )
     date = (captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return _write_records(chunks, ["record_id"], partial(_page_record, date, gzip_level), folder, file_bytes)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (dict(zip(b.column_names, row)) for b in batches for row in zip(*map(as_list, b.columns)))
-        members = (_page_record(own, date, gzip_level) for _, own in groupby(rows, itemgetter("record_id")))
-        stem = f"{folder.rstrip('/')}/{run.hex}-{TaskContext.get().partitionId():05}"
-        for number, first in enumerate(members):
-            written = _write_file(f"{stem}-{number:04}.warc.gz", chain([first], members), file_bytes)
-            yield pa.RecordBatch.from_pylist([written])
 
-    return store(chunks.mapInArrow(write, "path string, records long, bytes long"))
+def write_chunks(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES, gzip_level: int = 1) -> DataFrame:
+    """Write some records of a ``CHUNK_TABLE`` to new archives, and return the files as ``write_pages`` does.
+
+    The chunks may come in any order. A record that lacks some of them fails the job.
+    """
+    record = ["path", "record_no"]
+    in_order = chunks.repartition(*record).sortWithinPartitions(*record, "chunk_no")
+    needed = in_order.select(*record, "headers", "http_head", "data")
+    return _write_records(needed, record, partial(_copied_record, gzip_level), folder, file_bytes)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +169,37 @@ def _record_id(run: uuid.UUID, key: Column) -> Column:
     return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _page_record(chunks: Iterator[dict], date: str, gzip_level: int) -> Iterator[bytes]:
+def _write_records(
+    chunks: DataFrame,
+    record: Sequence[str],
+    serialise: Callable[[Iterator[dict]], Iterator[bytes]],
+    folder: str,
+    file_bytes: int,
+) -> DataFrame:
+    """Stream each task's chunks into files of its own. Those that agree on ``record`` come together and in order."""
+    prepare_python_workers(chunks.sparkSession)
+    run = uuid.uuid4().hex
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (dict(zip(b.column_names, row)) for b in batches for row in zip(*map(as_list, b.columns)))
+        members = (serialise(own) for _, own in groupby(rows, itemgetter(*record)))
+        stem = f"{folder.rstrip('/')}/{run}-{TaskContext.get().partitionId():05}"
+        for number, first in enumerate(members):
+            written = _write_file(f"{stem}-{number:04}.warc.gz", chain([first], members), file_bytes)
+            yield pa.RecordBatch.from_pylist([written])
+
+    return store(chunks.mapInArrow(write, "path string, records long, bytes long"))
+
+
+def _copied_record(gzip_level: int, chunks: Iterator[dict]) -> Iterator[bytes]:
+    first = next(chunks)
+    headers = dict(first["headers"])
+    size = int(headers.pop("content-length")) - len(first["http_head"])
+    payload = (chunk["data"] for chunk in chain([first], chunks))
+    return warc_format.record_bytes(headers, first["http_head"], payload, size, gzip_level)
+
+
+def _page_record(date: str, gzip_level: int, chunks: Iterator[dict]) -> Iterator[bytes]:
     page = next(chunks)
     is_revisit = page["refers_to"] is not None
     headers = {

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 _LINE_END = b"\r\n"
@@ -16,6 +17,7 @@ _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 class Chunk(NamedTuple):
     """Part of a record's payload. ``bytes_so_far`` and ``sha1_so_far`` include this part."""
 
+    record_no: int
     headers: dict[str, str]
     http_head: bytes
     chunk_no: int
@@ -54,9 +56,8 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
     A record without a payload has one empty chunk. A stream that is cut short or malformed, or a payload that
     does not have its stated SHA-1 digest, raises ``ValueError``.
     """
-    while line := stream.readline(_MAX_HEADER_BYTES):
-        if line.isspace():
-            continue
+    lines = iter(partial(stream.readline, _MAX_HEADER_BYTES), b"")
+    for record_no, line in enumerate(filter(bytes.strip, lines)):
         if not line.startswith(b"WARC/"):
             raise ValueError(f"expected the start of a record, found {line[:40]!r}")
         headers = _parse_fields(_read_head(stream, _MAX_HEADER_BYTES))
@@ -65,12 +66,12 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
         left = int(headers["content-length"])
         is_http = headers.get("content-type", "").startswith("application/http")
         http_head = _read_head(stream, min(left, _MAX_HEADER_BYTES)) if is_http else b""
-        yield from _read_payload(stream, headers, http_head, left - len(http_head), chunk_bytes)
+        for part in _read_payload(stream, headers, left - len(http_head), chunk_bytes):
+            yield Chunk(record_no, headers, http_head, *part)
 
 
-def _read_payload(
-    stream: BinaryIO, headers: dict[str, str], http_head: bytes, size: int, chunk_bytes: int
-) -> Iterator[Chunk]:
+def _read_payload(stream: BinaryIO, headers: dict[str, str], size: int, chunk_bytes: int) -> Iterator[tuple]:
+    """The fields of each ``Chunk`` from ``chunk_no`` on."""
     digest = hashlib.sha1()
     for chunk_no, start in enumerate(range(0, max(size, 1), chunk_bytes)):
         end = min(start + chunk_bytes, size)
@@ -80,7 +81,7 @@ def _read_payload(
         digest.update(data)
         if end == size:
             _check_digest(headers, digest.hexdigest())
-        yield Chunk(headers, http_head, chunk_no, data, end == size, end, digest.hexdigest())
+        yield chunk_no, data, end == size, end, digest.hexdigest()
 
 
 def _check_digest(headers: dict[str, str], sha1_hex: str) -> None:
