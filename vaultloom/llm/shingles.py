@@ -24,14 +24,14 @@ from vaultloom.llm.texts import (
     flat_bytes,
     gram_hashes,
     lists,
+    mixed,
     ranges,
     run_starts,
     small_batches,
     with_computed,
 )
 
-_BUCKET_SHINGLES = 2**22
-_BATCH_BYTES = 4 * 2**20
+_BUCKET_SHINGLES = 2**21
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,34 +81,45 @@ def unshared_counts(texts: DataFrame, n: int, total_shingles: int) -> DataFrame:
     """
     buckets = max(math.ceil(total_shingles / _BUCKET_SHINGLES), texts.sparkSession.sparkContext.defaultParallelism)
 
-    def by_bucket(shingles: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-        bucket = ((shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
+    def packed(hashes: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+        """For each bucket, the bytes of the values in each column whose hash falls there."""
+        bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
         order, bounds = np.argsort(bucket, kind="stable"), bounds_of(np.bincount(bucket, minlength=buckets))
-        return [
-            byte_strings(column[order], bounds * column.itemsize).cast(pa.binary())
-            for column in (shingles.astype(np.uint32), *columns)
-        ]
+        return {
+            name: byte_strings(values[order], bounds * values.itemsize).cast(pa.binary())
+            for name, values in columns.items()
+        }
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES):
+    def packets(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        is_filled = sum(pc.binary_length(column).to_numpy() for column in columns.values()) > 0
+        return pa.record_batch({"bucket": np.arange(buckets), **columns}).filter(is_filled)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
             shingles, bounds = shingle_sets(batch["text"], n)
-            single = _occurs_once(shingles)
-            codes, keys = by_bucket(shingles[single], np.repeat(batch["key"].to_numpy(), np.diff(bounds))[single])
-            repeated = np.sort(shingles[~single])
-            (common,) = by_bucket(repeated[run_starts(repeated)])
-            packets = pa.record_batch({"bucket": np.arange(buckets), "codes": codes, "keys": keys, "common": common})
-            yield packets.filter(pc.or_(pc.not_equal(codes, b""), pc.not_equal(common, b"")))
-
-    def count(packets: pa.Table) -> pa.Table:
-        codes, keys, common = (flat_bytes(packets[name].combine_chunks())[0] for name in ("codes", "keys", "common"))
-        keys = keys.view(np.int64)
-        single = _occurs_once(np.concatenate((codes, common)).view(np.uint32))
-        counts = pc.value_counts(keys[single[: len(keys)]])
-        return pa.table({"key": counts.field("values"), "unshared": counts.field("counts")})
-
-    packets = texts.mapInArrow(pack, "bucket long, codes binary, keys binary, common binary")
-    counts = packets.groupBy("bucket").applyInArrow(count, "key long, unshared long")
-    return counts.groupBy("key").agg(F.sum("unshared").alias("unshared"))
+            keys, single = np.repeat(batch["key"].to_numpy(), np.diff(bounds)), _occurs_once(shingles)
+            own, repeated = shingles[single], np.sort(shingles[~single])
+            repeated = repeated[run_starts(repeated)]
+            owned = packed(own, codes=own.astype(np.uint32), keys=keys[single])
+            yield packets(owned | packed(repeated, common=repeated.astype(np.uint32)))
+
+    def count(bucket: pa.Table) -> pa.Table:
+        codes, common = (_unpacked(bucket[name], np.uint32) for name in ("codes", "common"))
+        single = _occurs_once(np.concatenate((codes, common)))[: len(codes)]
+        keys, counts = np.unique(_unpacked(bucket["keys"], np.int64)[single], return_counts=True)
+        return pa.table(packets(packed(mixed(keys.view(np.uint64)), keys=keys, counts=counts.astype(np.int32))))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        counts = pa.table({"key": _unpacked(bucket["keys"], np.int64), "n": _unpacked(bucket["counts"], np.int32)})
+        return counts.group_by("key", use_threads=False).aggregate([("n", "sum")]).rename_columns(["key", "unshared"])
+
+    sent = texts.mapInArrow(send, "bucket long, codes binary, keys binary, common binary")
+    counted = sent.groupBy("bucket").applyInArrow(count, "bucket long, keys binary, counts binary")
+    return counted.groupBy("bucket").applyInArrow(add_up, "key long, unshared long")
+
+
+def _unpacked(packets: pa.ChunkedArray, data_type: type) -> np.ndarray:
+    return flat_bytes(packets.combine_chunks())[0].view(data_type)
 
 
 def _occurs_once(values: np.ndarray) -> np.ndarray:
