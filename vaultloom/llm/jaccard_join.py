@@ -108,7 +108,9 @@ class _PrefixJoin:
         labels, waiting, quota = self.sets.selectExpr("node", "node AS label"), self.postings, _LEADERS
         while True:
             contested, measured = store_and_measure(
-                _contested(waiting.join(labels, "node"), quota), postings=F.count("*"), waiting=F.count_if(~F.col("leads"))
+                _contested(waiting.join(labels, "node"), self.percent, quota),
+                postings=F.count("*"),
+                waiting=F.count_if(~F.col("leads")),
             )
             if measured["postings"]:
                 edges = store(self.links(contested).selectExpr("probe_label AS src", "found_label AS dst"))
@@ -126,16 +128,17 @@ class _PrefixJoin:
         its list's ``major`` label are part of the join key, so that pairs ruled out by them are never formed.
         """
         percent, longest = self.percent, max(MATCH_CHOICES)
-        index = postings.where(f"remaining + {longest} > {_ceiling(f'{2 * percent} * size', 100 + percent)}").selectExpr(
+        index = postings.where(f"remaining + {longest} > {_ceiling(f'{2 * percent} * size', 100 + percent)}")
+        index = index.selectExpr(
             "shingle",
             "int(leads) + 2 * int(major) AS kind",
-            *[f"{name} AS found_{name}" for name in ("label", "size", "remaining")],
+            *[f"{name} AS found_{name}" for name in ("label", "size", "shared", "remaining")],
             "node AS found",
         )
         probes = postings.where(f"remaining + matches > {_ceiling(f'{percent} * size', 100)}").selectExpr(
             "shingle",
             "explode(filter(array(0, 1, 2, 3), kind -> (leads OR kind % 2 = 1) AND NOT (major AND kind > 1))) AS kind",
-            *[f"{name} AS probe_{name}" for name in ("label", "size", "remaining")],
+            *[f"{name} AS probe_{name}" for name in ("label", "size", "shared", "remaining")],
             "node AS probe",
             "matches",
         )
@@ -144,6 +147,7 @@ class _PrefixJoin:
             "probe_label <> found_label"
             " AND (found_size < probe_size OR found_size = probe_size AND found < probe)"
             f" AND 100 * found_size >= {percent} * probe_size"
+            f" AND least(probe_shared, found_shared) >= {needed}"
             f" AND least(probe_remaining, found_remaining) + matches > {needed}"
         )
         pairs = shared.groupBy("probe", "found", "probe_label", "found_label", "matches").count()
@@ -158,16 +162,19 @@ class _PrefixJoin:
 def prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles of each (``node``, ``shingles``) row's longest prefix that another node has too.
 
-    A posting has the node's ``size``, its chosen number of ``matches``, and how many of its shingles are
-    ``remaining`` from this one on. Probing with ``m`` matches reads as many postings as the prefix's shingles have
-    other holders. At most one in ``m`` of those can give a candidate, and each candidate costs a set's size.
+    A posting has the node's ``size``, how many of its shingles are ``shared`` with any other node, how many are
+    ``remaining`` from this one on, and the node's chosen number of ``matches``.
+
+    Probing with ``m`` matches reads as many postings as the prefix's shingles have other holders. At most one in
+    ``m`` of those can give a candidate, and each candidate costs a set's size.
     """
     holders = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     others = holders.groupBy("shingle").agg((F.count("*") - 1).alias("others")).where("others > 0")
     node = Window.partitionBy("node")
     remaining = F.row_number().over(node.orderBy(F.desc("others"), F.desc("shingle")))
     level = F.expr(f"{_ceiling(f'{percent} * size', 100)} + 1 - remaining")
-    prefixes = hot_lookup(holders, others, "shingle").withColumn("remaining", remaining)
+    prefixes = hot_lookup(holders, others, "shingle")
+    prefixes = prefixes.withColumns({"remaining": remaining, "shared": F.count("*").over(node)})
     prefixes = prefixes.where(level <= max(MATCH_CHOICES)).withColumns(
         {f"read_{m}": F.sum(F.when(level <= m, F.col("others")).otherwise(0)).over(node) for m in MATCH_CHOICES}
     )
@@ -177,25 +184,31 @@ def prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
         f" struct(read_{m} + size * least(read_1, read_{m} / {m}) AS cost, {m} AS matches), NULL)"
         for m in MATCH_CHOICES
     )
-    return prefixes.selectExpr("node", "size", "shingle", "remaining", f"array_min(array({choices})).matches AS matches")
+    matches = f"array_min(array({choices})).matches AS matches"
+    return prefixes.selectExpr("node", "size", "shared", "shingle", "remaining", matches)
 
 
-def _contested(postings: DataFrame, quota: int) -> DataFrame:
+def _contested(postings: DataFrame, percent: int, quota: int) -> DataFrame:
     """The postings of the shingles that several labels hold, marked as ``major`` and as ``leads``.
 
+    A node that shares too few shingles to link with even the smallest set of a list is dropped from that list.
     A node's rivals are the postings with other labels in its most contested list. It leads with a chance of
     ``quota`` in its rivals, or if it heads that list by having the fewest rarer shingles, as an original has.
     """
     draw = F.pmod(F.xxhash64("node", F.lit(quota)), F.lit(2**31))
     ranked = postings.withColumn("place", (F.col("size") - F.col("remaining")) * 2**31 + draw)
-    by_label = ranked.groupBy("shingle", "label").agg(F.count("*").alias("holders"), F.min("place").alias("place"))
+    by_label = ranked.groupBy("shingle", "label").agg(
+        F.count("*").alias("holders"), F.min("place").alias("place"), F.min("size").alias("size")
+    )
     lists = by_label.groupBy("shingle").agg(
         F.sum("holders").alias("holders"),
         F.max("holders").alias("major_holders"),
         F.max_by("label", "holders").alias("major_label"),
         F.min("place").alias("head"),
+        F.min("size").alias("smallest"),
     )
     contested = hot_lookup(ranked, lists.where("holders > major_holders"), "shingle")
+    contested = contested.where(f"{100 + percent} * shared >= {percent} * (size + smallest)")
     contested = contested.withColumn("major", F.expr("label = major_label AND 2 * major_holders > holders"))
     rivals = F.expr("holders - if(major, major_holders, 1)")
     node = Window.partitionBy("node")
