@@ -10,8 +10,11 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Hashable
+from functools import partial
 from typing import Any
 
+_REMEMBERED_PAIRS = 2**20
+
 
 def tokenizer_path(name: str) -> str:
     """The file ``name`` in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -55,14 +58,22 @@ def word_memo(compute: Callable[[bytes], Any]) -> Memo:
     return Memo(compute, 80 * 2**20, lambda word: 130 + 3 * len(word))
 
 
-def compatibility(spell: Callable[[str], list[str]], rank: Callable[[str, str], float]) -> Memo:
-    """For a (left, right) pair of tokens, whether merging their symbols anew gives the same two tokens.
+class Compatibility(dict):
+    """``self[left][right]`` says whether merging the symbols of two tokens anew gives the same two tokens.
 
     ``spell`` gives a token's symbols. An empty left token stands for the start of a text.
     """
 
-    def survives(pair: tuple[str, str]) -> bool:
-        left, right = pair
-        return merged(spell(left) + spell(right), rank) == ([left, right] if left else [right])
+    def __init__(self, spell: Callable[[str], list[str]], rank: Callable[[str, str], float]) -> None:
+        super().__init__()
+        self._spell, self._rank, self._pairs = spell, rank, 0
+
+    def __missing__(self, left: str) -> Memo:
+        followers = self[left] = Memo(partial(self._survive, left), _REMEMBERED_PAIRS, lambda right: 1)
+        return followers
 
-    return Memo(survives, 600_000, lambda pair: 1)
+    def _survive(self, left: str, right: str) -> bool:
+        self._pairs += 1
+        if self._pairs % _REMEMBERED_PAIRS == 0:
+            self.clear()
+        return merged(self._spell(left) + self._spell(right), self._rank) == ([left, right] if left else [right])

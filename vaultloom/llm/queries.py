@@ -113,8 +113,7 @@ def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
     """Each ``doc_id`` with its SentencePiece ``ids``, their number, and digests of them and of their decoding."""
-    model = tokenizer_path(PIECE_MODEL)
-    return sentence_pieces.decode(sentence_pieces.encode(docs, model), model).select(
+    return sentence_pieces.round_trip(docs, tokenizer_path(PIECE_MODEL)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -11,7 +11,9 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left, bisect_right
-from functools import lru_cache
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,10 +22,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.llm.merges import compatibility, word_memo
+from vaultloom.llm.merges import Compatibility, Memo, word_memo
 from vaultloom.llm.texts import as_list, byte_strings, flat_bytes, lists, text_bytes, with_computed
 
 _SPACE_MARK = "▁"
@@ -39,9 +42,10 @@ def encode(docs: DataFrame, model_path: str, *, add_begin: bool = False, add_end
     part, and an empty table gives no rows. Memory is linear in the longest text. Nothing is shuffled.
     """
     model = docs.sparkSession.sparkContext.broadcast(_checked(model_path))
+    encoder = _TaskEncoder(model)
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"ids": _codec(model.value).encode(texts, add_begin, add_end)}
+        return {"ids": encoder.encode(texts, add_begin, add_end)}
 
     return with_computed(docs, text_bytes(), compute, "ids array<int>")
 
@@ -60,6 +64,30 @@ def decode(rows: DataFrame, model_path: str, column: str = "ids") -> DataFrame:
     return with_computed(rows, F.coalesce(column, F.array()).cast("array<int>"), compute, "decoded string", 2**19)
 
 
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker per task, where chaining the two would keep two busy."""
+    model = docs.sparkSession.sparkContext.broadcast(_checked(model_path))
+    encoder = _TaskEncoder(model)
+
+    def compute(texts: pa.Array) -> dict[str, pa.Array | list[str]]:
+        ids = encoder.encode(texts, add_begin=False, add_end=True)
+        return {"ids": ids, "decoded": _vocabulary(model.value).decode(ids)}
+
+    return with_computed(docs, text_bytes(), compute, "ids array<int>, decoded string")
+
+
+@dataclass
+class _TaskEncoder:
+    """Travels with a task, so the words that it remembers are let go when the task ends."""
+
+    model: Broadcast
+
+    @cached_property
+    def encode(self) -> Callable[..., pa.Array]:
+        codec = _codec(self.model.value)
+        return partial(codec.encode, word_memo(codec.encode_word))
+
+
 class _Vocabulary:
     """The pieces of a model, spelled with spaces in place of the space mark."""
 
@@ -101,24 +129,27 @@ class _Vocabulary:
 
 
 class _Codec:
-    """The backtracking encoder. Each worker builds one, and remembers the words that it has seen lately."""
+    """The backtracking encoder. Each worker builds one."""
 
     def __init__(self, vocabulary: _Vocabulary) -> None:
         self._vocabulary = vocabulary
         pieces, ranks = vocabulary.ids, vocabulary.ranks
         self._automaton = ahocorasick.Automaton()
+        sized = {piece: (piece, len(piece)) for piece in pieces}
+        # A single character always matches, so the automaton need not report it.
+        self._alone = {piece: (sized[piece],) for piece in pieces if len(piece) == 1}
         for piece in pieces:
-            prefixes = tuple((piece[:n], n) for n in range(len(piece), 0, -1) if piece[:n] in pieces)
-            self._automaton.add_word(piece, (len(piece) - 1, prefixes))
+            if len(piece) > 1:
+                prefixes = tuple(sized[piece[:n]] for n in range(len(piece), 0, -1) if piece[:n] in sized)
+                self._automaton.add_word(piece, (len(piece) - 1, prefixes))
         self._automaton.make_automaton()
-        self._fits = compatibility(list, lambda left, right: ranks.get(left + right, math.inf))
-        self._alphabet = {piece for piece in pieces if len(piece) == 1}
+        self._fits = Compatibility(list, lambda left, right: ranks.get(left + right, math.inf))
+        self._alphabet = set(self._alone)
         self._foreign = re.compile(f"([^{re.escape(''.join(sorted(self._alphabet)))}]+)")
-        self._word_ids = word_memo(self._encode_word)
         self._packed = {piece: np.int32(number).tobytes() for piece, number in pieces.items()}
 
-    def encode(self, texts: pa.Array, add_begin: bool, add_end: bool) -> pa.Array:
-        """Encode each distinct word of the batch once. No piece has a space after another character."""
+    def encode(self, known: Memo, texts: pa.Array, add_begin: bool, add_end: bool) -> pa.Array:
+        """Encode word by word, through the task's ``known`` words. No piece has a space after another character."""
         data, bounds = flat_bytes(pc.replace_substring(texts, _SPACE_MARK.encode(), b" "))
         filled = np.diff(bounds) > 0
         data = np.insert(data, bounds[:-1][filled], _SPACE)
@@ -129,7 +160,7 @@ class _Codec:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = byte_strings(data, cuts).dictionary_encode()
-        encodings = pa.array(map(self._word_ids.__getitem__, as_list(words.dictionary)), pa.large_binary())
+        encodings = pa.array(map(known.__getitem__, as_list(words.dictionary)), pa.large_binary())
 
         packed, word_bounds = flat_bytes(encodings.take(words.indices))
         ids, bounds = packed.view(np.int32), word_bounds[np.searchsorted(cuts, bounds)] // 4
@@ -139,7 +170,7 @@ class _Codec:
             ids, bounds = np.insert(ids, bounds[:-1], self._vocabulary.begin), bounds + np.arange(len(bounds))
         return lists(ids, bounds)
 
-    def _encode_word(self, word: bytes) -> bytes:
+    def encode_word(self, word: bytes) -> bytes:
         """The word's ids, packed as 32-bit numbers. Characters without a piece are spelled in byte pieces."""
         text = _as_text(word)
         if self._alphabet.issuperset(text):
@@ -152,17 +183,17 @@ class _Codec:
 
     def _backtrack(self, text: str) -> bytes:
         # Matches come in the order of their ends, so the longest one at each start is written last.
-        options: list[tuple[tuple[str, int], ...]] = [()] * len(text)
+        options = list(map(self._alone.__getitem__, text))
         for last, (back, prefixes) in self._automaton.iter(text):
             options[last - back] = prefixes
 
         fits, failed = self._fits, bytearray(len(text) // 8 + 1)
-        chosen, position = [""], 0
-        while position < len(text):
-            previous = chosen[-1]
+        chosen, position, length = [""], 0, len(text)
+        while position < length:
+            may_follow = fits[chosen[-1]]
             for piece, size in options[position]:
                 end = position + size
-                if fits[previous, piece] and not failed[end >> 3] & 1 << (end & 7):
+                if may_follow[piece] and not failed[end >> 3] & 1 << (end & 7):
                     chosen.append(piece)
                     position = end
                     break

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vaultloom.llm.merges import compatibility, word_memo
+from vaultloom.llm.merges import Compatibility, word_memo
 from vaultloom.llm.texts import NOT_WHITESPACE, Words, as_list, bounds_of, text_bytes, true_runs, with_computed
 
 _BATCH_BYTES = 8 * 2**20
@@ -95,7 +95,7 @@ class _PrefixTable:
         self._word_end = word_end = model["end_of_word_suffix"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self._fits = compatibility(self._spell, lambda left, right: ranks.get((left, right), math.inf))
+        self._fits = Compatibility(self._spell, lambda left, right: ranks.get((left, right), math.inf))
 
         inner = {token: token for token in model["vocab"] if not token.endswith(word_end)}
         final = {token.removesuffix(word_end): token for token in model["vocab"] if token.endswith(word_end)}
@@ -121,7 +121,7 @@ class _PrefixTable:
                 state = state[1:]
             for token, size in inner[state]:
                 _, previous, count = rows[-size]
-                if fits[previous, token]:
+                if fits[previous][token]:
                     rows.append((state, token, count + 1))
                     break
 
@@ -129,7 +129,7 @@ class _PrefixTable:
         """The tokens of the first ``length`` symbols when the word ends there."""
         for token, size in self._final[self._rows[length][0]]:
             _, previous, count = self._rows[length - size]
-            if self._fits[previous, token]:
+            if self._fits[previous][token]:
                 return count + 1
         raise ValueError(f"no token ends the word {self._piece[:length]!r}")
 
