@@ -81,43 +81,42 @@ def unshared_counts(texts: DataFrame, n: int, total_shingles: int) -> DataFrame:
     """
     buckets = max(math.ceil(total_shingles / _BUCKET_SHINGLES), texts.sparkSession.sparkContext.defaultParallelism)
 
-    def packed(hashes: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
-        """For each bucket, the bytes of the values in each column whose hash falls there."""
-        bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
-        order, bounds = np.argsort(bucket, kind="stable"), bounds_of(np.bincount(bucket, minlength=buckets))
-        return {
-            name: byte_strings(values[order], bounds * values.itemsize).cast(pa.binary())
-            for name, values in columns.items()
-        }
-
-    def packets(columns: dict[str, pa.Array]) -> pa.RecordBatch:
-        is_filled = sum(pc.binary_length(column).to_numpy() for column in columns.values()) > 0
-        return pa.record_batch({"bucket": np.arange(buckets), **columns}).filter(is_filled)
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             shingles, bounds = shingle_sets(batch["text"], n)
             keys, single = np.repeat(batch["key"].to_numpy(), np.diff(bounds)), _occurs_once(shingles)
-            own, repeated = shingles[single], np.sort(shingles[~single])
+            yield _packets(shingles[single], buckets, codes=shingles[single].astype(np.uint32), keys=keys[single])
+            repeated = np.sort(shingles[~single])
             repeated = repeated[run_starts(repeated)]
-            owned = packed(own, codes=own.astype(np.uint32), keys=keys[single])
-            yield packets(owned | packed(repeated, common=repeated.astype(np.uint32)))
+            ownerless = _packets(repeated, buckets, codes=repeated.astype(np.uint32))
+            yield ownerless.append_column("keys", pa.nulls(len(ownerless), pa.binary()))
 
     def count(bucket: pa.Table) -> pa.Table:
-        codes, common = (_unpacked(bucket[name], np.uint32) for name in ("codes", "common"))
-        single = _occurs_once(np.concatenate((codes, common)))[: len(codes)]
-        keys, counts = np.unique(_unpacked(bucket["keys"], np.int64)[single], return_counts=True)
-        return pa.table(packets(packed(mixed(keys.view(np.uint64)), keys=keys, counts=counts.astype(np.int32))))
+        has_owners = bucket["keys"].is_valid()
+        codes = [_unpacked(bucket["codes"].filter(rows), np.uint32) for rows in (has_owners, pc.invert(has_owners))]
+        single = _occurs_once(np.concatenate(codes))[: len(codes[0])]
+        keys, counts = np.unique(_unpacked(bucket["keys"].drop_null(), np.int64)[single], return_counts=True)
+        return pa.table(_packets(mixed(keys.view(np.uint64)), buckets, keys=keys, counts=counts.astype(np.int32)))
 
     def add_up(bucket: pa.Table) -> pa.Table:
         counts = pa.table({"key": _unpacked(bucket["keys"], np.int64), "n": _unpacked(bucket["counts"], np.int32)})
         return counts.group_by("key", use_threads=False).aggregate([("n", "sum")]).rename_columns(["key", "unshared"])
 
-    sent = texts.mapInArrow(send, "bucket long, codes binary, keys binary, common binary")
+    sent = texts.mapInArrow(send, "bucket long, codes binary, keys binary")
     counted = sent.groupBy("bucket").applyInArrow(count, "bucket long, keys binary, counts binary")
     return counted.groupBy("bucket").applyInArrow(add_up, "key long, unshared long")
 
 
+def _packets(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each ``bucket`` that some of the ``hashes`` fall in, with the bytes of their values in each column."""
+    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts = run_starts(bucket[order])
+    bounds = np.append(starts, len(order))
+    packed = {name: byte_strings(own[order], bounds * own.itemsize).cast(pa.binary()) for name, own in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **packed})
+
+
 def _unpacked(packets: pa.ChunkedArray, data_type: type) -> np.ndarray:
     return flat_bytes(packets.combine_chunks())[0].view(data_type)
 
