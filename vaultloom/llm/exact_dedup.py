@@ -38,14 +38,14 @@ def exact_duplicates(docs: DataFrame, column: str = "text", block_bytes: int = 4
     groups = members.groupBy("level", "name").agg(
         F.max(F.struct("doc_id", "key")).alias("keeper"), F.count("*").alias("group_size")
     )
-    verdicts = hot_lookup(members, groups, ["level", "name"]).select(
+    decisions = hot_lookup(members, groups, ["level", "name"]).select(
         "key",
         F.struct("level", "name").alias("identity"),
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
         (F.col("key") == F.col("keeper.key")).alias("kept"),
     )
-    return keyed.attach(verdicts)
+    return keyed.attach(decisions)
 
 
 def _identities(texts: DataFrame, block_bytes: int) -> DataFrame:
