@@ -31,13 +31,12 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark):
     assert [round(expected) for _, expected in (toxic, junk, clean)] == [0, 1, 2]
 
 
-def test_the_examples_are_bounded_and_odd_ratings_ignored(spark, monkeypatch):
-    rng, sizes, fit = random.Random(2), [], ordinal.fit
-    monkeypatch.setattr(ordinal, "fit", lambda *given: sizes.append(len(given[1])) or fit(*given))
+def test_the_examples_are_bounded_and_odd_ratings_ignored(spark):
+    rng = random.Random(2)
     docs = documents(spark, [prose(rng, 30) + " spam0" * (n % 2) for n in range(200)])
     ratings = [(n, 10 if n % 2 else 50) for n in range(200)] * 2 + [(None, 10), (0, None), (1, 50), (999, 70)]
     model = quality.train_quality_model(docs.union(docs), frame(spark, ratings, "doc_id long, grade int"), 80)
-    assert sizes == [80] and model.grades.tolist() == [10, 50]
+    assert model.examples == 80 and model.grades.tolist() == [10, 50]
 
     rows = by_id(model.score(documents(spark, [None, " ", "w1 spam0", prose(rng, 300_000) + " spam0", "w1 w2"])))
     assert [row.keep for row in rows] == [False, False, False, False, True]

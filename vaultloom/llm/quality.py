@@ -9,7 +9,9 @@ the one before, describes how the text as a whole is written, and counts both wa
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ from vaultloom.llm.texts import (
     with_computed,
 )
 
+_MODEL = "features array<int>, weights array<double>, grades array<long>, thresholds array<double>, examples long"
 _FEATURE_BITS = 31
 _FEATURES = 2**_FEATURE_BITS
 _STEM_BYTES = (4, 5, 7)
@@ -46,12 +49,15 @@ _SHAPES = bytes.maketrans(
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The hashed ``features`` that have ``weights``, the rising ``grades`` and the ``thresholds`` between them."""
+    """What was learned from so many ``examples``: the ``weights`` of some hashed ``features``, and the
+    ``thresholds`` between the rising ``grades``.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
+    examples: int
 
     def score(self, docs: DataFrame, min_grade: int | None = None, min_probability: float = 0.8) -> DataFrame:
         """Add ``expected_grade``, ``tail_probability`` and ``keep`` for the whole ``text``.
@@ -86,8 +92,8 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from the documents that have an integer ``grade`` in ``ratings``, where higher is better.
 
-    The model is fitted on at most ``max_examples`` rated texts, chosen by a hash of their ``doc_id``; only their
-    features leave the executors. A larger ``penalty`` gives fewer features a weight.
+    One task fits the model on the features of at most ``max_examples`` rated texts, which are chosen by a hash of
+    their ``doc_id``. A larger ``penalty`` gives fewer features a weight.
 
     Ratings with a null id or grade or without a document are ignored, as are texts without words and repeated rows.
     A document with several ratings takes the lowest. With fewer than two different grades there is nothing to learn,
@@ -104,18 +110,25 @@ def train_quality_model(
     examples = docs.select("doc_id", text_bytes()).join(F.broadcast(chosen), "doc_id").distinct()
     examples = with_computed(examples, F.col("text"), compute, "columns array<int>, values array<float>").drop("text")
     # Different texts may share an id, so the bound is applied once more.
-    examples = store(examples).where(F.size("columns") > 0).orderBy(*draw, "columns").limit(max_examples).toArrow()
+    examples = store(examples).where(F.size("columns") > 0).orderBy(*draw, "columns").limit(max_examples)
+    fitted = examples.coalesce(1).mapInArrow(partial(_fit, penalty=penalty), _MODEL).collect()
+    *arrays, count = fitted[0] if fitted else ([], [], [0], [], 0)
+    return QualityModel(*map(np.array, arrays), count)
+
 
+def _fit(batches: Iterator[pa.RecordBatch], penalty: float) -> Iterator[pa.RecordBatch]:
+    """The fields of the model as one row, if there is any example."""
+    if not (batches := list(filter(len, batches))):
+        return
+    examples = pa.concat_batches(batches)
     grades, numbers = np.unique(examples["grade"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        nothing = np.zeros(0, np.int32)
-        return QualityModel(nothing, nothing, np.array([max(grades, default=0)]), nothing)
-    columns, values = (examples[name].combine_chunks() for name in ("columns", "values"))
-    seen = columns.values.dictionary_encode()
-    rows = SparseRows(columns.offsets.to_numpy(), seen.indices.to_numpy(), values.values.to_numpy())
+    seen = examples["columns"].values.dictionary_encode()
     features = seen.dictionary.to_numpy()
+    values = examples["values"]
+    rows = SparseRows(values.offsets.to_numpy(), seen.indices.to_numpy(), values.values.to_numpy())
     weights, thresholds = ordinal.fit(rows, numbers, features % 2 == 1, penalty)
-    return QualityModel(features[weights != 0], weights[weights != 0], grades, thresholds)
+    fields = (features[weights != 0], weights[weights != 0], grades.astype(np.int64), thresholds, len(examples))
+    yield pa.record_batch([[field] for field in fields], ["features", "weights", "grades", "thresholds", "examples"])
 
 
 def text_features(texts: pa.Array) -> SparseRows:
