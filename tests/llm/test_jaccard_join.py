@@ -79,9 +79,11 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_all_pairs(spark, monk
     assert sum(own.count() for own in found) < 40 * 1500
 
 
-def test_prefixes_grow_only_where_that_is_cheap(spark):
-    # Node 0 has one rare shared shingle before very frequent ones; node 1 has a long run of equally frequent ones.
-    frequent, moderate = list(range(1000, 1075)), list(range(2000, 2100))
-    sets = [[*range(25), 999, *frequent[1:]], moderate, [999], *[frequent] * 300, *[moderate] * 20]
+def test_prefixes_grow_only_where_that_pays(spark):
+    # Node 0 would have to read a very frequent shingle to shed one candidate. Node 1 is one passage throughout, so
+    # it can shed none. Node 2 starts with a phrase of three shingles, whose holders a fourth match rules out.
+    frequent, passage, phrase = list(range(1000, 1075)), list(range(2000, 2100)), [3000, 3001, 3002]
+    sets = [[*range(25), 999, *frequent[1:]], passage, [*range(100, 123), *phrase, *range(4000, 4074)]]
+    sets += [[999], *[frequent] * 300, *[passage] * 20, *[phrase] * 5, *[list(range(4000, 4074))] * 6]
     postings = jaccard_join.prefix_postings(frame(spark, list(enumerate(sets)), "node long, shingles array<long>"), 75)
-    assert set(rows_of(postings.where("node < 2"), "node", "matches")) == {(0, 1), (1, 16)}
+    assert set(rows_of(postings.where("node < 3"), "node", "matches")) == {(0, 1), (1, 1), (2, 4)}

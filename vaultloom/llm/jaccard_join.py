@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.graph.components import connected_components
@@ -165,8 +165,9 @@ def prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
     A posting has the node's ``size``, how many of its shingles are ``shared`` with any other node, how many are
     ``remaining`` from this one on, and the node's chosen number of ``matches``.
 
-    Probing with ``m`` matches reads as many postings as the prefix's shingles have other holders. At most one in
-    ``m`` of those can give a candidate, and each candidate costs a set's size.
+    Probing with ``m`` matches reads as many postings as the prefix's shingles have other holders, and each
+    candidate costs a set's size to verify. A run of equally frequent shingles is taken for one passage with the
+    same holders throughout, who become candidates once ``m`` shingles of the run lie in the prefix.
     """
     holders = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     others = holders.groupBy("shingle").agg((F.count("*") - 1).alias("others")).where("others > 0")
@@ -174,15 +175,17 @@ def prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
     remaining = F.row_number().over(node.orderBy(F.desc("others"), F.desc("shingle")))
     level = F.expr(f"{_ceiling(f'{percent} * size', 100)} + 1 - remaining")
     prefixes = hot_lookup(holders, others, "shingle")
-    prefixes = prefixes.withColumns({"remaining": remaining, "shared": F.count("*").over(node)})
-    prefixes = prefixes.where(level <= max(MATCH_CHOICES)).withColumns(
-        {f"read_{m}": F.sum(F.when(level <= m, F.col("others")).otherwise(0)).over(node) for m in MATCH_CHOICES}
-    )
+    in_run = F.count("*").over(node.orderBy(F.desc("others"))) - remaining + 1
+    prefixes = prefixes.withColumns({"remaining": remaining, "in_run": in_run, "shared": F.count("*").over(node)})
+
+    def cost(m: int) -> Column:
+        per_holder = 1 + F.when(F.col("in_run") == m, F.col("size")).otherwise(0)
+        return F.sum(F.when(level <= m, F.col("others") * per_holder).otherwise(0)).over(node)
+
+    prefixes = prefixes.where(level <= max(MATCH_CHOICES)).withColumns({f"cost_{m}": cost(m) for m in MATCH_CHOICES})
     # A node cannot be asked for more matches than a link needs shared shingles.
     choices = ", ".join(
-        f"if(100 * {m - 1} < {percent} * size,"
-        f" struct(read_{m} + size * least(read_1, read_{m} / {m}) AS cost, {m} AS matches), NULL)"
-        for m in MATCH_CHOICES
+        f"if(100 * {m - 1} < {percent} * size, struct(cost_{m} AS cost, {m} AS matches), NULL)" for m in MATCH_CHOICES
     )
     matches = f"array_min(array({choices})).matches AS matches"
     return prefixes.selectExpr("node", "size", "shared", "shingle", "remaining", matches)
