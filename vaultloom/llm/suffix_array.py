@@ -13,6 +13,7 @@ from vaultloom.llm.texts import bounds_of, ranges, run_starts
 
 _UNFILLED = -1
 _PAIRS_AT_ONCE = 2**16
+_WAVE_BITS = 14
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -24,7 +25,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     leftmost = np.flatnonzero(is_leftmost).astype(np.int32)
     if len(leftmost) > 1:
         rough = _induce(symbols, smaller, leftmost[np.argsort(symbols[leftmost], kind="stable")])
-        by_substring = rough[is_leftmost[rough]]
+        by_substring = rough.compress(is_leftmost.take(rough))
         names = np.empty(len(symbols), np.int32)
         names[by_substring] = _name_substrings(symbols, leftmost, by_substring)
         highest = names[by_substring[-1]]
@@ -65,7 +66,7 @@ def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.n
     """Put the sorted leftmost-smaller ``seeds`` into their buckets, and derive the place of every other suffix."""
     size, counts = len(symbols), np.bincount(symbols)
     buckets = bounds_of(counts)
-    larger_counts = np.bincount(symbols[~smaller], minlength=len(counts))
+    larger_counts = np.bincount(symbols.compress(~smaller), minlength=len(counts))
     seed_counts = np.bincount(symbols[seeds], minlength=len(counts))
     slot_counts = np.column_stack((larger_counts, counts - larger_counts)).ravel()
     holds_larger = np.repeat(np.tile([True, False], len(counts)), slot_counts)
@@ -88,19 +89,21 @@ def _scan(order: np.ndarray, heads: np.ndarray, symbols: np.ndarray, induces: np
 
     All slots up to the next unfilled one are final, so they are taken together as one array operation.
     """
-    done, reach = 0, 64
+    done, reach, steps = 0, 64, np.arange(2**_WAVE_BITS)
     while done < len(order):
         ahead = order[done : done + reach]
         gap = ahead.argmin()
         ready = ahead[:gap] if ahead[gap] == _UNFILLED else ahead
-        done, reach = done + len(ready), min(4 * len(ready) + 64, 2**15)
-        induced = ready[induces.take(ready)] - 1
-        targets = symbols.take(induced)
-        grouping = targets.argsort(kind="stable")
-        targets = targets.take(grouping)
-        slots = heads.take(targets) + np.arange(len(targets)) - targets.searchsorted(targets)
-        order[slots] = induced.take(grouping)
-        np.maximum.at(heads, targets, slots + 1)
+        done, reach = done + len(ready), min(4 * len(ready) + 64, len(steps))
+        induced = ready.compress(induces.take(ready)) - 1
+        # Sorting each symbol together with its place is a stable sort, and much the fastest.
+        places = steps[: len(induced)]
+        grouped = np.left_shift(symbols.take(induced), _WAVE_BITS, dtype=np.int64) | places
+        grouped.sort()
+        targets = grouped >> _WAVE_BITS
+        slots = heads.take(targets) + places - np.maximum.accumulate(places * (targets != targets.take(places - 1)))
+        order[slots] = induced.take(grouped & (len(steps) - 1))
+        heads[targets] = slots + 1
 
 
 def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, in_order: np.ndarray) -> np.ndarray:
@@ -119,14 +122,14 @@ def _common_lengths(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, mo
     """How many symbols, up to ``most``, are equal from each pair of positions on. Compares eight bytes a step."""
     width = symbols.itemsize
     padded = np.append(symbols, np.zeros(8, symbols.dtype))
-    blocks = np.ndarray(len(symbols) + 1, "<u8", padded, strides=(width,))
+    blocks = np.ndarray(len(symbols) + 1, "<u8", padded, strides=(width,)).copy()
     lengths = np.zeros(len(left), np.int64)
     for start in range(0, len(left), _PAIRS_AT_ONCE):
         going, done = np.arange(start, min(start + _PAIRS_AT_ONCE, len(left))), 0
         while len(going):
-            difference = blocks[left[going] + done] ^ blocks[right[going] + done]
+            difference = blocks.take(left.take(going) + done) ^ blocks.take(right.take(going) + done)
             equal_bits = np.bitwise_count(~difference & (difference - np.uint64(1)))
             lengths[going] += equal_bits // (8 * width)
             done += 8 // width
-            going = going[(difference == 0) & (most[going] > done)]
+            going = going.compress((difference == 0) & (most.take(going) > done))
     return np.minimum(lengths, most)

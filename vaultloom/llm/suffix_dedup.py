@@ -33,12 +33,13 @@ from vaultloom.llm.texts import (
     window_minima,
 )
 from vaultloom.operators.joins import hot_lookup
+from vaultloom.sources.scratch import release
 
 _WINDOWS_AT_ONCE = 2**16
 _EXCERPT_WINDOWS = 512
 
 
-def remove_repeated_substrings(docs: DataFrame, length: int = 200, shard_bytes: int = 2 * 2**20) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, length: int = 200, shard_bytes: int = 2**19) -> DataFrame:
     """Remove each byte that is covered by a string of ``length`` bytes that also starts anywhere else.
 
     Texts are taken as UTF-8, and a match never crosses documents. All occurrences go, overlapping ones within a
@@ -80,6 +81,7 @@ def _repeated_spans(pieces: DataFrame, length: int, anchor_bytes: int, shard_byt
     excerpts = store(_excerpts(pieces, length, anchor_bytes))
     recurring = excerpts.groupBy("anchor").agg(F.sum("anchors").alias("anchors")).where("anchors > 1")
     suspects = store(hot_lookup(excerpts.drop("anchors"), recurring, "anchor", "semi"))
+    release(excerpts)
 
     wanted = suspects.groupBy("key", "offset").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("wanted"))
     cut_out = pieces.join(wanted, ["key", "offset"]).selectExpr(
@@ -166,7 +168,9 @@ def _search_shards(excerpts: DataFrame, length: int, shard_bytes: int) -> DataFr
                 {"key": shard["key"].to_numpy()[owner], "start": starts + shift, "end": stops + shift + length - 1}
             )
 
-    in_order = excerpts.select("anchor", "key", "offset", "text").repartition("anchor").sortWithinPartitions("anchor")
+    # An anchor whose every excerpt is known to have a copy leaves nothing to find.
+    undecided = excerpts.withColumn("fewest", F.min("copies").over(Window.partitionBy("anchor"))).where("fewest = 1")
+    in_order = undecided.select("anchor", "key", "offset", "text").sortWithinPartitions("anchor")
     return in_order.mapInArrow(run, "key long, start long, end long")
 
 
