@@ -30,12 +30,14 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1, *,
     null ids come last. Work is linear in a text's length. An empty table gives no rows.
     """
     keyed = Keyed.of(docs)
-    texts = keyed.select("doc_id", "text")
-    chunks = store(line_chunks(texts.select("key", "text"), window, radius).where("end - start > 1"))
+    texts = keyed.select("text")
+    chunks = store(line_chunks(texts, window, radius).where("end - start > 1"))
     recurring = chunks.groupBy("hash").count().where("count > 1")
     suspects = store(hot_lookup(chunks, recurring, "hash", "semi"))
 
-    removed = suspects.join(_staying(texts, suspects, keep_first), ["key", "start"], "anti")
+    # Both joins with the texts ask for the same two columns, so Spark shuffles them only once.
+    staying = _staying(texts, keyed.select("doc_id"), suspects, keep_first)
+    removed = suspects.join(staying, ["key", "start"], "anti")
     removed = removed.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     marked = texts.join(removed, "key", "left").withColumn("lines", _lines())
     removed_chunks = F.coalesce("spans", F.array())
@@ -78,11 +80,11 @@ def line_chunks(texts: DataFrame, window: int = 2, radius: int = 1) -> DataFrame
     )
 
 
-def _staying(texts: DataFrame, suspects: DataFrame, keep_first: bool) -> DataFrame:
+def _staying(texts: DataFrame, ids: DataFrame, suspects: DataFrame, keep_first: bool) -> DataFrame:
     """The (``key``, ``start``) of the suspects that stay once their bytes are compared."""
     wanted = suspects.groupBy("key").agg(F.collect_list(F.struct("start", "end", "hash")).alias("spans"))
     occurrences = (
-        texts.join(wanted, "key")
+        texts.join(wanted.join(ids, "key"), "key")
         .withColumn("lines", _lines())
         .selectExpr(
             "key",
