@@ -117,3 +117,13 @@ def test_a_damaged_archive_fails_with_its_path(tmp_path, damaged, reason):
     (tmp_path / "bad.warc").write_bytes(damaged)
     with pytest.raises(ValueError, match=f"bad.warc.*{reason}"):
         list(warc._file_chunks(str(tmp_path / "bad.warc"), 3))
+
+
+def test_a_failed_write_leaves_no_file(tmp_path):
+    def cut_short():
+        yield b"half a record"
+        raise ValueError("a chunk is missing")
+
+    with pytest.raises(ValueError, match="a chunk is missing"):
+        warc._write_file(str(tmp_path / "pages.warc.gz"), iter([cut_short()]), warc.FILE_BYTES)
+    assert not list(tmp_path.iterdir())

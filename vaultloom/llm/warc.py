@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, count, groupby
@@ -229,12 +230,17 @@ def _write_file(path: str, members: Iterator[Iterator[bytes]], file_bytes: int)
     parent = target.rpartition("/")[0]
     system.create_dir(parent)
     draft, size = f"{parent}/_{uuid.uuid4().hex}", 0
-    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        for records, member in zip(count(1), members):
-            size += sum(map(stream.write, member))
-            if size >= file_bytes:
-                break
-    system.move(draft, target)
+    try:
+        with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+            for records, member in zip(count(1), members):
+                size += sum(map(stream.write, member))
+                if size >= file_bytes:
+                    break
+        system.move(draft, target)
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
     return {"path": path, "records": records, "bytes": size}
 
 
