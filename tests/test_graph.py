@@ -1,18 +1,22 @@
 """The graph algorithms against plain in-memory versions."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import data_dir, duckdb_over, frame, rows_of
 from vaultloom.graph import roots
+from vaultloom.graph.adjacency import Adjacency
 from vaultloom.graph.communities import modularity_communities
 from vaultloom.graph.components import connected_components
 from vaultloom.graph.pagerank import pagerank
 from vaultloom.plans import insights
 from vaultloom.plans.shared_sql import JOINERS, USER_IDS
+from vaultloom.session import settings
 
 EDGE = "src bigint, dst bigint"
 MESSAGES = f"""
@@ -64,6 +68,17 @@ def pagerank_by_loop(nodes, edges, iterations):
     return scores
 
 
+def test_sending_shuffles_only_the_values_and_spreads_a_busy_node(spark):
+    edges = [(0, n) for n in range(1, 2001)] + [(n, n + 1) for n in range(1, 200)]
+    values = frame(spark, [(n, -n) for n in range(100)], "node bigint, value int")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sent = Adjacency.of(frame(spark, edges, EDGE), len(edges), lane_edges=50).send(values)
+        plan = sent._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SelectedBucketsCount") == 1 and len(re.findall(r"Exchange .*\blane#", plan)) == 1
+        assert rows_of(sent) == Counter((src, dst, -src) for src, dst in edges if src < 100)
+        assert max(rows_of(sent.select(F.spark_partition_id())).values()) < len(edges) / 3
+
+
 def test_components_of_a_long_path_a_star_and_scattered_pairs(spark):
     draw = random.Random(1)
     edges = [(n, n + 1) for n in range(200)] + [(300, n) for n in range(301, 400)] + [(450, 450)]

@@ -13,6 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.graph.adjacency import Adjacency
 from vaultloom.graph.labels import final_sets, relabel_edges
 from vaultloom.operators.joins import hot_lookup
 from vaultloom.sources.scratch import materialize_and_measure, release
@@ -33,10 +34,12 @@ def modularity_communities(nodes: DataFrame, edges: DataFrame, *, min_gain: floa
     labellings, seeds = [], count()
     while True:
         merged = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        edges, measured = materialize_and_measure(merged, total_weight=F.sum("weight"))
+        edges, measured = materialize_and_measure(merged, total_weight=F.sum("weight"), edges=F.count("*"))
         if not measured["total_weight"]:
             break
-        labels, gain = _settle(edges, measured["total_weight"], min_gain, seeds)
+        adjacency = Adjacency.of(edges, measured["edges"])
+        labels, gain = _settle(adjacency, measured["total_weight"], min_gain, seeds)
+        adjacency.release()
         labellings.append(labels)
         if gain < min_gain:
             break
@@ -44,17 +47,17 @@ def modularity_communities(nodes: DataFrame, edges: DataFrame, *, min_gain: floa
     return final_sets(nodes, labellings, "community")
 
 
-def _settle(edges: DataFrame, total_weight: int, min_gain: float, seeds: Iterator[int]) -> tuple[DataFrame, float]:
+def _settle(adjacency: Adjacency, total_weight: int, min_gain: float, seeds: Iterator[int]) -> tuple[DataFrame, float]:
     """The best labels that moving single nodes finds, and how much modularity they gain over one node per label.
 
     Nodes that move at the same time can spoil each other's gains. So some sit out each pass, and when a pass gains
     too little, a much smaller share of the nodes tries before the level ends.
     """
-    degrees = edges.groupBy("src").agg(F.sum("weight").alias("degree"))
+    degrees = adjacency.edges.groupBy("src").agg(F.sum("weight").alias("degree"))
     state = degrees.selectExpr("src AS node", "degree", "src AS label")
     best, scores, shares = None, [], [3 / 4, 1 / 3]
     while shares:
-        options, measured = materialize_and_measure(_best_moves(edges, state, total_weight), score=F.sum("held"))
+        options, measured = materialize_and_measure(_best_moves(adjacency, state, total_weight), score=F.sum("held"))
         score = measured["score"] / total_weight
         if scores and score < max(scores) + min_gain:
             shares.pop(0)
@@ -68,15 +71,16 @@ def _settle(edges: DataFrame, total_weight: int, min_gain: float, seeds: Iterato
     return best.select("node", "label"), max(scores) - scores[0]
 
 
-def _best_moves(edges: DataFrame, state: DataFrame, total_weight: int) -> DataFrame:
+def _best_moves(adjacency: Adjacency, state: DataFrame, total_weight: int) -> DataFrame:
     """Add to each (``node``, ``degree``, ``label``) the label ``wanted`` among its own and its neighbours'.
 
     ``held`` is the node's weight towards its own community beyond chance. Its sum over the total weight is the
     modularity, but for a term that no move changes.
     """
     ties = (
-        hot_lookup(edges.where("src <> dst"), state.selectExpr("node AS dst", "label"), "dst")
-        .selectExpr("src AS node", "label", "weight")
+        adjacency.send(state.select("node", "label"))
+        .where("src <> dst")
+        .selectExpr("dst AS node", "label", "weight")
         .unionByName(state.selectExpr("node", "label", "0 AS weight"))
         .groupBy("node", "label")
         .agg(F.sum("weight").alias("weight"))

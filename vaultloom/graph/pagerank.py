@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.graph.adjacency import Adjacency
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.quality import value_counts
-from vaultloom.sources.scratch import materialize, materialize_and_measure
+from vaultloom.sources.scratch import materialize_and_measure
 
 _STEPS_PER_JOB = 5
 
@@ -26,17 +27,20 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, iterations: int = 20, dampin
     edges spreads its score over all nodes.
     """
     shares = hot_lookup(edges, value_counts(edges, "src"), "src")
-    edges = materialize(shares.select("src", "dst", (damping / F.col("row_count")).alias("share")))
+    shares = shares.select("src", "dst", (damping / F.col("row_count")).alias("share"))
+    edges, measured = materialize_and_measure(shares, edges=F.count("*"))
+    adjacency = Adjacency.of(edges, measured["edges"])
     start, measured = materialize_and_measure(nodes.withColumn("mass", F.lit(1.0)), nodes=F.count("*"))
 
     arrivals, totals = [start.withColumn("step", F.lit(0))], [max(measured["nodes"], 1)]
     for done in range(0, iterations, _STEPS_PER_JOB):
         steps = range(done + 1, min(done + _STEPS_PER_JOB, iterations) + 1)
-        walked = _walk(edges, arrivals[-1].where(F.col("step") == done), steps)
+        walked = _walk(adjacency, arrivals[-1].where(F.col("step") == done), steps)
         mass_per_step = F.array([F.sum(F.when(F.col("step") == step, F.col("mass"))) for step in steps])
         stored, measured = materialize_and_measure(walked, totals=mass_per_step)
         arrivals.append(stored)
         totals += [total or 0.0 for total in measured["totals"]]
+    adjacency.release()
 
     weights = F.lit(_top_ups(totals)[::-1])
     terms = [
@@ -50,12 +54,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, iterations: int = 20, dampin
     return union_all(terms).groupBy("node").agg(*sums)
 
 
-def _walk(edges: DataFrame, masses: DataFrame, steps: range) -> DataFrame:
+def _walk(adjacency: Adjacency, masses: DataFrame, steps: range) -> DataFrame:
     """The mass that arrives at each node in each of the next steps."""
     arrivals = []
     for step in steps:
-        sent = hot_lookup(edges, masses.selectExpr("node AS src", "mass"), "src")
-        by_receiver = sent.groupBy(F.col("dst").alias("node"))
+        by_receiver = adjacency.send(masses.select("node", "mass")).groupBy(F.col("dst").alias("node"))
         masses = by_receiver.agg(F.expr("sum(mass * share) AS mass"), F.lit(step).alias("step"))
         arrivals.append(masses)
     return union_all(arrivals)

@@ -32,6 +32,9 @@ class FileSystem:
             found = [f"{above}{name}/" for above in found for name in self.names(f"{folder}/{above}")]
         return [path.rstrip("/") for path in found]
 
+    def absolute(self, location: str) -> str:
+        return self._hadoop.makeQualified(self._path(location)).toString()
+
     def exists(self, location: str) -> bool:
         return self._hadoop.exists(self._path(location))
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from vaultloom.sources.clustered import passing_name, write_clustered
 from vaultloom.sources.files import FileSystem
 
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -37,6 +39,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_in_buckets(rows: DataFrame, buckets: int, keys: Sequence[str]) -> DataFrame:
+    """``materialize`` in up to so many hash ``buckets``, so that no join on ``keys`` shuffles these rows again."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    # The catalog would take a relative path as lying below its own folder.
+    location = FileSystem(spark, folder).absolute(f"{folder}/rows")
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with passing_name(spark) as name:
+        write_clustered(rows, name, location, buckets=buckets, bucket_by=keys, sort_by=keys)
+        stored = spark.table(name)
+    _FOLDERS[stored] = folder
+    return stored
+
+
 def release(stored: DataFrame) -> None:
     """Delete the files of a result of ``materialize`` that nothing will read again."""
     folder = _FOLDERS.pop(stored)
