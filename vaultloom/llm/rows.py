@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from vaultloom.session import prepare_python_workers, settings
 from vaultloom.sources.scratch import materialize, materialize_and_measure
@@ -48,11 +49,11 @@ class Keyed:
 
     @classmethod
     def of(cls, rows: DataFrame, id_column: str = "doc_id") -> Keyed:
-        """Use the id as the key if it is unique and never null. Otherwise number a stored copy of the rows."""
+        """Use an integer id as the key if it is unique and never null. Otherwise number a stored copy of the rows."""
         prepare_python_workers(rows.sparkSession)
         name = unused_name(rows, "_key")
-        total, ids = rows.agg(F.count("*"), F.count_distinct(id_column)).first()
-        if total == ids:
+        is_integer = isinstance(rows.select(id_column).schema[0].dataType, IntegralType)
+        if is_integer and rows.agg(F.count("*") == F.count_distinct(id_column)).first()[0]:
             # The default never applies. It tells the optimizer that the key is not null.
             return cls(rows.withColumn(name, F.coalesce(F.col(id_column).cast("long"), F.lit(0))), name)
         return cls(store(rows.withColumn(name, F.monotonically_increasing_id())), name)
