@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 from dataclasses import replace
@@ -265,3 +266,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
     release(stored)
     assert not any(Path(urlparse(file).path).exists() for file in stored.inputFiles())
+
+
+def test_bucketed_tables_under_a_relative_root_are_written_and_read_there(warehouse):
+    table = replace(warehouse, root=os.path.relpath(warehouse.root)).table(replace(NOTES, bucket_by="id"))
+    rows = [(number, ts("2024-02-01 00:00:00"), "note") for number in range(20)]
+    table.append(frame(warehouse.spark, rows, NOTES.ddl))
+    assert list(Path(warehouse.root).rglob("*.parquet"))
+    assert rows_of(table.read()) == rows_of(table.read_in_buckets()) == Counter(rows)

@@ -27,7 +27,7 @@ def write_clustered(
     if files.exists(location):
         raise FileExistsError(location)
     writer = balance_buckets(rows, buckets, bucket_by).write.bucketBy(buckets, list(bucket_by)).sortBy(list(sort_by))
-    writer.saveAsTable(name, format="parquet", path=location)
+    writer.saveAsTable(name, format="parquet", path=files.absolute(location))
     layout = {"schema": rows.schema.toDDL(), "buckets": buckets, "bucket_by": bucket_by, "sort_by": sort_by}
     files.create_json(f"{location}/{_LAYOUT_FILE}", layout)
 
@@ -35,12 +35,13 @@ def write_clustered(
 def open_clustered(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Read a clustered table with its layout, first registering it as ``name`` if the catalog lacks it."""
     if not spark.catalog.tableExists(name):
-        layout = FileSystem(spark, location).read_json(f"{location}/{_LAYOUT_FILE}")
+        files = FileSystem(spark, location)
+        layout = files.read_json(f"{location}/{_LAYOUT_FILE}")
         bucket_by, sort_by = (", ".join(f"`{column}`" for column in layout[key]) for key in ("bucket_by", "sort_by"))
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({layout['schema']}) USING parquet "
             f"CLUSTERED BY ({bucket_by}) SORTED BY ({sort_by}) INTO {layout['buckets']} BUCKETS LOCATION :location",
-            args={"name": name, "location": location},
+            args={"name": name, "location": files.absolute(location)},
         )
     return spark.table(name)
 
@@ -67,7 +68,7 @@ def passing_name(spark: SparkSession) -> Iterator[str]:
 
 
 def read_buckets(spark: SparkSession, pattern: str, schema: str, buckets: int, bucket_by: str) -> DataFrame:
-    """The bucketed files in the folders that the glob ``pattern`` matches, as one relation with that layout."""
+    """The bucketed files in the folders that the absolute glob ``pattern`` matches, as one relation with that layout."""
     with passing_name(spark) as name:
         layout = f"CLUSTERED BY (`{bucket_by}`) INTO {buckets} BUCKETS"
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION :pattern", {"pattern": pattern})

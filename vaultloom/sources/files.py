@@ -33,6 +33,7 @@ class FileSystem:
         return [path.rstrip("/") for path in found]
 
     def absolute(self, location: str) -> str:
+        """``location`` in full. Spark's catalog takes a relative path for one below its own folder."""
         return self._hadoop.makeQualified(self._path(location)).toString()
 
     def exists(self, location: str) -> bool:

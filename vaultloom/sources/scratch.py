@@ -43,11 +43,9 @@ def materialize_in_buckets(rows: DataFrame, buckets: int, keys: Sequence[str]) -
     """``materialize`` in up to so many hash ``buckets``, so that no join on ``keys`` shuffles these rows again."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    # The catalog would take a relative path as lying below its own folder.
-    location = FileSystem(spark, folder).absolute(f"{folder}/rows")
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     with passing_name(spark) as name:
-        write_clustered(rows, name, location, buckets=buckets, bucket_by=keys, sort_by=keys)
+        write_clustered(rows, name, f"{folder}/rows", buckets=buckets, bucket_by=keys, sort_by=keys)
         stored = spark.table(name)
     _FOLDERS[stored] = folder
     return stored

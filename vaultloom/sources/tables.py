@@ -191,7 +191,7 @@ class Table:
         current = self.version()
         if not (current.buckets and current.folders):
             return self.read()
-        pattern = f"{self.warehouse.root}/data/{{{','.join(current.folders)}}}"
+        pattern = f"{self.warehouse.files.absolute(self.warehouse.root)}/data/{{{','.join(current.folders)}}}"
         return read_buckets(self.warehouse.spark, pattern, self.spec.ddl, current.buckets, current.layout["bucket_by"])
 
     def read_near(self, days: Iterable[tuple[date, date]], folders: Iterable[str]) -> DataFrame:
@@ -273,6 +273,7 @@ class Table:
             (rows.sortWithinPartitions(*partition, *order) if order else rows).write.parquet(location, None, partition)
             return
         writer = rows.write.partitionBy(partition).bucketBy(buckets, self.spec.bucket_by)
+        location = self.warehouse.files.absolute(location)
         with passing_name(self.warehouse.spark) as name:
             (writer.sortBy(order) if order else writer).saveAsTable(name, format="parquet", path=location)
 
