@@ -77,6 +77,11 @@ def shuffled_rows(result: DataFrame) -> list[int]:
     return _metric(result, "Exchange", "shuffleRecordsWritten")
 
 
+def broadcast_rows(result: DataFrame) -> list[int]:
+    """The number of rows that each broadcast of a run passed through the driver."""
+    return _metric(result, "BroadcastExchange", "numOutputRows")
+
+
 def scanned_rows(result: DataFrame) -> list[int]:
     """The number of rows that each Parquet scan of a run could not skip."""
     return _metric(result, "Scan parquet", "numOutputRows")

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, data_dir, duckdb_over, frame, network, rows_of, ts
+from tests.support import assert_matches_sql, broadcast_rows, data_dir, duckdb_over, frame, network, rows_of, ts
 from vaultloom.functions.dates import timestamp_literal
 from vaultloom.learning.message_types import predict_message_types
 from vaultloom.learning.propensity import join_features, write_propensity
+from vaultloom.learning.recommendations import recommend_groups
 from vaultloom.learning.segments import audience_segments
 from vaultloom.network.tables import MEMBER_DIALOGS
 from vaultloom.plans import insights
@@ -89,6 +90,15 @@ def test_recommendations_beat_popularity_on_later_joins(spark):
     assert sum(any(row.group_id in later[user] for row in rows) for user, rows in lists.items()) >= 1.2 * baseline
 
 
+def test_recommending_broadcasts_no_rows_per_user_and_reaches_the_end_of_a_chart(spark):
+    joins = [(user % 40, user) for user in range(1, 1500)] + [(group, 0) for group in range(60)]
+    joins += [(group, 1) for group in range(60, 65)]
+    found = recommend_groups(frame(spark, joins, "group_id bigint, user_id bigint"))
+    assert max(broadcast_rows(found)) < 1500
+    assert rows_of(found, "user_id") == {(user,): 5 for user in range(1500)}
+    assert rows_of(found.where("user_id = 0"), "group_id") == {(group,): 1 for group in range(60, 65)}
+
+
 def test_message_types_are_mostly_right_on_later_messages(spark):
     predicted = insights.predicted_message_types(spark, data_dir("sf0.01")).dropna(subset="message_type").collect()
     assert np.mean([row.predicted_type == row.message_type for row in predicted]) >= 0.65

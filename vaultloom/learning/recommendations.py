@@ -3,6 +3,9 @@
 Alternating least squares learns a taste vector for every user from all joins. Users of similar taste form a
 segment, and a user is offered the groups that their segment joins most. Neither pairs of groups nor pairs of
 users and groups are ever listed, so the work grows with the number of joins.
+
+Spark chooses broadcasts by the size of files, in which a million users take a few megabytes, and does not count
+the rows that an explode adds. So every join with rows per user names its strategy, and none of them reach the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.network.facts import PAIR
+from vaultloom.operators.frames import spread
 from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.quality import value_counts
 from vaultloom.operators.ranking import rank_descending
@@ -25,6 +29,7 @@ from vaultloom.sources.scratch import materialize, materialize_and_measure
 _EVERYONE = -1
 _NUMBERING_LANES = 1024
 _PLACES_PER_RUN = 10_000
+_BROADCAST_PLACES = 32
 
 
 def recommend_groups(joins: DataFrame, per_user: int = 5, factors: int = 24) -> DataFrame:
@@ -34,18 +39,19 @@ def recommend_groups(joins: DataFrame, per_user: int = 5, factors: int = 24) ->
     group's joiners overall. So a user whose segment has too few other groups still gets a full list.
     """
     joins, measured = materialize_and_measure(joins.select(*PAIR), joins=F.count("*"))
-    users = materialize(_segments(joins, factors))
+    users, counted = materialize_and_measure(_segments(joins, factors), users=F.count("*"))
     popularity = value_counts(joins, "group_id").select(
         "group_id", ((F.col("row_count") + _fraction("group_id")) / (measured["joins"] + 1)).alias("popularity")
     )
-    liked = value_counts(hot_lookup(joins, users.select("user_id", "segment"), "user_id"), "segment", "group_id")
-    liked = hot_lookup(liked, popularity, "group_id")
+    segmented = hot_lookup(joins, users.select("user_id", "segment").hint("merge"), "user_id")
+    liked = hot_lookup(value_counts(segmented, "segment", "group_id"), popularity.hint("merge"), "group_id")
     liked = liked.selectExpr("segment", "group_id", "row_count + popularity AS score")
     overall = popularity.selectExpr(f"{_EVERYONE} AS segment", "group_id", "popularity AS score")
     charts = liked.withColumn("place", _rank("segment")).unionByName(rank_descending(overall, "score", "place"))
 
-    offered = hot_lookup(_places_to_look_at(users, per_user), charts, ["segment", "place"])
-    new = offered.groupBy(*PAIR).agg(F.max("score").alias("score")).join(joins, PAIR, "anti")
+    offered = _groups_at(_places_to_look_at(users, per_user), materialize(charts)).select(*PAIR, "score")
+    offered = spread(offered, 2 * (measured["joins"] + per_user * counted["users"]), *PAIR)
+    new = offered.groupBy(*PAIR).agg(F.max("score").alias("score")).join(joins.hint("merge"), PAIR, "anti")
     ranked = new.select("user_id", _rank("user_id").alias("rec_rank"), "group_id", "score")
     return ranked.where(F.col("rec_rank") <= per_user)
 
@@ -57,7 +63,7 @@ def _segments(joins: DataFrame, factors: int) -> DataFrame:
     if segments < 2:
         return users.select("user_id", "row_count", F.lit(0).alias("segment"))
     groups = _numbered(joins, "group_id", "item").drop("row_count")
-    ratings = hot_lookup(hot_lookup(joins, users, "user_id"), groups, "group_id")
+    ratings = hot_lookup(hot_lookup(joins, users.hint("merge"), "user_id"), groups, "group_id")
 
     blocks = joins.sparkSession.sparkContext.defaultParallelism
     learner = ALS(rank=factors, maxIter=5, regParam=0.1, implicitPrefs=True, alpha=10, seed=1).setNumBlocks(blocks)
@@ -65,7 +71,7 @@ def _segments(joins: DataFrame, factors: int) -> DataFrame:
     tastes = materialize(learned.select(F.col("id").alias("user"), array_to_vector("features").alias("taste")))
     directions = Normalizer(inputCol="taste", outputCol="features").transform(tastes)
     clusters = KMeans(k=segments, maxIter=10, seed=1, predictionCol="segment").fit(directions)
-    return users.join(clusters.transform(directions), "user").select("user_id", "row_count", "segment")
+    return users.hint("merge").join(clusters.transform(directions), "user").select("user_id", "row_count", "segment")
 
 
 def _numbered(joins: DataFrame, column: str, name: str) -> DataFrame:
@@ -86,6 +92,16 @@ def _places_to_look_at(users: DataFrame, per_user: int) -> DataFrame:
     )
 
 
+def _groups_at(places: DataFrame, charts: DataFrame) -> DataFrame:
+    """Add the chart's entry to each (``segment``, ``place``).
+
+    Every user looks at the first places, so these few entries are broadcast. All the others are shuffled.
+    """
+    keys, leading = ["segment", "place"], F.col("place") <= _BROADCAST_PLACES
+    first = places.where(leading).join(F.broadcast(charts.where(leading)), keys)
+    return first.unionByName(hot_lookup(places.where(~leading), charts.where(~leading).hint("merge"), keys))
+
+
 def _fraction(column: str) -> Column:
     """A fixed number from 0 to 1 for each value, to break ties."""
     return F.pmod(F.xxhash64(column), F.lit(2**30)) / 2**30

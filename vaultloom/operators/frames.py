@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+_MIN_TASK_ROWS = 2**15
+_TASK_ROWS = 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate DataFrames by column name, keeping repeated rows."""
@@ -21,6 +25,16 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
 
 
+def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Deal about ``count`` narrow rows by ``keys`` over enough tasks that each can hold its share in memory.
+
+    Adaptive execution sizes tasks by compressed bytes, and rows of a few ids take many times that in a hash table.
+    """
+    needed = math.ceil(count / _TASK_ROWS)
+    worthwhile = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _MIN_TASK_ROWS))
+    return rows.repartition(max(needed, worthwhile, 2), *keys)
+
+
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A relation that the optimizer knows to be empty, so that joins with it fall away."""
     return spark.createDataFrame([], schema).limit(0)
