@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of, ts
 from vaultloom.operators.quality import BrokenAssertion
 from vaultloom.vault import history
-from vaultloom.vault.audit import reconcile_link
+from vaultloom.vault.audit import dangling_rows, reconcile_link
 from vaultloom.vault.model import Attribute, Hub, Link, Orphans, Satellite, Side, VaultModel
 from vaultloom.vault.stored import StoredVault
 from vaultloom.vault.virtual import VirtualVault
@@ -113,6 +113,19 @@ def test_the_audit_explains_every_source_row_and_finds_dangling_links(spark, vau
     assert reconcile_link(vault, ROUTE, sources(spark)["flights"]).first().dangling_links == 2
 
 
+def test_the_search_for_dangling_keys_takes_more_tasks_for_more_rows(spark, vault, monkeypatch):
+    monkeypatch.setattr("vaultloom.operators.frames._TASK_ROWS", 50, raising=False)
+    ports = [(f"P{n}", n, "x") for n in range(300)]
+    flights = [("P0", code, seats) for code, _, _ in ports for seats in (1, 2)]
+    model = VaultModel.of(PORT, ROUTE, FLIGHT)
+    vault.load(model, sources(spark, ports, flights))
+    vault.rebuild_hub(PORT, sources(spark, ports[200:])["ports"])
+
+    dangling = dangling_rows(vault, model)
+    assert rows_of(dangling) == {("l_route", "h_port"): 1 + 200}
+    assert max(rows_of(dangling.select(F.spark_partition_id())).values()) <= 50
+
+
 def test_history_gains_a_version_only_where_something_changed(spark, warehouse, vault):
     def snapshot(**cities):
         return sources(spark, [(code, None, city) for code, city in cities.items()])["ports"]

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.dates import timestamp_literal
-from vaultloom.operators.frames import labelled, union_all
+from vaultloom.operators.frames import labelled, spread, union_all
 from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.quality import key_counts, value_counts
+from vaultloom.session import run_together
 from vaultloom.vault.model import Entity, Link, VaultModel, key_names
 from vaultloom.vault.rows import keep_resolved
 from vaultloom.vault.stored import StoredVault
@@ -39,16 +40,28 @@ def dangling_rows(vault: StoredVault, model: VaultModel) -> DataFrame:
     """One row, with ``table_name`` and ``parent``, for each key of a link or satellite that its parent lacks."""
     ties = [(link, [side.key.name], side.hub) for link in model.links for side in link.sides]
     ties += [(satellite, key_names(satellite), satellite.parent) for satellite in model.satellites]
+    tables = {entity.name: entity for child, _, parent in ties for entity in (child, parent)}
+    stored = {name: vault.read(entity) for name, entity in tables.items()}
+    sizes = run_together(vault.warehouse.spark, {name: rows.count for name, rows in stored.items()})
     return union_all(
-        vault.read(child)
-        .select(*keys)
-        .distinct()
-        .join(vault.read(parent).select(*key_names(parent)).toDF(*keys), keys, "anti")
-        .select(F.lit(child.name).alias("table_name"), F.lit(parent.name).alias("parent"))
+        _missing_keys(
+            stored[child.name].select(*keys),
+            stored[parent.name].select(*key_names(parent)).toDF(*keys),
+            sizes[child.name] + sizes[parent.name],
+        ).select(F.lit(child.name).alias("table_name"), F.lit(parent.name).alias("parent"))
         for child, keys, parent in ties
     )
 
 
+def _missing_keys(child: DataFrame, parent: DataFrame, count: int) -> DataFrame:
+    """The distinct rows of ``child`` that have a null or are not in ``parent``. Together they have ``count`` rows."""
+    keys = child.columns
+    # Repeats are first dropped within each split of the input, so that no task gets all rows of a frequent key.
+    used = spread(child.withColumn("_split", F.spark_partition_id()), count, *keys, "_split").distinct()
+    sides = used.select(*keys, F.lit(False).alias("_found")).union(parent.dropna().select(*keys, F.lit(True)))
+    return spread(sides, count, *keys).groupBy(*keys).agg(F.max("_found").alias("_found")).where("NOT _found")
+
+
 def reconcile_link(vault: StoredVault, link: Link, source: DataFrame) -> DataFrame:
     """Account for every source row of a link, and check the stored link against its hubs.
 
