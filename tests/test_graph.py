@@ -8,15 +8,17 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, duckdb_over, frame, rows_of
+from tests.support import data_dir, duckdb_over, frame, rows_of, shuffled_rows
 from vaultloom.graph import roots
 from vaultloom.graph.adjacency import Adjacency
 from vaultloom.graph.communities import modularity_communities
 from vaultloom.graph.components import connected_components
+from vaultloom.graph.neighbourhoods import JOIN_IN_BLOCKS, Neighbourhoods
 from vaultloom.graph.pagerank import pagerank
 from vaultloom.plans import insights
 from vaultloom.plans.shared_sql import JOINERS, USER_IDS
 from vaultloom.session import settings
+from vaultloom.sources.scratch import materialize_and_measure
 
 EDGE = "src bigint, dst bigint"
 MESSAGES = f"""
@@ -158,6 +160,32 @@ def test_communities_recover_cliques_although_one_node_talks_to_all(spark):
     assert found[200] == 200
 
 
+def test_a_pass_over_communities_shuffles_far_fewer_rows_than_there_are_edges(spark, monkeypatch):
+    passes = []
+
+    def note_and_store(rows, **aggregates):
+        if "wanted" in rows.columns:
+            passes.append(sum(shuffled_rows(rows)))
+        return materialize_and_measure(rows, **aggregates)
+
+    monkeypatch.setattr("vaultloom.graph.communities.materialize_and_measure", note_and_store)
+    edges = [(a, b, 1) for a, b in combinations(range(120), 2)]
+    modularity_communities(node_frame(spark, range(120)), frame(spark, edges, f"{EDGE}, weight bigint"), min_gain=0.1)
+    assert max(passes) < len(edges) / 3
+
+
+def test_a_busy_node_that_is_split_over_blocks_still_sees_all_its_neighbours(spark):
+    edges = [(0, n) for n in range(400)] + [(n, n - 1) for n in range(1, 400)]
+    graph = Neighbourhoods.of(frame(spark, edges, EDGE), len(edges), lane_edges=20)
+    values = frame(spark, [(n, n % 7) for n in range(400)], "node bigint, value int")
+    ends = graph.with_ends(values.toDF("src", "own"), values.toDF("dst", "other"))
+    with settings(spark, JOIN_IN_BLOCKS):
+        seen = rows_of(graph.per_source(ends, lambda rows, by: rows.groupBy(*by, "own", "other").count().drop("block")))
+    expected = Counter((src, src % 7, dst % 7) for src, dst in edges)
+    assert seen == Counter((*key, count) for key, count in expected.items())
+    assert max(rows_of(graph.edges.where("src = 0"), "block").values()) < 200
+
+
 def test_communities_hold_far_more_messages_than_chance_would(spark):
     database = duckdb_over(data_dir("sf0.01"))
     found = insights.communities(spark, data_dir("sf0.01")).collect()

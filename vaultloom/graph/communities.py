@@ -8,15 +8,17 @@ graph into one community. See Blondel et al., "Fast unfolding of communities in
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.graph.adjacency import Adjacency
-from vaultloom.graph.labels import final_sets, relabel_edges
+from vaultloom.graph.labels import final_sets
+from vaultloom.graph.neighbourhoods import JOIN_IN_BLOCKS, Neighbourhoods
 from vaultloom.operators.joins import hot_lookup
-from vaultloom.sources.scratch import materialize_and_measure, release
+from vaultloom.session import settings
+from vaultloom.sources.scratch import materialize, materialize_and_measure, release
 
 # Between equal gains a node stays, or else goes by a hash of the label. Neither adds more than this.
 _TIE_BREAK = 1e-6
@@ -30,34 +32,48 @@ def modularity_communities(nodes: DataFrame, edges: DataFrame, *, min_gain: floa
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be positive")
-    edges = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    graph, total_weight = _level(edges)
     labellings, seeds = [], count()
-    while True:
-        merged = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        edges, measured = materialize_and_measure(merged, total_weight=F.sum("weight"), edges=F.count("*"))
-        if not measured["total_weight"]:
-            break
-        adjacency = Adjacency.of(edges, measured["edges"])
-        labels, gain = _settle(adjacency, measured["total_weight"], min_gain, seeds)
-        adjacency.release()
-        labellings.append(labels)
-        if gain < min_gain:
-            break
-        edges = relabel_edges(edges, labels)
+    with settings(nodes.sparkSession, JOIN_IN_BLOCKS):
+        while graph:
+            settled = graph
+            labels, gain = _settle(settled, total_weight, min_gain, seeds)
+            labellings.append(labels)
+            graph, total_weight = _level(_between_labels(settled, labels)) if gain >= min_gain else (None, 0)
+            settled.release()
     return final_sets(nodes, labellings, "community")
 
 
-def _settle(adjacency: Adjacency, total_weight: int, min_gain: float, seeds: Iterator[int]) -> tuple[DataFrame, float]:
+def _level(edges: DataFrame) -> tuple[Neighbourhoods | None, int]:
+    """Undirected edges, merged per pair and laid out in both directions, and their total weight, if they have any."""
+    pairs = edges.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    merged = pairs.agg(F.sum("weight").alias("weight"))
+    stored, measured = materialize_and_measure(merged, weight=F.sum("weight"), pairs=F.count("*"))
+    forth = stored.selectExpr("src", "dst", "if(src = dst, 2 * weight, weight) AS weight")
+    both_ways = forth.union(stored.where("src <> dst").select("dst", "src", "weight"))
+    graph = Neighbourhoods.of(both_ways, 2 * measured["pairs"]) if measured["weight"] else None
+    release(stored)
+    return graph, 2 * (measured["weight"] or 0)
+
+
+def _between_labels(graph: Neighbourhoods, labels: DataFrame) -> DataFrame:
+    """The undirected edges with both ends replaced by their labels. A stored loop holds both its directions."""
+    ends = graph.with_ends(labels.toDF("src", "own_label"), labels.toDF("dst", "label")).where("src <= dst")
+    return ends.select("own_label", "label", F.expr("if(src = dst, weight div 2, weight)")).toDF("src", "dst", "weight")
+
+
+def _settle(graph: Neighbourhoods, total_weight: int, min_gain: float, seeds: Iterator[int]) -> tuple[DataFrame, float]:
     """The best labels that moving single nodes finds, and how much modularity they gain over one node per label.
 
     Nodes that move at the same time can spoil each other's gains. So some sit out each pass, and when a pass gains
     too little, a much smaller share of the nodes tries before the level ends.
     """
-    degrees = adjacency.edges.groupBy("src").agg(F.sum("weight").alias("degree"))
+    in_blocks = graph.edges.groupBy("block", "src").agg(F.sum("weight").alias("weight"))
+    degrees = materialize(in_blocks.groupBy("src").agg(F.sum("weight").alias("degree")))
     state = degrees.selectExpr("src AS node", "degree", "src AS label")
     best, scores, shares = None, [], [3 / 4, 1 / 3]
     while shares:
-        options, measured = materialize_and_measure(_best_moves(adjacency, state, total_weight), score=F.sum("held"))
+        options, measured = materialize_and_measure(_best_moves(graph, state, total_weight), score=F.sum("held"))
         score = measured["score"] / total_weight
         if scores and score < max(scores) + min_gain:
             shares.pop(0)
@@ -68,30 +84,39 @@ def _settle(adjacency: Adjacency, total_weight: int, min_gain: float, seeds: Ite
             release(options)
         moves = F.pmod(F.xxhash64(F.lit(next(seeds)), "node"), F.lit(2**20)) < max(shares, default=0) * 2**20
         state = best.select("node", "degree", F.when(moves, F.col("wanted")).otherwise(F.col("label")).alias("label"))
+    release(degrees)
     return best.select("node", "label"), max(scores) - scores[0]
 
 
-def _best_moves(adjacency: Adjacency, state: DataFrame, total_weight: int) -> DataFrame:
+def _best_moves(graph: Neighbourhoods, state: DataFrame, total_weight: int) -> DataFrame:
     """Add to each (``node``, ``degree``, ``label``) the label ``wanted`` among its own and its neighbours'.
 
     ``held`` is the node's weight towards its own community beyond chance. Its sum over the total weight is the
     modularity, but for a term that no move changes.
     """
-    ties = (
-        adjacency.send(state.select("node", "label"))
-        .where("src <> dst")
-        .selectExpr("dst AS node", "label", "weight")
-        .unionByName(state.selectExpr("node", "label", "0 AS weight"))
-        .groupBy("node", "label")
-        .agg(F.sum("weight").alias("weight"))
-    )
     volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-    options = hot_lookup(hot_lookup(ties, volumes, "label"), state.withColumnRenamed("label", "own_label"), "node")
+    state = hot_lookup(state, volumes, "label")
+    ends = graph.with_ends(
+        state.selectExpr("node AS src", "degree", "label AS own_label", "volume AS own_volume"),
+        state.selectExpr("node AS dst", "label", "volume"),
+    )
+    return graph.per_source(ends, partial(_choose, total_weight=total_weight))
+
+
+def _choose(ends: DataFrame, source: list[str], total_weight: int) -> DataFrame:
+    """Weigh, for each source, what it gains by staying against the best of its neighbours' other labels."""
+    node = [*source, "degree", "own_label", "own_volume"]
+    ties = ends.groupBy(*node, "label", "volume").agg(F.expr("sum(if(src = dst, 0, weight)) AS weight"))
 
     stays, degree = F.col("label") == F.col("own_label"), F.col("degree")
-    gain = F.col("weight") - (F.col("volume") - F.when(stays, degree).otherwise(0)) * (degree / total_weight)
-    tie_break = F.when(stays, 1.0).otherwise(F.xxhash64("label") / 2.0**64) * _TIE_BREAK
-    choices = options.groupBy("node", "degree", "own_label").agg(
-        F.max_by("label", gain + tie_break).alias("wanted"), F.sum(F.when(stays, gain)).alias("held")
+    gain = F.col("weight") - F.col("volume") * (degree / total_weight)
+    offer = F.when(~stays, gain + F.xxhash64("label") / 2.0**64 * _TIE_BREAK)
+    choices = ties.groupBy(*node).agg(
+        F.sum(F.when(stays, F.col("weight")).otherwise(0)).alias("inside"),
+        F.max(offer).alias("offer"),
+        F.max_by("label", offer).alias("offered"),
     )
-    return choices.withColumnRenamed("own_label", "label")
+    held = F.col("inside") - (F.col("own_volume") - degree) * (degree / total_weight)
+    wanted = F.when(F.col("offer") > held + _TIE_BREAK, F.col("offered")).otherwise(F.col("own_label"))
+    chosen = choices.select("src", "degree", "own_label", wanted, held)
+    return chosen.toDF("node", "degree", "label", "wanted", "held")
