@@ -141,6 +141,21 @@ def test_pagerank_equals_plain_iteration(spark, edges):
     assert scores == pytest.approx(pagerank_by_loop(range(35), edges, 7), rel=1e-12)
 
 
+def test_no_task_of_pagerank_gathers_several_iterations(spark, monkeypatch):
+    largest = []
+
+    def store_and_note(rows, **aggregates):
+        stored, measured = materialize_and_measure(rows, **aggregates)
+        largest.append(max(rows_of(stored, "_metadata.file_name").values()))
+        return stored, measured
+
+    monkeypatch.setattr("vaultloom.graph.pagerank.materialize_and_measure", store_and_note)
+    ring = frame(spark, [(n, (n + 1) % 40) for n in range(40)], EDGE)
+    found = pagerank(node_frame(spark, range(40)), ring, iterations=5)
+    assert [row.score for row in found.collect()] == pytest.approx([1 / 40] * 40)
+    assert max(largest) <= 40
+
+
 def test_influence_rank(spark, extract_dir):
     database = duckdb_over(extract_dir)
     users, edges = users_of(database), set(database.sql(MESSAGES).fetchall())

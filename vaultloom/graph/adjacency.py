@@ -39,7 +39,7 @@ class Adjacency:
     def send(self, values: DataFrame) -> DataFrame:
         """Each edge whose source is a ``node`` of ``values``, with that node's other columns."""
         copies = _with_lane(values.withColumnRenamed("node", "src"), self.busy, "explode(sequence(0, lanes - 1))")
-        return self.edges.join(copies, ["src", "lane"]).drop("lane")
+        return self.edges.join(copies.hint("merge"), ["src", "lane"]).drop("lane")
 
     def release(self) -> None:
         """Delete the stored layout, once everything that was sent along it is stored."""

@@ -1,9 +1,8 @@
 """PageRank with a fixed number of iterations.
 
 An iteration sends scores along the edges, and then gives every node the same top-up, which brings the
-total back to 1. Waiting for that total would cost a job and a write per iteration. But the update is
-linear, so this follows one unit from every node along the edges, several steps per job. A final score
-is then the sum over k of what arrives after k steps, times the top-up given k iterations before the end.
+total back to 1. Each iteration is a job of its own: iterations that are written together have to share the
+cluster's tasks, and Spark may then give one task the same large part of every one of them.
 """
 
 from __future__ import annotations
@@ -15,9 +14,7 @@ from vaultloom.graph.adjacency import Adjacency
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.joins import hot_lookup
 from vaultloom.operators.quality import value_counts
-from vaultloom.sources.scratch import materialize_and_measure
-
-_STEPS_PER_JOB = 5
+from vaultloom.sources.scratch import materialize_and_measure, release
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -30,44 +27,28 @@ def pagerank(nodes: DataFrame, edges: DataFrame, *, iterations: int = 20, dampin
     shares = shares.select("src", "dst", (damping / F.col("row_count")).alias("share"))
     edges, measured = materialize_and_measure(shares, edges=F.count("*"))
     adjacency = Adjacency.of(edges, measured["edges"])
-    start, measured = materialize_and_measure(nodes.withColumn("mass", F.lit(1.0)), nodes=F.count("*"))
-
-    arrivals, totals = [start.withColumn("step", F.lit(0))], [max(measured["nodes"], 1)]
-    for done in range(0, iterations, _STEPS_PER_JOB):
-        steps = range(done + 1, min(done + _STEPS_PER_JOB, iterations) + 1)
-        walked = _walk(adjacency, arrivals[-1].where(F.col("step") == done), steps)
-        mass_per_step = F.array([F.sum(F.when(F.col("step") == step, F.col("mass"))) for step in steps])
-        stored, measured = materialize_and_measure(walked, totals=mass_per_step)
-        arrivals.append(stored)
-        totals += [total or 0.0 for total in measured["totals"]]
+    nothing, measured = materialize_and_measure(nodes.selectExpr("node", "0D AS score"), nodes=F.count("*"))
+    node_count = max(measured["nodes"], 1)
+
+    received, scores = nothing, _topped_up(nothing, 0.0, node_count)
+    for _ in range(iterations):
+        sent = adjacency.send(scores).selectExpr("dst AS node", "score * share AS score")
+        earlier, summed = received, sent.unionByName(nothing).groupBy("node").agg(F.sum("score").alias("score"))
+        received, measured = materialize_and_measure(summed, total=F.sum("score"))
+        scores = _topped_up(received, measured["total"] or 0.0, node_count)
+        if earlier is not nothing:
+            release(earlier)
     adjacency.release()
 
-    weights = F.lit(_top_ups(totals)[::-1])
     terms = [
         edges.selectExpr("dst AS node", "1 AS in_degree", "0 AS out_degree", "0D AS score"),
         edges.selectExpr("src AS node", "0 AS in_degree", "1 AS out_degree", "0D AS score"),
-        union_all(arrivals)
-        .withColumn("score", F.col("mass") * weights[F.col("step")])
-        .selectExpr("node", "0 AS in_degree", "0 AS out_degree", "score"),
+        scores.selectExpr("node", "0 AS in_degree", "0 AS out_degree", "score"),
     ]
     sums = [F.sum(name).alias(name) for name in ("in_degree", "out_degree", "score")]
     return union_all(terms).groupBy("node").agg(*sums)
 
 
-def _walk(adjacency: Adjacency, masses: DataFrame, steps: range) -> DataFrame:
-    """The mass that arrives at each node in each of the next steps."""
-    arrivals = []
-    for step in steps:
-        by_receiver = adjacency.send(masses.select("node", "mass")).groupBy(F.col("dst").alias("node"))
-        masses = by_receiver.agg(F.expr("sum(mass * share) AS mass"), F.lit(step).alias("step"))
-        arrivals.append(masses)
-    return union_all(arrivals)
-
-
-def _top_ups(totals: list[float]) -> list[float]:
-    """What each node gets at the start and in each iteration, given the total mass left after each step."""
-    top_ups: list[float] = []
-    for _ in totals:
-        still_travelling = sum(top_up * total for top_up, total in zip(reversed(top_ups), totals[1:]))
-        top_ups.append((1 - still_travelling) / totals[0])
-    return top_ups
+def _topped_up(received: DataFrame, total: float, node_count: int) -> DataFrame:
+    """Share out equally what the received scores, which add up to ``total``, lack of 1."""
+    return received.withColumn("score", F.col("score") + (1 - total) / node_count)
